@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,11 @@ def number_array(names: list[str]) -> Column:
     return F.expr(f"array({', '.join(map(number_sql, names))})").cast("array<double>")
 
 
+def double_array(values: Iterable[float]) -> str:
+    """SQL for an array of finite numbers, in full precision."""
+    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN by NULL in every floating-point column."""
     return df.selectExpr(

@@ -10,8 +10,9 @@ from quern.functions.columns import ColumnOrName, as_column
 # The characters with the Unicode White_Space property, as the inside of a character class for Java or Python.
 WHITE_SPACE = r"\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 NON_SPACE = f"[^{WHITE_SPACE}]"
+PADDED_NUMBER = rf"[{WHITE_SPACE}]*+([+-]?[0-9]++(?:\.[0-9]++)?)[{WHITE_SPACE}]*+"
 
-_NUMBER = rf"\A[{WHITE_SPACE}]*+([+-]?[0-9]++(?:\.[0-9]++)?)[{WHITE_SPACE}]*+\z"
+_NUMBER = rf"\A{PADDED_NUMBER}\z"
 _DATE = r"\A(?!0000)[0-9]{8}\z"
 _TIME = r"\A(?:[01][0-9]|2[0-3])[0-5][0-9]\z"
 

@@ -2,6 +2,9 @@
 
 Rows are dealt into blocks of bounded size by a hash of their key, so the blocks, and with them every fitted model,
 depend on the data alone and not on how it was stored or how large the cluster is. Each pass is one Spark job.
+
+Summing over blocks is the one place where this library works on an RDD, as MLlib's optimizers do: a fit repeats the
+same pass hundreds of times, and there is nothing in it for the query optimizer to plan anew.
 """
 
 from __future__ import annotations
@@ -9,33 +12,39 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quern.runtime import cached, materialize, ship_package, task_slots
+from quern.runtime import materialize, ship_package, task_slots
 
 BLOCK_CELLS = 4_000_000
 SMALL_BLOCK_ROWS = 400
 SMALL_TABLE_BLOCKS = 8
+# Up to this many blocks each get a task of their own; beyond it a task takes several.
+SINGLE_BLOCK_TASKS = 4096
+BLOCKS_PER_TASK = 16
 FAN_IN = 32
 
 Columns = Mapping[str, Any]
 
+_PAYLOAD = StructType().add("block", "integer").add("payload", "binary")
+
 
 @dataclass(frozen=True)
 class Blocks:
     """``table`` holds one ``(block, payload)`` row per block, stored in shared storage."""
 
     table: DataFrame
-    count: int
     rows: int
 
     @classmethod
@@ -48,18 +57,31 @@ class Blocks:
             raise ValueError("There are no rows to learn from.")
         for_speed = min(SMALL_TABLE_BLOCKS, math.ceil(rows / SMALL_BLOCK_ROWS))
         count = max(for_speed, math.ceil(rows * row_cells / BLOCK_CELLS))
+        tasks = max(min(count, SINGLE_BLOCK_TASKS), count // BLOCKS_PER_TASK)
 
         def pack_block(group: tuple, table: pa.Table) -> pa.Table:
             return _payload_table(group[0].as_py(), build(table.sort_by("row_hash")))
 
         ship_package(df.sparkSession)
         dealt = df.withColumns({"row_hash": F.xxhash64(key), "block": F.pmod(F.xxhash64(key), count).cast("int")})
-        packed = dealt.repartitionById(count, "block").groupBy("block").applyInArrow(pack_block, _PAYLOAD)
-        return cls(materialize(packed), count, rows)
-
-    def pinned(self) -> AbstractContextManager:
-        """Keep the blocks in executor memory for the duration of a loop."""
-        return cached(self.table)
+        packed = dealt.repartitionById(tasks, "block").groupBy("block").applyInArrow(pack_block, _PAYLOAD)
+        return cls(materialize(packed), rows)
+
+    @cached_property
+    def _contents(self) -> RDD:
+        return _unpickled(self.table)
+
+    @contextmanager
+    def pinned(self) -> Iterator[Blocks]:
+        """Keep the blocks on the executors for the duration of a loop of ``sum`` calls; a lost one is read again."""
+        if self._contents.is_cached:
+            yield self
+            return
+        self._contents.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield self
+        finally:
+            self._contents.unpersist()
 
     def map(self, convert: Callable[[Any], Any]) -> Blocks:
         """The blocks ``convert(block)``, computed when they are read."""
@@ -68,11 +90,11 @@ class Blocks:
             for number, block in _unpack(batches):
                 yield from _payload_table(number, convert(block)).to_batches()
 
-        return Blocks(self.table.mapInArrow(run, _PAYLOAD), self.count, self.rows)
+        return Blocks(self.table.mapInArrow(run, _PAYLOAD), self.rows)
 
     def sum(self, measure: Callable[[Any], Any]) -> Any:
         """The sum of ``measure(block)`` over all blocks; tuples, lists and dicts are added entry by entry."""
-        return _add_up(self.map(measure).table, self.count)
+        return _add_up(self._contents.map(measure))
 
     def emit(self, produce: Callable[[Any], Iterable[Columns]], schema: StructType | str) -> DataFrame:
         """A table of the columns that ``produce(block)`` yields for every block."""
@@ -109,7 +131,7 @@ class Blocks:
             produced = [pa.table(dict(columns), arrow_schema) for columns in produce(group[0].as_py(), parts)]
             return pa.concat_tables([arrow_schema.empty_table(), *produced])
 
-        partitions = max(min(groups, 4 * task_slots(self.table.sparkSession)), groups // 16, 1)
+        partitions = max(min(groups, 4 * task_slots(self.table.sparkSession)), groups // BLOCKS_PER_TASK, 1)
         parcels = self.table.mapInArrow(send, StructType(list(_PAYLOAD)).add("group", "integer"))
         return parcels.repartitionById(partitions, "group").groupBy("group").applyInArrow(receive, schema)
 
@@ -118,18 +140,10 @@ def sum_over_batches(df: DataFrame, measure: Callable[[pa.RecordBatch], Any]) ->
     """Like ``Blocks.sum`` for a single pass over an unpacked table; None if it has no rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in filter(len, batches):
-            lane, total = batch["_lane"][0].as_py(), _add(total, measure(batch.drop_columns("_lane")))
-        if total is not None:
-            yield from _payload_table(lane, total).to_batches()
+        yield from _payload_table(0, reduce(_add, map(measure, filter(len, batches)), None)).to_batches()
 
     ship_package(df.sparkSession)
-    lanes = FAN_IN**2
-    return _add_up(df.withColumn("_lane", F.spark_partition_id() % lanes).mapInArrow(run, _PAYLOAD), lanes)
-
-
-_PAYLOAD = StructType().add("block", "integer").add("payload", "binary")
+    return _add_up(_unpickled(df.mapInArrow(run, _PAYLOAD)))
 
 
 def _payload_table(number: int, content: Any) -> pa.Table:
@@ -142,6 +156,10 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
             yield number.as_py(), pickle.loads(payload.as_buffer())
 
 
+def _unpickled(payloads: DataFrame) -> RDD:
+    return payloads.rdd.map(lambda row: pickle.loads(row.payload))
+
+
 def _arrow_schema(schema: StructType | str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
@@ -156,15 +174,14 @@ def _add(a: Any, b: Any) -> Any:
     return a + b
 
 
-def _add_up(partial_sums: DataFrame, count: int) -> Any:
-    """Add numbered partial sums in a tree, so that no task and no collect sees more than a few of them."""
+def _add_in_order(numbered: Iterable[tuple[int, Any]]) -> Any:
+    return reduce(_add, (part for _, part in sorted(numbered, key=itemgetter(0))), None)
 
-    def add_group(group: tuple, table: pa.Table) -> pa.Table:
-        parts = (part for _, part in _unpack(table.sort_by("block").to_batches()))
-        return _payload_table(group[0].as_py(), reduce(_add, parts))
 
-    while count > FAN_IN:
-        parents = partial_sums.withColumn("parent", F.floor(F.col("block") / FAN_IN))
-        partial_sums, count = parents.groupBy("parent").applyInArrow(add_group, _PAYLOAD), math.ceil(count / FAN_IN)
-    in_order = sorted(partial_sums.collect(), key=lambda row: row.block)
-    return reduce(_add, (pickle.loads(row.payload) for row in in_order), None)
+def _add_up(terms: RDD) -> Any:
+    """Add in a tree, so that nobody holds more than ``FAN_IN`` sums, and in a fixed order, so that rounding repeats."""
+    sums = terms.mapPartitionsWithIndex(lambda number, parts: [(number, reduce(_add, parts, None))])
+    while sums.getNumPartitions() > FAN_IN:
+        parents = math.ceil(sums.getNumPartitions() / FAN_IN)
+        sums = sums.groupBy(lambda numbered: numbered[0] // FAN_IN, parents).mapValues(_add_in_order)
+    return _add_in_order(sums.collect())

@@ -21,7 +21,7 @@ from quern.functions.columns import ColumnOrName, as_column
 from quern.models.blocks import Blocks
 from quern.models.matrices import Matrix, SparseRows, dense_matrix, membership, stack_rows, to_numpy
 from quern.models.moments import Moments
-from quern.operators.tfidf import Vocabulary, count_terms, number_features, with_sparse_vectors
+from quern.operators.tfidf import Vocabulary, count_terms, multi_hot, number_features, with_sparse_vectors
 from quern.runtime import in_parallel, materialize, materialize_measured, union_all
 
 # The most coefficients, over all splits, that are sent to the tasks at a time.
@@ -54,7 +54,10 @@ class Sample:
 
 @dataclass(frozen=True)
 class Batch:
-    """One block of examples. ``targets`` has a column per target, ``trains`` and ``tests`` one per split."""
+    """One block of examples. ``targets`` has a column per target, ``trains`` and ``tests`` one per split.
+
+    ``flags`` are sparse indicators that stand beside the features and do not count towards the length of a row.
+    """
 
     keys: np.ndarray
     hashes: np.ndarray
@@ -62,6 +65,7 @@ class Batch:
     targets: np.ndarray
     trains: np.ndarray
     tests: np.ndarray
+    flags: SparseRows | None = None
 
     def row_scale(self, scale: np.ndarray) -> np.ndarray:
         """Per row and split, the factor that brings a sparse row to length 1 after scaling; 1 for dense rows."""
@@ -88,6 +92,7 @@ class Examples:
 
     ``scale`` has a row per split, learned from that split's training rows. Models see each feature multiplied by it,
     so a 0 hides the feature, and sparse rows are then brought to length 1, which turns counts and idf into TF-IDF.
+    Their last ``flags`` positions are indicators that keep their value; only linear models use them.
     """
 
     rows: DataFrame
@@ -98,10 +103,17 @@ class Examples:
     scale: np.ndarray
     row_cells: float
     split_rows: int
+    flags: int = 0
 
     @classmethod
     def build(
-        cls, df: DataFrame, key: str, targets: Mapping[str, ColumnOrName], splits: range, scale: np.ndarray
+        cls,
+        df: DataFrame,
+        key: str,
+        targets: Mapping[str, ColumnOrName],
+        splits: range,
+        scale: np.ndarray | float = 1.0,
+        flags: int = 0,
     ) -> Examples:
         """From dense or sparse ``features`` and ``test_in``, the splits that hold a row out.
 
@@ -112,30 +124,38 @@ class Examples:
             df = df.withColumn("train_in", F.array_except(every_split, "test_in"))
         values = F.array(*(as_column(target).cast("double") for target in targets.values()))
         table = df.select(key, "features", values.alias("targets"), "train_in", "test_in")
-        rows, measured = materialize_measured(table, cells=F.size("features"), uses=F.size("train_in") + F.size("test_in"))
-        sparse, width = is_sparse(rows, "features"), scale.shape[-1]
+        uses = F.size("train_in") + F.size("test_in")
+        rows, measured = materialize_measured(table, cells=F.size("features"), uses=uses)
+        sparse, row_cells = is_sparse(rows, "features"), measured["cells"] / max(measured["rows"], 1)
+        width = np.shape(scale)[-1] if sparse else round(row_cells)
 
         def pack(block: pa.Table) -> Batch:
+            features = SparseRows.from_arrow(block["features"], width) if sparse else dense_matrix(block["features"])
             return Batch(
                 to_numpy(block[key]),
                 to_numpy(block["row_hash"]).astype(np.uint64),
-                SparseRows.from_arrow(block["features"], width) if sparse else dense_matrix(block["features"]),
+                features.only(features.positions < width - flags) if flags else features,
                 dense_matrix(block["targets"]),
                 membership(block["train_in"], splits),
                 membership(block["test_in"], splits),
+                features.only(features.positions >= width - flags) if flags else None,
             )
 
-        row_cells = measured["cells"] / max(measured["rows"], 1)
         identified = rows.withColumn("_row", F.xxhash64(key, "train_in", "test_in"))
         blocks = Blocks.pack(identified, "_row", measured["rows"], row_cells + len(splits) * len(targets), pack)
         scale = np.broadcast_to(scale, (len(splits), width))
-        return cls(rows, blocks, key, tuple(targets), splits, scale, row_cells, measured["uses"] // len(splits))
+        return cls(rows, blocks, key, tuple(targets), splits, scale, row_cells, measured["uses"] // len(splits), flags)
 
     @property
     def sparse(self) -> bool:
         """Whether the features are sparse vectors."""
         return is_sparse(self.rows, "features")
 
+    def without_flags(self) -> Examples:
+        """The same examples with the indicators hidden."""
+        width = self.scale.shape[1]
+        return replace(self, scale=self.scale * (np.arange(width) < width - self.flags))
+
     def schema(self, columns: str) -> StructType:
         """The schema of a result with the column ``key`` followed by the given ones."""
         return StructType.fromDDL(f"key {self.rows.schema[self.key].dataType.simpleString()}, {columns}")
@@ -209,22 +229,31 @@ def tfidf_examples(
     label: str,
     splits: int,
     max_terms: int | None,
+    tags: str | None = None,
 ) -> Iterator[Examples]:
     """``tokens`` as TF-IDF examples, where every split has the vocabulary and idf of its own training documents.
 
-    Yields the splits in as few waves as keep the coefficients of a wave within ``MAX_PARAMETERS``; usually one.
+    The values in the array column ``tags`` become flags. Yields the splits in as few waves as keep the coefficients
+    of a wave within ``MAX_PARAMETERS``; usually one.
     """
     counts = materialize(count_terms(documents, [key, "test_in"]))
     vocabularies = Vocabulary.fit_per_split(counts, training_sizes(documents, splits), max_terms).terms.table
     dictionary = number_features(vocabularies.select("term").distinct(), ["term"])
-    width = max(dictionary.rows, 1)
+    terms, flags = max(dictionary.rows, 1), 0
+    entries = dictionary.join(counts, ["term"]).select(key, "position", F.col("occurrences").alias("weight"))
+    if tags:
+        # One list serves all splits: a tag that a split never trains on keeps its starting weight of 0 there.
+        known = number_features(documents.select(F.explode(tags).alias("tag")).distinct(), ["tag"])
+        tagged = multi_hot(documents, key, tags, known, "tag")
+        entries, flags = entries.union(tagged.select(key, F.col("position") + terms, "weight")), known.rows
+    width = terms + flags
     if width > MAX_PARAMETERS:
-        raise ValueError(f"A model over {width:,} terms is too large to send to every task; set max_terms.")
-    vectors = with_sparse_vectors(documents, dictionary.join(counts, ["term"]), [key], "occurrences")
+        raise ValueError(f"A model over {width:,} features is too large to send to every task; set max_terms.")
+    vectors = with_sparse_vectors(documents, entries, [key])
     for first in range(0, splits, MAX_PARAMETERS // width):
         wave = range(first, min(first + MAX_PARAMETERS // width, splits))
-        entries = dictionary.join(vocabularies.where(F.col("split").between(wave[0], wave[-1])), ["term"])
-        split, position, idf = map(to_numpy, entries.select("split", "position", "idf").toArrow())
+        learned = dictionary.join(vocabularies.where(F.col("split").between(wave[0], wave[-1])), ["term"])
+        split, position, idf = map(to_numpy, learned.select("split", "position", "idf").toArrow())
         scale = np.zeros((len(wave), width), np.float32)
-        scale[split - first, position] = idf
-        yield Examples.build(vectors, key, {label: label}, wave, scale)
+        scale[split - first, position], scale[:, terms:] = idf, 1
+        yield Examples.build(vectors, key, {label: label}, wave, scale, flags)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -101,13 +102,18 @@ class SparseRows:
         """The row of each entry."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
-    @property
+    @cached_property
     def T(self) -> SparseRows:
         """The transpose."""
         order = np.argsort(self.positions, kind="stable")
         lengths = np.bincount(self.positions, minlength=self.width)
         return self.from_lengths(lengths, self.rows[order], self.values[order], len(self))
 
+    def only(self, entries: np.ndarray) -> SparseRows:
+        """The same rows with just the entries that are marked."""
+        lengths = np.bincount(self.rows[entries], minlength=len(self))
+        return self.from_lengths(lengths, self.positions[entries], self.values[entries], self.width)
+
     def to_dense(self, columns: np.ndarray) -> np.ndarray:
         """The given columns as a dense matrix."""
         place = np.full(self.width, -1)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.columns import number_sql, quoted
-from quern.runtime import union_all
+from quern.runtime import local_table, union_all
 
 
 def attach_columns(left: DataFrame, right: DataFrame, key: str | list[str]) -> DataFrame:
-    """The columns of both tables side by side for every key of either; ``in_left`` and ``in_right`` say which had it."""
+    """Both tables' columns side by side for every key of either; ``in_left`` and ``in_right`` say which had it."""
     joined = left.withColumn("in_left", F.lit(True)).join(right.withColumn("in_right", F.lit(True)), key, "full")
     return joined.fillna(False, ["in_left", "in_right"])
 
@@ -43,6 +44,12 @@ def combine_aligned(
     return left.alias("a").join(right.alias("b"), key, "full").select(*key, *results)
 
 
+def complete_grid(summary: DataFrame, **levels: Sequence) -> DataFrame:
+    """A summary with one row for every combination of the given key values; those that it lacked hold NULL."""
+    grid = local_table(summary.sparkSession, product(*levels.values()), summary.select(*levels).schema)
+    return grid.join(summary, list(levels), "left")
+
+
 def union_tagged(tables: Mapping[object, DataFrame], tag: str) -> DataFrame:
     """Stack tables by column name, recording in ``tag`` where each row came from."""
     return union_all(table.select(F.lit(origin).alias(tag), "*") for origin, table in tables.items())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quern.functions.columns import number_sql
 from quern.functions.student import two_sided_p_value
+from quern.operators.alignment import complete_grid
 from quern.operators.cleaning import drop_incomplete
 from quern.runtime import local_table
 
@@ -75,8 +76,7 @@ def target_correlations(df: DataFrame, columns: Sequence[str], target: str, alph
 
 def _every_feature(statistics: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ``feature``, even if the table was empty."""
-    features = local_table(statistics.sparkSession, [(name,) for name in columns], "feature STRING")
-    return features.join(statistics.withColumnRenamed("column_a", "feature"), "feature", "left").fillna(0, ["n"])
+    return complete_grid(statistics.withColumnRenamed("column_a", "feature"), feature=columns).fillna(0, ["n"])
 
 
 def _test_correlation(r: float | None, n: int) -> tuple[float | None, float | None, float | None]:

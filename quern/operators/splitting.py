@@ -29,6 +29,11 @@ def share_of(size: int, fraction: float) -> int:
     return math.ceil(Fraction(str(fraction)) * size)
 
 
+def each_stratum(sizes_for: Callable[[int], Sequence[int]]) -> PartSizes:
+    """Part sizes that depend on the size of their own stratum alone."""
+    return lambda sizes: {stratum: sizes_for(size) for stratum, size in sizes.items()}
+
+
 def assign_parts(
     df: DataFrame, key: str, part_sizes: PartSizes, name: str, strata: Sequence[str] = (), seed: int = SEED
 ) -> DataFrame:
@@ -74,11 +79,8 @@ def chance_split(key: str, test: float = 0.2, seed: int = SEED) -> Column:
 
 
 def random_split(df: DataFrame, key: str, test: float = 0.2, validation: float = 0.0, seed: int = SEED) -> DataFrame:
-    """Add ``split``: a share ``test`` of the rows, a share ``validation`` of the rest, both rounded up, and ``train``."""
-
-    def part_sizes(sizes: dict[Group, int]) -> dict[Group, list[int]]:
-        return {group: [share_of(n, test), share_of(n - share_of(n, test), validation)] for group, n in sizes.items()}
-
+    """Add ``split``: a share ``test`` of the rows and ``validation`` of the rest, both rounded up, or ``train``."""
+    part_sizes = each_stratum(lambda size: [share_of(size, test), share_of(size - share_of(size, test), validation)])
     return _named_parts(df, key, part_sizes, ["test", "validation", "train"], (), seed)
 
 
@@ -96,10 +98,7 @@ def stratified_split(df: DataFrame, key: str, strata: Sequence[str], test: float
 
 def split_each_class(df: DataFrame, key: str, label: str, train: float = 0.66, seed: int = SEED) -> DataFrame:
     """Add ``split``: a share ``train`` of every class, rounded up so that none is left untrained, and ``test``."""
-
-    def part_sizes(sizes: dict[Group, int]) -> dict[Group, list[int]]:
-        return {group: [share_of(size, train)] for group, size in sizes.items()}
-
+    part_sizes = each_stratum(lambda size: [share_of(size, train)])
     return _named_parts(df, key, part_sizes, ["train", "test"], [label], seed)
 
 
@@ -124,7 +123,7 @@ def repeated_holdouts(df: DataFrame, key: str, runs: int, test: float, seed: int
     cuts = _cut_points(
         draws.select("_run", uniform("holdout", seed, "_run", key).alias("value")),
         ["_run"],
-        lambda sizes: {group: [share_of(size, test)] for group, size in sizes.items()},
+        each_stratum(lambda size: [share_of(size, test)]),
     )
     limits = F.lit([cuts.get((run,), [1.0])[0] for run in range(runs)])
     return df.withColumn("test_in", F.filter(every_run, lambda run: uniform("holdout", seed, run, key) < limits[run]))

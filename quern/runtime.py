@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 import tempfile
 import threading
 import uuid
@@ -17,7 +18,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -96,12 +97,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, also returning the given aggregates over all rows from the same pass.
+
+    This avoids ``Observation``: once a Spark 4.1 session has used one, its MLlib classifiers cannot be sent to tasks.
+    """
+    name, columns = uuid.uuid4().hex, [column.alias(label) for label, column in aggregates.items()]
+    observed = df.observe(name, *columns)
+    stored = materialize(observed)
+    found = observed._jdf.queryExecution().observedMetrics().get(name)
+    return stored, json.loads(found.get().json()) if found.isDefined() else stored.agg(*columns).first().asDict()
+
+
 def materialize_measured(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
-    """``materialize``, also returning the number of ``rows`` and the sum of each of ``totals`` from the same pass."""
-    observation = Observation()
-    sums = [F.sum(column).alias(name) for name, column in totals.items()]
-    stored = materialize(df.observe(observation, F.count("*").alias("rows"), *sums))
-    return stored, {name: value or 0 for name, value in observation.get.items()}
+    """``materialize``, also returning the number of ``rows`` and the sum of each of ``totals``."""
+    sums = {name: F.coalesce(F.sum(column), F.lit(0)) for name, column in totals.items()}
+    return materialize_observed(df, rows=F.count("*"), **sums)
 
 
 @contextmanager

@@ -44,9 +44,10 @@ class Outputs:
         """Where the result ``name`` is kept."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, df: DataFrame) -> DataFrame:
+    def table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``df`` as Parquet and return it as read back."""
-        df.write.parquet(self.path(name), mode="overwrite")
+        writer = df.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:

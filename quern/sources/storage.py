@@ -30,6 +30,14 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder to a path that does not exist yet, possibly on another file system."""
+    delete_source = False
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_locate(spark, source), *_locate(spark, target), delete_source, spark._jsc.hadoopConfiguration()
+    )
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

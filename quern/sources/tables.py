@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quern.functions.columns import nan_to_null
+from quern.runtime import spread
 
 HEALTH_INDICATORS = (
     "highbp highchol cholcheck bmi smoker stroke heartdiseaseorattack physactivity fruits veggies hvyalcoholconsump "
@@ -51,6 +52,7 @@ SCHEMAS = {
     ),
     "wine_samples": f"sample_id BIGINT, color STRING, {_typed(WINE_MEASURES, 'DOUBLE')}, quality INT",
     "digit_images": "image_id BIGINT, split STRING, label INT, pixels ARRAY<SMALLINT>",
+    "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE",
 }
 
 
@@ -61,3 +63,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return nan_to_null(reader.parquet(f"{data_dir}/{name}.parquet"))
+
+
+def read_images(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    """The digit images of one split, or all. They compress so well that a small file holds work for every core."""
+    images = read_table(spark, data_dir, "digit_images")
+    return spread(images.where(images["split"] == split) if split else images)
