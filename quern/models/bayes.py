@@ -24,8 +24,10 @@ def term_log_odds(
     Within a class, a term's probability is proportional to ``smoothing`` plus its summed weight there.
     """
     positive = F.col(label).cast("boolean")
-    in_class = {"yes": positive, "no": ~positive}
-    sums = ((F.sum(F.when(member, F.col("weight")).otherwise(0)) + smoothing).alias(name) for name, member in in_class.items())
+    sums = (
+        (F.sum(F.when(in_class, F.col("weight")).otherwise(0)) + smoothing).alias(name)
+        for name, in_class in (("yes", positive), ("no", ~positive))
+    )
     per_term = weights.groupBy(*by, term).agg(F.sum("weight").alias("total"), *sums)
     per_term = materialize(per_term.withColumn("_group", F.struct(F.lit(0).alias("_"), *by)))
     per_class = Lookup.of(per_term.groupBy("_group").agg(F.log(F.sum("yes") / F.sum("no")).alias("_offset")))
@@ -36,8 +38,8 @@ def term_log_odds(
 def with_posterior(documents: DataFrame, weighed: DataFrame, keys: list[str], prior_log_odds: float = 0.0) -> DataFrame:
     """Add ``probability`` from the documents' ``weight`` and ``coefficient`` rows; one without any gets the prior."""
     evidence = weighed.groupBy(*keys).agg(F.sum(F.col("weight") * F.col("coefficient")).alias("_evidence"))
-    log_odds = F.coalesce("_evidence", F.lit(0.0)) + prior_log_odds
-    return documents.join(evidence, keys, "left").withColumn("probability", activate(log_odds, "sigmoid")).drop("_evidence")
+    probability = activate(F.coalesce("_evidence", F.lit(0.0)) + prior_log_odds, "sigmoid")
+    return documents.join(evidence, keys, "left").withColumn("probability", probability).drop("_evidence")
 
 
 @dataclass(frozen=True)
@@ -53,13 +55,12 @@ class BayesClassifier:
         total, positives = documents.agg(F.count("*"), F.count_if(F.col(label).cast("boolean"))).first()
         if not total:
             raise ValueError("There are no documents to learn from.")
-        counts = materialize(count_terms(documents, [key, label]))
+        counts = count_terms(documents, [key, label])
         vocabulary = Vocabulary.fit(counts, total, max_terms)
         odds = term_log_odds(vocabulary.weigh(counts, key), label).withColumn("mean_weight", F.col("total") / total)
         terms = Lookup.of(vocabulary.terms.join(odds.drop("total"), ["term"]))
-        negatives = total - positives
-        prior = math.log(positives / negatives) if positives and negatives else math.copysign(math.inf, positives - negatives)
-        return cls(Vocabulary(terms), prior)
+        log_yes, log_no = (math.log(count) if count else -math.inf for count in (positives, total - positives))
+        return cls(Vocabulary(terms), log_yes - log_no)
 
     def score(self, documents: DataFrame, key: str) -> DataFrame:
         """Add ``probability``, the posterior of the positive class."""
@@ -70,8 +71,8 @@ class BayesClassifier:
 
         The log odds are linear, so a term's Shapley value against the training documents has a closed form.
         """
-        contribution = F.col("coefficient") * (F.col("weight") - F.col("mean_weight"))
-        return self._weigh(documents, key).select(key, "term", "weight", "coefficient", contribution.alias("contribution"))
+        contribution = F.expr("coefficient * (weight - mean_weight) AS contribution")
+        return self._weigh(documents, key).select(key, "term", "weight", "coefficient", contribution)
 
     def _weigh(self, documents: DataFrame, key: str) -> DataFrame:
         return self.vocabulary.weigh(count_terms(documents, [key]), key)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.functions.draws import SEED
-from quern.models.forests import ForestSpec
 from quern.runtime import local_table, materialize
 
 PARTITION_ROWS = 250_000
@@ -22,6 +21,28 @@ SMALL_PARTITION_ROWS = 4_000
 SMALL_TABLE_PARTITIONS = 4
 
 
+@dataclass(frozen=True)
+class ForestSpec:
+    """The shape of a forest. ``split_features`` is a number, ``sqrt``, ``onethird`` or ``all``.
+
+    ``min_split`` and ``min_leaf`` are summed row weights, so a row that was drawn twice counts twice. The depth is
+    always limited, because fully grown trees would be as large as their training data.
+    """
+
+    trees: int = 100
+    max_depth: int = 10
+    min_split: int = 2
+    min_leaf: int = 1
+    split_features: int | str = "onethird"
+    bootstrap: bool = True
+    positive_weight: float = 1.0
+
+    def features_per_split(self, available: int) -> int:
+        """How many of the available features each split tries."""
+        rules = {"sqrt": math.sqrt(available), "onethird": available / 3, "all": available}
+        return math.ceil(rules[self.split_features]) if isinstance(self.split_features, str) else self.split_features
+
+
 @dataclass(frozen=True)
 class BoostSpec:
     """The shape of a boosted model; ``subsample`` is the share of rows per tree and of features per split."""

@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 from quern.functions.arrays import is_sparse
 from quern.functions.columns import ColumnOrName, as_column
 from quern.models.blocks import Blocks
-from quern.models.matrices import Matrix, SparseRows, dense_matrix, membership, stack_rows, to_numpy
+from quern.models.matrices import Matrix, SparseRows, dense_matrix, membership, to_numpy
 from quern.models.moments import Moments
 from quern.operators.tfidf import Vocabulary, count_terms, multi_hot, number_features, with_sparse_vectors
-from quern.runtime import in_parallel, materialize, materialize_measured, union_all
+from quern.runtime import in_parallel, materialize_measured, union_all
 
 # The most coefficients, over all splits, that are sent to the tasks at a time.
 MAX_PARAMETERS = 2**24
@@ -30,28 +30,6 @@ MAX_PARAMETERS = 2**24
 SCORE_COLUMNS = "split INT, target INT, actual DOUBLE, score DOUBLE"
 
 
-@dataclass(frozen=True)
-class Sample:
-    """The rows of one split as one model sees them: scaled features, one target, and who may be learned from."""
-
-    keys: np.ndarray
-    hashes: np.ndarray
-    features: Matrix
-    target: np.ndarray
-    trains: np.ndarray
-
-    def __len__(self) -> int:
-        return len(self.keys)
-
-    def __getitem__(self, rows: np.ndarray) -> Sample:
-        return Sample(*(values[rows] for values in vars(self).values()))
-
-    @classmethod
-    def join(cls, parts: Sequence[Sample]) -> Sample:
-        """The rows of all parts."""
-        return cls(*map(stack_rows, zip(*(vars(part).values() for part in parts))))
-
-
 @dataclass(frozen=True)
 class Batch:
     """One block of examples. ``targets`` has a column per target, ``trains`` and ``tests`` one per split.
@@ -74,17 +52,6 @@ class Batch:
         length = np.sqrt(self.features**2 @ (scale**2).T)
         return np.divide(1, length, out=np.zeros_like(length), where=length > 0)
 
-    def sample(self, split: int, target: int, scale: np.ndarray) -> Sample:
-        """The rows of the split at this position, with features scaled by ``scale`` in single precision."""
-        rows = np.flatnonzero(self.trains[:, split] | self.tests[:, split])
-        features = self.features[rows]
-        if isinstance(features, np.ndarray):
-            features = (features * scale).astype(np.float32)
-        else:
-            values = features.values * scale[features.positions] * self.row_scale(scale[None])[rows, 0][features.rows]
-            features = replace(features, values=values.astype(np.float32))
-        return Sample(self.keys[rows], self.hashes[rows], features, self.targets[rows, target], self.trains[rows, split])
-
 
 @dataclass(frozen=True)
 class Examples:
@@ -236,7 +203,7 @@ def tfidf_examples(
     The values in the array column ``tags`` become flags. Yields the splits in as few waves as keep the coefficients
     of a wave within ``MAX_PARAMETERS``; usually one.
     """
-    counts = materialize(count_terms(documents, [key, "test_in"]))
+    counts = count_terms(documents, [key, "test_in"])
     vocabularies = Vocabulary.fit_per_split(counts, training_sizes(documents, splits), max_terms).terms.table
     dictionary = number_features(vocabularies.select("term").distinct(), ["term"])
     terms, flags = max(dictionary.rows, 1), 0

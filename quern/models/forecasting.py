@@ -55,15 +55,17 @@ class Forecaster:
         size = self._first_layer + self.hidden + 1 + self.lags * self.direct
         return np.random.default_rng(seed).uniform(-0.25, 0.25, size)
 
-    def forecast(self, weights: str) -> Column:
-        """The forecast from the column ``lags``; ``weights`` is SQL for the array of weights."""
-        lags = [f"lags[{at}]" for at in range(self.lags)]
+    def forecast(self, weights: Column) -> Column:
+        """The forecast from the column ``lags`` under each row's array of ``weights``."""
 
-        def weighted(inputs: list[str], first: int) -> str:
-            return " + ".join(f"{value} * {weights}[{at}]" for at, value in enumerate(inputs, first))
+        @F.arrow_udf("double")
+        def forward(lag_arrays: pa.Array, weight_arrays: pa.Array) -> pa.Array:
+            lags, (first, output) = dense_matrix(lag_arrays), np.hsplit(dense_matrix(weight_arrays), [self._first_layer])
+            ones = np.ones((len(lags), 1))
+            units = np.tanh(np.vecdot(first.reshape(len(lags), self.hidden, -1), np.hstack([lags, ones])[:, None]))
+            return pa.array(np.vecdot(output, np.hstack([units, ones, lags][: 2 + self.direct])))
 
-        units = [f"tanh({weighted([*lags, '1'], unit * (self.lags + 1))})" for unit in range(self.hidden)]
-        return F.expr(weighted([*units, "1", *lags * self.direct], self._first_layer))
+        return forward("lags", weights)
 
     def sums(self, weights: np.ndarray, examples: np.ndarray, cross_products: bool) -> np.ndarray:
         """Of examples given as columns of lags and target: their number, squared error, ``J'e`` and maybe ``J'J``."""

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from quern.functions.arrays import collect_in_order
-from quern.functions.columns import as_column
-from quern.runtime import materialize, materialize_measured
+from quern.functions.columns import as_column, with_columns_once
+from quern.runtime import materialize, materialize_measured, ship_package
 
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 10_000
@@ -51,22 +56,49 @@ class Lookup:
         other_facts = facts.join(hot_keys, is_hot, "left_anti").join(self.table.hint("merge"), on, how)
         return hot_facts.unionByName(other_facts)
 
-    def translate(self, df: DataFrame, key: str, array: str, on: str, **results: Column) -> DataFrame:
-        """Look up every element of an array column and replace that column by one new array per result.
+    def translate(self, df: DataFrame, key: str, array: str, name: str, unknown: object = None) -> DataFrame:
+        """Replace the column ``array`` by ``name``: its elements mapped from the first column here to the second.
 
-        Each result is an expression over the dictionary's columns, which are NULL for an unknown element; ``on``
-        holds the element itself. Order and repeats are kept, NULL results are left out, and ``key`` must be unique.
+        Order and repeats are kept. An element that maps to NULL is left out, and one that is not listed becomes
+        ``unknown``, or stays as it is without that. ``key`` must be unique. A dictionary within ``BROADCAST_BYTES``
+        is applied in place; a larger one costs a join and a regrouping of all elements.
         """
-        others = [name for name in df.columns if name not in (key, array)]
-        row = F.struct(F.lit(0).alias("_"), *map(as_column, others))
+        source, result = self.table.columns
+        if self.size <= BROADCAST_BYTES:
+            ship_package(df.sparkSession)
+            entries = self._entries
+
+            @F.arrow_udf(ArrayType(self.table.schema[result].dataType))
+            def look_up(arrays: pa.Array) -> pa.Array:
+                return _translate(arrays, *entries, unknown)
+
+            return with_columns_once(df, {"_new": look_up(array)}).drop(array).withColumnRenamed("_new", name)
+
+        row = F.struct(F.lit(0).alias("_"), *map(as_column, df.drop(key, array).columns))
         # The other columns ride on the first element alone, which also keeps rows whose array is empty.
         zipped = F.arrays_zip(F.coalesce(array, F.array()).alias("element"), F.array(row).alias("row"))
         elements = df.select(key, F.posexplode(zipped).alias("_position", "_entry")).select(
-            key, "_position", F.col("_entry.row").alias("_row"), F.col("_entry.element").alias(on)
+            key, "_position", F.col("_entry.row").alias("_row"), F.col("_entry.element").alias(source)
         )
-        arrays = (collect_in_order("_position", value).alias(name) for name, value in results.items())
-        regrouped = self.join(elements, [on], "left").groupBy(key).agg(F.first("_row", True).alias("_row"), *arrays)
-        return regrouped.select(key, "_row.*", *results).drop("_")
+        joined = replace(self, table=self.table.withColumn("_listed", F.lit(True))).join(elements, [source], "left")
+        fallback = F.col(source) if unknown is None else F.when(F.col(source).isNotNull(), unknown)
+        values = collect_in_order("_position", F.when(F.col("_listed"), F.col(result)).otherwise(fallback))
+        regrouped = joined.groupBy(key).agg(F.first("_row", True).alias("_row"), values.alias(name))
+        return regrouped.select(key, "_row.*", name).drop("_")
+
+    @cached_property
+    def _entries(self) -> list[pa.Array]:
+        return [column.combine_chunks() for column in self.table.toArrow().columns]
+
+
+def _translate(arrays: pa.ListArray, sources: pa.Array, results: pa.Array, unknown: object) -> pa.ListArray:
+    elements = arrays.flatten()
+    found = pc.index_in(elements, sources)
+    fallback = elements if unknown is None else pa.scalar(unknown, results.type)
+    values = pc.if_else(found.is_valid(), results.take(found), fallback)
+    kept = pc.and_(values.is_valid(), elements.is_valid())
+    lengths = np.bincount(arrays.value_parent_indices().filter(kept), minlength=len(arrays))
+    return pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), values.filter(kept))
 
 
 def _row_bytes(df: DataFrame) -> Column:

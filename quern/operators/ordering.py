@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quern.functions.columns import ColumnOrName
 from quern.functions.draws import SEED, row_hash
 from quern.operators.lookup import Lookup
-from quern.runtime import materialize
+from quern.runtime import materialize, task_slots
 
 LAG_CHUNK_ROWS = 16_384
 
@@ -105,6 +105,7 @@ def lag_examples(df: DataFrame, series: str, order_by: Sequence[ColumnOrName], v
     rows = number_rows(df, order_by, [series]).select(
         series, "position", F.col(value).alias("target"), F.explode(chunks).alias("_chunk")
     )
+    rows = rows.repartition(task_slots(df.sparkSession), series, "_chunk")
     chunk = Window.partitionBy(series, "_chunk").orderBy("position")
     lagged = rows.withColumn("lags", F.array(*(F.lag("target", lag).over(chunk) for lag in range(1, lags + 1))))
     return lagged.where((position > lags) & (F.floor(position / chunk_rows) == F.col("_chunk"))).drop("_chunk")

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.arrays import collect_in_order
-from quern.functions.columns import ColumnOrName, as_column, with_columns_once
+from quern.functions.columns import ColumnOrName, as_column
 from quern.functions.strings import NON_SPACE, WHITE_SPACE, matches, words
 from quern.operators.lookup import Lookup
 from quern.operators.ordering import top_k_per_group, top_rows
+from quern.runtime import spread
 
 # The word that stands for every token with a digit in it.
 NUMBER_WORD = "NOMBER"
@@ -52,13 +53,17 @@ def top_words(df: DataFrame, tokens: ColumnOrName, by: Sequence[str], k: int = 2
 
 def top_ngrams(df: DataFrame, text: str, by: Sequence[str], wanted: Mapping[int, int]) -> DataFrame:
     """Per group and length ``n``, the ``wanted[n]`` most frequent word n-grams. None spans two documents."""
-    tokenized = with_columns_once(df.select(*by, text), {"_words": matches(F.lower(text), r"[\p{L}\p{N}_]+")})
-    starts = tokenized.select(*by, "_words", F.posexplode("_words").alias("_start", "_word"))
-    grams = (
-        starts.withColumn("n", F.explode(F.lit(list(wanted))))
-        .where(F.col("_start") + F.col("n") <= F.size("_words"))
-        .withColumn("ngram", F.array_join(F.slice("_words", F.col("_start") + 1, F.col("n")), " "))
-    )
+
+    def grams_of(n: int) -> Column:
+        joined = F.col("_words")
+        for start in range(2, n + 1):
+            following = F.slice("_words", start, F.size("_words"))
+            joined = F.zip_with(joined, following, lambda head, word: F.concat(head, F.lit(" "), word))
+        return F.struct(F.lit(n).alias("n"), joined.alias("_grams"))
+
+    tokenized = spread(df).select(*by, matches(F.lower(text), r"[\p{L}\p{N}_]+").alias("_words"))
+    by_length = tokenized.select(*by, F.inline(F.array(*map(grams_of, wanted))))
+    grams = by_length.select(*by, "n", F.explode("_grams").alias("ngram")).where(F.col("ngram").isNotNull())
     counts = grams.groupBy(*by, "n", "ngram").agg(F.count("*").alias("occurrences"))
     ranked = top_k_per_group(counts, [*by, "n"], [F.desc("occurrences"), "ngram"], max(wanted.values()))
     limit = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))[F.col("n")]
@@ -85,11 +90,8 @@ class TextCleaner:
     def __init__(self, lexicon: DataFrame, steps: Cleaning = Cleaning()):
         self.steps = steps
         kinds = ["stop"] * steps.remove_stop_words + ["lemma"] * steps.lemmatize
-        self.rules = Lookup.of(
-            lexicon.where(F.col("kind").isin(kinds))
-            .groupBy("form")
-            .agg(F.expr("bool_or(kind = 'stop') AS is_stop"), F.expr("max(if(kind = 'lemma', lemma, NULL)) AS lemma"))
-        )
+        token = F.expr("if(bool_or(kind = 'stop'), NULL, max(lemma)) AS token")
+        self.rules = Lookup.of(lexicon.where(F.col("kind").isin(kinds)).groupBy("form").agg(token))
 
     def tokenize(self, df: DataFrame, key: str, text: str) -> DataFrame:
         """Replace the column ``text`` by ``tokens``, which keeps word order and repeats and is never NULL."""
@@ -97,8 +99,7 @@ class TextCleaner:
         if self.steps.remove_links:
             prepared = F.regexp_replace(prepared, _LINK, "")
         forms = matches(F.regexp_replace(prepared, f"[^a-zA-Z{WHITE_SPACE}]+", ""), "[a-zA-Z]+")
-        token = F.when(~F.col("is_stop").eqNullSafe(True), F.coalesce("lemma", "form"))
-        return self.rules.translate(df.withColumn(text, forms), key, text, "form", tokens=token)
+        return self.rules.translate(spread(df).withColumn(text, forms), key, text, "tokens")
 
 
 def linked_domains(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from quern.functions.draws import SEED
 from quern.functions.labels import cut
-from quern.models.ensembles import fixed_layout, forest, load_model, named_importances, save_model
+from quern.models.ensembles import ForestSpec, fixed_layout, forest, load_model, named_importances, save_model
 from quern.models.examples import Examples, prepare_per_fold
-from quern.models.forests import ForestSpec, forest_scores
+from quern.models.forests import forest_scores
 from quern.models.margins import fit_least_squares
 from quern.models.neighbours import nearest_neighbours, with_neighbour_columns
 from quern.models.search import Ranked, grid, random_draws, rank_forests

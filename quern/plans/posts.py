@@ -109,7 +109,7 @@ def feature_matrix(spark: SparkSession, source: str, output: str | None = None)
     """
     rows, lexicon = read_table(spark, source, "posts"), read_table(spark, source, "lexicon")
     posts = materialize(_cleaned(rows, lexicon, with_domains=True))
-    counts, training = materialize(count_terms(posts, [POST, "is_training"])), posts.where("is_training")
+    counts, training = count_terms(posts, [POST, "is_training"]), posts.where("is_training")
     vocabulary, domains = together(
         spark,
         lambda: Vocabulary.fit(counts.where("is_training"), training.count(), MAX_TERMS),
@@ -185,7 +185,7 @@ def oversampled_naive_bayes(spark: SparkSession, source: str, output: str | None
     Each fold's terms and synthetic posts come from the other folds alone. Reports the means at both thresholds.
     """
     posts = _folded(read_table(spark, source, "posts"), read_table(spark, source, "lexicon"))
-    counts = materialize(count_terms(posts, [POST, "fold", "test_in"]))
+    counts = count_terms(posts, [POST, "fold", "test_in"])
     vocabularies = Vocabulary.fit_per_split(counts, training_sizes(posts, FOLDS), MAX_TERMS)
     dictionary = number_features(vocabularies.terms.table.select("term").distinct(), ["term"])
     every_split, held_out = F.explode(F.lit(list(range(FOLDS)))).alias("split"), F.col("split") == F.col("fold")

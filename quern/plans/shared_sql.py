@@ -10,7 +10,7 @@ SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{
 
 def present(column: str) -> str:
     """A column as a double that is NULL where it is NaN."""
-    return f"if(isnan({column}::DOUBLE), NULL, {column}::DOUBLE)"
+    return f"if(isfinite({column}::DOUBLE), {column}::DOUBLE, NULL)"
 
 
 def complete(columns: Sequence[str]) -> str:

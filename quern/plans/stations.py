@@ -39,7 +39,7 @@ def newton_versus_backprop(spark: SparkSession, source: str, output: str | None
 
     by_method = (F.first(F.when(F.col("method") == name, F.col("weights")), True).alias(name) for name in METHODS)
     weights = Lookup.of(fits.groupBy(STATION).agg(*by_method))
-    forecasts = (network.forecast(name).alias(f"{name}_forecast") for name in METHODS)
+    forecasts = (network.forecast(F.col(name)).alias(f"{name}_forecast") for name in METHODS)
     return weights.join(examples, [STATION]).select(STATION, "position", "target", *forecasts)
 
 
@@ -48,5 +48,5 @@ def pooled_forecast(spark: SparkSession, source: str, output: str | None = None,
     examples, network = materialize(temperature_examples(spark, source)), Forecaster(direct=False)
     fit = fit_pooled(examples, STATION, network, epochs)
     Outputs(spark, output).reports(errors=local_table(spark, enumerate(fit.errors, 1), "epoch INT, mse DOUBLE"))
-    forecast = network.forecast(double_array(fit.weights))
+    forecast = network.forecast(F.expr(double_array(fit.weights)))
     return examples.select(STATION, "position", "target", forecast.alias("forecast"))

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quern.functions.columns import number_array
-from quern.models.ensembles import fixed_layout, forest
-from quern.models.examples import Examples
-from quern.models.forests import ForestSpec, out_of_bag_curve
+from quern.functions.labels import cut
+from quern.models.ensembles import ForestSpec, fixed_layout, forest
+from quern.models.examples import Examples, held_out_by_fold
+from quern.models.forests import out_of_bag_curve
 from quern.models.linear import summarize
 from quern.models.moments import moments
 from quern.models.selection import backward_eliminate
+from quern.models.validation import held_out_predictions
 from quern.operators import cleaning, correlation, profiling
 from quern.operators.alignment import complete_grid, union_tagged
+from quern.operators.features import Assemble, Standardize, ToVector
 from quern.operators.metrics import classification_report, confusion_matrix, regression_metrics
-from quern.operators.splitting import random_split, split_each_class
+from quern.operators.splitting import assign_folds, random_split, split_each_class
 from quern.runtime import in_parallel, materialize, spread
 from quern.sources.files import read_delimited
 from quern.sources.outputs import Outputs
@@ -28,6 +36,7 @@ COLORS = ["red", "white"]
 NUMERIC = [*WINE_MEASURES, "quality"]
 # Density and total sulfur dioxide mostly repeat other measures.
 PREDICTORS = [name for name in WINE_MEASURES if name not in ("density", "total_sulfur_dioxide")]
+GRADES, GRADE_EDGES = ["poor", "fair", "good"], [-math.inf, 5, 6, math.inf]
 # Per forest: its target, its features and its shape.
 FORESTS = {
     "color": ("color_white", PREDICTORS, ForestSpec(split_features="sqrt")),
@@ -136,6 +145,31 @@ def out_of_bag_curves(spark: SparkSession, source: str) -> DataFrame:
     return curves.select("model", "trees", "rows_judged", "oob_error")
 
 
+def grade_softmax(
+    spark: SparkSession, source: str, output: str | None = None, c: float = 10.0, folds: int = 3
+) -> DataFrame:
+    """Out-of-fold chances that a wine is poor, fair or good, by softmax regression; reports metrics per grade.
+
+    Each fit minimizes ``c`` times its summed loss plus half the squared weights of the standardized measures.
+    """
+    complete = cleaning.drop_incomplete(_samples(spark, source))
+    graded = complete.withColumn("label", cut("quality", GRADE_EDGES, range(len(GRADES))))
+    samples = fixed_layout(held_out_by_fold(assign_folds(graded, SAMPLE, folds, ["label"])), SAMPLE)
+    penalty = folds / (c * (folds - 1) * samples.count())
+    softmax = LogisticRegression(family="multinomial", regParam=penalty, standardization=False)
+    stages = [Standardize(inputCols=WINE_MEASURES), Assemble(inputCols=WINE_MEASURES), ToVector(), softmax]
+    predicted = held_out_predictions(Pipeline(stages=stages), samples, folds).select(
+        SAMPLE,
+        "fold",
+        F.get(F.lit(GRADES), F.col("label")).alias("grade"),
+        vector_to_array(F.col("probability")).alias("probabilities"),
+        F.get(F.lit(GRADES), F.col("prediction").cast("int")).alias("predicted_grade"),
+    )
+    predicted = materialize(predicted)
+    Outputs(spark, output).reports(grade_metrics=classification_report(predicted, "grade", "predicted_grade"))
+    return predicted
+
+
 def _samples(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "wine_samples")
 

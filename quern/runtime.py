@@ -37,6 +37,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
@@ -130,10 +132,11 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for heavy per-row work; leave larger scans alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+def spread(df: DataFrame) -> DataFrame:
+    """Before heavy per-row work, share out a table so small that Spark would leave cores idle; leave others alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df.repartition(cores) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else df
 
 
 def in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T], limit: int = 10) -> list[R]:

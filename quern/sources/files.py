@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from quern.functions.columns import nan_to_null, with_columns_once
 from quern.functions.strings import parse_date, parse_minute_of_day, parse_number, words
@@ -93,11 +93,15 @@ def read_named_columns(spark: SparkSession, path: str, schema: str, key: str, mu
     if key not in (name.lower() for name in raw.columns):
         raw = _number_in_file_order(raw, key)
     found = {name.lower() for name in raw.columns}
-    typed = (
-        (F.col(field.name) if field.name in found else F.lit(None)).try_cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(schema)
-    )
-    return nan_to_null(raw.select(*typed))
+
+    def typed(field: StructField) -> Column:
+        text = F.col(field.name) if field.name in found else F.lit(None)
+        if isinstance(field.dataType, IntegralType):
+            # Many tools write the whole numbers of a column with gaps as 3.0.
+            text = F.regexp_replace(text, r"\.0*\z", "")
+        return text.try_cast(field.dataType).alias(field.name)
+
+    return nan_to_null(raw.select(*map(typed, StructType.fromDDL(schema))))
 
 
 def read_corpus(spark: SparkSession, path: str, whole_file: bool = True) -> DataFrame:

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
@@ -48,6 +48,13 @@ def _close(a, b) -> bool:
     return type(a) is type(b) and a == b
 
 
+def examples_table(spark: SparkSession, x: np.ndarray, y: np.ndarray) -> DataFrame:
+    """``(id, features, y, test_in)``, with the rows dealt into three folds in turn."""
+    ids = np.arange(len(x))
+    folds = (ids[:, None] % 3).astype(np.int32)
+    return spark.createDataFrame(pa.table({"id": ids, "features": list(x), "y": y * 1.0, "test_in": list(folds)}))
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """The rows of a small table as tuples, sorted with NULL first."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])

@@ -112,6 +112,19 @@ def test_out_of_bag_errors_fall_as_trees_are_added(spark, tables, inliers):
     assert result.oob_error["color", 100] < 0.08
 
 
+def test_softmax_grades_match_a_refit_on_the_other_folds(spark, tables, tmp_path):
+    samples = stored(tables, "wine_samples", "sample_id").dropna()
+    result = frame(wine.grade_softmax(spark, tables, str(tmp_path)), "sample_id")
+    learn, measures = result.fold != 1, samples[WINE_MEASURES]
+    x = design((measures - measures[learn].mean()) / measures[learn].std(ddof=0), WINE_MEASURES)
+    observed, weights = np.eye(3)[(samples.quality.clip(5, 7) - 5).astype(int)], np.zeros((12, 3))
+    for _ in range(3000):
+        chances = np.exp(x @ weights) / np.exp(x @ weights).sum(axis=1, keepdims=True)
+        weights -= (x[learn].T @ (chances - observed)[learn] + np.diag([0] + [0.1] * 11) @ weights) / learn.sum()
+    assert np.allclose(np.stack(result.probabilities)[~learn], chances[~learn], atol=0.002)
+    assert np.allclose(report(tmp_path, "grade_metrics").accuracy, (result.grade == result.predicted_grade).mean())
+
+
 def test_the_crime_study_runs_straight_from_a_csv_file(spark, towns, tmp_path):
     towns.to_csv(tmp_path / "towns.csv", quoting=2)
     result = frame(crime.regression_study(spark, str(tmp_path / "towns.csv"), str(tmp_path), raw=True), "district_id")
