@@ -100,7 +100,8 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataFrame
     parser.set_defaults(job=job)
     parser.add_argument("--save", metavar="FOLDER", help="write the main result as Parquet to this new folder")
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        flag, default = f"--{name.replace('_', '-')}", {"default": parameter.default, "help": "default: %(default)s"}
+        flag = f"--{name.replace('_', '-')}"
+        default = {"default": parameter.default, "help": "default: %(default)s"}
         reader = next((read for kind, read in _READERS.items() if parameter.annotation.startswith(kind)), None)
         if parameter.default is parameter.empty:
             parser.add_argument(name, type=reader)

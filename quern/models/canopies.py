@@ -38,7 +38,8 @@ def canopy_centres(vectors: DataFrame, key: str, tight: float, seed: int = SEED)
         left, measured = materialize_measured(drop_matching(uncovered.select(key), covered, key))
         if not measured["rows"]:
             return union_all(found)
-        uncovered, batch_rows = keep_matching(vectors, left, key), min(2 * batch_rows, LARGEST_BATCH)
+        uncovered = keep_matching(vectors, left, key)
+        batch_rows = min(2 * batch_rows, LARGEST_BATCH)
 
 
 def canopy_members(vectors: DataFrame, centres: DataFrame, key: str, loose: float) -> DataFrame:
@@ -60,7 +61,7 @@ def _far_apart(batch: DataFrame, tight: float) -> list[int]:
 
 def _close_pairs(vectors: DataFrame, centres: DataFrame, key: str, limit: float) -> DataFrame:
     """Join rows to centres through the positions they share, and keep the pairs that are closer than ``limit``."""
-    by_position = _unit_entries(centres, key).select(F.col(key).alias("centre"), "position", F.col("value").alias("own"))
+    by_position = _unit_entries(centres, key).toDF("centre", "position", "own")
     shared = Lookup.of(by_position).join(_unit_entries(vectors, key), ["position"])
     distances = shared.groupBy(key, "centre").agg((1 - F.sum(F.col("value") * F.col("own"))).alias("distance"))
     return distances.where(F.col("distance") < limit)

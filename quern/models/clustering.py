@@ -94,7 +94,7 @@ class Centres:
             turn = 1 - product / (math.sqrt(squares * old_squares) or 1)
             norms.append(magnitude if measure == "manhattan" else math.sqrt(squares))
             moved.append({"cosine": turn, "euclidean": math.sqrt(squared_shift), "manhattan": shift}[measure])
-        return cls(tuple(runs), stored, norms, moved)
+        return cls(tuple(runs), Lookup(stored.table.drop("before"), stored.rows, stored.size // 2), norms, moved)
 
     def entries(self) -> DataFrame:
         """The non-zero weights as ``(run, cluster, position, value)``; runs and clusters count from 0."""

@@ -63,7 +63,8 @@ def _step(model: LinearModel, batch: Moments, rate: float, penalty: Penalty = Pe
 
 def batch_descent(data: Moments, features: Sequence[str], target: str, rate: float = 0.1) -> Iterator[LinearModel]:
     """The model after each step down the mean squared error of all rows, starting from zero, without end."""
-    data, model = data.select([*features, target]), _zero_model(features, target)
+    data = data.select([*features, target])
+    model = _zero_model(features, target)
     while True:
         model = _step(model, data, 2 * rate)
         yield model

@@ -93,7 +93,8 @@ class Examples:
         table = df.select(key, "features", values.alias("targets"), "train_in", "test_in")
         uses = F.size("train_in") + F.size("test_in")
         rows, measured = materialize_measured(table, cells=F.size("features"), uses=uses)
-        sparse, row_cells = is_sparse(rows, "features"), measured["cells"] / max(measured["rows"], 1)
+        sparse = is_sparse(rows, "features")
+        row_cells = measured["cells"] / max(measured["rows"], 1)
         width = np.shape(scale)[-1] if sparse else round(row_cells)
 
         def pack(block: pa.Table) -> Batch:
@@ -168,7 +169,8 @@ def prepare_per_fold(df: DataFrame, folds: int, preparation: Estimator) -> DataF
     """For preparation that is more than scaling: one copy of the rows per fold, prepared by the other folds alone."""
 
     def prepare(fold: int) -> DataFrame:
-        held_out, only_this = F.col("fold") == fold, F.array(F.lit(fold))
+        held_out = F.col("fold") == fold
+        only_this = F.array(F.lit(fold))
         roles = {
             "train_in": F.when(~held_out, only_this).otherwise(F.array()),
             "test_in": F.when(held_out, only_this).otherwise(F.array()),
@@ -212,7 +214,8 @@ def tfidf_examples(
         # One list serves all splits: a tag that a split never trains on keeps its starting weight of 0 there.
         known = number_features(documents.select(F.explode(tags).alias("tag")).distinct(), ["tag"])
         tagged = multi_hot(documents, key, tags, known, "tag")
-        entries, flags = entries.union(tagged.select(key, F.col("position") + terms, "weight")), known.rows
+        entries = entries.union(tagged.select(key, F.col("position") + terms, "weight"))
+        flags = known.rows
     width = terms + flags
     if width > MAX_PARAMETERS:
         raise ValueError(f"A model over {width:,} features is too large to send to every task; set max_terms.")

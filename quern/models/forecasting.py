@@ -60,7 +60,8 @@ class Forecaster:
 
         @F.arrow_udf("double")
         def forward(lag_arrays: pa.Array, weight_arrays: pa.Array) -> pa.Array:
-            lags, (first, output) = dense_matrix(lag_arrays), np.hsplit(dense_matrix(weight_arrays), [self._first_layer])
+            lags = dense_matrix(lag_arrays)
+            first, output = np.hsplit(dense_matrix(weight_arrays), [self._first_layer])
             ones = np.ones((len(lags), 1))
             units = np.tanh(np.vecdot(first.reshape(len(lags), self.hidden, -1), np.hstack([lags, ones])[:, None]))
             return pa.array(np.vecdot(output, np.hstack([units, ones, lags][: 2 + self.direct])))
@@ -69,8 +70,11 @@ class Forecaster:
 
     def sums(self, weights: np.ndarray, examples: np.ndarray, cross_products: bool) -> np.ndarray:
         """Of examples given as columns of lags and target: their number, squared error, ``J'e`` and maybe ``J'J``."""
-        first, output = weights[: self._first_layer].reshape(self.hidden, -1), weights[self._first_layer :]
-        ones, lags, target = np.ones((1, examples.shape[1])), examples[:-1], examples[-1]
+        first = weights[: self._first_layer].reshape(self.hidden, -1)
+        output = weights[self._first_layer :]
+        ones = np.ones((1, examples.shape[1]))
+        lags = examples[:-1]
+        target = examples[-1]
         inputs = np.vstack([lags, ones])
         units = np.tanh(first @ inputs)
         feeds = np.vstack([units, ones, lags][: 2 + self.direct])
@@ -190,7 +194,8 @@ def fit_each_series(
     starts = {kind.method: pickle.dumps(kind(network, weights, epochs)) for kind in (Newton, Backprop)}
 
     def train(group: tuple, table: pa.Table) -> pa.Table:
-        columns, fits = _columns(table.sort_by("position")["values"]), list(map(pickle.loads, starts.values()))
+        columns = _columns(table.sort_by("position")["values"])
+        fits = list(map(pickle.loads, starts.values()))
         for fit in fits:
             while not fit.done:
                 fit.advance(fit.measure(columns))

@@ -33,7 +33,8 @@ def list_column(matrix: np.ndarray) -> pa.ListArray:
 def membership(column: pa.Array | pa.ChunkedArray, numbers: range) -> np.ndarray:
     """For a column of integer arrays: which of ``numbers`` each row lists, as a boolean matrix."""
     lists = _single_chunk(column)
-    rows, listed = to_numpy(lists.value_parent_indices()), to_numpy(lists.flatten()) - numbers.start
+    rows = to_numpy(lists.value_parent_indices())
+    listed = to_numpy(lists.flatten()) - numbers.start
     wanted = (listed >= 0) & (listed < len(numbers))
     matrix = np.zeros((len(lists), len(numbers)), bool)
     matrix[rows[wanted], listed[wanted]] = True
@@ -82,7 +83,8 @@ class SparseRows:
 
     def __matmul__(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a dense matrix. Rows of one length are multiplied together, a bounded number at a time."""
-        matrix, lengths = np.ascontiguousarray(matrix), self.lengths
+        matrix = np.ascontiguousarray(matrix)
+        lengths = self.lengths
         values = self.values.astype(matrix.dtype, copy=False)
         product = np.zeros((len(self), matrix.shape[1]), matrix.dtype)
         for length in np.unique(lengths[lengths > 0]):

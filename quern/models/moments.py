@@ -43,7 +43,8 @@ class Moments:
     def __add__(self, other: Moments) -> Moments:
         n, shift = self.n + other.n, other.mean - self.mean
         scatter = self.scatter + other.scatter + np.outer(shift, shift) * (self.n * other.n / n)
-        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        low = np.minimum(self.low, other.low)
+        high = np.maximum(self.high, other.high)
         return Moments(self.names, n, self.mean + shift * (other.n / n), scatter, low, high)
 
     def select(self, names: Sequence[str]) -> Moments:
@@ -70,7 +71,8 @@ class Moments:
     def standardized(self, names: Sequence[str], like: Moments | None = None) -> Moments:
         """The moments after standardizing the named columns by their own mean and deviation, or those in ``like``."""
         chosen, basis = np.isin(self.names, names), like or self
-        centre, scale = np.where(chosen, basis.mean, 0), np.where(chosen, basis.unit_scale, 1)
+        centre = np.where(chosen, basis.mean, 0)
+        scale = np.where(chosen, basis.unit_scale, 1)
         mean, low, high = ((values - centre) * scale for values in (self.mean, self.low, self.high))
         return Moments(self.names, self.n, mean, self.scatter * np.outer(scale, scale), low, high)
 
@@ -102,7 +104,8 @@ def moments_by(
     def measure(batch: pa.RecordBatch) -> dict[object, Moments]:
         rows = dense_matrix(batch["values"])
         complete = ~np.isnan(rows).any(axis=1)
-        rows, groups = rows[complete], to_numpy(batch["group"])[complete]
+        rows = rows[complete]
+        groups = to_numpy(batch["group"])[complete]
         return {label: Moments.of(names, rows[groups == label]) for label in np.unique(groups).tolist()}
 
     array = number_array(list(names)) if values is None else as_column(values)

@@ -112,7 +112,8 @@ def _guess(blocks: Blocks, weights: np.ndarray, count: int) -> np.ndarray:
     def near_update(current: np.ndarray) -> np.ndarray:
         return near[_is_wrong(near, current[None])[0]].sum(axis=0).astype(np.int64)
 
-    settled, guesses = update - near_update(weights), [weights]
+    settled = update - near_update(weights)
+    guesses = [weights]
     while len(guesses) < count:
         guesses.append(guesses[-1] + settled + near_update(guesses[-1]))
     return np.array(guesses)

@@ -85,7 +85,7 @@ def zscore_outliers(df: DataFrame, key: str, columns: Sequence[str], threshold:
 
     Returns ``(key, column_name, value, z, outlier_cells)``, the last being the number of such cells in the row.
     """
-    spreads = summarize_columns(df, columns, mean="avg({0})", deviation="if(min({0}) < max({0}), stddev_pop({0}), NULL)")
+    spreads = summarize_columns(df, columns, mean="avg({0})", spread="if(min({0}) < max({0}), stddev_pop({0}), NULL)")
     cells = (
         F.struct(
             F.lit(name).alias("column_name"),

@@ -27,7 +27,8 @@ def pair_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequenc
     cells = ", ".join(f"{at}, {number_sql(a)}, {number_sql(b)}" for at, (a, b) in enumerate(pairs))
     stacked = df.selectExpr(*by, f"stack({len(pairs)}, {cells}) AS (_pair, a, b)")
     complete = stacked.selectExpr(*by, "_pair", "if(b IS NULL, NULL, a) AS a", "if(a IS NULL, NULL, b) AS b")
-    a_varies, b_varies = F.min("a") < F.max("a"), F.min("b") < F.max("b")
+    a_varies = F.min("a") < F.max("a")
+    b_varies = F.min("b") < F.max("b")
     covariance = F.when(b_varies, F.covar_pop("a", "b")).otherwise(0.0)
     r = F.try_divide(covariance, F.sqrt(F.var_pop("a")) * F.sqrt(F.var_pop("b")))
     slope = F.when(a_varies, F.try_divide(covariance, F.var_pop("a")))

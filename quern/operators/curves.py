@@ -44,7 +44,8 @@ def score_curve(df: DataFrame, actual: ColumnOrName, score: ColumnOrName, by: Se
 def area_under_roc(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``auc``: the share of positive-negative pairs that are ranked rightly, ties counting half; NULL without any."""
     pairs_won = F.sum(F.col("tied_negatives") * (F.col("tp") - F.col("tied_positives") / 2))
-    positives, negatives = F.max("positives"), F.max("negatives")
+    positives = F.max("positives")
+    negatives = F.max("negatives")
     auc = F.try_divide(pairs_won, positives.cast("double") * negatives)
     return curve.groupBy(*by).agg(positives.alias("positives"), negatives.alias("negatives"), auc.alias("auc"))
 

@@ -51,7 +51,8 @@ class Impute(Stage, Estimator):
     defaults = {"strategy": "median"}
 
     def _fit(self, dataset: DataFrame) -> ImputeModel:
-        columns, strategy = self.getInputCols(), self.getOrDefault("strategy")
+        columns = self.getInputCols()
+        strategy = self.getOrDefault("strategy")
         if strategy == "median":
             fills = {name: median for name, (median,) in column_quantiles(dataset, columns, [0.5]).items()}
         elif strategy == "mean":
@@ -102,7 +103,8 @@ class Rescale(Stage, Estimator):
     defaults = {"low": -1.0, "high": 1.0, "bounds": None}
 
     def _fit(self, dataset: DataFrame) -> ScaleModel:
-        columns, (low, high, bounds) = self.getInputCols(), map(self.getOrDefault, ("low", "high", "bounds"))
+        columns = self.getInputCols()
+        low, high, bounds = map(self.getOrDefault, ("low", "high", "bounds"))
         extremes = dict.fromkeys(columns, bounds) if bounds else column_extremes(dataset, columns)
         scales = {name: [(a + b) / 2, (b - a) / (high - low), (low + high) / 2] for name, (a, b) in extremes.items()}
         return ScaleModel(scales=scales)

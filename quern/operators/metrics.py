@@ -20,7 +20,8 @@ CLASS_METRICS = ["precision", "recall", "f1", "specificity", "balanced_accuracy"
 
 
 def _confusion_counts(actual: ColumnOrName, predicted: ColumnOrName) -> list[Column]:
-    positive, flagged = as_column(actual).cast("boolean"), as_column(predicted).cast("boolean")
+    positive = as_column(actual).cast("boolean")
+    flagged = as_column(predicted).cast("boolean")
     cells = (positive & flagged, ~positive & flagged, ~positive & ~flagged, positive & ~flagged)
     return [F.count_if(cell).alias(name) for name, cell in zip(CONFUSION_COUNTS, cells)]
 
@@ -28,7 +29,8 @@ def _confusion_counts(actual: ColumnOrName, predicted: ColumnOrName) -> list[Col
 def _rates(names: Sequence[str]) -> dict[str, Column]:
     """Metrics as expressions over the ``CONFUSION_COUNTS``; a zero denominator gives 0."""
     tp, fp, tn, fn = map(F.col, CONFUSION_COUNTS)
-    recall, specificity = share(tp, tp + fn), share(tn, tn + fp)
+    recall = share(tp, tp + fn)
+    specificity = share(tn, tn + fp)
     rates = {
         "accuracy": share(tp + tn, tp + fp + tn + fn),
         "error_rate": share(fp + fn, tp + fp + tn + fn),
@@ -87,9 +89,12 @@ def classification_report(df: DataFrame, actual: ColumnOrName, predicted: Column
     return report.withColumns({"accuracy": F.lit(accuracy), "kappa": F.lit(kappa)})
 
 
-def regression_metrics(df: DataFrame, actual: ColumnOrName, predicted: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
+def regression_metrics(
+    df: DataFrame, actual: ColumnOrName, predicted: ColumnOrName, by: Sequence[str] = ()
+) -> DataFrame:
     """``test_rows``, the ``REGRESSION_METRICS`` and the ``squared_correlation``, which unlike R² forgives a bias."""
-    actual, predicted = as_column(actual).cast("double"), as_column(predicted)
+    actual = as_column(actual).cast("double")
+    predicted = as_column(predicted)
     error = predicted - actual
     mse = F.avg(error * error)
     covariance = F.covar_pop(actual, predicted)

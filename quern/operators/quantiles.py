@@ -108,7 +108,8 @@ def exact_quantiles(
         return [rounded(p * (size - 1)) for p in probabilities for rounded in (math.floor, math.ceil)]
 
     def interpolate(group: Group, position: float) -> float:
-        low, high = found[group, math.floor(position)], found[group, math.ceil(position)]
+        low = found[group, math.floor(position)]
+        high = found[group, math.ceil(position)]
         return low + (high - low) * (position - math.floor(position))
 
     sizes, found = values_at_ranks(

@@ -17,8 +17,9 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from quern.functions.draws import SEED, uniform
 from quern.functions.numeric import share
+from quern.operators.ordering import number_rows
 from quern.operators.quantiles import Group, values_at_ranks
-from quern.runtime import local_table, materialize
+from quern.runtime import TooManyRows, local_table, materialize
 
 # Given the size of every stratum, the sizes of its parts; the last part takes the rest and is left out.
 PartSizes = Callable[[dict[Group, int]], Mapping[Group, Sequence[int]]]
@@ -113,7 +114,12 @@ def assign_folds(df: DataFrame, key: str, folds: int, strata: Sequence[str] = ()
             for group, size in sizes.items()
         }
 
-    return assign_parts(df, key, part_sizes, "fold", strata, seed)
+    try:
+        return assign_parts(df, key, part_sizes, "fold", strata, seed)
+    except TooManyRows:
+        # With too many strata to list their cuts, the rows are sorted and dealt out in turn.
+        numbered = number_rows(df, [*strata, uniform("fold", seed, key), key], name="fold")
+        return numbered.withColumn("fold", (F.col("fold") % folds).cast("int"))
 
 
 def repeated_holdouts(df: DataFrame, key: str, runs: int, test: float, seed: int = SEED) -> DataFrame:

@@ -71,7 +71,8 @@ def clustering(
     ``CLUSTERING_STAGES``. Returns each book with its cluster, its distance to the cluster's mean, and the heaviest
     terms of that mean.
     """
-    outputs, stages = Outputs(spark, output), CLUSTERING_STAGES[CLUSTERING_STAGES.index(start_at) :]
+    outputs = Outputs(spark, output)
+    stages = CLUSTERING_STAGES[CLUSTERING_STAGES.index(start_at) :]
     if "vectors" in stages:
         _store_vectors(read_table(spark, source, "books"), outputs)
     with held_by_key(outputs.read("vectors").where(F.size("features") > 0), BOOK) as vectors:

@@ -49,7 +49,8 @@ def regression_study(spark: SparkSession, source: str, output: str | None = None
 def prune_redundant(spark: SparkSession, source: str, cutoffs: Sequence[float] = (0.5, 0.6)) -> DataFrame:
     """For each cutoff, which predictors have to go, and in what order, until no two correlate above it."""
     data = moments(_complete_districts(spark, source), TOWN_COLUMNS)
-    means, rows = selection.mean_absolute_correlations(data), []
+    means = selection.mean_absolute_correlations(data)
+    rows = []
     for cutoff in cutoffs:
         order = {name: number for number, name in enumerate(selection.redundant_columns(data, cutoff), 1)}
         rows += [(cutoff, name, mean, name not in order, order.get(name)) for name, mean in means.items()]

@@ -43,8 +43,10 @@ def transfer_network(spark: SparkSession, source: str, output: str | None = None
 
     Saves that base network, and reports the test accuracy of both models.
     """
-    outputs, training = Outputs(spark, output), read_images(spark, source, "train")
-    is_new, is_six = F.col("label").isin(NEW_DIGITS), F.col("label") == 6
+    outputs = Outputs(spark, output)
+    training = read_images(spark, source, "train")
+    is_new = F.col("label").isin(NEW_DIGITS)
+    is_six = F.col("label") == 6
     known = [digit for digit in DIGITS if digit not in NEW_DIGITS]
     base = Model.new(_classifier([300, 100, 50, 50, 50], len(known), activation="selu"))
     (base,) = train(pack_rows(training.where(~is_new), IMAGE, "pixels", renumber("label", known)), [base], 20)
@@ -87,7 +89,8 @@ def halving_search(spark: SparkSession, source: str, output: str | None = None)
 
     Stores the trials and the winner, and reports the winner's test metrics.
     """
-    outputs, data = Outputs(spark, output), _with_validation(spark, source)
+    outputs = Outputs(spark, output)
+    data = _with_validation(spark, source)
     space = {"hidden_layers": range(9), "units": range(16, 257), "learning_rate": LogUniform(0.0001, 0.01)}
     draws = [tuple(draw.values()) for draw in random_draws(space, trials=9)]
     models = [Model.new(_classifier([units] * layers), Steps(rate), VALIDATION_PART) for layers, units, rate in draws]

@@ -23,7 +23,8 @@ NEIGHBOUR_VOTES = f"""
 WITH ballots AS (
     SELECT nearest.image_id, label, count(*) AS votes
     FROM ({NEAREST_NEIGHBOURS}) nearest JOIN digit_images ON digit_images.image_id = neighbour_id GROUP BY ALL)
-SELECT image_id, sum(if(label >= 7, votes, -votes)) > 0 AS is_large, sum(if(label % 2 = 1, votes, -votes)) > 0 AS is_odd,
+SELECT image_id, sum(if(label >= 7, votes, -votes)) > 0 AS is_large,
+       sum(if(label % 2 = 1, votes, -votes)) > 0 AS is_odd,
        first(label ORDER BY votes DESC, label) AS digit
 FROM ballots GROUP BY image_id
 """

@@ -2,7 +2,8 @@
 
 COUNT_MAPS = """
 SELECT user_id, map(sorted_types, sorted_counts) AS counts, sorted_types, sorted_counts, clicks, has_error
-FROM (SELECT user_id, list(event_type ORDER BY event_type) AS sorted_types, list(n ORDER BY event_type) AS sorted_counts,
+FROM (SELECT user_id, list(event_type ORDER BY event_type) AS sorted_types,
+             list(n ORDER BY event_type) AS sorted_counts,
              max(n) FILTER (event_type = 'click') AS clicks, bool_or(event_type = 'error') AS has_error
       FROM (SELECT user_id, event_type, count(*) AS n FROM events
             WHERE user_id IS NOT NULL AND event_type IS NOT NULL GROUP BY ALL)

@@ -28,7 +28,8 @@ def score_curves(spark: SparkSession, source: str, reading: str = HOTTEST_SPOT)
 def operating_points(spark: SparkSession, source: str, at_least: float = 0.9) -> DataFrame:
     """For each skin reading, the alarm thresholds that reach the wanted precision and the wanted recall."""
     cells = melt_numbers(_scans(spark, source), SKIN_READINGS, [MONITOR]).withColumnRenamed("column_name", "reading")
-    curve, goals = curves.score_curve(cells, _has_fever(MONITOR), "value", ["reading"]), ["precision", "recall"]
+    curve = curves.score_curve(cells, _has_fever(MONITOR), "value", ["reading"])
+    goals = ["precision", "recall"]
     points = curves.operating_points(curve, goals, at_least, ["reading"])
     return complete_grid(points, reading=SKIN_READINGS, goal=goals)
 

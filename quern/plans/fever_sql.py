@@ -45,7 +45,8 @@ FROM wanted LEFT JOIN curves USING (reading, target) GROUP BY reading, target
 
 THRESHOLD_METRICS = f"""
 WITH rules(rule, degrees) AS (
-    VALUES ('above_36.0', 36), ('above_36.5', 36.5), ('above_37.0', 37), ('above_37.5', 37.5), ('never', 'inf'::DOUBLE)),
+    VALUES ('above_36.0', 36), ('above_36.5', 36.5), ('above_37.0', 37), ('above_37.5', 37.5),
+           ('never', 'inf'::DOUBLE)),
 counted AS (
     SELECT rule,
            count(*) FILTER (t_max1 > degrees AND aveoralm >= 37.5) AS tp,
@@ -70,7 +71,8 @@ counted AS (
     SELECT actual, predicted, count(scan_id) AS scans
     FROM (SELECT actual, unnest([1, 2, 3, 4, 5]) AS predicted FROM (SELECT unnest([1, 2, 3, 4, 5]) AS actual))
     LEFT JOIN banded USING (actual, predicted) GROUP BY ALL)
-SELECT *, {share("if(actual = predicted, 0, scans)", "sum(scans) OVER (PARTITION BY actual)")} AS error_share FROM counted
+SELECT *, {share("if(actual = predicted, 0, scans)", "sum(scans) OVER (PARTITION BY actual)")} AS error_share
+FROM counted
 """
 
 _METRICS = ['"precision"', "recall", "f1", "specificity", "balanced_accuracy"]

@@ -53,7 +53,8 @@ def severity_regression(spark: SparkSession, source: str, output: str | None = N
     """Predict severity by least squares on four fifths of the patients; reports coefficients and test errors."""
     patients = random_split(materialize(_complete_patients(spark, source)), PATIENT, test=0.2)
     splits = moments_by(patients, "split", [*HEART_FEATURES, SEVERITY])
-    model, test = least_squares(splits["train"], HEART_FEATURES, SEVERITY), splits["test"]
+    model = least_squares(splits["train"], HEART_FEATURES, SEVERITY)
+    test = splits["test"]
     Outputs(spark, output).reports(
         coefficients=local_table(spark, model.terms.items(), "term STRING, coefficient DOUBLE"),
         test_metrics=local_table(spark, [(model.mse(test), model.r2(test))], "mse DOUBLE, r2 DOUBLE"),
@@ -66,4 +67,5 @@ def _diagnoses(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _complete_patients(spark: SparkSession, source: str) -> DataFrame:
-    return cleaning.drop_incomplete(read_table(spark, source, "heart_features")).join(_diagnoses(spark, source), PATIENT)
+    examinations = cleaning.drop_incomplete(read_table(spark, source, "heart_features"))
+    return examinations.join(_diagnoses(spark, source), PATIENT)

@@ -99,7 +99,8 @@ def preparation() -> Pipeline:
 
 def prepared_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every district as a feature vector. Stores the names, the learned medians and the fitted preparation."""
-    districts, outputs = _districts(spark, source), Outputs(spark, output)
+    districts = _districts(spark, source)
+    outputs = Outputs(spark, output)
     fitted = preparation().fit(districts)
     table = fitted.transform(districts).select(DISTRICT, "features", F.col(f"{PROXIMITY}_code").alias("proximity_code"))
     medians = fitted.stages[0].getOrDefault("fills")
@@ -132,7 +133,8 @@ def value_model(spark: SparkSession, source: str, output: str | None = None, raw
 
     Returns the predictions of the reloaded model, and reports the search, the importances and the test errors.
     """
-    outputs, districts = Outputs(spark, output), _split_by_income(_valued(_districts(spark, source, raw)))
+    outputs = Outputs(spark, output)
+    districts = _split_by_income(_valued(_districts(spark, source, raw)))
     ranking = _search_and_save(districts.where("split = 'train'"), FOREST_GRID, outputs)
     model = load_model(outputs.path("model"))
     scored = model.transform(districts).withColumnRenamed(VALUE, "actual")

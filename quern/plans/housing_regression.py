@@ -39,7 +39,8 @@ NETWORK_PATIENCE = 10
 
 def gram_matrix(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The cross-products of the features and their inverse; reports the determinant and the eigenpairs."""
-    data, terms = moments(read_table(spark, source, "districts"), HOUSING_FEATURES), [INTERCEPT, *HOUSING_FEATURES]
+    data = moments(read_table(spark, source, "districts"), HOUSING_FEATURES)
+    terms = [INTERCEPT, *HOUSING_FEATURES]
     products, inverse = data.gram, data.gram_inverse()
     values, vectors = np.linalg.eigh(products)
     Outputs(spark, output).reports(
@@ -132,9 +133,12 @@ def wide_deep_network(
     The weights are saved whenever the validation error improves, and the best ones make the predictions. With
     ``resume``, training continues from those in ``output``. Reports both losses and their ratio per epoch.
     """
-    outputs, districts = Outputs(spark, output), _districts(spark, source, VALUE_UNIT)
-    districts, path = random_split(districts, DISTRICT, test=0.25, validation=0.25), outputs.path("weights.npz")
-    features, is_validation = number_array(HOUSING_FEATURES), F.col("split") == "validation"
+    outputs = Outputs(spark, output)
+    districts = _districts(spark, source, VALUE_UNIT)
+    districts = random_split(districts, DISTRICT, test=0.25, validation=0.25)
+    path = outputs.path("weights.npz")
+    features = number_array(HOUSING_FEATURES)
+    is_validation = F.col("split") == "validation"
     data = pack_rows(districts.where("split != 'test'"), DISTRICT, features, VALUE, is_validation)
     model = Model.load(spark, path) if resume else _untrained_network(districts.where("split = 'train'"))
     best, last = train_until_stalled(data, model, max_epochs, NETWORK_PATIENCE, lambda better: better.save(spark, path))
@@ -160,7 +164,8 @@ def _standardized_moments(spark: SparkSession, source: str) -> Moments:
 
 
 def _untrained_network(training: DataFrame) -> Model:
-    spread, positions = moments(training, HOUSING_FEATURES), list(range(len(HOUSING_FEATURES)))
+    spread = moments(training, HOUSING_FEATURES)
+    positions = list(range(len(HOUSING_FEATURES)))
     network = Dense(
         inputs=len(positions),
         hidden=[30, 30],

@@ -43,7 +43,9 @@ SELECT (row_number() OVER (ORDER BY population / households DESC, district_id)):
 FROM districts WHERE {complete(["population", "households"])} AND households > 0 QUALIFY rank <= 100
 """
 
-_FILLED = ", ".join(f"coalesce({present(name)}, median({present(name)}) OVER ()) AS {name}" for name in HOUSING_FEATURES)
+_FILLED = ", ".join(
+    f"coalesce({present(name)}, median({present(name)}) OVER ()) AS {name}" for name in HOUSING_FEATURES
+)
 PREPARED_FEATURES = f"""
 WITH derived AS (
     SELECT *, total_rooms / nullif(households, 0) AS rooms, population / nullif(households, 0) AS people,

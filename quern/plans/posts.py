@@ -107,15 +107,18 @@ def feature_matrix(spark: SparkSession, source: str, output: str | None = None)
 
     Also stores them as one ``pyspark.ml`` sparse vector per post, with the name of every position.
     """
-    rows, lexicon = read_table(spark, source, "posts"), read_table(spark, source, "lexicon")
+    rows = read_table(spark, source, "posts")
+    lexicon = read_table(spark, source, "lexicon")
     posts = materialize(_cleaned(rows, lexicon, with_domains=True))
-    counts, training = count_terms(posts, [POST, "is_training"]), posts.where("is_training")
+    counts = count_terms(posts, [POST, "is_training"])
+    training = posts.where("is_training")
     vocabulary, domains = together(
         spark,
         lambda: Vocabulary.fit(counts.where("is_training"), training.count(), MAX_TERMS),
         lambda: Lookup.of(training.select(F.explode("domains").alias("feature")).distinct()),
     )
-    term, value = F.col("term").alias("feature"), F.col("weight").alias("value")
+    term = F.col("term").alias("feature")
+    value = F.col("weight").alias("value")
     by_kind = {
         "term": vocabulary.weigh(counts, POST).select(POST, term, value),
         "domain": multi_hot(posts, POST, "domains", domains, "feature").select(POST, "feature", value),
@@ -188,7 +191,8 @@ def oversampled_naive_bayes(spark: SparkSession, source: str, output: str | None
     counts = count_terms(posts, [POST, "fold", "test_in"])
     vocabularies = Vocabulary.fit_per_split(counts, training_sizes(posts, FOLDS), MAX_TERMS)
     dictionary = number_features(vocabularies.terms.table.select("term").distinct(), ["term"])
-    every_split, held_out = F.explode(F.lit(list(range(FOLDS)))).alias("split"), F.col("split") == F.col("fold")
+    every_split = F.explode(F.lit(list(range(FOLDS)))).alias("split")
+    held_out = F.col("split") == F.col("fold")
     weights = vocabularies.weigh(dictionary.join(counts, ["term"]).select("*", every_split), POST)
     weights = materialize(weights.select(POST, "fold", "split", "position", "weight"))
 

@@ -5,7 +5,8 @@ from quern.plans.shared_sql import SPACE, TFIDF_AND_BAYES, content_words, lower
 _LINK = rf"https?://[^{SPACE}]+|www\.[^{SPACE}]+"
 
 _CLEANED = rf"""
-WITH documents AS (SELECT DISTINCT rewire_id AS id, split, label_sexist, {lower("coalesce(text, '')")} AS text FROM posts),
+WITH documents AS (
+    SELECT DISTINCT rewire_id AS id, split, label_sexist, {lower("coalesce(text, '')")} AS text FROM posts),
 training AS (
     SELECT id, label_sexist = 'sexist' AS positive FROM documents
     WHERE split <> 'test' AND label_sexist IN ('sexist', 'not sexist')),

@@ -4,7 +4,8 @@ from quern.plans.shared_sql import SPACE, TFIDF_AND_BAYES, content_words, lower
 
 _TOKENS = f"""
 WITH documents AS (
-    SELECT line_id AS id, {lower("line[instr(line, chr(9)) + 1:]")} AS text FROM sms_lines WHERE contains(line, chr(9))),
+    SELECT line_id AS id, {lower("line[instr(line, chr(9)) + 1:]")} AS text
+    FROM sms_lines WHERE contains(line, chr(9))),
 messages AS (
     SELECT min(line_id) AS id, split_part(line, chr(9), 1) AS label, count(*) AS copies
     FROM sms_lines WHERE contains(line, chr(9)) AND label IN ('ham', 'spam') GROUP BY line),

@@ -32,7 +32,8 @@ def newton_versus_backprop(spark: SparkSession, source: str, output: str | None
 
     Returns both forecasts of every example, and stores ``errors``: the mean squared error per method and epoch.
     """
-    examples, network = materialize(temperature_examples(spark, source)), Forecaster()
+    examples = materialize(temperature_examples(spark, source))
+    network = Forecaster()
     fits = materialize(fit_each_series(examples, STATION, network))
     errors = fits.select(STATION, "method", F.posexplode("errors").alias("epoch", "mse"))
     Outputs(spark, output).table("errors", errors.withColumn("epoch", F.col("epoch") + 1))
@@ -45,7 +46,8 @@ def newton_versus_backprop(spark: SparkSession, source: str, output: str | None
 
 def pooled_forecast(spark: SparkSession, source: str, output: str | None = None, epochs: int = 200) -> DataFrame:
     """Train one network on the examples of all stations and forecast each; reports the error of every epoch."""
-    examples, network = materialize(temperature_examples(spark, source)), Forecaster(direct=False)
+    examples = materialize(temperature_examples(spark, source))
+    network = Forecaster(direct=False)
     fit = fit_pooled(examples, STATION, network, epochs)
     Outputs(spark, output).reports(errors=local_table(spark, enumerate(fit.errors, 1), "epoch INT, mse DOUBLE"))
     forecast = network.forecast(F.expr(double_array(fit.weights)))

@@ -16,7 +16,7 @@ from quern.functions.strings import PADDED_NUMBER
 from quern.operators.custom import Reducer, emit_rows, reduce_groups
 from quern.operators.ordering import slice_rows
 from quern.operators.periods import period_correlation, period_statistics, value_range
-from quern.runtime import local_table, materialize
+from quern.runtime import materialize
 from quern.sources.files import Field, parse_positional, read_lines
 from quern.sources.outputs import Outputs
 from quern.sources.tables import read_table
@@ -65,7 +65,9 @@ def observations_load(
     One scan writes ``observations``, whose partition ``usable=false`` keeps the text of the skipped lines. Both kinds
     are counted in ``line_counts``.
     """
-    outputs, usable, typed = Outputs(spark, output), F.col("usable"), ["station_id", "day", "minute_of_day", *MEASURES]
+    outputs = Outputs(spark, output)
+    usable = F.col("usable")
+    typed = ["station_id", "day", "minute_of_day", *MEASURES]
     parsed = parse_observations(_lines(spark, source), MEASURES, separator, positions)
     rows = parsed.select(*typed, F.when(~usable, F.col("line")).alias("skipped_line"), "usable")
     stored = outputs.table("observations", rows, partition_by="usable")

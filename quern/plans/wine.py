@@ -36,7 +36,8 @@ COLORS = ["red", "white"]
 NUMERIC = [*WINE_MEASURES, "quality"]
 # Density and total sulfur dioxide mostly repeat other measures.
 PREDICTORS = [name for name in WINE_MEASURES if name not in ("density", "total_sulfur_dioxide")]
-GRADES, GRADE_EDGES = ["poor", "fair", "good"], [-math.inf, 5, 6, math.inf]
+GRADES = ["poor", "fair", "good"]
+GRADE_EDGES = [-math.inf, 5, 6, math.inf]
 # Per forest: its target, its features and its shape.
 FORESTS = {
     "color": ("color_white", PREDICTORS, ForestSpec(split_features="sqrt")),
@@ -85,7 +86,8 @@ def iqr_filter(spark: SparkSession, source: str, output: str | None = None) -> D
 
 def regression_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Least squares of quality on all measures and color, with every test; reports how the residuals spread."""
-    samples, terms = _with_color_flag(_samples(spark, source)), [*WINE_MEASURES, "color_white"]
+    samples = _with_color_flag(_samples(spark, source))
+    terms = [*WINE_MEASURES, "color_white"]
     summary = summarize(moments(samples, [*terms, "quality"]), terms, "quality")
     residuals = samples.select((F.col("quality") - summary.model.prediction).alias("residual"))
     Outputs(spark, output).reports(residuals=profiling.describe(residuals, ["residual"]))
@@ -97,7 +99,8 @@ def quality_regression(spark: SparkSession, source: str, output: str | None = No
 
     Reports the samples' correlations, the final terms with their intervals, and the test errors.
     """
-    samples, terms = random_split(_inliers(spark, source), SAMPLE, test=0.34), [*PREDICTORS, "color_white"]
+    samples = random_split(_inliers(spark, source), SAMPLE, test=0.34)
+    terms = [*PREDICTORS, "color_white"]
     final, _ = backward_eliminate(moments(samples.where("split = 'train'"), [*terms, "quality"]), terms, "quality")
     survivors = F.lit(sorted(final.model.features)).cast("array<string>").alias("terms")
     predicted = samples.select(SAMPLE, "split", "quality", final.model.prediction.alias("prediction"), survivors)

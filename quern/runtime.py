@@ -104,7 +104,8 @@ def materialize_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame
 
     This avoids ``Observation``: once a Spark 4.1 session has used one, its MLlib classifiers cannot be sent to tasks.
     """
-    name, columns = uuid.uuid4().hex, [column.alias(label) for label, column in aggregates.items()]
+    name = uuid.uuid4().hex
+    columns = [column.alias(label) for label, column in aggregates.items()]
     observed = df.observe(name, *columns)
     stored = materialize(observed)
     found = observed._jdf.queryExecution().observedMetrics().get(name)
@@ -151,11 +152,15 @@ def together(spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
     return in_parallel(spark, lambda action: action(), actions)
 
 
+class TooManyRows(ValueError):
+    """A summary that has to fit in one process does not."""
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary that has to be small, failing clearly rather than cutting it short if it is not."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"Expected at most {limit:,} {what}.")
+        raise TooManyRows(f"Expected at most {limit:,} {what}.")
     return rows
 
 

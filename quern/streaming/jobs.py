@@ -44,8 +44,10 @@ def word_counts(spark: SparkSession, arrivals: str, output: str, interval: str |
 
 def spam_scores(spark: SparkSession, arrivals: str, model: str, output: str, interval: str | None = None) -> DataFrame:
     """Score every arriving line that holds a message, once, with the filter that ``sms.train_filter`` stored."""
-    stored, outputs = Outputs(spark, model), Outputs(spark, output)
-    classifier, cleaner = BayesClassifier.load(stored), TextCleaner(stored.read("lexicon"), MESSAGE_CLEANING)
+    stored = Outputs(spark, model)
+    outputs = Outputs(spark, output)
+    classifier = BayesClassifier.load(stored)
+    cleaner = TextCleaner(stored.read("lexicon"), MESSAGE_CLEANING)
     schema = StructType.fromDDL(f"{LINE} BIGINT, spam_probability DOUBLE, is_spam BOOLEAN")
     table = AppendTable(spark, outputs.path("result"), schema)
 

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All content, including the messages and the broken text, is made up for the tests."""
+"""Small tables full of edge cases. All content, messages and broken text included, is made up for the tests."""
 
 import math
 import random
@@ -105,10 +105,8 @@ def _posts() -> list:
         "word " * 400 + "last",
     ]
     labels = ["sexist", "not sexist", "not sexist", None, "Sexist "]
-    rows = [
-        (f"post-{n}", texts[n % 8], labels[n % 5], "none" if n % 3 else None, "test" if n % 8 == 6 or n > 30 else "train")
-        for n in range(40)
-    ]
+    splits = ["test" if n % 8 == 6 or n > 30 else "train" for n in range(40)]
+    rows = [(f"post-{n}", texts[n % 8], labels[n % 5], "none" if n % 3 else None, splits[n]) for n in range(40)]
     return rows + rows[2:5] * 3 + [("post-dev", "dogs cats", "sexist", "category 1", "dev")]
 
 
@@ -136,10 +134,12 @@ def _scan(rng: random.Random) -> list:
 
 
 def _district(rng: random.Random) -> list:
-    rooms, households = rng.choice([0.0, 10.0, 25.0]), rng.choice([0.0, 2.0, 4.0])
+    rooms = rng.choice([0.0, 10.0, 25.0])
+    households = rng.choice([0.0, 2.0, 4.0])
     housing = [*_numbers(rng, 2, -5, 5), 30.0, rooms, *_numbers(rng, 1, 1, 9), rng.choice([4.0, 8.0]), households]
-    income, place = rng.choice([0.0, 1.5, 1.6, 3.0, 6.0, 9.0]), rng.choice(["INLAND", "inland", "<1H"])
-    town = [*_numbers(rng, 3, 0, 9), 0, 0.5, rng.choice([5.1, 5.2, 5.3]), 1.0, 2.0, rng.choice([1, 2]), 3, 1.0, 2.0, 3.0]
+    income = rng.choice([0.0, 1.5, 1.6, 3.0, 6.0, 9.0])
+    place = rng.choice(["INLAND", "inland", "<1H"])
+    town = [*_numbers(rng, 3, 0, 9), 0, 0.5, rng.choice([5.1, 5.2, 5.3]), 1.0, 2.0, rng.choice([1, 2]), 3, *[1.0] * 3]
     return _with_gaps(rng, [*housing, income, *_numbers(rng, 1, 1, 5), place, *town], 0.04)
 
 
@@ -152,6 +152,7 @@ def write_all(folder: Path) -> None:
     """Store every input table in ``folder``."""
     rng = random.Random(1)
     patient = [50, 1, 2, 120, 200, 0, 1, 150, 0, 1.5, 2]
+    kinds = ["click", "view", "Click", "error"]
     contents = {
         "weather_lines": _weather(rng),
         "books": _books(),
@@ -175,7 +176,7 @@ def write_all(folder: Path) -> None:
         + [(40, "red", None, *[1.0] * 9, 0.1, 5)],
         "digit_images": _images(rng),
         "events": [
-            (n // 2, *_with_gaps(rng, [n % 3 * _DAY, n % 4, rng.choice(["click", "view", "Click", "error"]), -n / 4], 0.1))
+            (n // 2, *_with_gaps(rng, [n % 3 * _DAY, n % 4, rng.choice(kinds), -n / 4], 0.1))
             for n in range(90)
         ],
     }

@@ -85,7 +85,10 @@ def text_lines(folder: Path) -> list[list[str]]:
 
 def assert_consistent_metrics(result: pd.DataFrame) -> None:
     """The confusion counts add up to the test rows, and the metrics follow from them."""
-    tp, fp, tn, fn = result.tp, result.fp, result.tn, result.fn
+    tp = result.tp
+    fp = result.fp
+    tn = result.tn
+    fn = result.fn
     expected = [(tp + tn) / result.test_rows, tp / (tp + fp), tp / (tp + fn), 2 * tp / (2 * tp + fp + fn)]
     assert (tp + fp + tn + fn == result.test_rows).all()
     assert np.allclose(result[["accuracy", "precision", "recall", "f1"]].T, np.nan_to_num(expected))
@@ -98,7 +101,8 @@ def physical_plan(df: DataFrame) -> str:
 
 def auc(positive, score) -> float:
     """The area under the ROC curve, from ranks."""
-    positive, ranks = np.asarray(positive, bool), pd.Series(np.asarray(score)).rank().to_numpy()
+    positive = np.asarray(positive, bool)
+    ranks = pd.Series(np.asarray(score)).rank().to_numpy()
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
 
 
@@ -143,7 +147,8 @@ def eliminate_backwards(table: pd.DataFrame, columns, target: str) -> tuple[list
 
 def logistic(x: np.ndarray, y, weight=1.0, penalty: float = 0.0) -> np.ndarray:
     """Logistic regression by Newton's method; the first column is the unpenalized intercept."""
-    coefficients, ridge = np.zeros(x.shape[1]), penalty * np.diag(np.arange(x.shape[1]) > 0)
+    coefficients = np.zeros(x.shape[1])
+    ridge = penalty * np.diag(np.arange(x.shape[1]) > 0)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ coefficients))
         gradient = x.T @ (weight * (p - y)) + ridge @ coefficients

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from quern import runtime
-from quern.models import binning, blocks, boosting, examples, forecasting, forests, groves, margins, neighbours
+from quern.models import binning, blocks, boosting, cells, examples, forecasting, forests, groves, margins, neighbours
 from quern.models.ensembles import BoostSpec, ForestSpec
 from quern.operators import lookup, ordering, quantiles, splitting, text
 from quern.plans import posts, posts_sql, weather, wine
@@ -51,7 +51,8 @@ def test_numbering_and_running_totals_span_many_ranges(skewed, many_partitions):
 
 def test_a_run_of_tied_rows_is_spread_over_tasks(skewed, many_partitions):
     numbered = frame(ordering.number_rows(skewed, ["x"]).withColumn("task", F.spark_partition_id()), "position")
-    assert list(numbered.index) == list(range(1, 3001)) and numbered.x.is_monotonic_increasing
+    assert list(numbered.index) == list(range(1, 3001))
+    assert numbered.x.is_monotonic_increasing
     assert numbered.task.value_counts().max() < 600
 
 
@@ -83,6 +84,13 @@ def test_splits_do_not_depend_on_the_layout_of_the_rows(skewed):
         assert rows(split(skewed)) == rows(split(skewed.repartition(3, "x").sortWithinPartitions(F.desc("id"))))
 
 
+def test_folds_stay_even_with_more_strata_than_can_be_listed(skewed, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_GROUPS", 2)
+    folded = frame(splitting.assign_folds(skewed, "id", 7, ["g"]), "id")
+    sizes = pd.crosstab(folded.g.fillna("none"), folded.fold).to_numpy()
+    assert np.ptp(sizes, axis=1).max() == np.ptp(sizes.sum(axis=0)) == 1
+
+
 @pytest.mark.parametrize("limit", [0, 150])
 def test_a_dictionary_too_large_to_broadcast_joins_the_same(spark, skewed, monkeypatch, limit):
     names = spark.createDataFrame([("hot", "h"), ("0", "a"), ("1", "b"), ("2", "c"), ("9", "d")], "g STRING, n STRING")
@@ -102,18 +110,48 @@ def test_many_blocks_share_tasks_and_are_added_in_a_tree(skewed, monkeypatch):
     for name, value in {"BLOCK_CELLS": 100, "SINGLE_BLOCK_TASKS": 10, "FAN_IN": 3}.items():
         monkeypatch.setattr(blocks, name, value)
     packed = blocks.Blocks.pack(skewed, "id", 3000, 1, lambda table: table["id"].to_numpy())
-    assert packed.sum(lambda ids: {"blocks": 1, "sums": (len(ids), ids.sum())}) == {"blocks": 30, "sums": [3000, 4498500]}
+    total = packed.sum(lambda ids: {"blocks": 1, "sums": (len(ids), ids.sum())})
+    assert total == {"blocks": 30, "sums": [3000, 4498500]}
+
+
+@pytest.fixture
+def tiny_cells(monkeypatch):
+    for name, value in {"FEWEST_PIVOTS": 6, "MOST_PIVOTS": 9, "TILE_ROWS": 40}.items():
+        monkeypatch.setattr(cells, name, value)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 7)
+    monkeypatch.setattr(neighbours, "APPROXIMATE_CELL_ROWS", 7)
 
 
-@pytest.mark.parametrize("dimensions", [1, 2, 9])
-def test_neighbours_stay_exact_across_cells_and_tiles(spark, rng, monkeypatch, dimensions):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 3)
-    monkeypatch.setattr(neighbours, "TILE_ROWS", 20)
+@pytest.mark.parametrize("dimensions", [2, 9])
+def test_neighbours_stay_exact_across_levels_of_cells(spark, rng, tiny_cells, dimensions):
     x = np.vstack([rng.normal(size=(400, dimensions)).round(1), np.zeros((200, dimensions))])[rng.permutation(600)]
     table = examples_table(spark, x, x[:, 0])
     found = frame(neighbours.nearest_neighbours(table, table, "id", "features", 4, exclude_self=True), "id", "rank")
     positions, distances = nearest(x, x, 4, skip_self=True)
-    assert np.array_equal(found.neighbour, positions.ravel()) and np.allclose(found.squared_distance, distances.ravel())
+    assert np.array_equal(found.neighbour, positions.ravel())
+    assert np.allclose(found.squared_distance, distances.ravel())
+
+
+def test_crowded_cells_are_divided_and_probing_them_gives_every_row_its_neighbours(spark, rng, tiny_cells):
+    x = rng.normal(size=(500, 2))
+    table = examples_table(spark, x, x[:, 0])
+    divided = cells.Cells.divide(table.selectExpr("0 AS part", "id AS key", "features AS vector"), 7)
+    assert divided.deeper
+    assert frame(divided.members, "key").cell.value_counts().max() < 6 * 7
+
+    found = neighbours.nearest_neighbours(table, table, "id", "features", 6, exclude_self=True, probes=3)
+    distances = frame(found, "id", "neighbour").squared_distance.to_numpy().reshape(500, 6)
+    assert (distances <= nearest(x, x, 6, skip_self=True)[1][:, -1:]).mean() > 0.8
+
+
+def test_sparse_neighbours_match_dense_ones(spark, rng, tiny_cells):
+    x = rng.integers(1, 4, (100, 600)) * (rng.random((100, 600)) < 0.02) * (np.arange(100) % 9 > 0)[:, None]
+    entries = "filter(transform(features, (v, at) -> (at AS position, double(v) AS value)), entry -> entry.value > 0)"
+    table = examples_table(spark, x, x[:, 0]).withColumn("features", F.expr(entries))
+    found = frame(neighbours.nearest_neighbours(table, table, "id", "features", 20), "id", "rank")
+    positions, distances = nearest(x, x, 20)
+    assert np.array_equal(found.neighbour, positions.ravel())
+    assert np.allclose(found.squared_distance, distances.ravel())
 
 
 def test_forests_too_large_for_a_task_grow_from_histograms(spark, rng, monkeypatch):
@@ -133,10 +171,12 @@ def test_forests_too_large_for_a_task_grow_from_histograms(spark, rng, monkeypat
     for distributed, local in zip(exact_results(), in_tasks):
         pd.testing.assert_series_equal(distributed, local)
     curve = frame(forests.out_of_bag_curve(rows_in_folds, ForestSpec(trees=12), classify=False), "split", "trees")
-    assert curve.oob_error[0, 12] < 0.15 * y.var() and curve.rows_judged[1, 12] > 980
+    assert curve.oob_error[0, 12] < 0.15 * y.var()
+    assert curve.rows_judged[1, 12] > 980
 
     boosted = frame(boosting.boosted_scores(rows_in_folds, BoostSpec(rounds=6, rate=0.3)), "id")
-    assert len(boosted) == 1000 and r2(boosted.actual, boosted.score) > 0.8
+    assert len(boosted) == 1000
+    assert r2(boosted.actual, boosted.score) > 0.8
 
 
 def test_long_series_are_trained_in_chunks_to_the_same_weights(spark, monkeypatch):
@@ -155,12 +195,15 @@ def test_long_series_are_trained_in_chunks_to_the_same_weights(spark, monkeypatc
 
 def test_splits_of_a_wide_vocabulary_are_fitted_in_waves(spark, monkeypatch):
     documents = spark.range(60).selectExpr(
-        "id", "id % 2 AS y", "array(int(id % 3)) AS test_in", "array(concat('w', id % 4), concat('v', id % 7)) AS tokens"
+        "id",
+        "id % 2 AS y",
+        "array(int(id % 3)) AS test_in",
+        "array(concat('w', id % 4), concat('v', id % 7)) AS tokens",
     )
 
     def scores() -> tuple[int, list]:
-        waves = [margins.fit_naive_bayes(wave).scores() for wave in examples.tfidf_examples(documents, "id", "y", 3, None)]
-        return len(waves), rows(runtime.union_all(waves))
+        waves = list(examples.tfidf_examples(documents, "id", "y", 3, None))
+        return len(waves), rows(runtime.union_all(margins.fit_naive_bayes(wave).scores() for wave in waves))
 
     _, at_once = scores()
     monkeypatch.setattr(examples, "MAX_PARAMETERS", 22)
@@ -175,7 +218,9 @@ def test_scans_are_pruned_and_text_is_cleaned_without_a_shuffle(spark, small_tab
     test_posts = read_table(spark, small_tables, "posts").where("split = 'test'")
     tokens = text.TextCleaner(read_table(spark, small_tables, "lexicon")).tokenize(test_posts, "rewire_id", "text")
     plan = physical_plan(tokens.select(F.explode("tokens")))
-    assert "EqualTo(split,test)" in plan and "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    assert "EqualTo(split,test)" in plan
+    assert "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1
 
 
 def test_a_cluster_must_name_its_shared_folder():

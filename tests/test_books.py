@@ -26,7 +26,8 @@ def distances(x: np.ndarray, centres: np.ndarray, measure: str = "cosine") -> np
 def kmeans(x: np.ndarray, k: int, measure: str) -> tuple[np.ndarray, np.ndarray, int]:
     centres = x[:k]
     for rounds in range(1, 21):
-        nearest, before = distances(x, centres, measure).round(12).argmin(axis=1), centres
+        nearest = distances(x, centres, measure).round(12).argmin(axis=1)
+        before = centres
         centres = np.array([x[nearest == at].mean(axis=0) if at in nearest else old for at, old in enumerate(before)])
         if np.diag(distances(before, centres, measure)).max() <= 0.1:
             break
@@ -79,11 +80,13 @@ def test_stored_vectors_and_dictionary_hold_the_weights(spark, awkward_tables, t
 
 
 def test_canopy_centres_are_apart_and_cover_every_book(spark, source, tmp_path):
-    vectors, result = dense_vectors(source), frame(books.canopies(spark, source, str(tmp_path)), "file_name")
+    vectors = dense_vectors(source)
+    result = frame(books.canopies(spark, source, str(tmp_path)), "file_name")
     centres = result.index[result.is_centre]
     apart = distances(vectors.to_numpy(), vectors.loc[centres].to_numpy())
     assert result.index.equals(vectors.index)
-    assert (apart[result.is_centre] + np.eye(len(centres)) >= 0.95).all() and (apart.min(axis=1) < 0.95).all()
+    assert (apart[result.is_centre] + np.eye(len(centres)) >= 0.95).all()
+    assert (apart.min(axis=1) < 0.95).all()
     assert np.allclose(result.nearest_distance, apart.min(axis=1))
     assert [list(names) for names in result.canopies] == [list(centres[row < 0.97]) for row in apart]
     assert sorted(pd.read_parquet(tmp_path / "canopy_centres").file_name) == list(centres)
@@ -102,15 +105,19 @@ def test_impossible_canopy_thresholds_are_rejected(spark, tmp_path, loose, tight
 
 
 def test_clustering_finds_subjects_and_can_restart_at_a_stage(spark, tables, tmp_path):
-    vectors, result = dense_vectors(tables), frame(books.clustering(spark, tables, str(tmp_path)), "file_name")
-    x, means = vectors.to_numpy(), vectors.groupby(result.cluster).mean()
-    apart, own = distances(x, means.to_numpy()), means.index.get_indexer(result.cluster)
+    vectors = dense_vectors(tables)
+    result = frame(books.clustering(spark, tables, str(tmp_path)), "file_name")
+    x = vectors.to_numpy()
+    means = vectors.groupby(result.cluster).mean()
+    apart = distances(x, means.to_numpy())
+    own = means.index.get_indexer(result.cluster)
     assert np.allclose(result.distance, apart[np.arange(len(x)), own], atol=1e-6)
     assert (apart.argmin(axis=1) == own).mean() >= 0.9
     assert result.distance.mean() <= distances(x, x.mean(axis=0)[None]).mean() - 0.1
     for cluster, members in result.groupby("cluster"):
         heaviest = means.loc[cluster][members.top_terms.iloc[0]]
-        assert np.allclose(heaviest, means.loc[cluster].nlargest(20)) and set(members.cluster_size) == {len(members)}
+        assert np.allclose(heaviest, means.loc[cluster].nlargest(20))
+        assert set(members.cluster_size) == {len(members)}
     assert report(tmp_path, "report").cluster_size.sum() == len(x)
 
     again = books.clustering(spark, "no tables are read", str(tmp_path), start_at="kmeans")
@@ -118,7 +125,8 @@ def test_clustering_finds_subjects_and_can_restart_at_a_stage(spark, tables, tmp
 
 
 def test_kmeans_under_three_distances(spark, source):
-    x, result = dense_vectors(source).to_numpy(), frame(books.clusters_by_distance(spark, source), "measure", "file_name")
+    x = dense_vectors(source).to_numpy()
+    result = frame(books.clusters_by_distance(spark, source), "measure", "file_name")
     for measure in books.DISTANCE_MEASURES:
         _, apart, rounds = kmeans(x, 10, measure)
         assert result.loc[measure].cluster.tolist() == apart.argmin(axis=1).tolist()
@@ -127,7 +135,8 @@ def test_kmeans_under_three_distances(spark, source):
 
 
 def test_densities_for_every_cluster_count(spark, source):
-    x, result = dense_vectors(source).to_numpy(), frame(books.cluster_count_sweep(spark, source), "k")
+    x = dense_vectors(source).to_numpy()
+    result = frame(books.cluster_count_sweep(spark, source), "k")
     for k in range(1, 11):
         centres, apart, _ = kmeans(x, k, "cosine")
         nearest = apart.argmin(axis=1)

@@ -13,6 +13,7 @@ def test_options_follow_the_signature_of_the_job():
 
 
 def test_a_job_runs_and_saves_its_result(spark, awkward_tables, tmp_path):
-    cli.main(["housing", "histograms", awkward_tables, "--bins=2", '--widths={"population": 1}', f"--save={tmp_path}/r"])
+    options = ["--bins=2", '--widths={"population": 1}', f"--save={tmp_path}/r"]
+    cli.main(["housing", "histograms", awkward_tables, *options])
     bins = pd.read_parquet(tmp_path / "r").column_name.value_counts()
     assert (bins["population"], bins["latitude"]) == (4, 2)

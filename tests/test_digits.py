@@ -15,14 +15,16 @@ def images(tables) -> pd.DataFrame:
 
 
 def squared_distances(a: pd.Series, b: pd.Series) -> np.ndarray:
-    a, b = np.stack(a).astype(float), np.stack(b).astype(float)
+    a = np.stack(a).astype(float)
+    b = np.stack(b).astype(float)
     return (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T
 
 
 @pytest.mark.parametrize("folder", ["tables", "awkward_tables"])
 def test_every_perceptron_round_is_exact(spark, request, folder):
     source = request.getfixturevalue(folder)
-    training, result = stored(source, "digit_images").query("split == 'train'"), frame(digits.perceptron(spark, source))
+    training = stored(source, "digit_images").query("split == 'train'")
+    result = frame(digits.perceptron(spark, source))
     x = np.insert(np.stack(training.pixels), 0, 255, axis=1) * np.where(training.label == 0, 1.0, -1.0)[:, None]
     weights, expected = np.zeros(785), []
     while len(expected) < 1000 and (not expected or expected[-1][1]):
@@ -37,9 +39,11 @@ def test_fives_are_detected_out_of_fold(spark, tables, images, tmp_path):
     assert result.is_five.equals(images.query("split == 'train'").label == 5)
     assert np.ptp(pd.crosstab(result.is_five, result.fold).to_numpy(), axis=1).max() <= 1
     areas = [auc(result.is_five, result[score]) for score in ("forest_probability", "margin")]
-    assert min(areas) > 0.88 and np.allclose(report(tmp_path, "metrics").sort_values("rule").auc, areas)
+    assert min(areas) > 0.88
+    assert np.allclose(report(tmp_path, "metrics").sort_values("rule").auc, areas)
     threshold = report(tmp_path, "precise_threshold").set_index("rule").threshold["linear"]
-    assert result.is_five[result.margin >= threshold].mean() >= 0.9 and len(report(tmp_path, "fold_accuracy")) == 9
+    assert result.is_five[result.margin >= threshold].mean() >= 0.9
+    assert len(report(tmp_path, "fold_accuracy")) == 9
 
 
 def test_most_digits_lie_on_the_diagonal(spark, tables, images):
@@ -53,7 +57,8 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, tables, images):
     true = squared_distances(images.pixels, images.pixels)
     np.fill_diagonal(true, np.inf)
     found = np.take_along_axis(true, images.index.get_indexer(result.neighbour_id).reshape(len(images), 5), axis=1)
-    assert np.array_equal(found.ravel(), result.squared_distance) and (np.diff(found) >= 0).all()
+    assert np.array_equal(found.ravel(), result.squared_distance)
+    assert (np.diff(found) >= 0).all()
     assert (result.groupby("image_id").neighbour_id.nunique() == 5).all()
     assert (found <= np.partition(true, 4)[:, [4]]).mean() >= 0.8
 
@@ -63,19 +68,25 @@ def test_denoised_pixels_are_the_votes_of_the_noisy_neighbours(spark, request, f
     source = request.getfixturevalue(folder)
     clean = np.stack(stored(source, "digit_images", "image_id").pixels)
     result = frame(digits.knn_denoise(spark, source), "image_id")
-    noise, test = np.stack(result.noisy) - clean, result.split == "test"
-    assert set(noise.ravel()) == set(range(100)) and len(np.unique(noise, axis=0)) == len(noise)
+    noise = np.stack(result.noisy) - clean
+    test = result.split == "test"
+    assert set(noise.ravel()) == set(range(100))
+    assert len(np.unique(noise, axis=0)) == len(noise)
     voters = clean[~test][squared_distances(result.noisy[test], result.noisy[~test]).argsort(kind="stable")[:, :5]]
     support = (voters[:, :, None] == voters[:, None]).sum(axis=2)
     winners = np.where(support == support.max(axis=1, keepdims=True), voters, 999).min(axis=1)
-    assert np.array_equal(np.stack(result.denoised[test]), winners) and result.denoised[~test].isna().all()
+    assert np.array_equal(np.stack(result.denoised[test]), winners)
+    assert result.denoised[~test].isna().all()
 
 
 def test_the_dense_network_classifies_the_test_images(spark, tables, images, tmp_path):
     result = frame(digit_networks.dense_network(spark, tables, str(tmp_path)), "image_id")
-    chances, accuracy = np.stack(result.probabilities), (result.predicted == result.label).mean()
-    assert result.label.equals(images.query("split == 'test'").label) and accuracy > 0.8
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-12) and np.array_equal(chances.argmax(axis=1), result.predicted)
+    chances = np.stack(result.probabilities)
+    accuracy = (result.predicted == result.label).mean()
+    assert result.label.equals(images.query("split == 'test'").label)
+    assert accuracy > 0.8
+    assert np.allclose(chances.sum(axis=1), 1, atol=1e-12)
+    assert np.array_equal(chances.argmax(axis=1), result.predicted)
     assert set(result.predicted_name[result.predicted == 7]) == {"seven"}
     assert report(tmp_path, "test_metrics").accuracy.item() == pytest.approx(accuracy)
     assert report(tmp_path, "history").dropna().shape == (30, 5)
@@ -91,10 +102,14 @@ def test_a_base_network_is_reused_for_two_new_digits(spark, tables, images, tmp_
 
 def test_wrong_predictions_are_the_less_certain_ones(spark, tables, images):
     result = frame(digit_networks.dropout_uncertainty(spark, tables), "image_id")
-    means, deviations = np.stack(result.mean_probabilities), np.stack(result.deviations)
-    assert np.allclose(means.sum(axis=1), 1) and (deviations**2 <= means * (1 - means) + 1e-12).all()
-    right, doubt = result.predicted == images.label[result.index], deviations[np.arange(len(result)), result.predicted]
-    assert right.mean() > 0.75 and doubt[~right].mean() > doubt[right].mean()
+    means = np.stack(result.mean_probabilities)
+    deviations = np.stack(result.deviations)
+    assert np.allclose(means.sum(axis=1), 1)
+    assert (deviations**2 <= means * (1 - means) + 1e-12).all()
+    right = result.predicted == images.label[result.index]
+    doubt = deviations[np.arange(len(result)), result.predicted]
+    assert right.mean() > 0.75
+    assert doubt[~right].mean() > doubt[right].mean()
 
 
 def test_the_best_third_of_each_stage_trains_on(spark, tables, tmp_path):
@@ -104,5 +119,7 @@ def test_the_best_third_of_each_stage_trains_on(spark, tables, tmp_path):
         ranked = result.loc[stage]
         assert ranked.validation_accuracy.is_monotonic_decreasing
         assert set(result.loc[stage + 1].candidate) == set(ranked.candidate.head(len(ranked) // 3))
-    assert result.validation_accuracy.iloc[-1] > 0.7 and report(tmp_path, "test_metrics").accuracy.item() > 0.7
-    assert len(report(tmp_path, "trials")) == 13 and len(Model.load(spark, str(tmp_path / "best.npz")).history) == 10
+    assert result.validation_accuracy.iloc[-1] > 0.7
+    assert report(tmp_path, "test_metrics").accuracy.item() > 0.7
+    assert len(report(tmp_path, "trials")) == 13
+    assert len(Model.load(spark, str(tmp_path / "best.npz")).history) == 10

@@ -35,20 +35,24 @@ def patients(tables) -> pd.DataFrame:
 
 
 def test_classifiers_are_compared_straight_from_a_csv_file(spark, answers, tmp_path):
-    answers.rename(columns=str.title).to_csv(tmp_path / "answers.csv")
-    result = frame(diabetes.classifier_comparison(spark, str(tmp_path / "answers.csv"), str(tmp_path), raw=True), "model")
+    path = str(tmp_path / "answers.csv")
+    answers.rename(columns=str.title).to_csv(path)
+    result = frame(diabetes.classifier_comparison(spark, path, str(tmp_path), raw=True), "model")
     assert list(result.index) == ["boosted", "forest", "logistic"]
     assert_consistent_metrics(result)
-    assert (result.tp + result.fn).nunique() == 1 and result.auc.between(0.7, 0.88).all()
+    assert (result.tp + result.fn).nunique() == 1
+    assert result.auc.between(0.7, 0.88).all()
     assert report(tmp_path, "row_counts").to_numpy().tolist() == [[len(answers), len(answers.dropna())]]
-    assert len(report(tmp_path, "summary")) == 3 and len(report(tmp_path, "importances")) == 42
+    assert len(report(tmp_path, "summary")) == 3
+    assert len(report(tmp_path, "importances")) == 42
     for model, points in report(tmp_path, "roc_points").sort_values("threshold", ascending=False).groupby("model"):
         assert np.trapezoid([0, *points.tpr], [0, *points.fpr]) == pytest.approx(result.auc[model])
 
 
 def test_importances_rank_the_telling_answers_first(spark, tables):
     result = frame(diabetes.feature_importances(spark, tables), "model", "feature")
-    assert np.allclose(result.groupby("model").importance.sum(), 1) and len(result) == 42
+    assert np.allclose(result.groupby("model").importance.sum(), 1)
+    assert len(result) == 42
     ranks = result.loc["forest"]["rank"]
     assert max(ranks["genhlth"], ranks["bmi"]) <= 6 < ranks["fruits"]
 
@@ -57,14 +61,16 @@ def test_logistic_coefficients_maximize_the_likelihood(spark, tables, answers):
     result = frame(diabetes.logistic_coefficients(spark, tables), "term").loc[["intercept", *HEALTH_INDICATORS]]
     complete = answers.dropna()
     expected = logistic(design(complete, HEALTH_INDICATORS), complete.diabetes_binary.to_numpy())
-    assert np.allclose(result.coefficient, expected, rtol=1e-7) and np.allclose(result.odds_ratio, np.exp(expected))
+    assert np.allclose(result.coefficient, expected, rtol=1e-7)
+    assert np.allclose(result.odds_ratio, np.exp(expected))
     assert set(result.rows_used) == {len(complete)}
 
 
 def test_risk_scores_come_from_the_saved_model(spark, tables, answers, tmp_path):
     result = frame(diabetes.risk_scores(spark, tables, str(tmp_path)), "respondent_id")
     assert result.scorable.equals(answers[HEALTH_INDICATORS].notna().all(axis=1))
-    assert result.probability.notna().equals(result.scorable) and result.prediction.notna().equals(result.scorable)
+    assert result.probability.notna().equals(result.scorable)
+    assert result.prediction.notna().equals(result.scorable)
     assert (result.split == "unused").equals(answers.isna().any(axis=1))
     test = result.split == "test"
     assert auc(answers.diabetes_binary[test], result.probability[test]) > 0.7
@@ -75,7 +81,8 @@ def test_risk_scores_come_from_the_saved_model(spark, tables, answers, tmp_path)
 
 
 def test_dictionary_entries_can_be_replaced(spark, awkward_tables):
-    profile = frame(diabetes.column_profile(spark, awkward_tables, {"bmi": ("Ratio", "Weight by height")}), "column_name")
+    entries = {"bmi": ("Ratio", "Weight by height")}
+    profile = frame(diabetes.column_profile(spark, awkward_tables, entries), "column_name")
     assert profile.loc["bmi", ["kind", "description"]].tolist() == ["Ratio", "Weight by height"]
 
 
@@ -88,17 +95,21 @@ def test_patients_are_divided_into_clean_rejected_and_outlying_ones(spark, awkwa
 
 
 def test_correlations_with_severity_are_tested_and_ranked(spark, tables, patients):
-    result, n = frame(heart.target_correlations(spark, tables), "rank"), len(patients)
+    result = frame(heart.target_correlations(spark, tables), "rank")
+    n = len(patients)
     r = patients[HEART_FEATURES].corrwith(patients.num).sort_values(ascending=False)
     t = r * np.sqrt((n - 2) / (1 - r**2))
-    assert result.feature.tolist() == list(r.index) and np.allclose(result.r, r) and np.allclose(result.t, t)
+    assert result.feature.tolist() == list(r.index)
+    assert np.allclose(result.r, r)
+    assert np.allclose(result.t, t)
     assert np.allclose(result.p_value, [t_tail(value, n - 2) for value in t], rtol=1e-6, atol=1e-12)
     assert result.kept.equals(result.p_value < 0.05)
 
 
 def test_severity_is_fitted_on_the_training_patients_alone(spark, tables, patients, tmp_path):
     result = frame(heart.severity_regression(spark, tables, str(tmp_path)), "patient_id")
-    x, test = design(patients, HEART_FEATURES), result.split == "test"
+    x = design(patients, HEART_FEATURES)
+    test = result.split == "test"
     assert test.sum() == math.ceil(len(patients) / 5)
     assert np.allclose(result.prediction, x @ least_squares(x[~test], patients.num[~test])[0])
     assert report(tmp_path, "test_metrics").r2.item() == pytest.approx(r2(result.num[test], result.prediction[test]))

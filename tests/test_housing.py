@@ -26,7 +26,9 @@ def standardized(districts) -> tuple[pd.DataFrame, np.ndarray]:
 
 
 def penalized_minimum(x: np.ndarray, y: np.ndarray, l1: float, l2: float) -> np.ndarray:
-    weights, covariance, pull = np.zeros(x.shape[1]), x.T @ x / len(x), x.T @ (y - y.mean()) / len(x)
+    weights = np.zeros(x.shape[1])
+    covariance = x.T @ x / len(x)
+    pull = x.T @ (y - y.mean()) / len(x)
     for _ in range(20_000):
         moved = weights - 0.1 * (covariance @ weights - pull + l2 * weights)
         weights = np.sign(moved) * np.maximum(np.abs(moved) - 0.1 * l1, 0)
@@ -35,9 +37,11 @@ def penalized_minimum(x: np.ndarray, y: np.ndarray, l1: float, l2: float) -> np.
 
 def prepared(table: pd.DataFrame, learn: pd.Series) -> np.ndarray:
     filled = table[HOUSING_FEATURES].fillna(table.loc[learn, HOUSING_FEATURES].median())
-    numbers = filled.assign(**{name: filled[a] / filled[b].replace(0, np.nan) for name, (a, b) in housing.RATIOS.items()})
+    ratios = {name: filled[a] / filled[b].replace(0, np.nan) for name, (a, b) in housing.RATIOS.items()}
+    numbers = filled.assign(**ratios)
     scaled = ((numbers - numbers[learn].mean()) / numbers[learn].std(ddof=0)).fillna(0)
-    return np.column_stack([scaled, *(table.ocean_proximity == level for level in table.ocean_proximity[learn].unique())])
+    indicators = (table.ocean_proximity == level for level in table.ocean_proximity[learn].unique())
+    return np.column_stack([scaled, *indicators])
 
 
 def test_approximate_quartiles_keep_their_rank_error(spark, tables, districts):
@@ -45,15 +49,18 @@ def test_approximate_quartiles_keep_their_rank_error(spark, tables, districts):
     assert len(result) == 66
     for (name, percent), (n, value) in result.iterrows():
         values = districts[name].dropna()
-        assert n == len(values) and (values == value).any()
+        assert n == len(values)
+        assert (values == value).any()
         assert (values < value).sum() <= (percent / 100 + 0.001) * n + 1
         assert (values <= value).sum() >= (percent / 100 - 0.001) * n - 1
 
 
 def test_income_bands_keep_their_shares(spark, tables, districts):
     result = frame(housing.stratified_split(spark, tables), "district_id")
-    bands, test = pd.cut(districts.median_income, housing.INCOME_EDGES, labels=False) + 1, result.split == "test"
-    assert np.array_equal(result.income_band, bands, equal_nan=True) and test.sum() == math.ceil(len(test) / 5)
+    bands = pd.cut(districts.median_income, housing.INCOME_EDGES, labels=False) + 1
+    test = result.split == "test"
+    assert np.array_equal(result.income_band, bands, equal_nan=True)
+    assert test.sum() == math.ceil(len(test) / 5)
     by_band = test.groupby(bands.fillna(0))
     assert (by_band.sum() - by_band.size() / 5).abs().max() < 1
 
@@ -67,23 +74,29 @@ def test_income_bands_keep_their_shares(spark, tables, districts):
 def test_four_models_predict_out_of_fold(spark, tables, districts, tmp_path):
     valued = districts.dropna(subset=VALUE)
     result = frame(housing.model_cross_validation(spark, tables, str(tmp_path)), "district_id")
-    assert result.actual.equals(valued[VALUE]) and np.ptp(result.fold.value_counts()) <= 1
-    assert r2(result.actual, result.by_tree) > 0.45 and result.groupby("fold").by_tree.nunique().max() <= 16
+    assert result.actual.equals(valued[VALUE])
+    assert np.ptp(result.fold.value_counts()) <= 1
+    assert r2(result.actual, result.by_tree) > 0.45
+    assert result.groupby("fold").by_tree.nunique().max() <= 16
     assert all(0.55 < r2(result.actual, result[name]) < 0.88 for name in ("by_linear", "by_forest"))
     learn = result.fold != 7
     x, y = prepared(valued, learn), result.actual.to_numpy()
     assert np.array_equal(result.by_neighbour[~learn], y[learn][nearest(x[~learn], x[learn], 1)[0][:, 0]])
     x = np.insert(x, 0, 1, axis=1)
     assert np.allclose(result.by_linear[~learn], x[~learn] @ np.linalg.lstsq(x[learn], y[learn])[0])
-    assert len(report(tmp_path, "fold_rmse")) == 40 and len(report(tmp_path, "mean_rmse")) == 4
+    assert len(report(tmp_path, "fold_rmse")) == 40
+    assert len(report(tmp_path, "mean_rmse")) == 4
 
 
 def test_the_value_model_goes_from_a_csv_file_to_a_saved_pipeline(spark, tables, districts, tmp_path):
     districts.to_csv(tmp_path / "districts.csv")
     result = frame(housing.value_model(spark, str(tmp_path / "districts.csv"), str(tmp_path), raw=True), "district_id")
-    test, candidates = result[result.split == "test"], report(tmp_path, "candidates").sort_values("rmse")
-    assert len(result) == districts[VALUE].count() and 0.5 < r2(test.actual, test.prediction) < 0.88
-    assert len(candidates) == 18 and candidates.iloc[0, :3].tolist() == result.iloc[0, -3:].tolist()
+    test = result[result.split == "test"]
+    candidates = report(tmp_path, "candidates").sort_values("rmse")
+    assert len(result) == districts[VALUE].count()
+    assert 0.5 < r2(test.actual, test.prediction) < 0.88
+    assert len(candidates) == 18
+    assert candidates.iloc[0, :3].tolist() == result.iloc[0, -3:].tolist()
     assert report(tmp_path, "importances").query("rank == 1").feature.item() == "median_income"
     rescored = load_model(str(tmp_path / "model")).transform(read_table(spark, tables, "districts").drop(VALUE))
     again = frame(rescored.select("district_id", "prediction"), "district_id")
@@ -93,14 +106,17 @@ def test_the_value_model_goes_from_a_csv_file_to_a_saved_pipeline(spark, tables,
 def test_random_forests_are_ranked_and_the_best_is_kept(spark, tables, districts, tmp_path):
     result = frame(housing.random_search(spark, tables, str(tmp_path)), "trial")
     assert result.sort_values("rmse", kind="stable")["rank"].tolist() == list(result.index) == list(range(1, 11))
-    assert set(result.trees) == {20, 200} and result.split_features.between(2, 15).all()
+    assert set(result.trees) == {20, 200}
+    assert result.split_features.between(2, 15).all()
     assert (result.rmse / districts[VALUE].std()).between(0.35, 0.85).all()
     assert (tmp_path / "model" / "stages").is_dir()
 
 
 def test_the_learning_curve_ends_near_the_full_fit(spark, tables, standardized):
-    (features, y), result = standardized, frame(housing_regression.learning_curve(spark, tables), "tenth")
-    x, available = design(features, HOUSING_FEATURES), len(y) - math.ceil(len(y) / 5)
+    features, y = standardized
+    result = frame(housing_regression.learning_curve(spark, tables), "tenth")
+    x = design(features, HOUSING_FEATURES)
+    available = len(y) - math.ceil(len(y) / 5)
     assert result.train_rows.tolist() == [available * tenth // 10 for tenth in range(1, 11)]
     assert np.allclose(result.iloc[-1, 1:], 100_000 * np.std(y - x @ least_squares(x, y)[0]), rtol=0.25)
 
@@ -111,7 +127,8 @@ def test_a_fit_that_is_not_unique_has_no_errors_and_no_inverse(spark, awkward_ta
 
 
 def test_the_gram_matrix_and_its_inverse(spark, tables, districts, tmp_path):
-    result, terms = frame(housing_regression.gram_matrix(spark, tables, str(tmp_path))), ["intercept", *HOUSING_FEATURES]
+    result = frame(housing_regression.gram_matrix(spark, tables, str(tmp_path)))
+    terms = ["intercept", *HOUSING_FEATURES]
     x = design(districts.dropna(subset=HOUSING_FEATURES), HOUSING_FEATURES)
     matrices = result.pivot(index="term_a", columns="term_b")
     assert np.allclose(matrices["product"].loc[terms, terms], x.T @ x, rtol=1e-12)
@@ -121,22 +138,28 @@ def test_the_gram_matrix_and_its_inverse(spark, tables, districts, tmp_path):
 
 
 def test_polynomial_terms_are_fitted_by_least_squares(spark, tables, standardized):
-    (features, y), result = standardized, frame(housing_regression.polynomial_regression(spark, tables), "term")
+    features, y = standardized
+    result = frame(housing_regression.polynomial_regression(spark, tables), "term")
     x = np.column_stack([features.assign(intercept=1.0).eval(term) for term in result.index])
-    assert len(result) == 45 and np.allclose(result.coefficient, least_squares(x, y)[0])
+    assert len(result) == 45
+    assert np.allclose(result.coefficient, least_squares(x, y)[0])
     assert np.allclose(result.r2, r2(y, x @ result.coefficient))
 
 
 def test_penalized_fits_reach_their_minimum(spark, tables, standardized):
-    (features, y), result = standardized, frame(housing_regression.penalized_regression(spark, tables), "model", "term")
+    features, y = standardized
+    result = frame(housing_regression.penalized_regression(spark, tables), "model", "term")
     for model, penalty in {"ridge": (0, 1 / len(y)), "lasso": (0.1, 0), "elastic_net": (0.05, 0.05)}.items():
-        own, expected = result.loc[model].loc[HOUSING_FEATURES], penalized_minimum(features.to_numpy(), y, *penalty)
-        assert np.allclose(own.coefficient, expected) and own.selected.tolist() == (expected != 0).tolist()
+        own = result.loc[model].loc[HOUSING_FEATURES]
+        expected = penalized_minimum(features.to_numpy(), y, *penalty)
+        assert np.allclose(own.coefficient, expected)
+        assert own.selected.tolist() == (expected != 0).tolist()
         assert result.coefficient[model, "intercept"] == pytest.approx(y.mean())
 
 
 def test_batch_descent_follows_the_row_by_row_gradient(spark, tables, standardized):
-    (features, y), result = standardized, frame(housing_regression.batch_gradient_descent(spark, tables), "step")
+    features, y = standardized
+    result = frame(housing_regression.batch_gradient_descent(spark, tables), "step")
     x, theta = design(features, HOUSING_FEATURES), np.zeros(9)
     for step in range(1, 1001):
         theta = theta - 0.2 / len(y) * x.T @ (x @ theta - y)
@@ -149,17 +172,23 @@ def test_minibatch_descent_comes_near_each_minimum(spark, tables, standardized):
     for name, (l1, l2) in {"none": (0, 0), "l2": (0, 1), "l1": (0.1, 0), "elastic_net": (0.05, 0.05)}.items():
         fits = (result.intercept[name], result.weights[name]), (y.mean(), penalized_minimum(x, y, l1, l2))
         reached, lowest = (np.mean((b + x @ w - y) ** 2) / 2 + l1 * np.abs(w).sum() + l2 / 2 * w @ w for b, w in fits)
-        assert result.objective[name] == pytest.approx(reached) and reached <= 1.2 * lowest
+        assert result.objective[name] == pytest.approx(reached)
+        assert reached <= 1.2 * lowest
         assert 5 < result.epochs[name] < 1000
 
 
 def test_the_wide_and_deep_network_keeps_its_best_epoch_and_resumes(spark, tables, tmp_path):
     result = frame(housing_regression.wide_deep_network(spark, tables, str(tmp_path / "whole")), "district_id")
-    history, best = report(tmp_path / "whole", "history").set_index("epoch").sort_index(), result.best_epoch.iloc[0]
-    test, validation = result[result.split == "test"], result[result.split == "validation"]
-    assert len(test) == math.ceil(len(result) / 4) and len(validation) == math.ceil((len(result) - len(test)) / 4)
-    assert history.validation_loss.idxmin() == best and len(history) == min(best + 10, 100)
-    assert np.mean((validation.actual - validation.prediction) ** 2) == pytest.approx(history.validation_loss[best], 1e-4)
+    history = report(tmp_path / "whole", "history").set_index("epoch").sort_index()
+    best = result.best_epoch.iloc[0]
+    test = result[result.split == "test"]
+    validation = result[result.split == "validation"]
+    assert len(test) == math.ceil(len(result) / 4)
+    assert len(validation) == math.ceil((len(result) - len(test)) / 4)
+    assert history.validation_loss.idxmin() == best
+    assert len(history) == min(best + 10, 100)
+    validation_error = np.mean((validation.actual - validation.prediction) ** 2)
+    assert validation_error == pytest.approx(history.validation_loss[best], 1e-4)
     assert r2(test.actual, test.prediction) > 0.5
 
     housing_regression.wide_deep_network(spark, tables, str(tmp_path / "parts"), max_epochs=2)

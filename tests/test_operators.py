@@ -42,7 +42,8 @@ def test_fields_can_be_separated_by_white_space(spark):
 
 
 def test_periods_are_taken_from_timestamps_too(spark):
-    readings = spark.createDataFrame([(datetime.datetime(2007, 1, day), day) for day in (2, 9)], "at TIMESTAMP_NTZ, x INT")
+    values = [(datetime.datetime(2007, 1, day), day) for day in (2, 9)]
+    readings = spark.createDataFrame(values, "at TIMESTAMP_NTZ, x INT")
     assert rows(periods.period_statistics(readings, "at", [periods.value_range("x")], "month")) == [("200701", 2, 7)]
 
 
@@ -108,7 +109,8 @@ def test_missing_values_are_imputed(spark, strategy, fill):
 
 
 def test_scalers_apply_what_they_learned_to_other_rows(spark):
-    training, other = column_of(spark, [1.0, 3.0]), column_of(spark, [None, 5.0])
+    training = column_of(spark, [1.0, 3.0])
+    other = column_of(spark, [None, 5.0])
     for stage, expected in [
         (features.Standardize(inputCols=["x"]), 3),
         (features.Rescale(inputCols=["x"]), 3),

@@ -12,8 +12,10 @@ from tests.support import assert_same_rows, rows, run_sql
 
 def follow_with_a_crash(monkeypatch, tmp_path, source: str, table: str, job):
     """Deliver a table in two parts. The run for the second dies after writing its batch, and is started again."""
-    content, arrivals = pq.read_table(f"{source}/{table}.parquet"), tmp_path / "arrivals"
-    folders, write = (str(arrivals), str(tmp_path / "output")), sinks.AppendTable.write
+    content = pq.read_table(f"{source}/{table}.parquet")
+    arrivals = tmp_path / "arrivals"
+    folders = (str(arrivals), str(tmp_path / "output"))
+    write = sinks.AppendTable.write
 
     def write_and_die(*arguments) -> None:
         write(*arguments)

@@ -72,6 +72,7 @@ def test_each_station_is_forecast_well_by_both_methods(spark, tables, tmp_path):
 def test_one_network_forecasts_all_stations(spark, tables, tmp_path):
     result = frame(stations.pooled_forecast(spark, tables, str(tmp_path)), "station_id", "position")
     errors = report(tmp_path, "errors").sort_values("epoch")
-    assert errors.epoch.tolist() == list(range(1, 201)) and errors.mse.is_monotonic_decreasing
+    assert errors.epoch.tolist() == list(range(1, 201))
+    assert errors.mse.is_monotonic_decreasing
     assert errors.mse.iloc[-1] == pytest.approx(((result.target - result.forecast) ** 2).mean())
     assert r2(result.target, result.forecast) > 0.6

@@ -24,7 +24,8 @@ def towns(tables) -> pd.DataFrame:
 
 
 def redundant(table: pd.DataFrame, cutoff: float) -> list[str]:
-    strength, dropped = table[TOWN_COLUMNS].corr().abs() - np.eye(12), []
+    strength = table[TOWN_COLUMNS].corr().abs() - np.eye(12)
+    dropped = []
     for name in strength.sum().sort_values(ascending=False).index:
         if strength[name].drop(dropped).max() > cutoff:
             dropped.append(name)
@@ -53,7 +54,8 @@ def test_filtering_away_every_sample_is_an_error(spark, tmp_path):
 
 def test_the_regression_summary_holds_the_classical_tests(spark, tables, tmp_path):
     samples = stored(tables, "wine_samples").dropna().eval("color_white = color == 'white'")
-    terms, freedom = [*WINE_MEASURES, "color_white"], len(samples) - 13
+    terms = [*WINE_MEASURES, "color_white"]
+    freedom = len(samples) - 13
     result = frame(wine.regression_summary(spark, tables, str(tmp_path)), "term").loc[["intercept", *terms]]
     estimates, errors = least_squares(design(samples, terms), samples.quality)
     residuals = samples.quality - design(samples, terms) @ estimates
@@ -82,10 +84,12 @@ def test_quality_terms_are_eliminated_on_the_training_samples(spark, tables, inl
     result = frame(wine.quality_regression(spark, tables, str(tmp_path)), "sample_id")
     train = result.split == "train"
     kept, _ = eliminate_backwards(inliers[train], [*wine.PREDICTORS, "color_white"], "quality")
-    assert train.sum() == len(inliers) * 66 // 100 and result.terms.iloc[0].tolist() == sorted(kept)
+    assert train.sum() == len(inliers) * 66 // 100
+    assert result.terms.iloc[0].tolist() == sorted(kept)
     assert np.allclose(result.prediction, refit(inliers, train, kept, "quality"))
     assert r2(result.quality[~train], result.prediction[~train]) > 0.12
-    assert len(report(tmp_path, "correlations")) == 144 and len(report(tmp_path, "final_terms")) == len(kept) + 1
+    assert len(report(tmp_path, "correlations")) == 144
+    assert len(report(tmp_path, "final_terms")) == len(kept) + 1
     squared = result.quality[~train].corr(result.prediction) ** 2
     assert report(tmp_path, "test_metrics").squared_correlation.item() == pytest.approx(squared)
 
@@ -96,7 +100,8 @@ def test_forests_tell_color_and_estimate_quality(spark, tables, inliers, tmp_pat
     assert result.index.equals(inliers.index)
     assert test.color.value_counts().equals(inliers.color.value_counts() * 34 // 100)
     accuracy = (test.color == test.predicted_color).mean()
-    assert accuracy > 0.92 and 0.1 < r2(test.quality, test.predicted_quality) < 0.55
+    assert accuracy > 0.92
+    assert 0.1 < r2(test.quality, test.predicted_quality) < 0.55
     assert report(tmp_path, "color_confusion").n.sum() == len(test)
     assert np.allclose(report(tmp_path, "color_metrics").accuracy, accuracy)
 
@@ -106,8 +111,10 @@ def test_out_of_bag_errors_fall_as_trees_are_added(spark, tables, inliers):
     training_rows = len(inliers) - (inliers.color.value_counts() * 34 // 100).sum()
     for model in ("color", "quality"):
         curve = result.loc[model]
-        assert list(curve.index) == list(range(1, 101)) and curve.oob_error[100] < curve.oob_error[1]
-        assert curve.rows_judged.is_monotonic_increasing and curve.rows_judged[100] == training_rows
+        assert list(curve.index) == list(range(1, 101))
+        assert curve.oob_error[100] < curve.oob_error[1]
+        assert curve.rows_judged.is_monotonic_increasing
+        assert curve.rows_judged[100] == training_rows
         assert curve.rows_judged[1] / training_rows == pytest.approx(1 / math.e, abs=0.05)
     assert result.oob_error["color", 100] < 0.08
 
@@ -117,7 +124,8 @@ def test_softmax_grades_match_a_refit_on_the_other_folds(spark, tables, tmp_path
     result = frame(wine.grade_softmax(spark, tables, str(tmp_path)), "sample_id")
     learn, measures = result.fold != 1, samples[WINE_MEASURES]
     x = design((measures - measures[learn].mean()) / measures[learn].std(ddof=0), WINE_MEASURES)
-    observed, weights = np.eye(3)[(samples.quality.clip(5, 7) - 5).astype(int)], np.zeros((12, 3))
+    observed = np.eye(3)[(samples.quality.clip(5, 7) - 5).astype(int)]
+    weights = np.zeros((12, 3))
     for _ in range(3000):
         chances = np.exp(x @ weights) / np.exp(x @ weights).sum(axis=1, keepdims=True)
         weights -= (x[learn].T @ (chances - observed)[learn] + np.diag([0] + [0.1] * 11) @ weights) / learn.sum()
