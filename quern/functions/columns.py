@@ -1,4 +1,4 @@
-"""Naming columns, and the one convention for missing values: NULL, never NaN."""
+"""Naming columns, and reading NaN as the missing value that it stands for."""
 
 from __future__ import annotations
 

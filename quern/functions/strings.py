@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from quern.functions.columns import ColumnOrName, as_column
 
-# The characters with the Unicode White_Space property, as the inside of a character class for Java or Python.
-WHITE_SPACE = r"\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-NON_SPACE = f"[^{WHITE_SPACE}]"
-PADDED_NUMBER = rf"[{WHITE_SPACE}]*+([+-]?[0-9]++(?:\.[0-9]++)?)[{WHITE_SPACE}]*+"
-
-_NUMBER = rf"\A{PADDED_NUMBER}\z"
+# Unicode white space in Spark's patterns. Naming the property is ten times faster there than listing its characters.
+SPACE = r"\p{IsWhite_Space}"
+NON_SPACE = r"\P{IsWhite_Space}"
+# The same characters for Python's patterns, as the inside of a character class.
+PYTHON_SPACES = r"\t-\r \u0085   -     　"
+PLAIN_NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?"
+
+_NUMBER = rf"\A{SPACE}*+({PLAIN_NUMBER}){SPACE}*+\z"
 _DATE = r"\A(?!0000)[0-9]{8}\z"
 _TIME = r"\A(?:[01][0-9]|2[0-3])[0-5][0-9]\z"
 

@@ -33,7 +33,7 @@ SMALL_TABLE_BLOCKS = 8
 # Up to this many blocks each get a task of their own; beyond it a task takes several.
 SINGLE_BLOCK_TASKS = 4096
 BLOCKS_PER_TASK = 16
-FAN_IN = 32
+FAN_IN = 8
 
 Columns = Mapping[str, Any]
 

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from quern.functions.columns import double_array
 from quern.operators.lookup import Lookup
 from quern.operators.ordering import top_k_per_group
-from quern.runtime import cached, local_table, materialize, materialize_observed, task_slots
+from quern.runtime import cached, local_table, materialize, materialize_measured, materialize_observed
 
+ENTRIES_PER_TASK = 4_000_000
 # A distance below this is a rounding error, and one within the tie tolerance of the smallest ties with it.
 ZERO_DISTANCE = 1e-6
 TIE_TOLERANCE = 1e-12
@@ -44,9 +45,10 @@ class Run(NamedTuple):
 
 
 def held_by_key(vectors: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
-    """Cache ``(key, features)`` partitioned by key, so that no pass of a loop has to shuffle the vectors again."""
-    partitioned = vectors.select(key, "features").repartition(task_slots(vectors.sparkSession), key)
-    return cached(partitioned.sortWithinPartitions(key))
+    """Store ``(key, features)`` and cache it partitioned by key, so that no pass of a loop shuffles it again."""
+    stored, measured = materialize_measured(vectors.select(key, "features"), entries=F.size("features"))
+    tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, measured["entries"] // ENTRIES_PER_TASK)
+    return cached(stored.repartition(tasks, key).sortWithinPartitions(key))
 
 
 def _slots(runs: Sequence[Run]) -> list[range]:

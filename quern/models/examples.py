@@ -25,7 +25,7 @@ from quern.operators.tfidf import Vocabulary, count_terms, multi_hot, number_fea
 from quern.runtime import in_parallel, materialize_measured, union_all
 
 # The most coefficients, over all splits, that are sent to the tasks at a time.
-MAX_PARAMETERS = 2**24
+MAX_PARAMETERS = 2**22
 # What every model reports, after the key, about the test rows of each split.
 SCORE_COLUMNS = "split INT, target INT, actual DOUBLE, score DOUBLE"
 

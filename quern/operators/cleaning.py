@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
-from quern.functions.columns import as_column, number, number_sql, quoted
+from quern.functions.columns import as_column, number, number_sql, quoted, with_columns_once
 from quern.operators.alignment import drop_matching, summarize_columns
 from quern.operators.quantiles import column_quantiles
 
@@ -45,18 +45,24 @@ def add_ratios(df: DataFrame, ratios: Mapping[str, Sequence[str]]) -> DataFrame:
 def is_complete(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """Whether a row has neither NULL nor NaN in the given columns, or in any column."""
     kinds = dict(df.dtypes)
-    cells = (number_sql(name) if kinds[name] in ("double", "float") else quoted(name) for name in columns or kinds)
-    return F.expr(" AND ".join(f"{cell} IS NOT NULL" for cell in cells))
+    names = columns or df.columns
+    not_null = [f"{quoted(name)} IS NOT NULL" for name in names]
+    not_nan = [f"NOT isnan({quoted(name)})" for name in names if kinds[name] in ("double", "float")]
+    return F.expr(" AND ".join(not_null + not_nan))
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The rows without a missing value."""
+    """The rows without a missing value.
+
+    Unlike ``dropna``, this tests each column on its own. That reaches the scan, and it spares the optimizer a single
+    condition over many derived columns, on which its work doubles with every column.
+    """
     return df.where(is_complete(df, columns))
 
 
 def incomplete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The rows with a missing value."""
-    return df.where(~is_complete(df, columns))
+    return with_columns_once(df, {"_complete": is_complete(df, columns)}).where("NOT _complete").drop("_complete")
 
 
 def dedupe(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
@@ -86,16 +92,12 @@ def zscore_outliers(df: DataFrame, key: str, columns: Sequence[str], threshold:
     Returns ``(key, column_name, value, z, outlier_cells)``, the last being the number of such cells in the row.
     """
     spreads = summarize_columns(df, columns, mean="avg({0})", spread="if(min({0}) < max({0}), stddev_pop({0}), NULL)")
-    cells = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            number(name).alias("value"),
-            ((number(name) - mean) / F.lit(deviation).cast("double")).alias("z"),
-        )
-        for name, mean, deviation in spreads.collect()
-    )
-    flagged = df.select(key, F.filter(F.array(*cells), lambda cell: F.abs(cell["z"]) > threshold).alias("_cells"))
-    return flagged.select(key, F.inline("_cells"), F.size("_cells").alias("outlier_cells"))
+    scores = {name: (number(name) - mean) / F.lit(spread).cast("double") for name, mean, spread in spreads.collect()}
+    outliers = sum((F.when(F.abs(z) > threshold, 1).otherwise(0) for z in scores.values()), F.lit(0))
+    flagged = with_columns_once(df, {"outlier_cells": outliers}).where("outlier_cells > 0")
+    parts = (part for name, z in scores.items() for part in (F.lit(name), number(name), z))
+    cells = F.stack(F.lit(len(scores)), *parts).alias("column_name", "value", "z")
+    return flagged.select(key, cells, "outlier_cells").where(F.abs("z") > threshold)
 
 
 def fences(q1: float, q3: float, reach: float = 1.5) -> tuple[float, float]:

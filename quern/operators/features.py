@@ -7,7 +7,7 @@ uses the sample deviation, and its encoder drops the last level rather than the
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, groupby
 
 from pyspark.ml import Estimator, Model, Pipeline, Transformer
 from pyspark.ml.functions import array_to_vector
@@ -180,11 +180,14 @@ class Assemble(Stage, Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         parts, names = [], []
-        for name in self.getInputCols():
-            element_names = dataset.schema[name].metadata.get("names")
-            is_array = element_names is not None
-            parts.append(as_column(name) if is_array else F.expr(f"array(coalesce({number_sql(name)}, 0D))"))
-            names += element_names if is_array else [name]
+        for are_arrays, run in groupby(self.getInputCols(), lambda name: "names" in dataset.schema[name].metadata):
+            columns = list(run)
+            if are_arrays:
+                parts += map(as_column, columns)
+                names += [name for column in columns for name in feature_names(dataset, column)]
+            else:
+                parts.append(F.array(*(F.expr(f"coalesce({number_sql(name)}, 0D)") for name in columns)))
+                names += columns
         return dataset.select("*", F.concat(*parts).alias("features", metadata={"names": names}))
 
 

@@ -1,102 +1,103 @@
 """Exact and approximate quantiles that neither sort the table nor gather a column in one task.
 
-Spark's exact ``percentile`` holds every distinct value of a group in one buffer. Here a sketch brackets the wanted
-rank instead, and each further scan counts what lies below the bracket and narrows it about 250-fold, until the few
-values left can be listed. A million rows take two scans and a trillion take five; none of them shuffles rows.
+Spark's exact ``percentile`` holds every distinct value of a group in one buffer. Here a histogram shows which bucket
+holds the wanted rank, and each further scan divides only that bucket, until it holds a single value. A million rows
+take three scans and a trillion about five. Each is a plain aggregation, so only bucket counts are shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quern.operators.alignment import melt_numbers, summarize_columns
-from quern.runtime import collect_bounded, local_table
+from quern.runtime import TooManyRows, collect_bounded, local_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 MAX_GROUPS = 4096
-LISTED_VALUES = 8192
-_GRID_STEPS = 1000
+# A bucket is divided into this many parts, or fewer if a scan would otherwise return more than the most buckets.
+BUCKET_PARTS = 2048
+MOST_BUCKETS = 500_000
+
+_EXTENT = ["min(value)", "max(value)", "count(*)"]
+_BOUNDS = "bucket INT, low DOUBLE, high DOUBLE, few BOOLEAN"
 
 Group = tuple
 
 
-class _Bracket(NamedTuple):
-    """A closed interval of one group's values."""
+class _Bucket(NamedTuple):
+    """The ``size`` values of a group that lie between ``low`` and ``high``, both of which are among them."""
 
     group: Group
     low: float
     high: float
+    size: int
 
 
 def values_at_ranks(
-    values: DataFrame, by: Sequence[str], choose: Callable[[dict[Group, int]], Mapping[Group, Sequence[int]]]
+    values: DataFrame,
+    by: Sequence[str],
+    choose: Callable[[dict[Group, int]], Mapping[Group, Sequence[int]]],
+    first_buckets: Sequence[Column] = (),
 ) -> tuple[dict[Group, int], dict[tuple[Group, int], float]]:
     """Order statistics of the non-null ``value`` column, per group.
 
     ``choose`` turns the group sizes into the wanted ranks, counted from 0. Returns the sizes and the value of every
-    ``(group, rank)``. Groups are columns, classes or strata: more than ``MAX_GROUPS`` of them is an error.
+    ``(group, rank)``. Groups are columns, classes or strata: more than ``MAX_GROUPS`` of them is an error. A caller
+    who knows the range of the values saves a scan by passing an expression that cuts it into ``first_buckets``.
     """
     values = values.where(F.col("value").isNotNull())
-    sketches = values.groupBy(*by).agg(F.count("*").alias("inside"), _grid("value").alias("points"))
-    groups = {row[: len(by)]: row for row in collect_bounded(sketches, MAX_GROUPS, "groups") if row.inside}
-    sizes = {group: row.inside for group, row in groups.items()}
-    pending = {
-        (group, rank): _narrow(group, groups[group], rank) for group, ranks in choose(sizes).items() for rank in ranks
-    }
-    found = {}
-    widest = max(sizes.values(), default=0)
-    while pending:
-        listed = 5 * widest <= LISTED_VALUES * _GRID_STEPS
-        scans = _scan_brackets(values, by, list(dict.fromkeys(pending.values())), listed)
-        widest = max(scan.inside for scan in scans.values())
-        searching, pending = pending, {}
-        for (group, rank), bracket in searching.items():
-            scan = scans[bracket]
-            offset = rank - scan.up_to_low
-            if not 0 <= offset < scan.inside:
-                found[group, rank] = bracket.low if offset < 0 else bracket.high
-            elif listed:
-                found[group, rank] = scan.points[offset]
-            else:
-                pending[group, rank] = _narrow(group, scan, offset)
-    return sizes, found
-
-
-def _grid(value_sql: str) -> Column:
-    """Aggregate: evenly spaced quantiles, each within a tenth of a step of its true rank."""
-    steps = ", ".join(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
-    return F.expr(f"percentile_approx({value_sql}, array({steps}), {10 * _GRID_STEPS})")
-
-
-def _narrow(group: Group, sketch: Row, rank: int) -> _Bracket:
-    """The grid points around ``rank``, with one step to spare on either side for the error of the sketch."""
-    below = rank * _GRID_STEPS // sketch.inside - 1
-    above = (rank + 1) * _GRID_STEPS // sketch.inside + 2
-    return _Bracket(group, sketch.points[max(below, 0)], sketch.points[min(above, _GRID_STEPS)])
-
-
-def _scan_brackets(values: DataFrame, by: Sequence[str], brackets: list[_Bracket], listed: bool) -> dict[_Bracket, Row]:
-    """Per bracket: how many values reach its lower end at most, and a list or sketch of those strictly inside."""
-    schema = values.select(*by).schema.add("bracket", "integer").add("low", "double").add("high", "double")
-    rows = [(*bracket.group, number, bracket.low, bracket.high) for number, bracket in enumerate(brackets)]
+    extents = values.groupBy(*by, *first_buckets).agg(*map(F.expr, _EXTENT))
+    buckets = defaultdict(list)
+    for row in collect_bounded(extents, MOST_BUCKETS, "groups"):
+        if row[-1]:
+            buckets[row[: len(by)]].append(_Bucket(row[: len(by)], *row[-3:]))
+    if len(buckets) > MAX_GROUPS:
+        raise TooManyRows(f"Expected at most {MAX_GROUPS:,} groups.")
+
+    sizes = {group: sum(bucket.size for bucket in own) for group, own in buckets.items()}
+    places = {(group, rank): _locate(buckets[group], rank) for group, ranks in choose(sizes).items() for rank in ranks}
+    while mixed := {bucket for bucket, _ in places.values() if bucket.low < bucket.high}:
+        parts = _divide(values, by, list(mixed))
+        places = {wanted: _locate(parts.get(bucket, [bucket]), rank) for wanted, (bucket, rank) in places.items()}
+    return sizes, {wanted: bucket.low for wanted, (bucket, _) in places.items()}
+
+
+def _locate(buckets: list[_Bucket], rank: int) -> tuple[_Bucket, int]:
+    """The bucket that holds a rank, and the rank within it."""
+    buckets.sort()
+    for bucket in buckets:
+        if rank < bucket.size:
+            return bucket, rank
+        rank -= bucket.size
+    raise ValueError("The table changed between two scans.")
+
+
+def _divide(values: DataFrame, by: Sequence[str], buckets: list[_Bucket]) -> dict[_Bucket, list[_Bucket]]:
+    """One scan that cuts each bucket into parts of equal width, or into its single values if those are few."""
+    count = max(2, min(BUCKET_PARTS, MOST_BUCKETS // len(buckets)))
+    rows = [(*bucket.group, at, bucket.low, bucket.high, bucket.size <= count) for at, bucket in enumerate(buckets)]
+    schema = StructType([*values.select(*by).schema, *StructType.fromDDL(_BOUNDS)])
     if by:
         bounds = local_table(values.sparkSession, rows, schema).withColumn("_group", F.struct(*by)).drop(*by)
         paired = values.select(F.struct(*by).alias("_group"), "value").join(F.broadcast(bounds), "_group")
     else:
         literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
         paired = values.select("value", F.inline(literals).alias(*schema.names))
-    inside = "if(value > low AND value < high, value, NULL)"
-    scans = paired.groupBy("bracket").agg(
-        F.expr("count_if(value <= low) AS up_to_low"),
-        F.expr(f"count({inside}) AS inside"),
-        (F.expr(f"sort_array(collect_list({inside}))") if listed else _grid(inside)).alias("points"),
-    )
-    return {brackets[scan.bracket]: scan for scan in scans.collect()}
+    # The two ends always get parts of their own, so every scan makes progress.
+    part = f"if(few, value, floor((value - low) / (high - low) * {count}))", "value = low", "value = high"
+    inside = paired.where("value BETWEEN low AND high")
+    extents = inside.groupBy("bucket", *map(F.expr, part)).agg(*map(F.expr, _EXTENT))
+    parts = {bucket: [] for bucket in buckets}
+    for at, *_, low, high, size in extents.collect():
+        parts[buckets[at]].append(_Bucket(buckets[at].group, low, high, size))
+    return parts
 
 
 def exact_quantiles(

@@ -21,6 +21,8 @@ from quern.operators.ordering import number_rows
 from quern.operators.quantiles import Group, values_at_ranks
 from quern.runtime import TooManyRows, local_table, materialize
 
+_DRAW_BUCKETS = 128
+
 # Given the size of every stratum, the sizes of its parts; the last part takes the rest and is left out.
 PartSizes = Callable[[dict[Group, int]], Mapping[Group, Sequence[int]]]
 
@@ -63,7 +65,7 @@ def _cut_points(draws: DataFrame, by: Sequence[str], part_sizes: PartSizes) -> d
     def occupied_starts(sizes: dict[Group, int]) -> dict[Group, list[int]]:
         return {group: [rank for rank in ranks if rank < sizes[group]] for group, ranks in starts(sizes).items()}
 
-    group_sizes, found = values_at_ranks(draws, by, occupied_starts)
+    group_sizes, found = values_at_ranks(draws, by, occupied_starts, [F.floor(F.col("value") * _DRAW_BUCKETS)])
     return {group: [found.get((group, rank), 1.0) for rank in ranks] for group, ranks in starts(group_sizes).items()}
 
 

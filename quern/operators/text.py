@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quern.functions.arrays import collect_in_order
 from quern.functions.columns import ColumnOrName, as_column
-from quern.functions.strings import NON_SPACE, WHITE_SPACE, matches, words
+from quern.functions.strings import NON_SPACE, SPACE, matches, words
 from quern.operators.lookup import Lookup
 from quern.operators.ordering import top_k_per_group, top_rows
 from quern.runtime import spread
@@ -98,7 +98,7 @@ class TextCleaner:
         prepared = F.lower(text) if self.steps.lowercase else F.col(text)
         if self.steps.remove_links:
             prepared = F.regexp_replace(prepared, _LINK, "")
-        forms = matches(F.regexp_replace(prepared, f"[^a-zA-Z{WHITE_SPACE}]+", ""), "[a-zA-Z]+")
+        forms = matches(F.regexp_replace(prepared, rf"[^\p{{Alpha}}{SPACE}]+", ""), r"\p{Alpha}+")
         return self.rules.translate(spread(df).withColumn(text, forms), key, text, "tokens")
 
 

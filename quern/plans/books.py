@@ -122,7 +122,7 @@ def _vectors(spark: SparkSession, source: str) -> DataFrame:
     """The vectors that can be clustered: those of books with a positive weight."""
     weights, _ = _weights(read_table(spark, source, "books"))
     features = collect_sparse("position", "weight").alias("features")
-    return materialize(weights.where("weight > 0").groupBy(BOOK).agg(features))
+    return weights.where("weight > 0").groupBy(BOOK).agg(features)
 
 
 def _store_vectors(books: DataFrame, outputs: Outputs) -> DataFrame:

@@ -7,9 +7,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quern.functions.columns import number
 from quern.functions.labels import cut
 from quern.operators import curves
 from quern.operators.alignment import complete_grid, melt_numbers
+from quern.operators.cleaning import drop_incomplete
 from quern.operators.metrics import classification_report, confusion_matrix, rule_metrics
 from quern.plans.thermal import FEVER_DEGREES
 from quern.sources.tables import ORAL_TEMPERATURES, SCAN_READINGS, SKIN_READINGS, read_table
@@ -47,7 +49,7 @@ def auc_by_reading(spark: SparkSession, source: str) -> DataFrame:
 def threshold_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Fixed alarm rules on the hottest spot of the face, beside the baseline of never raising an alarm."""
     rules = {f"above_{degrees}": F.col(HOTTEST_SPOT) > degrees for degrees in ALARM_DEGREES}
-    scans = _scans(spark, source).dropna(subset=[HOTTEST_SPOT, MONITOR])
+    scans = drop_incomplete(_scans(spark, source), [HOTTEST_SPOT, MONITOR])
     return rule_metrics(scans, _has_fever(MONITOR), {**rules, "never": F.lit(False)})
 
 
@@ -67,7 +69,7 @@ def _scans(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _has_fever(temperature: str) -> Column:
-    return F.col(temperature) >= FEVER_DEGREES
+    return number(temperature) >= FEVER_DEGREES
 
 
 def _bands(spark: SparkSession, source: str) -> DataFrame:

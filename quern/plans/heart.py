@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quern.functions.columns import nan_to_null
 from quern.models.linear import least_squares
 from quern.models.moments import moments_by
 from quern.operators import cleaning, correlation
@@ -23,7 +24,8 @@ def clean_table(spark: SparkSession, source: str, output: str | None = None) ->
 
     Stores the unusable rows as ``rejected`` and all others as ``clean``.
     """
-    aligned = attach_columns(read_table(spark, source, "heart_features"), _diagnoses(spark, source), PATIENT)
+    examinations = nan_to_null(read_table(spark, source, "heart_features"))
+    aligned = attach_columns(examinations, _diagnoses(spark, source), PATIENT)
     status = (
         F.when(~F.col("in_left"), "no_features")
         .when(~F.col("in_right"), "no_target")

@@ -72,9 +72,9 @@ def density_grid(spark: SparkSession, source: str, cells: int = 50) -> DataFrame
 
 def top_crowded(spark: SparkSession, source: str, count: int = 100) -> DataFrame:
     """The districts with the most people per household."""
-    inhabited = add_ratios(_districts(spark, source).where("population IS NOT NULL AND households > 0"), RATIOS)
+    inhabited = drop_incomplete(_districts(spark, source), ["population", "households"]).where("households > 0")
     shown = [DISTRICT, PROXIMITY, "people_per_household", "bedrooms_per_room"]
-    rows = select_columns(inhabited, keep=shown, rename={PROXIMITY: "place"})
+    rows = select_columns(add_ratios(inhabited, RATIOS), keep=shown, rename={PROXIMITY: "place"})
     return top_rows(rows, [F.desc("people_per_household"), DISTRICT], count)
 
 
@@ -85,7 +85,7 @@ def stratified_split(spark: SparkSession, source: str) -> DataFrame:
 
 def split_audit(spark: SparkSession, source: str) -> DataFrame:
     """How far a purely random test set and a stratified one distort the shares of the income bands."""
-    banded = _districts(spark, source).where(F.col("median_income") > INCOME_EDGES[0])
+    banded = _districts(spark, source).where(cut("median_income", INCOME_EDGES).isNotNull())
     stratified = _split_by_income(banded).withColumnRenamed("split", "stratified_split")
     both = splitting.random_split(stratified, DISTRICT, test=0.2, seed=SEED + 1)
     test_sets = {"random": F.col("split") == "test", "stratified": F.col("stratified_split") == "test"}

@@ -5,6 +5,7 @@ Rows with the same id count as one post. Models learn from the labelled posts of
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +14,22 @@ from quern.functions.labels import renumber
 from quern.functions.numeric import activate
 from quern.models.bayes import BayesClassifier, term_log_odds, with_posterior
 from quern.models.examples import Examples, held_out_by_fold, tfidf_examples, training_sizes
+from quern.models.explain import Explainer
 from quern.models.forests import TEXT_FOREST, forest_scores
 from quern.models.margins import SQUARED_HINGE, fit_margins, fit_naive_bayes
 from quern.models.oversampling import synthetic_minority
 from quern.models.pretrained import classify_text
 from quern.models.text_networks import Convolutional, Recurrent
-from quern.models.training import HISTORY_COLUMNS, Epoch, Model, Steps, pack_rows, train, with_held_out_predictions
+from quern.models.training import (
+    HISTORY_COLUMNS,
+    Epoch,
+    Model,
+    Steps,
+    pack_rows,
+    train,
+    with_held_out_predictions,
+    with_predictions,
+)
 from quern.operators import text
 from quern.operators.alignment import union_tagged
 from quern.operators.cleaning import repeated_values
@@ -52,6 +63,7 @@ MAX_TERMS = 5000
 # The probabilities above which a post is flagged: the usual one, and a lower one that finds more of the rare class.
 FLAG_THRESHOLDS = {"flagged": 0.5, "flagged_for_recall": 0.3}
 NETWORK_THRESHOLD = 0.8
+NETWORK_STEPS = Steps(rate=0.005, batch_rows=128)
 
 
 def label_balance(spark: SparkSession, source: str) -> DataFrame:
@@ -221,8 +233,8 @@ def sequence_networks(spark: SparkSession, source: str, output: str | None = Non
     networks = {"convolutional": Convolutional(MAX_TERMS), "recurrent": Recurrent(MAX_TERMS)}
 
     def cross_validate(name: str) -> tuple[DataFrame, DataFrame]:
-        steps = Steps(rate=0.005, batch_rows=128)
-        models = train(data, [Model.new(networks[name], steps, fold, seed=fold) for fold in range(FOLDS)], epochs)
+        untrained = [Model.new(networks[name], NETWORK_STEPS, held_out=fold, seed=fold) for fold in range(FOLDS)]
+        models = train(data, untrained, epochs)
         logs = [(model.held_out, *epoch) for model in models for epoch in model.history]
         history = average_history(local_table(spark, logs, f"fold INT, {HISTORY_COLUMNS}"), "fold", Epoch._fields[1:])
         return with_held_out_predictions(sequences, "ids", "fold", models, "outputs"), history
@@ -240,6 +252,31 @@ def sequence_networks(spark: SparkSession, source: str, output: str | None = Non
     return scored
 
 
+def network_attributions(spark: SparkSession, source: str, epochs: int = 5, walks: int = 4) -> DataFrame:
+    """How much each word of a test post's id sequence adds to a convolutional network's probability of sexist.
+
+    These are Shapley values against an empty post, estimated from so many random orders of adding the words. Within a
+    post they sum to ``probability`` minus ``baseline``.
+    """
+    posts = _tokenized(spark, source)
+    index = WordIndex.fit(posts.where("is_training"), MAX_TERMS)
+    sequences = materialize(index.encode(posts, POST))
+    data = pack_rows(sequences.where("is_training"), POST, "ids", "label")
+    (model,) = train(data, [Model.new(Convolutional(MAX_TERMS), NETWORK_STEPS)], epochs)
+
+    def predict(points: DataFrame) -> DataFrame:
+        scored = with_predictions(points, F.col("features").cast("array<int>"), model, "outputs")
+        return scored.withColumn("prediction", F.col("outputs")[0])
+
+    empty = np.zeros((walks, index.length), int)
+    explainer = Explainer(predict, empty.tolist(), model.predict(empty)[0].item())
+    test_posts = index.decode(sequences.where("split = 'test'").select(POST, "ids"), POST)
+    explained = explainer.explain(test_posts.selectExpr(POST, "ids AS features"), POST).join(test_posts, POST)
+    entries = F.arrays_zip(F.col("words").alias("word"), F.col("attributions").alias("attribution"))
+    per_word = explained.select("*", F.posexplode(entries).alias("position", "entry")).where("entry.word != ''")
+    return per_word.selectExpr(POST, "position", "entry.*", "prediction AS probability", "baseline")
+
+
 def pretrained_scoring(spark: SparkSession, source: str, model: str, output: str | None = None) -> DataFrame:
     """Label every test post with the pretrained transformer in the folder ``model``; reports metrics per class."""
     posts = _distinct(read_table(spark, source, "posts").where("split = 'test'"))

@@ -12,11 +12,11 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.functions.strings import PADDED_NUMBER
+from quern.functions.strings import PLAIN_NUMBER, PYTHON_SPACES
 from quern.operators.custom import Reducer, emit_rows, reduce_groups
 from quern.operators.ordering import slice_rows
 from quern.operators.periods import period_correlation, period_statistics, value_range
-from quern.runtime import materialize
+from quern.runtime import materialize, spread
 from quern.sources.files import Field, parse_positional, read_lines
 from quern.sources.outputs import Outputs
 from quern.sources.tables import read_table
@@ -25,7 +25,7 @@ from quern.sources.tables import read_table
 POSITIONS = {"day": 1, "minute_of_day": 2, "dry_bulb": 8, "dew_point": 9, "humidity": 11, "wind_speed": 12}
 MEASURES = ["dry_bulb", "dew_point", "humidity", "wind_speed"]
 
-_NUMBER = re.compile(PADDED_NUMBER)
+_NUMBER = re.compile(f"[{PYTHON_SPACES}]*({PLAIN_NUMBER})[{PYTHON_SPACES}]*")
 
 
 def parse_observations(
@@ -130,7 +130,7 @@ def custom_map_reduce(
     reducer: Reducer = COUNT_AND_RANGE,
 ) -> DataFrame:
     """Run your own mapper and reducer over station ids and lines. By default: each measure's count and range."""
-    records = emit_rows(_lines(spark, source).select("station_id", "line"), mapper, mapped_schema)
+    records = emit_rows(spread(_lines(spark, source).select("station_id", "line")), mapper, mapped_schema)
     return reduce_groups(records, keys, reducer)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quern.functions.columns import nan_to_null
 from quern.runtime import spread
 
 HEALTH_INDICATORS = (
@@ -57,12 +56,9 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``<data_dir>/<name>.parquet``, with NaN read as NULL.
-
-    A table that ``SCHEMAS`` does not list takes its schema from the files.
-    """
+    """The Parquet table ``<data_dir>/<name>.parquet``; one that ``SCHEMAS`` lacks takes its files' schema."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return nan_to_null(reader.parquet(f"{data_dir}/{name}.parquet"))
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_images(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:

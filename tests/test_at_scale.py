@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quern import runtime
 from quern.models import binning, blocks, boosting, cells, examples, forecasting, forests, groves, margins, neighbours
 from quern.models.ensembles import BoostSpec, ForestSpec
-from quern.operators import lookup, ordering, quantiles, splitting, text
+from quern.operators import cleaning, lookup, ordering, quantiles, splitting, text
 from quern.plans import posts, posts_sql, weather, wine
 from quern.sources.tables import read_table
 from tests.support import assert_same_rows, examples_table, frame, nearest, physical_plan, r2, rows, run_sql
@@ -68,8 +68,8 @@ def test_top_rows_per_group_are_limited_before_the_shuffle_or_salted(spark, skew
     assert sorted(frame(many).id) == [*range(1200), *range(2000, 3000)]
 
 
-def test_quantiles_stay_exact_when_brackets_must_narrow_repeatedly(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "LISTED_VALUES", 2)
+def test_quantiles_stay_exact_when_buckets_must_be_divided_repeatedly(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "BUCKET_PARTS", 30)
     table = spark.range(200_000).selectExpr("if(id % 3 = 0, 1, exp(9 * sin(id))) AS x")
     shares = [0, 0.01, 0.25, 0.5, 0.9, 1]
     assert np.allclose(quantiles.column_quantiles(table, ["x"], shares)["x"], frame(table).x.quantile(shares), 1e-13)
@@ -223,6 +223,13 @@ def test_scans_are_pruned_and_text_is_cleaned_without_a_shuffle(spark, small_tab
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_completeness_of_many_derived_columns_is_planned_and_reaches_the_scan(spark, small_tables):
+    wide = spark.range(50).selectExpr(*(f"try_divide(1, id - {number}) AS c{number}" for number in range(40)))
+    assert len(cleaning.drop_incomplete(wide).checkpoint().collect()) == 10
+    assert len(cleaning.incomplete_rows(wide).checkpoint().collect()) == 40
+    assert "PushedFilters: [IsNotNull(" in physical_plan(wine.color_means(spark, small_tables))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
