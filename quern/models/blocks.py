@@ -131,7 +131,7 @@ class Blocks:
             produced = [pa.table(dict(columns), arrow_schema) for columns in produce(group[0].as_py(), parts)]
             return pa.concat_tables([arrow_schema.empty_table(), *produced])
 
-        partitions = max(min(groups, 4 * task_slots(self.table.sparkSession)), groups // BLOCKS_PER_TASK, 1)
+        partitions = max(min(groups, 16 * task_slots(self.table.sparkSession)), groups // BLOCKS_PER_TASK, 1)
         parcels = self.table.mapInArrow(send, StructType(list(_PAYLOAD)).add("group", "integer"))
         return parcels.repartitionById(partitions, "group").groupBy("group").applyInArrow(receive, schema)
 
