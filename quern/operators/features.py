@@ -13,7 +13,7 @@ from pyspark.ml import Estimator, Model, Pipeline, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,8 @@ from quern.operators.cleaning import add_ratios
 from quern.operators.lookup import Lookup
 from quern.operators.profiling import column_extremes
 from quern.operators.quantiles import column_quantiles
-from quern.runtime import collect_bounded, in_parallel
+from quern.runtime import collect_bounded
+from quern.sources.storage import write_bytes
 
 MAX_LEVELS = 10_000
 
@@ -43,6 +44,18 @@ class Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
         self._setDefault(**self.defaults)
         self._set(**params)
 
+    def write(self) -> DefaultParamsWriter:
+        """MLlib's usual format."""
+        return _StageWriter(self)
+
+
+class _StageWriter(DefaultParamsWriter):
+    """Writes the one line of parameters directly, where MLlib's writer would start a Spark job for it."""
+
+    def saveImpl(self, path: str) -> None:
+        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
+        write_bytes(self.sparkSession, f"{path}/metadata/part-00000", metadata.encode())
+
 
 class Impute(Stage, Estimator):
     """Learn a value per column to put in place of missing ones."""
@@ -130,12 +143,11 @@ class Encode(Stage, Estimator):
     defaults = {"dropFirst": False}
 
     def _fit(self, dataset: DataFrame) -> EncodeModel:
-        def sorted_levels(name: str) -> list:
-            distinct = dataset.select(as_column(name).alias("level")).dropna().distinct()
-            return sorted(row.level for row in collect_bounded(distinct, MAX_LEVELS, f"levels of {name}"))
-
-        columns = self.getInputCols()
-        levels = dict(zip(columns, in_parallel(dataset.sparkSession, sorted_levels, columns)))
+        names = self.getInputCols()
+        columns = list(map(as_column, names))
+        distinct = dataset.groupingSets([[column] for column in columns], *columns).count()
+        rows = collect_bounded(distinct, MAX_LEVELS, "levels")
+        levels = {name: sorted(row[at] for row in rows if row[at] is not None) for at, name in enumerate(names)}
         return EncodeModel(levels=levels, dropFirst=self.getOrDefault("dropFirst"))
 
 

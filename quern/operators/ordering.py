@@ -94,17 +94,16 @@ def slice_rows(
     return number_rows(df, order_by, size="all_rows").where(chosen)
 
 
-def lag_examples(df: DataFrame, series: str, order_by: Sequence[ColumnOrName], value: str, lags: int = 10) -> DataFrame:
+def lag_examples(df: DataFrame, series: str, value: str, lags: int = 10) -> DataFrame:
     """Forecasting examples ``(series, position, target, lags)``, where ``lags`` holds earlier values, newest first.
 
-    A series is cut into chunks that each borrow the last values of the one before, so its length does not matter.
+    The rows need their ``position`` in the series, from ``number_rows``. A series is cut into chunks that each borrow
+    the last values of the one before, so its length does not matter.
     """
     chunk_rows = max(LAG_CHUNK_ROWS, lags)
     position = F.col("position")
     chunks = F.sequence(F.floor(position / chunk_rows), F.floor((position + lags) / chunk_rows))
-    rows = number_rows(df, order_by, [series]).select(
-        series, "position", F.col(value).alias("target"), F.explode(chunks).alias("_chunk")
-    )
+    rows = df.select(series, "position", F.col(value).alias("target"), F.explode(chunks).alias("_chunk"))
     rows = rows.repartition(task_slots(df.sparkSession), series, "_chunk")
     chunk = Window.partitionBy(series, "_chunk").orderBy("position")
     lagged = rows.withColumn("lags", F.array(*(F.lag("target", lag).over(chunk) for lag in range(1, lags + 1))))

@@ -34,7 +34,7 @@ def regression_study(spark: SparkSession, source: str, output: str | None = None
     """
     districts = random_split(_complete_districts(spark, source, raw), DISTRICT, test=0.34)
     training = moments(districts.where("split = 'train'"), STUDIED)
-    kept = selection.prune_redundant(training.select(TOWN_COLUMNS), cutoff=0.5)
+    kept = selection.estimable(training, selection.prune_redundant(training.select(TOWN_COLUMNS), cutoff=0.5))
     fits = {"pruned": summarize(training, kept, CRIME), "final": selection.backward_eliminate(training, kept, CRIME)[0]}
     Outputs(spark, output).reports(models=union_tagged({name: fit.table(spark) for name, fit in fits.items()}, "model"))
     return districts.select(

@@ -9,7 +9,7 @@ from quern.functions.columns import double_array
 from quern.models.forecasting import Forecaster, fit_each_series, fit_pooled
 from quern.operators.features import rescale_per_group
 from quern.operators.lookup import Lookup
-from quern.operators.ordering import lag_examples
+from quern.operators.ordering import lag_examples, number_rows
 from quern.plans.weather import parse_observations
 from quern.runtime import local_table, materialize
 from quern.sources.outputs import Outputs
@@ -23,8 +23,8 @@ def temperature_examples(spark: SparkSession, source: str, lags: int = 10) -> Da
     """Each station's temperatures in time order, rescaled to [-1, 1], as a ``target`` and the ``lags`` before it."""
     observed = parse_observations(read_table(spark, source, "weather_lines"), ["dry_bulb"]).where("usable")
     order = ["day", "minute_of_day", "dry_bulb"]
-    series = rescale_per_group(materialize(observed.select(STATION, *order)), STATION, "dry_bulb")
-    return lag_examples(series, STATION, order, "dry_bulb", lags)
+    series = number_rows(observed.select(STATION, *order), order, [STATION])
+    return lag_examples(rescale_per_group(series, STATION, "dry_bulb"), STATION, "dry_bulb", lags)
 
 
 def newton_versus_backprop(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

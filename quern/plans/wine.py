@@ -19,7 +19,7 @@ from quern.models.examples import Examples, held_out_by_fold
 from quern.models.forests import out_of_bag_curve
 from quern.models.linear import summarize
 from quern.models.moments import moments
-from quern.models.selection import backward_eliminate
+from quern.models.selection import backward_eliminate, estimable
 from quern.models.validation import held_out_predictions
 from quern.operators import cleaning, correlation, profiling
 from quern.operators.alignment import complete_grid, union_tagged
@@ -101,7 +101,8 @@ def quality_regression(spark: SparkSession, source: str, output: str | None = No
     """
     samples = random_split(_inliers(spark, source), SAMPLE, test=0.34)
     terms = [*PREDICTORS, "color_white"]
-    final, _ = backward_eliminate(moments(samples.where("split = 'train'"), [*terms, "quality"]), terms, "quality")
+    training = moments(samples.where("split = 'train'"), [*terms, "quality"])
+    final, _ = backward_eliminate(training, estimable(training, terms), "quality")
     survivors = F.lit(sorted(final.model.features)).cast("array<string>").alias("terms")
     predicted = samples.select(SAMPLE, "split", "quality", final.model.prediction.alias("prediction"), survivors)
     Outputs(spark, output).reports(

@@ -57,9 +57,10 @@ def test_a_run_of_tied_rows_is_spread_over_tasks(skewed, many_partitions):
 
 
 def test_lags_cross_chunk_boundaries(skewed, monkeypatch):
-    whole = rows(ordering.lag_examples(skewed, "g", ["id"], "id"))
+    series = ordering.number_rows(skewed, ["id"], ["g"])
+    whole = rows(ordering.lag_examples(series, "g", "id"))
     monkeypatch.setattr(ordering, "LAG_CHUNK_ROWS", 13)
-    assert rows(ordering.lag_examples(skewed, "g", ["id"], "id")) == whole
+    assert rows(ordering.lag_examples(series, "g", "id")) == whole
 
 
 def test_top_rows_per_group_are_limited_before_the_shuffle_or_salted(spark, skewed):
@@ -181,7 +182,7 @@ def test_forests_too_large_for_a_task_grow_from_histograms(spark, rng, monkeypat
 
 def test_long_series_are_trained_in_chunks_to_the_same_weights(spark, monkeypatch):
     values = spark.range(260).selectExpr("id", "if(id < 200, 'long', 'short') AS s", "sin(id / 3) * cos(id) AS x")
-    lagged = runtime.materialize(ordering.lag_examples(values, "s", ["id"], "x"))
+    lagged = runtime.materialize(ordering.lag_examples(ordering.number_rows(values, ["id"], ["s"]), "s", "x"))
 
     def fits() -> pd.DataFrame:
         return frame(forecasting.fit_each_series(lagged, "s", forecasting.Forecaster(), epochs=2), "s", "method")

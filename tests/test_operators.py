@@ -79,8 +79,8 @@ def test_constant_and_perfect_correlations(spark):
 
 
 def test_lags_come_newest_first(spark):
-    series = column_of(spark, [3.0, 1.0, 4.0, 2.0]).withColumn("s", F.lit(0))
-    assert rows(ordering.lag_examples(series, "s", ["x"], "x", lags=2)) == [(0, 3, 3, [2, 1]), (0, 4, 4, [3, 2])]
+    series = ordering.number_rows(column_of(spark, [3.0, 1.0, 4.0, 2.0]), ["x"]).withColumn("s", F.lit(0))
+    assert rows(ordering.lag_examples(series, "s", "x", lags=2)) == [(0, 3, 3, [2, 1]), (0, 4, 4, [3, 2])]
 
 
 def test_ngrams_stay_inside_their_document(spark):

@@ -80,6 +80,11 @@ def test_dependent_terms_fail_the_jobs_that_test_them(spark, awkward_tables):
             job(spark, awkward_tables)
 
 
+def test_the_studies_leave_out_predictors_that_are_constant_in_training(spark, awkward_tables):
+    assert "color_white" not in wine.quality_regression(spark, awkward_tables).first().terms
+    assert crime.regression_study(spark, awkward_tables).first().pruned_terms == ["indus", "rad", "rm", "zn"]
+
+
 def test_quality_terms_are_eliminated_on_the_training_samples(spark, tables, inliers, tmp_path):
     result = frame(wine.quality_regression(spark, tables, str(tmp_path)), "sample_id")
     train = result.split == "train"
