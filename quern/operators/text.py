@@ -90,7 +90,7 @@ class TextCleaner:
     def __init__(self, lexicon: DataFrame, steps: Cleaning = Cleaning()):
         self.steps = steps
         kinds = ["stop"] * steps.remove_stop_words + ["lemma"] * steps.lemmatize
-        token = F.expr("if(bool_or(kind = 'stop'), NULL, max(lemma)) AS token")
+        token = F.expr("if(bool_or(kind = 'stop'), NULL, coalesce(max(lemma), form)) AS token")
         self.rules = Lookup.of(lexicon.where(F.col("kind").isin(kinds)).groupBy("form").agg(token))
 
     def tokenize(self, df: DataFrame, key: str, text: str) -> DataFrame:

@@ -113,6 +113,7 @@ def _posts() -> list:
 _LEXICON = [
     *(("stop", form, None) for form in ("the", "and", "don't", "be", "now")),
     *(("lemma", *pair) for pair in (("cats", "cat"), ("geese", "goose"), ("was", "be"), ("cat", "kit"), ("now", "no"))),
+    ("lemma", "see", None),
     *(("suffix", form, None) for form in ("example", "co.example")),
 ]
 
