@@ -36,15 +36,18 @@ class Lookup:
         table, measured = materialize_measured(df, size=_row_bytes(df))
         return cls(table, measured["rows"], measured["size"])
 
-    def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner", even_keys: bool = False) -> DataFrame:
         """``facts`` joined to the dictionary, as an ``inner`` or ``left`` join.
 
         A dictionary within ``BROADCAST_BYTES`` is broadcast. Of a larger one, only the entries of the ``HOT_KEYS``
         most frequent keys are, so no key in the remaining shuffle holds more than 1 / ``HOT_KEYS`` of the facts.
+        ``even_keys`` saves the search for those keys where none can be frequent.
         """
         on = list(on)
         if self.size <= BROADCAST_BYTES:
             return facts.join(F.broadcast(self.table), on, how)
+        if even_keys:
+            return facts.join(self.table.hint("merge"), on, how)
         key_hash = F.xxhash64(*on)
         frequent = facts.groupBy(key_hash.alias("_hot")).count().orderBy(F.desc("count")).limit(HOT_KEYS)
         hot_keys = F.broadcast(materialize(frequent.select("_hot")))

@@ -30,14 +30,13 @@ def number_rows(
 
     Rows that tie take consecutive numbers in no particular order.
     """
-    # A stored serial lets a large run of tied rows spread over several ranges, the same way on every retry.
-    serial = materialize(df.withColumn("_serial", F.monotonically_increasing_id()))
-    ranges = _sort_into_ranges(serial, by, [*order_by, "_serial"])
+    # The partition that a row comes from lets a large run of tied rows spread over several ranges.
+    ranges = _sort_into_ranges(df.withColumn("_source", F.spark_partition_id()), by, [*order_by, "_source"])
     extents = ranges.groupBy("_group", "_range").agg(F.count("*").alias("_rows"), F.min("_slot").alias("_first"))
     offsets = _range_offsets(extents, ["_rows"]).join(ranges, ["_group", "_range"])
     position = F.col("_rows_before") + F.col("_slot") - F.col("_first") + 1
     numbered = offsets.withColumns({name: position} | ({size: F.col("_rows_total")} if size else {}))
-    return numbered.drop("_serial", "_group", "_range", "_slot", "_first", "_rows_before", "_rows_total")
+    return numbered.drop("_source", "_group", "_range", "_slot", "_first", "_rows_before", "_rows_total")
 
 
 def running_totals(

@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, which a task needs to find it without the session."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one file, replacing an earlier version."""
     file_system, location = _locate(spark, path)
