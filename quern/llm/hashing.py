@@ -1,0 +1,36 @@
+"""64-bit hashes of whole arrays at a time."""
+
+from __future__ import annotations
+
+from functools import lru_cache
+
+import numpy as np
+
+# The increment and the two multipliers of the SplitMix64 generator.
+_GOLDEN = 0x9E3779B97F4A7C15
+_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values one to one, so that every output bit depends on every input bit."""
+    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
+    values = (values ^ (values >> 27)) * _MULTIPLIERS[1]
+    return values ^ (values >> 31)
+
+
+def combine(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
+    """The hashes of ordered pairs of hashes."""
+    return first * _GOLDEN + second
+
+
+def hash_spans(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each ``symbols[start:stop]`` that depends on its content alone, from polynomial prefix sums."""
+    powers, inverse_powers = _powers(1 << max(20, len(symbols).bit_length()))
+    prefixes = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(symbols * powers[: len(symbols)], out=prefixes[1:])
+    return mix((prefixes[stops] - prefixes[starts]) * inverse_powers[starts])
+
+
+@lru_cache(maxsize=1)
+def _powers(count: int) -> list[np.ndarray]:
+    return [np.cumprod(np.full(count, base, np.uint64)) for base in (_GOLDEN, pow(_GOLDEN, -1, 2**64))]
