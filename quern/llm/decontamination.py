@@ -147,7 +147,8 @@ class ItemIndex:
             low, high = max(first - reach, offsets[row]), min(last + len(pattern) + reach, offsets[row + 1])
             edits, start, stop = best_alignment(pattern, words.hashes.values[low:high])
             if edits <= allowed:
-                yield row, item, len(pattern), edits, words.starts[low + start], words.stops[low + stop - 1]
+                span = np.array([words.starts[low + start], words.stops[low + stop - 1]])
+                yield row, item, len(pattern), edits, *(span - words.characters.offsets[row])
 
     def _table(self, length: int) -> tuple[Sketcher, _Postings]:
         matching, items = self.matching, np.flatnonzero(self.words.lengths == length)
