@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -67,20 +67,20 @@ def jobs_of(study: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, ModuleType] = STUDIES) -> argparse.ArgumentParser:
     """A parser with one command per study and job."""
     parser = argparse.ArgumentParser(prog="quern", description="From raw tables and text to evaluated models.")
     studies = parser.add_subparsers(required=True, metavar="study")
-    for study_name, study in STUDIES.items():
+    for study_name, study in available.items():
         jobs = studies.add_parser(study_name, **_help(study)).add_subparsers(required=True, metavar="job")
         for name, job in jobs_of(study).items():
             _add_arguments(jobs.add_parser(name, **_help(job)), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: Mapping[str, ModuleType] = STUDIES) -> None:
     """Run one job, and save its main result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(available).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("quern").setLevel(logging.INFO)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
@@ -13,6 +16,11 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from quern.functions.columns import nan_to_null, with_columns_once
 from quern.functions.strings import parse_date, parse_minute_of_day, parse_number, words
 from quern.operators.ordering import number_rows
+from quern.runtime import local_table, ship_package
+from quern.sources.storage import arrow_folder, full_uri
+
+_TASK_BYTES = 128 * 2**20
+_BATCH_CHARACTERS = 4 * 2**20
 
 FIELD_PARSERS: dict[str, Callable[[Column], Column]] = {
     "text": lambda field: field,
@@ -107,11 +115,40 @@ def read_named_columns(spark: SparkSession, path: str, schema: str, key: str, mu
 def read_corpus(spark: SparkSession, path: str, whole_file: bool = True) -> DataFrame:
     """A folder of UTF-8 files as ``(file_name, text)``, with one row per file or one per line.
 
-    Like every Spark reader, this skips files whose name starts with a dot or an underscore.
+    Every file is read as it is, whatever its name. Spark's own readers would skip ``_a`` and ``.b``, unpack ``c.gz`` and
+    fail on ``d:1``, so the folder is listed into a table of names and the tasks open the files themselves. LF, CRLF and
+    CR each end a line, and bytes that are not UTF-8 become replacement characters.
     """
-    # Spark reports the name as it stands in a URI, where a plus sign is not a space.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return spark.read.text(path, wholetext=whole_file).select(name.alias("file_name"), F.col("value").alias("text"))
+
+    def texts(names: Iterator[str]) -> Iterator[tuple[str, str]]:
+        files, folder = arrow_folder(uri)
+        for name in names:
+            stream = files.open_input_stream(f"{folder}/{name}", compression=None)
+            with io.TextIOWrapper(stream, "utf-8", "replace", newline="" if whole_file else None) as file:
+                parts = [file.read()] if whole_file else (line.removesuffix("\n") for line in file)
+                yield from ((name, part) for part in parts)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for name, text in texts(name for batch in batches for name in batch["file_name"].to_pylist()):
+            rows.append({"file_name": name, "text": text})
+            if (size := size + len(name) + len(text)) >= _BATCH_CHARACTERS:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    ship_package(spark)
+    uri = full_uri(spark, path)
+    sizes = _file_sizes(uri)
+    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _TASK_BYTES)
+    names = local_table(spark, zip(sizes), "file_name STRING").repartition(tasks, "file_name")
+    return names.mapInArrow(read, "file_name STRING, text STRING")
+
+
+def _file_sizes(uri: str) -> dict[str, int]:
+    files, folder = arrow_folder(uri)
+    return {entry.base_name: entry.size for entry in files.get_file_info(fs.FileSelector(folder)) if entry.is_file}
 
 
 def _number_in_file_order(scan: DataFrame, key: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +17,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_folder(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a ``full_uri``, for use in a task. Arrow knows Hadoop's ``s3a`` as ``s3``."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one file, replacing an earlier version."""
     file_system, location = _locate(spark, path)

@@ -143,3 +143,19 @@ def test_densities_for_every_cluster_count(spark, source):
         occupied = np.unique(nearest)
         intra = pd.Series([density(representatives(centres[at], x[nearest == at])) for at in occupied]).mean()
         assert result.loc[k].tolist() == pytest.approx([len(occupied), density(centres[occupied]), intra], nan_ok=True)
+
+
+def test_a_folder_loses_no_file_whatever_its_name(spark, tmp_path):
+    texts = {
+        "_a.txt": ("one\r\ntwo\rthree\n", 3),
+        ".b.txt": ("\n\n", 2),
+        "c.gz": ("not packed", 1),
+        "d:1.txt": ("\ufeffé\u2028still one line", 1),
+        "e +%20[*].txt": ("", 0),
+    }
+    folder = tmp_path / "some books"
+    folder.mkdir()
+    for name, (text, _) in texts.items():
+        (folder / name).write_bytes(text.encode())
+    loaded = books.folder_load(spark, str(folder)).collect()
+    assert {name: (text, lines) for name, text, lines in loaded} == texts
