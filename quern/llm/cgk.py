@@ -11,7 +11,7 @@ from functools import cache
 
 import numpy as np
 
-from quern.llm.hashing import combine, mix
+from quern.functions.hashing import combine, mix
 
 PADDING = np.uint64(1)
 _KEYS_PER_WALK = 8

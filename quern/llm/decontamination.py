@@ -8,28 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quern.functions.columns import as_column
 from quern.functions.draws import SEED
+from quern.functions.hashing import combine
 from quern.llm.cgk import PADDING, Sketcher, best_alignment
-from quern.llm.documents import identity, unused_name, with_findings
-from quern.llm.hashing import combine
-from quern.llm.ragged import Ragged, ranges, run_starts
+from quern.llm.documents import unused_name
+from quern.llm.ragged import Ragged, run_starts
 from quern.llm.texts import Words, map_batches, text_portions, whole_text
-from quern.operators.lookup import Lookup
-from quern.runtime import union_all
+from quern.models.matrices import expand_ranges
+from quern.runtime import materialize
 
 _CELLS_AT_ONCE = 2**21
 _LONGEST_GRAM = 3
-_MATCH_COLUMNS = ["item_id", "item_words", "edits", "start", "stop"]
+_MATCH_FIELDS = ["edits", "item_id", "item_words", "start", "stop"]
+_MATCHES = f"array<struct<{', '.join(f'{name}: long' for name in _MATCH_FIELDS)}>>"
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,8 @@ class Matching:
     A passage matches if at most ``edit_rate`` times the item's words must be replaced, inserted or deleted. Exact
     copies are always found, passages at that limit with probability ``recall`` or more, and nothing beyond it is
     reported. Items under ``min_words`` words would match by chance and are ignored. An index holds about
-    ``index_words`` words, which bounds what is broadcast; a larger benchmark takes a pass over the corpus per index.
+    ``index_words`` words, which bounds what is broadcast; a larger benchmark takes a pass over the corpus per index,
+    and the corpus is stored between them.
     """
 
     edit_rate: float = 0.2
@@ -60,42 +61,37 @@ class Matching:
 def find_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """``(<key>, item_id, item_words, edits, start, stop)``: the best passage for each document and item that match.
+    """``(<key>, edits, item_id, item_words, start, stop)``: the best passage for each row and item that match.
 
     ``benchmark`` has a whole-number ``item_id`` and a ``text``. The passage is the characters from ``start``, counted
-    from 0, to before ``stop``. Whole texts are searched and only matches are shuffled. NULL and empty texts match
-    nothing, a NULL id is reported as it is, repeated rows count once, and other columns are ignored.
+    from 0, to before ``stop``. Whole texts are searched where they lie, without a shuffle. NULL and empty texts match
+    nothing, NULL ids are reported as they are, repeated documents each get their matches while a repeated item counts
+    once, other columns are ignored, and an empty table on either side gives no rows.
     """
-    matches = _matches(docs, benchmark, matching, key, text)
-    return matches.select(F.col("document.id").alias(key), *_MATCH_COLUMNS)
+    searched, matches = _with_matches(docs.select(as_column(key), as_column(text)), benchmark, matching, text)
+    # Before a plain inline the optimizer would put a filter that searches a second time.
+    return searched.select(as_column(key), F.inline_outer(matches)).where(F.col("edits").isNotNull())
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), key: str = "doc_id", text: str = "text"
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), text: str = "text"
 ) -> DataFrame:
     """Every row with ``contaminated``, its number of ``matched_items``, and the closest ``match`` as a struct or NULL.
 
     Earlier columns of these names are replaced. Ties go to the lower item id. An empty benchmark flags nothing.
     """
-
-    def columns(finding: Column) -> dict[str, Column]:
-        items = F.coalesce(finding["items"], F.lit(0))
-        return {"contaminated": finding.isNotNull(), "matched_items": items, "match": finding["closest"]}
-
-    closest = F.min(F.struct("edits", "item_id", "item_words", "start", "stop")).alias("closest")
-    matches = _matches(docs, benchmark, matching, key, text)
-    findings = matches.groupBy("document").agg(F.struct(F.count("*").alias("items"), closest).alias("finding"))
-    return with_findings(docs, Lookup.of(findings), key, text, columns)
+    searched, matches = _with_matches(docs, benchmark, matching, text)
+    items = F.size(matches)
+    flags = {"contaminated": items > 0, "matched_items": items, "match": F.array_min(matches)}
+    return searched.withColumns(flags).drop(matches)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), key: str = "doc_id", text: str = "text"
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), text: str = "text"
 ) -> DataFrame:
     """The rows in which ``find_matches`` finds nothing, with all their columns."""
-    matches = Lookup.of(_matches(docs, benchmark, matching, key, text).groupBy("document").count())
-    found = unused_name(docs, "found")
-    judged = with_findings(docs, matches, key, text, lambda finding: {found: finding})
-    return judged.where(F.col(found).isNull()).drop(found)
+    searched, matches = _with_matches(docs, benchmark, matching, text)
+    return searched.where(F.size(matches) == 0).drop(matches)
 
 
 @dataclass(frozen=True)
@@ -136,6 +132,13 @@ class ItemIndex:
         self.lengths_by_gram = _Postings.of(grams[whole], lengths[owners[whole]])
         self.tables = {length: self._table(length) for length in np.unique(lengths).tolist()}
 
+    def matches(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The list of matches for each text."""
+        for _, content in text_portions(texts):
+            rows, items, length, edits, start, stop = np.array(sorted(self.search(content)), np.int64).reshape(-1, 6).T
+            found = pa.StructArray.from_arrays([edits, self.ids.take(items), length, start, stop], _MATCH_FIELDS)
+            yield pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(content) + 1)).astype(np.int32), found)
+
     def search(self, content: Ragged) -> Iterator[tuple[int, ...]]:
         """The row, item, item length, edits and span of characters of each match in some UTF-8 texts."""
         words = Words.of(content)
@@ -187,7 +190,7 @@ class ItemIndex:
             chosen = dense & (lengths == length)
             latest = places[chosen]
             firsts = np.maximum(earliest[chosen], np.append(0, latest[:-1] + 1))
-            yield length, ranges(firsts, latest - firsts + 1)
+            yield length, expand_ranges(firsts, latest - firsts + 1)
 
 
 def _grams(words: np.ndarray, size: int) -> np.ndarray:
@@ -207,11 +210,14 @@ def _window_keys(sketcher: Sketcher, texts: Ragged, starts: np.ndarray) -> Itera
         yield some, rows, sketcher.keys(windows)
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, key: str, text: str) -> DataFrame:
-    texts = docs.select(identity(key, text).alias("document"), whole_text(text).alias("text"))
-    schema = texts.select("document", *(F.lit(None).cast("long").alias(name) for name in _MATCH_COLUMNS)).schema
-    shared = map(docs.sparkSession.sparkContext.broadcast, _indexes(benchmark, matching))
-    return union_all(texts.mapInArrow(partial(_search_batches, index), schema) for index in shared).distinct()
+def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, text: str) -> tuple[DataFrame, str]:
+    """``docs`` with an array of each row's matches, and the name of that column."""
+    name = unused_name(docs, "matches")
+    passes = (map_batches(whole_text(text), _MATCHES, index.matches) for index in _indexes(benchmark, matching))
+    searched = docs.withColumn(name, next(passes))
+    for further in passes:
+        searched = materialize(searched).withColumn(name, F.concat(name, further))
+    return searched.withColumn(name, F.array_distinct(name)), name
 
 
 def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[ItemIndex]:
@@ -237,13 +243,3 @@ def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[ItemIndex]:
 
 def _word_hashes(texts: pa.Array) -> Iterator[pa.Array]:
     return (Words.of(content).hashes.to_binary() for _, content in text_portions(texts))
-
-
-def _search_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = shared.value
-    for batch in batches:
-        for part, content in text_portions(batch["text"]):
-            if found := list(index.search(content)):
-                rows, items, *measures = np.array(found, np.int64).T
-                columns = [batch["document"][part].take(rows), index.ids.take(items), *measures]
-                yield pa.record_batch(columns, ["document", *_MATCH_COLUMNS])

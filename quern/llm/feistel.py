@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from quern.llm.hashing import mix
+from quern.functions.hashing import mix
 
 _STEPS = 6
 

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from quern.functions.columns import ColumnOrName
 from quern.functions.draws import SEED
+from quern.functions.hashing import combine
 from quern.llm.documents import labelled_sample
-from quern.llm.hashing import combine
 from quern.llm.ragged import Ragged
 from quern.llm.terms import as_terms, document_frequencies
 from quern.llm.texts import Words, character_kinds, map_batches, text_portions, whole_text
+from quern.models.matrices import list_column
 
 _BLOCK_ROWS = 64
 _PARTIAL_SUMS = 6
@@ -52,7 +53,7 @@ class LatentSpace:
         return map_batches(whole_text(text), "array<double>", self._lists)
 
     def _lists(self, texts: pa.Array) -> Iterator[pa.Array]:
-        return map(_row_lists, self.vectors(texts))
+        return map(list_column, self.vectors(texts))
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -158,7 +159,3 @@ def _leading_axes(sample: DataFrame, space: LatentSpace, dimensions: int) -> np.
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > _TIED, lengths, np.inf)
-
-
-def _row_lists(matrix: np.ndarray) -> pa.ListArray:
-    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_lists()

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from quern.models.matrices import expand_ranges
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -62,7 +64,7 @@ class Ragged:
     def take(self, rows: np.ndarray) -> Ragged:
         """The chosen sequences, in the order given."""
         lengths = self.offsets[rows + 1] - self.offsets[rows]
-        return Ragged.of_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
+        return Ragged.of_lengths(self.values[expand_ranges(self.offsets[rows], lengths)], lengths)
 
     def substitute(self, table: Ragged) -> Ragged:
         """Replace each value by the whole sequence of ``table`` that it numbers."""
@@ -79,11 +81,6 @@ class Ragged:
         return pa.Array.from_buffers(pa.binary(), len(self), [None, pa.py_buffer(offsets), pa.py_buffer(self.values)])
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``start, start + 1, ...`` for each start and length, joined."""
-    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-
-
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of rows whose sizes add up to ``limit`` at most. A row that is larger by itself stands alone."""
     ends = np.cumsum(sizes, dtype=np.int64)

@@ -16,8 +16,9 @@ from quern.functions.columns import ColumnOrName, as_column
 from quern.llm.components import connected_components, unite
 from quern.llm.documents import identity, unused_name, with_findings
 from quern.llm.golay import MAX_DISTANCE, fuzzy_keys
-from quern.llm.ragged import portions, ranges, run_starts
+from quern.llm.ragged import portions, run_starts
 from quern.llm.texts import map_batches
+from quern.models.matrices import expand_ranges
 from quern.operators.lookup import Lookup
 from quern.runtime import materialize, ship_package
 
@@ -130,7 +131,7 @@ def _join_and_verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> It
         firsts, stops = (np.searchsorted(tiles[sides], tiles[~sides], end) for end in ("left", "right"))
         partners = stops - firsts
         for some in portions(partners, _PAIRS_AT_ONCE):
-            left, right = np.repeat(lefts[some], partners[some]), rights[ranges(firsts[some], partners[some])]
+            left, right = np.repeat(lefts[some], partners[some]), rights[expand_ranges(firsts[some], partners[some])]
             close = np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= max_distance
             unite(roots, left[close], right[close])
         attached = roots != np.arange(len(values))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.llm.hashing import mix
+from quern.functions.hashing import mix
 from quern.llm.ragged import Ragged, run_starts
 from quern.llm.texts import text_portions, whole_text
 from quern.runtime import ship_package

@@ -14,7 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quern.functions.columns import ColumnOrName, as_column
-from quern.llm.hashing import hash_spans
+from quern.functions.hashing import GOLDEN, mix
 from quern.llm.ragged import Ragged, portions, run_starts
 from quern.runtime import ship_package
 
@@ -22,6 +22,7 @@ OTHER, SPACE, LETTER, NUMBER = range(4)
 # Small enough for the arrays derived from a portion to stay in the processor's cache.
 PORTION_BYTES = 2**19
 _ROW_BYTES = 256
+_HASHED_AT_ONCE = 2**19
 
 
 def whole_text(text: ColumnOrName) -> Column:
@@ -108,10 +109,29 @@ class Words:
         run_kinds = kinds[edges[:-1]]
         runs = np.flatnonzero(run_kinds != SPACE if punctuation else run_kinds == LETTER)
         starts, stops = edges[runs], edges[runs + 1]
-        hashes = hash_spans(_lower_case().take(characters.values), starts, stops)
+        hashes = _hash_spans(_lower_case().take(characters.values), starts, stops)
         return cls(Ragged(hashes, np.searchsorted(starts, characters.offsets)), characters, starts, stops)
 
     def capitals(self, positions: np.ndarray) -> np.ndarray:
         """Whether the characters at these positions are in upper case."""
         code_points = self.characters.values[positions]
         return _lower_case().take(code_points) != code_points
+
+
+def _hash_spans(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each ``symbols[start:stop]`` that depends on its content alone, from polynomial prefix sums."""
+    powers, inverse_powers = _powers()
+    hashes = np.empty(len(starts), np.uint64)
+    for spans in portions(np.diff(starts, append=len(symbols)), _HASHED_AT_ONCE):
+        begin, end = starts[spans.start], stops[spans.stop - 1]
+        prefixes = np.zeros(end - begin + 1, np.uint64)
+        factors = powers[: end - begin] if end - begin <= len(powers) else np.resize(powers, end - begin)
+        np.cumsum(symbols[begin:end] * factors, out=prefixes[1:])
+        first, last = starts[spans] - begin, stops[spans] - begin
+        hashes[spans] = mix((prefixes[last] - prefixes[first]) * inverse_powers[first])
+    return hashes
+
+
+@cache
+def _powers() -> list[np.ndarray]:
+    return [np.cumprod(np.full(_HASHED_AT_ONCE, base, np.uint64)) for base in (GOLDEN, pow(GOLDEN, -1, 2**64))]

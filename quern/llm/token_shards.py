@@ -17,7 +17,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +24,12 @@ from quern.functions.columns import as_column
 from quern.functions.draws import SEED
 from quern.llm.documents import identity
 from quern.llm.feistel import Permutation
-from quern.llm.ragged import Ragged, ranges, run_starts
+from quern.llm.ragged import Ragged, run_starts
+from quern.models.matrices import expand_ranges
 from quern.operators.lookup import Lookup
 from quern.operators.ordering import running_totals
 from quern.runtime import ship_package, task_slots
-from quern.sources.storage import full_uri, list_names, read_bytes, write_bytes
+from quern.sources.storage import arrow_folder, full_uri, list_names, read_bytes, write_bytes
 
 _MANIFEST = "manifest.json"
 _BYTES_PER_READ = 2**22
@@ -92,6 +92,7 @@ def write_token_shards(
 
     The files depend only on the rows and the parameters, and each appears whole or not at all, so lost tasks can be
     repeated. ``docs`` is evaluated twice, for the lengths and for the tokens, rather than stored a further time.
+    Tokens are shuffled once, and once more to meet their offsets if those are too many to broadcast.
 
     A document with NULL or no tokens is just the end token, which also pads the last sequence. Long documents span
     sequences. NULL ids come first, rows that repeat both id and tokens are written once, other columns are ignored,
@@ -161,7 +162,7 @@ def _cut_into_pieces(manifest: Manifest, batches: Iterator[pa.RecordBatch]) -> I
         batch = batch.take(firsts) if len(firsts) < len(batch) else batch
         starts, content = batch["start"].to_numpy(), Ragged.of_bytes(batch["tokens"])
         spanned = (starts + content.lengths - 1) // stride - starts // stride + 1
-        sequences, owners = ranges(starts // stride, spanned), np.repeat(np.arange(len(starts)), spanned)
+        sequences, owners = expand_ranges(starts // stride, spanned), np.repeat(np.arange(len(starts)), spanned)
         cuts = np.maximum(sequences * stride, starts[owners])
         pieces = Ragged(content.values, np.append(content.offsets[owners] + cuts - starts[owners], len(content.values)))
         addresses = manifest.order.forward(sequences) * stride + cuts % stride
@@ -169,7 +170,7 @@ def _cut_into_pieces(manifest: Manifest, batches: Iterator[pa.RecordBatch]) -> I
 
 
 def _write_shards(manifest: Manifest, uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = _open_folder(uri)
+    files, folder = arrow_folder(uri)
     files.create_dir(folder)
     for shard, runs in groupby(_shard_runs(batches, manifest.shard_sequences * manifest.stride), itemgetter(0)):
         attempt = f"{folder}/.{shard_name(shard)}.{uuid.uuid4().hex}"
@@ -194,7 +195,7 @@ def _shard_runs(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator
 def _read_shards(
     manifest: Manifest, uri: str, first_slot: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files, folder = _open_folder(uri)
+    files, folder = arrow_folder(uri)
     stride = manifest.stride
     for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
         slot = max(first_slot, shard * manifest.shard_sequences)
@@ -208,8 +209,3 @@ def _read_shards(
                 tokens = Ragged(np.frombuffer(data, np.uint8), np.arange(len(slots) + 1) * stride).to_binary()
                 yield pa.record_batch({"slot": slots, "sequence": manifest.order.backward(slots), "tokens": tokens})
                 slot += len(slots)
-
-
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    """Arrow knows Hadoop's ``s3a`` scheme as ``s3``."""
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

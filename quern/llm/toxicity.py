@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from quern.functions.columns import ColumnOrName
 from quern.functions.draws import SEED, row_hash
+from quern.functions.hashing import combine
 from quern.llm.documents import labelled_sample
-from quern.llm.hashing import combine
 from quern.llm.ragged import Ragged
 from quern.llm.terms import as_terms, distinct_pairs, document_frequencies
 from quern.llm.texts import Words, map_batches, text_portions, whole_text

@@ -23,7 +23,7 @@ from tests.llm.corpora import (
     stored_texts,
     with_clashing_columns,
 )
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 
 def words(text: str) -> list[str]:
@@ -113,3 +113,16 @@ def test_odd_rows_and_items(spark):
     assert rows(flagged) == [(None, 1), (60, 1), (61, 1), (61, 1), (62, 2)]
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(clean + dirty)
     assert flag_contaminated(documents(spark, []), items).count() == 0
+
+
+def test_a_word_hashes_alike_wherever_it_stands_in_a_very_long_text():
+    giant = "x" * 600_000
+    hashes = Words.of(Ragged.of_bytes(pa.array([f"{giant} {'Word ' * 300_000} {giant} {giant}y", "word"]))).hashes.values
+    assert len(set(hashes)) == 3 and hashes[0] == hashes[-3] and hashes[1] == hashes[-1]
+
+
+@pytest.mark.parametrize("operator", [find_matches, flag_contaminated, drop_contaminated])
+def test_the_corpus_is_searched_once_and_not_shuffled(spark, small_tables, operator):
+    docs, items = (spark.read.parquet(f"{small_tables}/{name}.parquet") for name in ("documents", "benchmark"))
+    plan = physical_plan(operator(docs, items))
+    assert plan.count("computed(") == 1 and "Exchange" not in plan
