@@ -92,6 +92,10 @@ class Blocks:
 
         return Blocks(self.table.mapInArrow(run, _PAYLOAD), self.rows)
 
+    def stored(self) -> Blocks:
+        """The same blocks, computed once into shared storage."""
+        return Blocks(materialize(self.table), self.rows)
+
     def sum(self, measure: Callable[[Any], Any]) -> Any:
         """The sum of ``measure(block)`` over all blocks; tuples, lists and dicts are added entry by entry."""
         return _add_up(self._contents.map(measure))

@@ -19,23 +19,41 @@ from quern.runtime import local_table, materialize
 PARTITION_ROWS = 250_000
 SMALL_PARTITION_ROWS = 4_000
 SMALL_TABLE_PARTITIONS = 4
+MLLIB_DEPTH = 30
+# Beyond this depth it is cheaper to remember each row's node than to send the trees with every pass.
+_SHALLOW = 10
 
 
 @dataclass(frozen=True)
 class ForestSpec:
     """The shape of a forest. ``split_features`` is a number, ``sqrt``, ``onethird`` or ``all``.
 
-    ``min_split`` and ``min_leaf`` are summed row weights, so a row that was drawn twice counts twice. The depth is
-    always limited, because fully grown trees would be as large as their training data.
+    ``min_split`` and ``min_leaf`` are summed row weights, so a row that was drawn twice counts twice. Without a
+    ``max_depth``, trees are grown fully, which in MLlib means to depth 30.
+
+    The last four settings concern ``quern.models.forests`` alone. The trees form so many ``groves``, each sharing the
+    splits that lead to parts of at most ``part_rows`` rows; with a grove per tree nothing is shared, and ``part_rows``
+    has no effect on the result. ``random_parts`` deals rows into parts by chance instead. Splits fall between 64
+    quantiles of a dense feature or 8 fixed levels of a sparse one, or with ``exact``, within a part, between any two
+    values of a dense one.
     """
 
     trees: int = 100
-    max_depth: int = 10
+    max_depth: int | None = None
     min_split: int = 2
     min_leaf: int = 1
     split_features: int | str = "onethird"
     bootstrap: bool = True
     positive_weight: float = 1.0
+    groves: int = 5
+    part_rows: int = 100_000
+    random_parts: bool = False
+    exact: bool = False
+
+    @property
+    def depth_limit(self) -> float:
+        """``max_depth`` as a number."""
+        return math.inf if self.max_depth is None else self.max_depth
 
     def features_per_split(self, available: int) -> int:
         """How many of the available features each split tries."""
@@ -60,7 +78,8 @@ def forest(spec: ForestSpec, label: str, classify: bool = False, seed: int = SEE
     return (RandomForestClassifier if classify else RandomForestRegressor)(
         labelCol=label,
         numTrees=spec.trees,
-        maxDepth=spec.max_depth,
+        maxDepth=MLLIB_DEPTH if spec.max_depth is None else spec.max_depth,
+        cacheNodeIds=spec.depth_limit > _SHALLOW,
         minInstancesPerNode=spec.min_leaf,
         featureSubsetStrategy=str(spec.split_features),
         bootstrap=spec.bootstrap,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from quern.functions.draws import SEED
 from quern.functions.labels import cut
 from quern.models.ensembles import ForestSpec, fixed_layout, forest, load_model, named_importances, save_model
 from quern.models.examples import Examples, prepare_per_fold
-from quern.models.forests import forest_scores
+from quern.models.forests import candidate_scores, forest_scores
 from quern.models.margins import fit_least_squares
 from quern.models.neighbours import nearest_neighbours, with_neighbour_columns
 from quern.models.search import Ranked, grid, random_draws, rank_forests
@@ -40,6 +41,7 @@ RATIOS = {
 }
 SEARCH_FOLDS = 5
 SMALL_TREE = ForestSpec(trees=1, max_depth=4, split_features="all", bootstrap=False)
+TREE_DEPTHS = {"full": None, "shallow": 4}
 FOREST_GRID = [
     *grid(trees=[3, 10, 30], split_features=[2, 4, 6, 8], bootstrap=[True]),
     *grid(trees=[3, 10], split_features=[2, 3, 4], bootstrap=[False]),
@@ -110,14 +112,16 @@ def prepared_features(spark: SparkSession, source: str, output: str | None = Non
     return table
 
 
-def model_cross_validation(spark: SparkSession, source: str, output: str | None = None, folds: int = 10) -> DataFrame:
+def model_cross_validation(
+    spark: SparkSession, source: str, output: str | None = None, folds: int = 10, max_depth: int | None = None
+) -> DataFrame:
     """Out-of-fold predictions of a linear model, a small tree, a forest and the nearest district; reports each RMSE."""
     districts = materialize(splitting.assign_folds(_valued(_districts(spark, source)), DISTRICT, folds))
     examples = _fold_examples(districts, folds)
     models = {
         "linear": lambda: fit_least_squares(examples).scores(),
         "tree": lambda: forest_scores(examples, SMALL_TREE),
-        "forest": lambda: forest_scores(examples, ForestSpec()),
+        "forest": lambda: forest_scores(examples, ForestSpec(max_depth=max_depth)),
         "neighbour": lambda: _nearest_district_scores(examples, districts),
     }
     scores = union_tagged(dict(zip(models, together(spark, *models.values()))), "model")
@@ -128,14 +132,40 @@ def model_cross_validation(spark: SparkSession, source: str, output: str | None
     return scores.groupBy(DISTRICT, "fold", "actual").agg(*side_by_side)
 
 
-def value_model(spark: SparkSession, source: str, output: str | None = None, raw: bool = False) -> DataFrame:
+def tree_overfitting(
+    spark: SparkSession, source: str, output: str | None = None, depths: Mapping[str, int | None] = TREE_DEPTHS
+) -> DataFrame:
+    """Expose overfitting: every district's prediction by a fully grown tree and a shallow one, with its split's RMSE.
+
+    ``depths`` names the trees and gives each its depth limit, or None. Reports training beside test RMSE.
+    """
+    districts = _split_by_income(_valued(_districts(spark, source)))
+    is_training, the_split = F.col("split") == "train", F.array(F.lit(0))
+    roles = {"train_in": F.when(is_training, the_split).otherwise(F.array()), "test_in": the_split}
+    prepared = preparation().fit(districts.where(is_training)).transform(districts).withColumns(roles)
+    specs = [replace(SMALL_TREE, max_depth=depth, exact=True) for depth in depths.values()]
+    scores = candidate_scores(Examples.build(prepared, DISTRICT, {VALUE: VALUE}, range(1)), specs)
+
+    model = F.get(F.lit(list(depths)), F.col("candidate")).alias("model")
+    scores = scores.select(model, DISTRICT, "actual", F.col("score").alias("prediction"))
+    scores = materialize(scores.join(districts.select(DISTRICT, "split"), DISTRICT))
+    errors = regression_metrics(scores, "actual", "prediction", ["model", "split"]).select("model", "split", "rmse")
+    errors = materialize(errors)
+    Outputs(spark, output).reports(rmse=errors.groupBy("model").pivot("split", ["train", "test"]).max("rmse"))
+    judged = scores.join(F.broadcast(errors), ["model", "split"])
+    return judged.select("model", DISTRICT, "split", "actual", "prediction", "rmse")
+
+
+def value_model(
+    spark: SparkSession, source: str, output: str | None = None, raw: bool = False, max_depth: int | None = None
+) -> DataFrame:
     """From raw districts to a saved ``model``: hold out a fifth, search a grid of forests, refit the best, and test it.
 
     Returns the predictions of the reloaded model, and reports the search, the importances and the test errors.
     """
     outputs = Outputs(spark, output)
     districts = _split_by_income(_valued(_districts(spark, source, raw)))
-    ranking = _search_and_save(districts.where("split = 'train'"), FOREST_GRID, outputs)
+    ranking = _search_and_save(districts.where("split = 'train'"), FOREST_GRID, max_depth, outputs)
     model = load_model(outputs.path("model"))
     scored = model.transform(districts).withColumnRenamed(VALUE, "actual")
     predicted = materialize(scored.select(DISTRICT, "split", "actual", "prediction"))
@@ -150,11 +180,13 @@ def value_model(spark: SparkSession, source: str, output: str | None = None, raw
     return predicted.withColumns({name: F.lit(value) for name, value in FOREST_GRID[ranking[0].position].items()})
 
 
-def random_search(spark: SparkSession, source: str, output: str | None = None, trials: int = 10) -> DataFrame:
+def random_search(
+    spark: SparkSession, source: str, output: str | None = None, trials: int = 10, max_depth: int | None = None
+) -> DataFrame:
     """Rank randomly drawn forests by cross-validated RMSE. The best is refitted and saved as ``model``."""
     training = _split_by_income(_valued(_districts(spark, source))).where("split = 'train'")
     draws = random_draws({"trees": [20, 200], "split_features": range(2, 16)}, trials)
-    ranking = _search_and_save(training, draws, Outputs(spark, output))
+    ranking = _search_and_save(training, draws, max_depth, Outputs(spark, output))
     return local_table(
         spark,
         [(entry.position + 1, *draws[entry.position].values(), math.sqrt(entry.mean), entry.rank) for entry in ranking],
@@ -189,12 +221,15 @@ def _nearest_district_scores(examples: Examples, districts: DataFrame) -> DataFr
     return scores.select(DISTRICT, "split", "score").join(actual, DISTRICT)
 
 
-def _search_and_save(training: DataFrame, candidates: Sequence[dict], outputs: Outputs) -> list[Ranked]:
+def _search_and_save(
+    training: DataFrame, candidates: Sequence[dict], max_depth: int | None, outputs: Outputs
+) -> list[Ranked]:
     """Cross-validate the candidate forests, refit the best on all rows, and save it behind its preparation."""
     folded = materialize(splitting.assign_folds(training, DISTRICT, SEARCH_FOLDS))
+    specs = [ForestSpec(max_depth=max_depth, **values) for values in candidates]
     ranking, prepared = together(
         training.sparkSession,
-        lambda: rank_forests(_fold_examples(folded, SEARCH_FOLDS), [ForestSpec(**values) for values in candidates]),
+        lambda: rank_forests(_fold_examples(folded, SEARCH_FOLDS), specs),
         lambda: PipelineModel([*preparation().fit(folded).stages, ToVector()]),
     )
     vectors = fixed_layout(prepared.transform(folded).select(DISTRICT, "features", VALUE), DISTRICT)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -113,17 +114,19 @@ def quality_regression(spark: SparkSession, source: str, output: str | None = No
     return predicted
 
 
-def forests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def forests(spark: SparkSession, source: str, output: str | None = None, max_depth: int | None = None) -> DataFrame:
     """Predict every sample's color and quality by two forests; reports how well color is told on the test samples."""
     samples = split_each_class(_inliers(spark, source), SAMPLE, "color")
     for name, (_, features, _) in FORESTS.items():
         samples = VectorAssembler(inputCols=features, outputCol=f"{name}_features").transform(samples)
     training = fixed_layout(samples.where("split = 'train'"), SAMPLE)
-    estimators = [
-        forest(spec, target, name == "color", featuresCol=f"{name}_features", predictionCol=f"predicted_{name}")
-        for name, (target, _, spec) in FORESTS.items()
-    ]
-    for model in in_parallel(spark, lambda estimator: estimator.fit(training), estimators):
+
+    def fit(name: str) -> Model:
+        target, _, spec = FORESTS[name]
+        columns = {"featuresCol": f"{name}_features", "predictionCol": f"predicted_{name}"}
+        return forest(replace(spec, max_depth=max_depth), target, name == "color", **columns).fit(training)
+
+    for model in in_parallel(spark, fit, FORESTS):
         samples = model.transform(samples)
     color = F.get(F.lit(COLORS), F.col("predicted_color").cast("int")).alias("predicted_color")
     predicted = materialize(samples.select(SAMPLE, "split", "color", "quality", color, "predicted_quality"))
@@ -136,12 +139,14 @@ def forests(spark: SparkSession, source: str, output: str | None = None) -> Data
     return predicted
 
 
-def out_of_bag_curves(spark: SparkSession, source: str) -> DataFrame:
+def out_of_bag_curves(spark: SparkSession, source: str, max_depth: int | None = None) -> DataFrame:
     """How the out-of-bag error of each forest falls as trees are added, which shows how many are needed."""
     training = split_each_class(_inliers(spark, source), SAMPLE, "color").where("split = 'train'")
 
     def curve(name: str) -> DataFrame:
         target, features, spec = FORESTS[name]
+        # No splits are shared, so that a tree knows nothing of the rows that it did not draw.
+        spec = replace(spec, max_depth=max_depth, groves=spec.trees)
         rows = training.withColumns({"features": number_array(features), "test_in": F.array().cast("array<int>")})
         return out_of_bag_curve(Examples.build(rows, SAMPLE, {name: target}, range(1)), spec, classify=name == "color")
 
