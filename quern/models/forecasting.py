@@ -1,15 +1,16 @@
 """One-step forecasts from lag examples, by a network with one hidden layer of tanh units.
 
 Both training methods need only sums over the examples: the squared error, its gradient and, for Newton steps, the
-cross-products of the derivatives. So a short series is trained in one task, while a long one is cut into chunks whose
+cross-products of the derivatives. So a short series is trained in one task, while a long one is dealt into blocks whose
 sums Spark adds up for every step, with the same result.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -18,18 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quern.functions.arrays import collect_in_order
 from quern.functions.draws import SEED
 from quern.models.blocks import Blocks
 from quern.models.matrices import dense_matrix, to_numpy
 from quern.operators.lookup import Lookup
-from quern.runtime import cached, materialize, ship_package, task_slots
+from quern.runtime import local_table, materialize, ship_package, task_slots, union_all
 
 # The most examples of one series that a task holds.
 CHUNK_EXAMPLES = 250_000
 # Training stops early once the summed squared error is below this.
 ERROR_LIMIT = 0.02
 MAX_TRIES = 20
+# After a rejected step, one pass finds the errors of this many ever shorter ones.
+_STEPS_PER_PASS = 4
+_LONG_SERIES_PER_WAVE = 256
 _SLICE_EXAMPLES = 2048
 _FIT_COLUMNS = "method STRING, weights ARRAY<DOUBLE>, errors ARRAY<DOUBLE>"
 
@@ -68,17 +71,22 @@ class Forecaster:
 
         return forward("lags", weights)
 
+    def squared_error(self, weights: np.ndarray, examples: np.ndarray) -> float:
+        """The summed squared error on examples given as columns of lags and target."""
+        *_, errors = self._forward(weights, examples)
+        return errors @ errors
+
+    def _forward(self, weights: np.ndarray, examples: np.ndarray) -> tuple[np.ndarray, ...]:
+        ones, lags = np.ones((1, examples.shape[1])), examples[:-1]
+        inputs = np.vstack([lags, ones])
+        units = np.tanh(weights[: self._first_layer].reshape(self.hidden, -1) @ inputs)
+        feeds = np.vstack([units, ones, lags][: 2 + self.direct])
+        return inputs, units, feeds, examples[-1] - weights[self._first_layer :] @ feeds
+
     def sums(self, weights: np.ndarray, examples: np.ndarray, cross_products: bool) -> np.ndarray:
         """Of examples given as columns of lags and target: their number, squared error, ``J'e`` and maybe ``J'J``."""
-        first = weights[: self._first_layer].reshape(self.hidden, -1)
+        inputs, units, feeds, errors = self._forward(weights, examples)
         output = weights[self._first_layer :]
-        ones = np.ones((1, examples.shape[1]))
-        lags = examples[:-1]
-        target = examples[-1]
-        inputs = np.vstack([lags, ones])
-        units = np.tanh(first @ inputs)
-        feeds = np.vstack([units, ones, lags][: 2 + self.direct])
-        errors = target - output @ feeds
         slopes = (1 - units * units) * output[: self.hidden, None]
         parts = [[len(errors), errors @ errors], ((slopes * errors) @ inputs.T).ravel(), feeds @ errors]
         if cross_products:
@@ -91,7 +99,8 @@ class Forecaster:
 class Fit:
     """Training as a sequence of trials. A step that lowers the error ends the epoch; any other is tried shorter.
 
-    ``errors`` holds the mean squared error after each epoch.
+    ``MAX_TRIES`` rejections end the epoch too. Shorter steps are tried several to a pass and by their error alone, and
+    only the first that helps gets its derivatives. ``errors`` holds the mean squared error after each epoch.
     """
 
     network: Forecaster
@@ -101,34 +110,60 @@ class Fit:
     step: np.ndarray | float = 0.0
     sums: np.ndarray | None = None
     tries: int = 0
+    shorter: list[np.ndarray] = field(default_factory=list)
 
     method: ClassVar[str]
 
     @property
     def done(self) -> bool:
-        """Whether training has reached its error limit, its last epoch, or a point that no step improves."""
-        good_enough = self.sums is not None and self.sums[1] < ERROR_LIMIT
-        return good_enough or len(self.errors) >= self.max_epochs or self.tries >= MAX_TRIES
+        """Whether training has reached its error limit or its last epoch."""
+        return (self.sums is not None and self.sums[1] < ERROR_LIMIT) or len(self.errors) >= self.max_epochs
 
     def measure(self, examples: np.ndarray) -> np.ndarray:
-        """The sums of some of the examples at the weights on trial."""
-        slices = np.array_split(examples, math.ceil(examples.shape[1] / _SLICE_EXAMPLES), axis=1)
-        return sum(self.network.sums(self.weights + self.step, part, isinstance(self, Newton)) for part in slices)
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Given the sums of all examples, accept or reject the step on trial and choose the next one."""
+        """What some of the examples add to the trial at hand."""
+        network, slices = self.network, np.array_split(examples, math.ceil(examples.shape[1] / _SLICE_EXAMPLES), axis=1)
+        if self.shorter:
+            errors = [[network.squared_error(self.weights + step, part) for step in self.shorter] for part in slices]
+            return np.sum(errors, axis=0)
+        return sum(network.sums(self.weights + self.step, part, isinstance(self, Newton)) for part in slices)
+
+    def advance(self, measured: np.ndarray) -> None:
+        """Given ``measure`` summed over all examples, accept or reject what was on trial and choose the next trial."""
         if self.sums is None:
-            self.sums = sums
-        else:
-            improved = sums[1] < self.sums[1]
-            self._adapt(self.sums[1] - sums[1])
-            self.tries = 0 if improved else self.tries + 1
-            if improved:
-                self.weights, self.sums = self.weights + self.step, sums
-            if improved or self.done:
-                self.errors.append(float(self.sums[1] / self.sums[0]))
+            self.sums = measured
+            self.step = self._rates() * self._pull
+            return
+        helps = False
+        for error in measured if self.shorter else measured[1:2]:
+            if helps := error < self.sums[1]:
+                break
+            self._reject()
+        if helps and not self.shorter:
+            self._adapt(self.sums[1] - measured[1])
+            self.weights, self.sums = self.weights + self.step, measured
+            self.step = self._rates() * self._pull
+            self._end_epoch()
+        elif self.tries >= MAX_TRIES:
+            self._end_epoch()
+        self.shorter = [] if helps else self._shorter_steps()
+
+    def _reject(self) -> None:
+        self._adapt(-math.inf)
+        self.tries += 1
         self.step = self._rates() * self._pull
 
+    def _end_epoch(self) -> None:
+        self.tries = 0
+        self.errors.append(float(self.sums[1] / self.sums[0]))
+
+    def _shorter_steps(self) -> list[np.ndarray]:
+        """The steps that further rejections would lead to."""
+        unlucky, steps = replace(self), []
+        for _ in range(min(_STEPS_PER_PASS, MAX_TRIES - self.tries)):
+            steps.append(unlucky.step)
+            unlucky._reject()
+        return steps
+
     @property
     def _pull(self) -> np.ndarray:
         return self.sums[2 : 2 + len(self.weights)]
@@ -148,7 +183,7 @@ class Newton(Fit):
     method = "newton"
 
     def _adapt(self, saved: float) -> None:
-        self.damping *= 0.1 if saved > 0 else 10
+        self.damping = min(self.damping * (0.1 if saved > 0 else 10), 1e300)
 
     def _rates(self) -> np.ndarray:
         size = len(self.weights)
@@ -190,12 +225,12 @@ def fit_each_series(
     """``(series, method, weights, errors)``: each series' network, trained by both methods from the same weights."""
     spark = examples.sparkSession
     ship_package(spark)
-    weights = network.random_weights(seed)
-    starts = {kind.method: pickle.dumps(kind(network, weights, epochs)) for kind in (Newton, Backprop)}
+
+    def untrained() -> list[Fit]:
+        return [kind(network, network.random_weights(seed), epochs) for kind in (Newton, Backprop)]
 
     def train(group: tuple, table: pa.Table) -> pa.Table:
-        columns = _columns(table.sort_by("position")["values"])
-        fits = list(map(pickle.loads, starts.values()))
+        columns, fits = _columns(table.sort_by("position")["values"]), untrained()
         for fit in fits:
             while not fit.done:
                 fit.advance(fit.measure(columns))
@@ -208,48 +243,34 @@ def fit_each_series(
     short = rows.where(F.col("length").isNull()).repartition(4 * task_slots(spark), series)
     schema = StructType([examples.schema[series], *StructType.fromDDL(_FIT_COLUMNS)]).toNullable()
     fitted = short.groupBy(series).applyInArrow(train, schema)
-    if long_series.rows:
-        return fitted.unionByName(_fit_in_chunks(rows.where(F.col("length").isNotNull()), series, starts))
-    return fitted
-
-
-def _fit_in_chunks(rows: DataFrame, series: str, starts: dict[str, bytes]) -> DataFrame:
-    """Train long series with the state of every fit in a table: each trial joins it to the chunks and adds up."""
-
-    @F.arrow_udf("array<double>")
-    def measure(states: pa.Array, chunks: pa.Array) -> pa.Array:
-        pairs = zip(map(pickle.loads, states.to_pylist()), chunks)
-        return pa.array([fit.measure(_columns(chunk.values)) for fit, chunk in pairs], pa.list_(pa.float64()))
-
-    @F.arrow_udf("state BINARY, done BOOLEAN")
-    def advance(states: pa.Array, totals: pa.Array) -> pa.Array:
-        fits = list(map(pickle.loads, states.to_pylist()))
-        for fit, sums in zip(fits, totals):
-            if not fit.done:
-                fit.advance(to_numpy(sums.values))
-        return pa.array([{"state": pickle.dumps(fit), "done": bool(fit.done)} for fit in fits])
-
-    @F.arrow_udf(_FIT_COLUMNS)
-    def describe(states: pa.Array) -> pa.Array:
-        return _describe(list(map(pickle.loads, states.to_pylist())))
-
-    # Chunks are kept well below the limit, since a task reads several at a time.
-    chunk = F.floor(F.col("position") * 16 / CHUNK_EXAMPLES)
-    packed = rows.groupBy(series, chunk).agg(collect_in_order("position", "values").alias("values"))
-    chunks = materialize(packed.select(series, "values"))
-    initial = F.explode(F.create_map(*(F.lit(part) for entry in starts.items() for part in entry)))
-    fresh = chunks.select(series).distinct().select(series, initial.alias("method", "state"))
-    states = Lookup.of(fresh.withColumn("done", F.lit(False)))
-    fit = [series, "method"]
-    with cached(chunks):
-        while not states.table.where("NOT done").isEmpty():
-            running = states.join(chunks, [series]).where("NOT done")
-            terms = running.select(*fit, F.posexplode(measure("state", "values")).alias("at", "term"))
-            totals = terms.groupBy(*fit, "at").agg(F.sum("term").alias("total"))
-            sums = totals.groupBy(*fit).agg(collect_in_order("at", "total").alias("sums"))
-            advanced = states.table.join(sums, fit, "left").withColumn("next", advance("state", "sums"))
-            states = Lookup.of(advanced.select(*fit, "next.*"))
-    return states.table.select(series, describe("state").alias("fit")).select(series, "fit.*")
+    waves = math.ceil(long_series.rows / _LONG_SERIES_PER_WAVE)
+    long = (rows.where(F.col("length").isNotNull() & (F.pmod(F.xxhash64(series), waves) == at)) for at in range(waves))
+    return union_all([fitted, *(_fit_in_blocks(some, untrained, network, schema) for some in long)])
+
+
+def _fit_in_blocks(
+    rows: DataFrame, untrained: Callable[[], list[Fit]], network: Forecaster, schema: StructType
+) -> DataFrame:
+    """Train a few long series together. Each trial is one pass over their blocks, shared by all their fits."""
+
+    def pack(block: pa.Table) -> dict[object, np.ndarray]:
+        owners, columns = to_numpy(block[series]), _columns(block["values"])
+        return {name: columns[:, owners == name] for name in np.unique(owners).tolist()}
+
+    def measure(running: dict[tuple, Fit], block: dict[object, np.ndarray]) -> dict[tuple, np.ndarray]:
+        return {which: fit.measure(block[which[0]]) for which, fit in running.items() if which[0] in block}
+
+    series = schema.names[0]
+    lengths = dict(rows.select(series, "length").distinct().collect())
+    fits = {(name, fit.method): fit for name in lengths for fit in untrained()}
+    if lengths:
+        keyed = rows.select(F.xxhash64(series, "position").alias("_example"), series, "values")
+        with Blocks.pack(keyed, "_example", sum(lengths.values()), 4 * network.lags, pack).pinned() as blocks:
+            while running := {which: fit for which, fit in fits.items() if not fit.done}:
+                for which, measured in blocks.sum(partial(measure, running)).items():
+                    fits[which].advance(measured)
+    described = [(*which, fit.weights, fit.errors) for which, fit in fits.items()]
+    return materialize(local_table(rows.sparkSession, described, schema))
 
 
 def _example() -> Column:
