@@ -23,6 +23,8 @@ from quern.runtime import ship_package
 OUTPUT_BATCH_ROWS = 10_000
 COMBINER_KEYS = 100_000
 
+_Transform = Callable[[Iterator[tuple]], Iterator[tuple]]
+
 
 @dataclass(frozen=True)
 class Reducer:
@@ -53,17 +55,35 @@ def apply_rows(df: DataFrame, function: Callable[..., tuple | None], inputs: Seq
 
 def emit_rows(df: DataFrame, mapper: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``mapper`` with the values of each row; it yields any number of rows that match ``schema``."""
-    return _map_rows(df, lambda rows: (result for row in rows for result in mapper(*row)), StructType.fromDDL(schema))
+    return _map_rows(df, _each_row(mapper), StructType.fromDDL(schema))
 
 
 def reduce_groups(df: DataFrame, by: Sequence[str], reducer: Reducer) -> DataFrame:
     """One row per group: its keys and the reduction of all other columns."""
+    return _reduce(df, df.schema, iter, by, reducer)
+
+
+def map_reduce(
+    df: DataFrame, mapper: Callable[..., Iterable[tuple]], schema: str, by: Sequence[str], reducer: Reducer
+) -> DataFrame:
+    """``emit_rows`` followed by ``reduce_groups``, with the mapped rows combined before they leave Python."""
+    return _reduce(df, StructType.fromDDL(schema), _each_row(mapper), by, reducer)
+
+
+def _each_row(mapper: Callable[..., Iterable[tuple]]) -> _Transform:
+    return lambda rows: (result for row in rows for result in mapper(*row))
+
+
+def _reduce(df: DataFrame, mapped: StructType, to_records: _Transform, by: Sequence[str], reducer: Reducer) -> DataFrame:
     width = len(by)
+    key_places = [mapped.names.index(name) for name in by]
+    value_places = [place for place in range(len(mapped)) if place not in key_places]
 
     def combine(rows: Iterator[tuple]) -> Iterator[tuple]:
         states: dict[tuple, Any] = {}
-        for row in rows:
-            key, state = row[:width], reducer.start(*row[width:])
+        for record in to_records(rows):
+            pick = record.__getitem__
+            key, state = tuple(map(pick, key_places)), reducer.start(*map(pick, value_places))
             states[key] = reducer.merge(states[key], state) if key in states else state
             if len(states) >= COMBINER_KEYS:
                 yield from _drain(states)
@@ -73,9 +93,8 @@ def reduce_groups(df: DataFrame, by: Sequence[str], reducer: Reducer) -> DataFra
         for key, group in groupby(rows, lambda row: row[:width]):
             yield *key, *reducer.finish(reduce(reducer.merge, (pickle.loads(row[width]) for row in group)))
 
-    keys = df.select(*by).schema.toNullable().fields
-    keys_first = df.select(*by, *df.drop(*by).columns)
-    partial = _map_rows(keys_first, combine, StructType(list(keys)).add("_state", "binary"))
+    keys = [mapped.toNullable()[name] for name in by]
+    partial = _map_rows(df, combine, StructType(list(keys)).add("_state", "binary"))
     result = StructType(keys + StructType.fromDDL(reducer.schema).fields)
     return _map_rows(partial.repartition(*by).sortWithinPartitions(*by), finish, result)
 
@@ -86,7 +105,7 @@ def _drain(states: dict[tuple, Any]) -> Iterator[tuple]:
         yield *key, pickle.dumps(state)
 
 
-def _map_rows(df: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], schema: StructType) -> DataFrame:
+def _map_rows(df: DataFrame, transform: _Transform, schema: StructType) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,10 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -73,7 +75,7 @@ class Lookup:
 
             @F.arrow_udf(ArrayType(self.table.schema[result].dataType))
             def look_up(arrays: pa.Array) -> pa.Array:
-                return _translate(arrays, *entries, unknown)
+                return entries.value.translate(arrays, unknown)
 
             return with_columns_once(df, {"_new": look_up(array)}).drop(array).withColumnRenamed("_new", name)
 
@@ -90,18 +92,32 @@ class Lookup:
         return regrouped.select(key, "_row.*", name).drop("_")
 
     @cached_property
-    def _entries(self) -> list[pa.Array]:
-        return [column.combine_chunks() for column in self.table.toArrow().columns]
-
-
-def _translate(arrays: pa.ListArray, sources: pa.Array, results: pa.Array, unknown: object) -> pa.ListArray:
-    elements = arrays.flatten()
-    found = pc.index_in(elements, sources)
-    fallback = elements if unknown is None else pa.scalar(unknown, results.type)
-    values = pc.if_else(found.is_valid(), results.take(found), fallback)
-    kept = pc.and_(values.is_valid(), elements.is_valid())
-    lengths = np.bincount(arrays.value_parent_indices().filter(kept), minlength=len(arrays))
-    return pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), values.filter(kept))
+    def _entries(self) -> Broadcast:
+        columns = (column.combine_chunks() for column in self.table.toArrow().columns)
+        return self.table.sparkSession.sparkContext.broadcast(_Entries(*columns))
+
+
+@dataclass(frozen=True)
+class _Entries:
+    """A broadcast dictionary, which each worker indexes once."""
+
+    sources: pa.Array
+    results: pa.Array
+
+    def translate(self, arrays: pa.ListArray, unknown: object) -> pa.ListArray:
+        elements = arrays.flatten()
+        distinct = elements.dictionary_encode()
+        places = self._index.get_indexer(distinct.dictionary.to_numpy(zero_copy_only=False))
+        found = pa.array(places, mask=places < 0).take(distinct.indices)
+        fallback = elements if unknown is None else pa.scalar(unknown, self.results.type)
+        values = pc.if_else(found.is_valid(), self.results.take(found), fallback)
+        kept = pc.and_(values.is_valid(), elements.is_valid())
+        lengths = np.bincount(arrays.value_parent_indices().filter(kept), minlength=len(arrays))
+        return pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), values.filter(kept))
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.sources.to_numpy(zero_copy_only=False))
 
 
 def _row_bytes(df: DataFrame) -> Column:

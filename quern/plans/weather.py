@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.functions.strings import PLAIN_NUMBER, PYTHON_SPACES
-from quern.operators.custom import Reducer, emit_rows, reduce_groups
+from quern.operators.custom import Reducer, map_reduce
 from quern.operators.ordering import slice_rows
 from quern.operators.periods import period_correlation, period_statistics, value_range
 from quern.runtime import materialize, spread
@@ -130,8 +130,7 @@ def custom_map_reduce(
     reducer: Reducer = COUNT_AND_RANGE,
 ) -> DataFrame:
     """Run your own mapper and reducer over station ids and lines. By default: each measure's count and range."""
-    records = emit_rows(spread(_lines(spark, source).select("station_id", "line")), mapper, mapped_schema)
-    return reduce_groups(records, keys, reducer)
+    return map_reduce(spread(_lines(spark, source).select("station_id", "line")), mapper, mapped_schema, keys, reducer)
 
 
 def positional_slices(
