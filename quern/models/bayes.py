@@ -50,15 +50,18 @@ class BayesClassifier:
     prior_log_odds: float
 
     @classmethod
-    def fit(cls, documents: DataFrame, key: str, label: str, max_terms: int | None = 5000) -> BayesClassifier:
+    def fit(
+        cls, documents: DataFrame, key: str, label: str, max_terms: int | None = 5000, smoothing: float = 1.0
+    ) -> BayesClassifier:
         """Learn from ``tokens`` and a true/false ``label``; the priors are the class shares."""
         total, positives = documents.agg(F.count("*"), F.count_if(F.col(label).cast("boolean"))).first()
         if not total:
             raise ValueError("There are no documents to learn from.")
         counts = count_terms(documents, [key, label])
         vocabulary = Vocabulary.fit(counts, total, max_terms)
-        odds = term_log_odds(vocabulary.weigh(counts, key), label).withColumn("mean_weight", F.col("total") / total)
-        terms = Lookup.of(vocabulary.terms.join(odds.drop("total"), ["term"]))
+        odds = term_log_odds(vocabulary.weigh(counts, key), label, smoothing=smoothing)
+        odds = odds.withColumn("mean_weight", F.col("total") / total).drop("total")
+        terms = Lookup.of(vocabulary.terms.join(odds, ["term"]))
         log_yes, log_no = (math.log(count) if count else -math.inf for count in (positives, total - positives))
         return cls(Vocabulary(terms), log_yes - log_no)
 

@@ -203,7 +203,8 @@ def tfidf_examples(
     """``tokens`` as TF-IDF examples, where every split has the vocabulary and idf of its own training documents.
 
     The values in the array column ``tags`` become flags. Yields the splits in as few waves as keep the coefficients
-    of a wave within ``MAX_PARAMETERS``; usually one.
+    of a wave within ``MAX_PARAMETERS``; usually one. A still wider vocabulary is fitted one split at a time, and
+    then takes a few numbers per term in every process, as MLlib's linear models do.
     """
     counts = count_terms(documents, [key, "test_in"])
     vocabularies = Vocabulary.fit_per_split(counts, training_sizes(documents, splits), max_terms).terms.table
@@ -217,11 +218,10 @@ def tfidf_examples(
         entries = entries.union(tagged.select(key, F.col("position") + terms, "weight"))
         flags = known.rows
     width = terms + flags
-    if width > MAX_PARAMETERS:
-        raise ValueError(f"A model over {width:,} features is too large to send to every task; set max_terms.")
+    per_wave = max(1, MAX_PARAMETERS // width)
     vectors = with_sparse_vectors(documents, entries, [key])
-    for first in range(0, splits, MAX_PARAMETERS // width):
-        wave = range(first, min(first + MAX_PARAMETERS // width, splits))
+    for first in range(0, splits, per_wave):
+        wave = range(first, min(first + per_wave, splits))
         learned = dictionary.join(vocabularies.where(F.col("split").between(wave[0], wave[-1])), ["term"])
         split, position, idf = map(to_numpy, learned.select("split", "position", "idf").toArrow())
         scale = np.zeros((len(wave), width), np.float32)

@@ -24,6 +24,15 @@ def dense_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return to_numpy(_single_chunk(column).flatten()).reshape(len(column), -1)
 
 
+def padded_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of arrays as a matrix, the shorter ones followed by zeros."""
+    lists = _single_chunk(column)
+    values, lengths = to_numpy(lists.flatten()), to_numpy(lists.value_lengths())
+    matrix = np.zeros((len(lists), lengths.max(initial=0)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix
+
+
 def list_column(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of arrays."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -1,77 +1,106 @@
-"""Labelling text in batches with a pretrained classifier. Needs ``onnxruntime`` and ``tokenizers`` on the executors.
+"""Labelling text with a pretrained transformer. Needs ``onnxruntime`` and ``tokenizers`` on the executors.
 
-A model is a folder in the usual layout of an exported transformer: ``model.onnx``, which maps ``input_ids`` and
-``attention_mask`` to logits, ``tokenizer.json``, and ``config.json`` with the names of the classes in ``id2label``.
+A model is a folder in the usual layout of an export: ``model.onnx``, which maps ``input_ids`` and ``attention_mask`` to
+logits, ``tokenizer.json``, and ``config.json`` with the names of the classes, the window and the marker ids.
 """
 
 from __future__ import annotations
 
 import json
 import posixpath
-from collections.abc import Callable
-from functools import partial
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
-from quern.functions.arrays import argmax
-from quern.models.networks import predictions
-from quern.runtime import fresh_folder, ship_package
-from quern.sources.storage import copy_folder, read_bytes
+from quern.models.matrices import list_column, to_numpy
+from quern.runtime import fresh_folder, ship_package, task_slots
+from quern.sources.storage import copy_folder, read_bytes, write_bytes
 
+MODEL_FILES = ("config.json", "tokenizer.json", "model.onnx")
+# The two names that configurations use for the start marker, and for the end marker.
+_MARKERS = (("cls", "bos"), ("sep", "eos"))
 
-def classify_text(df: DataFrame, text: str, model: str, window: int = 128, batch_rows: int = 64) -> DataFrame:
-    """Add the most likely class as ``predicted`` and its probability as ``score``; NULL counts as empty text.
 
-    A text of more than ``window`` tokens is read whole, window by window, and the logits are averaged by length.
-    Every executor fetches the model once, and every Python worker loads it once.
+def model_folder(files: DataFrame) -> str:
+    """Write the ``MODEL_FILES`` of a table ``(file_name, content)`` to a new folder in shared storage."""
+    folder = fresh_folder(files.sparkSession, "model-files")
+    for name in MODEL_FILES:
+        if (found := files.where(F.col("file_name") == name).select("content").first()) is None:
+            raise ValueError(f"The model lacks {name}.")
+        write_bytes(files.sparkSession, f"{folder}/{name}", found.content)
+    return folder
+
+
+def classify_text(df: DataFrame, key: str, text: str, model: str, batch_rows: int = 64) -> DataFrame:
+    """``(key, predicted, score)``: the most likely class of each text and its probability. NULL counts as empty text.
+
+    Every text is cut into as many windows as it needs. The windows are dealt out to the tasks, so a long text does not
+    hold one up, and a text's logits are their mean, weighted by length. ``key`` must be unique. Every executor fetches
+    the model once, and every Python worker loads it once.
     """
     spark = df.sparkSession
     config = json.loads(read_bytes(spark, f"{model}/config.json"))
     labels = [config["id2label"][str(number)] for number in range(len(config["id2label"]))]
+    start, end = (config.get(f"{name}_token_id", config.get(f"{other}_token_id")) for name, other in _MARKERS)
+    room = config["max_position_embeddings"] - sum(marker is not None for marker in (start, end))
     # Spark tells shipped files apart by their last name alone, so each model travels under a new one.
     shipped = fresh_folder(spark, "model")
     copy_folder(spark, model, shipped)
     spark.sparkContext.addFile(shipped, recursive=True)
     ship_package(spark)
+    name, padding = posixpath.basename(shipped), config.get("pad_token_id") or 0
 
-    load = partial(_load, posixpath.basename(shipped), config.get("pad_token_id") or 0, window, batch_rows)
-    predict = predict_batch_udf(load, return_type=ArrayType(DoubleType()), batch_size=batch_rows)
-    scored = df.withColumn("_chances", predict(F.coalesce(text, F.lit(""))))
-    verdict = {"predicted": F.get(F.lit(labels), argmax("_chances")), "score": F.array_max("_chances")}
-    return scored.withColumns(verdict).drop("_chances")
+    @F.arrow_udf("array<array<int>>")
+    def cut(texts: pa.Array) -> pa.Array:
+        pieces = (_tokenizer(name).encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        windows = [[ids[at : at + room] for at in range(0, len(ids) or 1, room)] for ids in pieces]
+        return pa.array(windows, pa.list_(pa.list_(pa.int32())))
 
+    @F.arrow_udf("array<float>")
+    def logits(windows: pa.Array) -> pa.Array:
+        batches = (windows[at : at + batch_rows] for at in range(0, len(windows), batch_rows))
+        return list_column(np.vstack([_run(name, batch, padding) for batch in batches]))
 
-def _load(name: str, padding: int, window: int, batch_rows: int) -> Callable[[np.ndarray], np.ndarray]:
-    import onnxruntime
+    windows = df.select(key, F.posexplode(cut(F.coalesce(text, F.lit("")))).alias("_place", "_pieces"))
+    marked = F.array_compact(F.concat(F.array(F.lit(start)), "_pieces", F.array(F.lit(end))))
+    dealt = windows.repartition(task_slots(spark), key, "_place")
+    scored = dealt.select(key, F.greatest(F.size("_pieces"), F.lit(1)).alias("_size"), logits(marked).alias("_logits"))
+    means = (F.sum(F.col("_logits")[at].cast("double") * F.col("_size")) / F.sum("_size") for at in range(len(labels)))
+    per_text = scored.groupBy(key).agg(F.array(*means).alias("_logits"))
+    highest = F.array_max("_logits")
+    odds_sum = F.aggregate("_logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - highest))
+    predicted = F.element_at(F.lit(labels), F.array_position("_logits", highest).cast("int"))
+    return per_text.select(key, predicted.alias("predicted"), (1 / odds_sum).alias("score"))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(name: str):
     from tokenizers import Tokenizer
 
-    folder = SparkFiles.get(name)
-    tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+    tokenizer = Tokenizer.from_file(f"{SparkFiles.get(name)}/tokenizer.json")
     tokenizer.no_padding()
-    tokenizer.enable_truncation(window)
+    tokenizer.no_truncation()
+    return tokenizer
+
+
+@lru_cache(maxsize=1)
+def _session(name: str):
+    import onnxruntime
+
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
-
-    def logits(windows: list[list[int]]) -> np.ndarray:
-        lengths = np.array([len(ids) for ids in windows])
-        mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
-        ids = np.full(mask.shape, padding, np.int64)
-        ids[mask] = [token for tokens in windows for token in tokens]
-        known = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-        return session.run(None, {wanted.name: known[wanted.name] for wanted in session.get_inputs()})[0]
-
-    def predict(texts: np.ndarray) -> np.ndarray:
-        encoded = [tokenizer.encode(text) for text in texts]
-        windows = [part.ids for first in encoded for part in (first, *first.overflowing)]
-        starts = np.cumsum([0, *(1 + len(first.overflowing) for first in encoded[:-1])])
-        outputs = np.vstack([logits(windows[at : at + batch_rows]) for at in range(0, len(windows), batch_rows)])
-        lengths = np.array([[max(len(ids), 1)] for ids in windows], float)
-        return predictions("softmax", np.add.reduceat(outputs * lengths, starts) / np.add.reduceat(lengths, starts))
-
-    return predict
+    return onnxruntime.InferenceSession(f"{SparkFiles.get(name)}/model.onnx", options)
+
+
+def _run(name: str, windows: pa.ListArray, padding: int) -> np.ndarray:
+    lengths = to_numpy(windows.value_lengths())
+    mask = np.arange(lengths.max(initial=1)) < lengths[:, None]
+    ids = np.full(mask.shape, padding, np.int64)
+    ids[mask] = to_numpy(windows.flatten())
+    known = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
+    session = _session(name)
+    return session.run(None, {wanted.name: known[wanted.name] for wanted in session.get_inputs()})[0]

@@ -1,15 +1,19 @@
-"""Held-out predictions of any ``pyspark.ml`` estimator or pipeline, including a user's own stages.
+"""Held-out predictions and learning curves of any ``pyspark.ml`` estimator or pipeline, a user's own included.
 
 Every fit sees only its own training rows, preparation included. The results go to ``quern.operators.metrics``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from itertools import product
+
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quern.runtime import cached, in_parallel, union_all
+from quern.models.estimators import TooFewRows
+from quern.runtime import cached, in_parallel, local_table, union_all
 
 
 def held_out_predictions(estimator: Estimator, df: DataFrame, splits: int, parallel_fits: int = 4) -> DataFrame:
@@ -24,3 +28,31 @@ def held_out_predictions(estimator: Estimator, df: DataFrame, splits: int, paral
 
     with cached(df):
         return union_all(in_parallel(df.sparkSession, predict, range(splits), parallel_fits))
+
+
+def doubling_sizes(rows: int, first: int = 20) -> list[int]:
+    """``first``, twice that and so on while below ``rows``, and then ``rows`` itself."""
+    return [*(first << doublings for doublings in range(rows.bit_length()) if first << doublings < rows), rows]
+
+
+def learning_curves(
+    estimators: Mapping[str, Estimator], training: DataFrame, validation: DataFrame, sizes: Sequence[int], metric: Column
+) -> DataFrame:
+    """``(model, train_rows, train_score, validation_score)`` for each estimator, fitted anew to each size.
+
+    A size takes the training rows up to that ``position``, counted from 1. ``metric`` is an aggregate over scored
+    rows. Both scores are NULL where an estimator raises ``TooFewRows``.
+    """
+
+    def point(work: tuple[str, int]) -> tuple:
+        name, size = work
+        leading = training.where(F.col("position") <= size)
+        try:
+            fitted = estimators[name].fit(leading)
+        except TooFewRows:
+            return name, size, None, None
+        return name, size, *(fitted.transform(rows).agg(metric).first()[0] for rows in (leading, validation))
+
+    spark = training.sparkSession
+    points = in_parallel(spark, point, product(estimators, sizes))
+    return local_table(spark, points, "model STRING, train_rows BIGINT, train_score DOUBLE, validation_score DOUBLE")

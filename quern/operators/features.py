@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.functions.columns import as_column, number, number_sql
@@ -48,6 +48,9 @@ class Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
         """MLlib's usual format."""
         return _StageWriter(self)
 
+    def save_tables(self, spark: SparkSession, path: str) -> None:
+        """Store under ``path`` what the stage has learned beyond its parameters; most stages have nothing."""
+
 
 class _StageWriter(DefaultParamsWriter):
     """Writes the one line of parameters directly, where MLlib's writer would start a Spark job for it."""
@@ -55,6 +58,7 @@ class _StageWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
         write_bytes(self.sparkSession, f"{path}/metadata/part-00000", metadata.encode())
+        self.instance.save_tables(self.sparkSession, path)
 
 
 class Impute(Stage, Estimator):

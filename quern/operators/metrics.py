@@ -43,6 +43,23 @@ def _rates(names: Sequence[str]) -> dict[str, Column]:
     return {name: rates[name] for name in names}
 
 
+def f1_score(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
+    """The F1 of true/false predictions as an aggregate; 0 on a zero denominator."""
+    tp, fp, _, fn = _confusion_counts(actual, predicted)
+    return share(2 * tp, 2 * tp + fp + fn)
+
+
+def log_loss(actual: ColumnOrName, log_odds: ColumnOrName) -> Column:
+    """The mean negative log likelihood as an aggregate. Taken from the log odds, it needs no clipping."""
+    against = F.when(as_column(actual).cast("boolean"), -as_column(log_odds)).otherwise(as_column(log_odds))
+    return F.avg(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against))))
+
+
+def rmse(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
+    """The root mean squared error as an aggregate."""
+    return F.sqrt(F.avg((as_column(predicted) - as_column(actual)) ** 2))
+
+
 def binary_metrics(df: DataFrame, actual: ColumnOrName, predicted: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """``test_rows``, the ``CONFUSION_COUNTS`` and the ``BINARY_METRICS`` of true/false or 1/0 predictions."""
     counts = df.groupBy(*by).agg(F.count("*").alias("test_rows"), *_confusion_counts(actual, predicted))

@@ -124,6 +124,12 @@ def assign_folds(df: DataFrame, key: str, folds: int, strata: Sequence[str] = ()
         return numbered.withColumn("fold", (F.col("fold") % folds).cast("int"))
 
 
+def deal_folds(df: DataFrame, key: str, folds: int, strata: Sequence[str] = ()) -> DataFrame:
+    """Add ``fold`` without chance: the rows of each stratum go to folds 0, 1, ... in turn, by ascending ``key``."""
+    numbered = number_rows(df, [key], strata, name="fold")
+    return numbered.withColumn("fold", ((F.col("fold") - 1) % folds).cast("int"))
+
+
 def repeated_holdouts(df: DataFrame, key: str, runs: int, test: float, seed: int = SEED) -> DataFrame:
     """Add ``test_in``: the runs, from 0, that hold the row out. Each run draws its own share ``test``, rounded up."""
     every_run = F.sequence(F.lit(0), F.lit(runs - 1))

@@ -6,26 +6,31 @@ These jobs use the districts that have the value and all eight housing features.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import islice, pairwise
 from operator import add
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.functions.columns import number_array
 from quern.models.descent import Penalty, batch_descent, minibatch_descent
+from quern.models.estimators import LeastSquares
 from quern.models.linear import INTERCEPT, least_squares, penalized, ridge
 from quern.models.moments import Moments, moments, moments_by
 from quern.models.networks import Dense
 from quern.models.training import Model, Steps, pack_rows, train_until_stalled, with_predictions
+from quern.models.validation import doubling_sizes, learning_curves
 from quern.operators.cleaning import drop_incomplete
-from quern.operators.features import Polynomial, Standardize, feature_names
+from quern.operators.features import Assemble, Polynomial, Rescale, Standardize, feature_names
+from quern.operators.metrics import rmse
+from quern.operators.ordering import number_rows
 from quern.operators.splitting import assign_parts, each_stratum, random_split, share_of
 from quern.plans.housing import DISTRICT, VALUE
-from quern.runtime import local_table
+from quern.runtime import local_table, materialize
 from quern.sources.outputs import Outputs
 from quern.sources.tables import HOUSING_FEATURES, read_table
 
@@ -125,6 +130,36 @@ def learning_curve(spark: SparkSession, source: str) -> DataFrame:
     return local_table(spark, rows, "tenth INT, train_rows BIGINT, train_rmse DOUBLE, validation_rmse DOUBLE")
 
 
+def income_polynomial(degree: int) -> Pipeline:
+    """Least squares on the powers of the income. Mapping it onto [-1, 1] first only keeps high powers accurate."""
+    income = ["median_income"]
+    powers = [Rescale(inputCols=income), Polynomial(inputCols=income, degree=degree), Assemble(inputCols=["polynomial"])]
+    return Pipeline(stages=[*powers, LeastSquares(labelCol=VALUE)])
+
+
+def underfit_overfit_curves(
+    spark: SparkSession,
+    source: str,
+    sizes: Sequence[int] | None = None,
+    models: Mapping[str, Estimator] | None = None,
+) -> DataFrame:
+    """Learning curves that tell a model that is too simple from one that is too flexible for its rows.
+
+    Every fifth district by id is held out, and each model learns from the first so many others; the ``sizes`` double
+    unless they are given. ``models`` are estimators with their preparation, by default a line and a polynomial of
+    degree ten in the income. Errors are NULL where the rows are too few for a model.
+    """
+    districts = drop_incomplete(read_table(spark, source, "districts"), ["median_income", VALUE])
+    numbered = materialize(number_rows(districts, [DISTRICT]))
+    held_out = F.col("position") % 5 == 0
+    training = numbered.where(~held_out).withColumn("position", F.expr("position - position DIV 5"))
+    rows = training.count()
+    sizes = sorted({min(size, rows) for size in sizes or doubling_sizes(rows)})
+    models = models or {"linear": income_polynomial(1), "polynomial": income_polynomial(10)}
+    curves = learning_curves(models, training, numbered.where(held_out), sizes, rmse(VALUE, "prediction"))
+    return curves.toDF("model", "train_rows", "train_rmse", "validation_rmse")
+
+
 def wide_deep_network(
     spark: SparkSession, source: str, output: str | None = None, max_epochs: int = 100, resume: bool = False
 ) -> DataFrame:

@@ -5,6 +5,8 @@ Rows with the same id count as one post. Models learn from the labelled posts of
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +14,14 @@ from pyspark.sql import functions as F
 from quern.functions.arrays import sparse_to_vector
 from quern.functions.labels import renumber
 from quern.functions.numeric import activate
+from quern.functions.strings import find
 from quern.models.bayes import BayesClassifier, term_log_odds, with_posterior
 from quern.models.examples import Examples, held_out_by_fold, tfidf_examples, training_sizes
-from quern.models.explain import Explainer
+from quern.models.explain import explain_sequences
 from quern.models.forests import TEXT_FOREST, forest_scores
-from quern.models.margins import SQUARED_HINGE, fit_margins, fit_naive_bayes
+from quern.models.margins import HINGE, fit_margins, fit_naive_bayes
 from quern.models.oversampling import synthetic_minority
-from quern.models.pretrained import classify_text
+from quern.models.pretrained import classify_text, model_folder
 from quern.models.text_networks import Convolutional, Recurrent
 from quern.models.training import (
     HISTORY_COLUMNS,
@@ -46,7 +49,7 @@ from quern.operators.metrics import (
 )
 from quern.operators.ordering import shuffle_rows
 from quern.operators.profiling import describe_categorical, value_counts
-from quern.operators.sequences import WordIndex
+from quern.operators.sequences import UNKNOWN_ID, WordIndex
 from quern.operators.splitting import assign_folds
 from quern.operators.tfidf import Vocabulary, count_terms, multi_hot, number_features, with_sparse_vectors
 from quern.runtime import in_parallel, local_table, materialize, together, union_all
@@ -63,7 +66,8 @@ MAX_TERMS = 5000
 # The probabilities above which a post is flagged: the usual one, and a lower one that finds more of the rare class.
 FLAG_THRESHOLDS = {"flagged": 0.5, "flagged_for_recall": 0.3}
 NETWORK_THRESHOLD = 0.8
-NETWORK_STEPS = Steps(rate=0.005, batch_rows=128)
+NETWORK_STEPS = Steps(rate=0.003, batch_rows=32)
+NETWORK_EPOCHS = {"convolutional": 10, "recurrent": 5}
 
 
 def label_balance(spark: SparkSession, source: str) -> DataFrame:
@@ -77,6 +81,24 @@ def describe_text_columns(spark: SparkSession, source: str) -> DataFrame:
     return describe_categorical(rows, rows.columns)
 
 
+def string_columns(spark: SparkSession, source: str) -> DataFrame:
+    """Slice, recase, split, replace, search, compare and repeat every post's text, in column expressions alone."""
+    content = F.col("text")
+    return _distinct(read_table(spark, source, "posts").select(POST, "text")).select(
+        POST,
+        F.length(content).alias("chars"),
+        F.substr(content, F.lit(2)).alias("tail"),
+        F.upper(content).alias("upper_text"),
+        F.lower(content).alias("lower_text"),
+        F.split(content, " ").alias("pieces"),
+        F.replace(content, F.lit("is"), F.lit("at")).alias("replaced"),
+        find(content, "a").alias("a_at"),
+        content.contains("This").alias("has_this"),
+        (content < "That").alias("before_that"),
+        F.repeat(F.concat(F.substring_index(content, " ", 1), F.lit(" ")), 3).alias("echo"),
+    )
+
+
 def top_ngrams(spark: SparkSession, source: str) -> DataFrame:
     """The twenty most frequent words and ten most frequent word pairs of each class in the raw train file."""
     posts = _distinct(read_table(spark, source, "posts").where((F.col("split") == "train") & F.col(LABEL).isNotNull()))
@@ -166,7 +188,7 @@ def token_attributions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def classifier_cross_validation(
-    spark: SparkSession, source: str, output: str | None = None, files: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, files: str | None = None, max_depth: int | None = None
 ) -> DataFrame:
     """Out-of-fold scores of five classifiers over ten shared folds; reports their metrics and confusion counts.
 
@@ -174,7 +196,8 @@ def classifier_cross_validation(
     """
     rows = _read_post_files(spark, files) if files else read_table(spark, source, "posts")
     posts = _folded(rows, read_table(spark, source, "lexicon"), with_domains=True)
-    scores = union_all(map(_five_classifiers, tfidf_examples(posts, POST, "label", FOLDS, MAX_TERMS, tags="domains")))
+    waves = tfidf_examples(posts, POST, "label", FOLDS, MAX_TERMS, tags="domains")
+    scores = union_all(_five_classifiers(examples, max_depth) for examples in waves)
     scored = materialize(
         scores.select(
             "model",
@@ -222,19 +245,25 @@ def oversampled_naive_bayes(spark: SparkSession, source: str, output: str | None
     return scored
 
 
-def sequence_networks(spark: SparkSession, source: str, output: str | None = None, epochs: int = 5) -> DataFrame:
+def sequence_networks(
+    spark: SparkSession, source: str, output: str | None = None, epochs: int | None = None
+) -> DataFrame:
     """Out-of-fold probabilities of a convolutional and a recurrent network on word ids, flagged above 0.8.
 
-    Reports each network's metrics over the ten folds and its training history averaged over them.
+    Each fold's words come from the other folds alone. ``epochs`` replaces the ``NETWORK_EPOCHS``. Reports each
+    network's metrics over the ten folds and its training history averaged over them.
     """
     posts = _folded(read_table(spark, source, "posts"), read_table(spark, source, "lexicon"))
-    sequences = materialize(WordIndex.fit(posts, MAX_TERMS).encode(posts.select(POST, "fold", "label", "tokens"), POST))
+    indexes = in_parallel(spark, lambda fold: WordIndex.fit(posts.where(f"fold != {fold}"), MAX_TERMS), range(FOLDS))
+    common, own_ids = WordIndex.covering(indexes)
+    sequences = materialize(common.encode(posts.select(POST, "fold", "label", "tokens"), POST))
     data = pack_rows(sequences, POST, "ids", "label", F.col("fold"))
-    networks = {"convolutional": Convolutional(MAX_TERMS), "recurrent": Recurrent(MAX_TERMS)}
+    networks = {"convolutional": Convolutional, "recurrent": Recurrent}
 
     def cross_validate(name: str) -> tuple[DataFrame, DataFrame]:
-        untrained = [Model.new(networks[name], NETWORK_STEPS, held_out=fold, seed=fold) for fold in range(FOLDS)]
-        models = train(data, untrained, epochs)
+        shapes = (networks[name](MAX_TERMS, read_as=ids) for ids in own_ids)
+        untrained = [Model.new(shape, NETWORK_STEPS, held_out=fold, seed=fold) for fold, shape in enumerate(shapes)]
+        models = train(data, untrained, epochs or NETWORK_EPOCHS[name])
         logs = [(model.held_out, *epoch) for model in models for epoch in model.history]
         history = average_history(local_table(spark, logs, f"fold INT, {HISTORY_COLUMNS}"), "fold", Epoch._fields[1:])
         return with_held_out_predictions(sequences, "ids", "fold", models, "outputs"), history
@@ -252,36 +281,41 @@ def sequence_networks(spark: SparkSession, source: str, output: str | None = Non
     return scored
 
 
-def network_attributions(spark: SparkSession, source: str, epochs: int = 5, walks: int = 4) -> DataFrame:
-    """How much each word of a test post's id sequence adds to a convolutional network's probability of sexist.
+def network_attributions(
+    spark: SparkSession, source: str, epochs: int = NETWORK_EPOCHS["convolutional"], walks: int = 4
+) -> DataFrame:
+    """How much each content word of a whole test post adds to a convolutional network's probability of sexist.
 
     These are Shapley values against an empty post, estimated from so many random orders of adding the words. Within a
     post they sum to ``probability`` minus ``baseline``.
     """
     posts = _tokenized(spark, source)
-    index = WordIndex.fit(posts.where("is_training"), MAX_TERMS)
-    sequences = materialize(index.encode(posts, POST))
-    data = pack_rows(sequences.where("is_training"), POST, "ids", "label")
+    training = posts.where("is_training")
+    index = WordIndex.fit(training, MAX_TERMS)
+    data = pack_rows(materialize(index.encode(training, POST)), POST, "ids", "label")
     (model,) = train(data, [Model.new(Convolutional(MAX_TERMS), NETWORK_STEPS)], epochs)
 
-    def predict(points: DataFrame) -> DataFrame:
-        scored = with_predictions(points, F.col("features").cast("array<int>"), model, "outputs")
-        return scored.withColumn("prediction", F.col("outputs")[0])
+    def predict(sequences: DataFrame) -> DataFrame:
+        return with_predictions(sequences, "ids", model, "outputs").withColumn("prediction", F.col("outputs")[0])
 
-    empty = np.zeros((walks, index.length), int)
-    explainer = Explainer(predict, empty.tolist(), model.predict(empty)[0].item())
-    test_posts = index.decode(sequences.where("split = 'test'").select(POST, "ids"), POST)
-    explained = explainer.explain(test_posts.selectExpr(POST, "ids AS features"), POST).join(test_posts, POST)
-    entries = F.arrays_zip(F.col("words").alias("word"), F.col("attributions").alias("attribution"))
-    per_word = explained.select("*", F.posexplode(entries).alias("position", "entry")).where("entry.word != ''")
-    return per_word.selectExpr(POST, "position", "entry.*", "prediction AS probability", "baseline")
+    test_posts = posts.where("split = 'test'").select(POST, "tokens", F.col("tokens").alias("words"))
+    test_posts = materialize(index.words.translate(test_posts, POST, "tokens", "ids", UNKNOWN_ID))
+    words = predict(test_posts).select(POST, "prediction", F.posexplode("words").alias("position", "word"))
+    explained = words.join(explain_sequences(test_posts, POST, predict, walks), [POST, "position"])
+    baseline = F.lit(model.predict(np.zeros((1, 1), int)).item()).alias("baseline")
+    return explained.select(POST, "position", "word", "attribution", F.col("prediction").alias("probability"), baseline)
 
 
-def pretrained_scoring(spark: SparkSession, source: str, model: str, output: str | None = None) -> DataFrame:
-    """Label every test post with the pretrained transformer in the folder ``model``; reports metrics per class."""
+def pretrained_scoring(
+    spark: SparkSession, source: str, model: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Label every test post with a pretrained transformer; reports metrics per class.
+
+    The transformer is the one in the folder ``model``, or else the one whose files the table ``text_model_files`` holds.
+    """
     posts = _distinct(read_table(spark, source, "posts").where("split = 'test'"))
-    labelled = classify_text(posts, "text", model).select(POST, F.col(LABEL).alias("label"), "predicted", "score")
-    scored = materialize(labelled)
+    verdicts = classify_text(posts, POST, "text", model or model_folder(read_table(spark, source, "text_model_files")))
+    scored = materialize(posts.select(POST, F.col(LABEL).alias("label")).join(verdicts, POST))
     report = classification_report(scored.where(F.col("label").isin(CLASSES)), "label", "predicted")
     Outputs(spark, output).reports(class_metrics=report)
     return scored
@@ -333,7 +367,7 @@ def _naive_bayes(spark: SparkSession, source: str) -> tuple[BayesClassifier, Dat
     return BayesClassifier.fit(posts.where("is_training"), POST, "label", MAX_TERMS), posts.where("split = 'test'")
 
 
-def _five_classifiers(with_domains: Examples) -> DataFrame:
+def _five_classifiers(with_domains: Examples, max_depth: int | None) -> DataFrame:
     terms = with_domains.without_flags()
 
     def as_probability(log_odds: DataFrame) -> DataFrame:
@@ -343,7 +377,7 @@ def _five_classifiers(with_domains: Examples) -> DataFrame:
         "logistic_text": lambda: as_probability(fit_margins(terms).scores()),
         "logistic_domains": lambda: as_probability(fit_margins(with_domains).scores()),
         "naive_bayes": lambda: as_probability(fit_naive_bayes(terms).scores()),
-        "svm": lambda: fit_margins(terms, SQUARED_HINGE).scores(),
-        "forest": lambda: forest_scores(terms, TEXT_FOREST),
+        "svm": lambda: fit_margins(terms, HINGE).scores(),
+        "forest": lambda: forest_scores(terms, replace(TEXT_FOREST, max_depth=max_depth)),
     }
     return union_tagged(dict(zip(models, together(terms.rows.sparkSession, *models.values()))), "model")
