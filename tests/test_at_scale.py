@@ -10,7 +10,21 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from quern import runtime
-from quern.models import binning, blocks, boosting, cells, examples, forecasting, forests, groves, margins, neighbours
+from quern.functions.draws import SEED
+from quern.functions.hashing import mix, salts
+from quern.models import (
+    binning,
+    blocks,
+    boosting,
+    cells,
+    examples,
+    forecasting,
+    forests,
+    groves,
+    margins,
+    neighbours,
+    trees,
+)
 from quern.models.ensembles import BoostSpec, ForestSpec
 from quern.operators import cleaning, lookup, ordering, quantiles, splitting, text
 from quern.plans import posts, posts_sql, weather, wine
@@ -155,37 +169,76 @@ def test_sparse_neighbours_match_dense_ones(spark, rng, tiny_cells):
     assert np.allclose(found.squared_distance, distances.ravel())
 
 
-def test_forests_too_large_for_a_task_grow_from_histograms(spark, rng, monkeypatch):
+@pytest.fixture
+def wavy(spark, rng) -> examples.Examples:
     x = rng.uniform(-2, 2, (1500, 4))
     y = np.sin(2 * x[:, 0]) + x[:, 1] + rng.normal(0, 0.2, 1500)
-    rows_in_folds = examples.Examples.build(examples_table(spark, x, y), "id", {"y": "y"}, range(2))
-    tree = ForestSpec(trees=1, max_depth=5, min_leaf=8, split_features="all", bootstrap=False)
-    specs = [tree, ForestSpec(trees=1, max_depth=1, min_leaf=8, split_features="all", bootstrap=False)]
-
-    def exact_results() -> list[pd.Series]:
-        scores = frame(forests.candidate_scores(rows_in_folds, specs), "candidate", "id").score
-        return [scores, frame(forests.forest_importances(rows_in_folds, tree), "split", "position").importance]
-
-    in_tasks = exact_results()
-    monkeypatch.setattr(binning, "TASK_ROWS", 500)
-    monkeypatch.setattr(groves, "WAVE_TREES", 12)
-    for distributed, local in zip(exact_results(), in_tasks):
-        pd.testing.assert_series_equal(distributed, local)
-    curve = frame(forests.out_of_bag_curve(rows_in_folds, ForestSpec(trees=12), classify=False), "split", "trees")
-    assert curve.oob_error[0, 12] < 0.15 * y.var()
+    return examples.Examples.build(examples_table(spark, x, y), "id", {"y": "y"}, range(2))
+
+
+def whole_split(folds: examples.Examples) -> binning.Sample:
+    bins = binning.Binning.fit(folds)
+    blocks_by_first_key = folds.blocks.sum(lambda batch: {batch.keys[0]: bins.sampler(batch)(0, 0)})
+    joined = binning.Sample.join(list(blocks_by_first_key.values()))
+    return joined[np.argsort(joined.keys)]
+
+
+def test_a_bootstrapped_forest_is_the_same_wherever_its_crowns_end(wavy, monkeypatch):
+    monkeypatch.setattr(groves, "WAVE_ROWS", 8 * 1500)
+    specs = [ForestSpec(trees=4, groves=4, split_features=2, part_rows=limit) for limit in (100_000, 150)]
+    scores = frame(forests.candidate_scores(wavy, specs).where("split = 0"), "candidate", "id").score
+
+    sample, numbers = whole_split(wavy), np.arange(4)
+    grove, training = next(groves._plan_groves(wavy, specs, SEED)), sample[sample.trains]
+    grown = trees.grow(training.features, training.target, grove.bags(training, numbers), specs[0], grove.draws(numbers))
+    in_one_piece = grown.value[grown.walk(sample[sample.tests].features)].mean(axis=0)
+    assert grown.depth.max() > 12
+    assert np.allclose(scores[0], in_one_piece) and np.allclose(scores[1], in_one_piece)
+
+
+@pytest.mark.parametrize("random_parts", [False, True])
+def test_no_task_gets_a_whole_split_and_rows_travel_once_per_grove(wavy, random_parts):
+    def part_size(grove: groves.Grove, part: binning.Sample, stands):
+        if not isinstance(stands, list):
+            yield {"split": [grove.split], "rows": [len(part)]}
+
+    spec = ForestSpec(trees=500, groves=3, random_parts=random_parts)
+    parts = frame(groves.grow_forests(wavy, [spec], SEED, part_size, "split INT, rows INT"))
+    assert parts.rows.max() < 0.55 * 1500
+    assert parts.groupby("split").rows.sum().tolist() == [3 * 1500] * 2
+
+
+def test_trees_that_share_crowns_are_about_as_accurate_and_judge_their_own_rows(wavy):
+    scores = frame(forests.candidate_scores(wavy, [ForestSpec(trees=30), ForestSpec(trees=30, groves=30)]))
+    shared, independent = (r2(own.actual, own.score) for _, own in scores.groupby("candidate"))
+    assert shared > independent - 0.01 > 0.9
+    curve = frame(forests.out_of_bag_curve(wavy, ForestSpec(trees=12), classify=False), "split", "trees")
+    assert curve.oob_error[0, 12] < 0.15 * scores.actual.var()
     assert curve.rows_judged[1, 12] > 980
 
-    boosted = frame(boosting.boosted_scores(rows_in_folds, BoostSpec(rounds=6, rate=0.3)), "id")
+
+def test_boosting_by_histograms_equals_boosting_in_one_piece(wavy, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STORE", 4)
+    boosted = frame(boosting.boosted_scores(wavy, BoostSpec(rounds=6, rate=0.3, subsample=0.7)), "split", "id")
     assert len(boosted) == 1000
     assert r2(boosted.actual, boosted.score) > 0.8
 
+    sample = whole_split(wavy)
+    expected = np.full(len(sample), sample.target[sample.trains].mean())
+    for number in range(6):
+        draws = trees.FeatureDraws.of(np.arange(4), 3, SEED).for_trees(salts([number], SEED, 0, 0))
+        bag = sample.trains * (mix(sample.hashes ^ draws.salts) / 2.0**64 < 0.7)
+        tree = trees.grow(sample.features, sample.target - expected, bag[None] * 1.0, ForestSpec(max_depth=3), draws)
+        expected += 0.3 * tree.value[tree.walk(sample.features)[0]]
+    assert np.allclose(boosted.score[0], expected[sample.tests])
+
 
 def test_long_series_are_trained_in_chunks_to_the_same_weights(spark, monkeypatch):
     values = spark.range(260).selectExpr("id", "if(id < 200, 'long', 'short') AS s", "sin(id / 3) * cos(id) AS x")
     lagged = runtime.materialize(ordering.lag_examples(ordering.number_rows(values, ["id"], ["s"]), "s", "x"))
 
     def fits() -> pd.DataFrame:
-        return frame(forecasting.fit_each_series(lagged, "s", forecasting.Forecaster(), epochs=2), "s", "method")
+        return frame(forecasting.fit_each_series(lagged, "s", forecasting.Forecaster(), epochs=6), "s", "method")
 
     in_tasks = fits()
     monkeypatch.setattr(forecasting, "CHUNK_EXAMPLES", 100)
@@ -202,13 +255,22 @@ def test_splits_of_a_wide_vocabulary_are_fitted_in_waves(spark, monkeypatch):
         "array(concat('w', id % 4), concat('v', id % 7)) AS tokens",
     )
 
+    models = [
+        lambda wave: margins.fit_naive_bayes(wave).scores(),
+        lambda wave: margins.fit_margins(wave, margins.SQUARED_HINGE).scores().withColumn("score", F.round("score", 3)),
+        lambda wave: forests.forest_scores(wave, forests.TEXT_FOREST),
+    ]
+
     def scores() -> tuple[int, list]:
         waves = list(examples.tfidf_examples(documents, "id", "y", 3, None))
-        return len(waves), rows(runtime.union_all(margins.fit_naive_bayes(wave).scores() for wave in waves))
+        found = (model(wave) for wave in waves for model in models)
+        return len(waves), rows(runtime.union_all(found))
 
     _, at_once = scores()
     monkeypatch.setattr(examples, "MAX_PARAMETERS", 22)
     assert scores() == (2, at_once)
+    monkeypatch.setattr(examples, "MAX_PARAMETERS", 5)
+    assert scores() == (3, at_once)
 
 
 def test_scans_are_pruned_and_text_is_cleaned_without_a_shuffle(spark, small_tables, monkeypatch):

@@ -5,7 +5,12 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.sql import functions as F
 
+from quern.models.ensembles import load_model
+from quern.operators.features import Assemble, ToVector
 from quern.plans import diabetes, heart, heart_sql
 from quern.sources.tables import HEALTH_INDICATORS, HEART_FEATURES, read_table
 from tests.support import (
@@ -114,3 +119,41 @@ def test_severity_is_fitted_on_the_training_patients_alone(spark, tables, patien
     assert np.allclose(result.prediction, x @ least_squares(x[~test], patients.num[~test])[0])
     assert report(tmp_path, "test_metrics").r2.item() == pytest.approx(r2(result.num[test], result.prediction[test]))
     assert r2(result.num[test], result.prediction[test]) > 0.35
+
+
+def test_a_grid_search_tunes_the_preparation_together_with_the_model(spark, tables, tmp_path):
+    grids = [{"fill": ["mean"], "degree": [1], "log10_c": [-3, 0]}, {"fill": ["median"], "degree": [2], "log10_c": [1]}]
+    result = frame(diabetes.classifier_search(spark, tables, str(tmp_path), grids), "rank")
+    assert list(result.columns) == ["fill", "degree", "log10_c", "fold_losses", "mean_loss"]
+    assert result.mean_loss.is_monotonic_increasing and np.allclose(result.fold_losses.map(np.mean), result.mean_loss)
+
+    labelled = stored(tables, "health_survey", "respondent_id").dropna(subset=diabetes.LABEL)
+    answers, y = labelled[HEALTH_INDICATORS], labelled[diabetes.LABEL].to_numpy()
+    folds = labelled.groupby(diabetes.LABEL).cumcount().to_numpy() % 5
+
+    def log_odds(candidate, learn: np.ndarray) -> np.ndarray:
+        filled = answers.fillna(answers[learn].agg(candidate.fill))
+        z = ((filled - filled[learn].mean()) / filled[learn].std(ddof=0)).to_numpy()
+        first, second = np.triu_indices(z.shape[1] if candidate.degree == 2 else 0)
+        x = np.column_stack([np.ones(len(z)), z, z[:, first] * z[:, second]])
+        return x @ logistic(x[learn], y[learn], penalty=10.0**-candidate.log10_c)
+
+    for candidate in result.itertuples():
+        for fold in (0, 4):
+            losses = np.logaddexp(0, (1 - 2 * y) * log_odds(candidate, folds != fold))
+            assert candidate.fold_losses[fold] == pytest.approx(losses[folds == fold].mean(), rel=1e-5)
+    scored = load_model(str(tmp_path / "model")).transform(read_table(spark, tables, "health_survey"))
+    refitted = frame(scored.select("respondent_id", "log_odds"), "respondent_id").log_odds[labelled.index]
+    assert np.allclose(refitted, log_odds(next(result.itertuples()), folds >= 0), atol=1e-5)
+
+
+def test_a_search_takes_any_estimators_and_metric(spark, small_tables):
+    own = {
+        "preparation": lambda: Pipeline(stages=[Assemble(inputCols=["genhlth", "highbp"]), ToVector()]),
+        "model": lambda depth: DecisionTreeClassifier(labelCol=diabetes.LABEL, maxDepth=depth),
+        "loss": F.avg((F.col("prediction") != F.col(diabetes.LABEL)).cast("double")),
+    }
+    result = frame(diabetes.classifier_search(spark, small_tables, grids=[{"depth": [0, 2, 0]}], folds=2, **own), "rank")
+    assert result.depth.tolist() == [2, 0, 0]
+    with pytest.raises(ValueError, match="width"):
+        diabetes.classifier_search(spark, small_tables, grids=[{"depth": [1], "width": [1]}], **own)

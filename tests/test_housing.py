@@ -194,3 +194,38 @@ def test_the_wide_and_deep_network_keeps_its_best_epoch_and_resumes(spark, table
     housing_regression.wide_deep_network(spark, tables, str(tmp_path / "parts"), max_epochs=2)
     housing_regression.wide_deep_network(spark, tables, str(tmp_path / "parts"), max_epochs=4, resume=True)
     assert np.allclose(report(tmp_path / "parts", "history").set_index("epoch").sort_index(), history.head(4))
+
+
+def test_a_fully_grown_tree_memorizes_its_training_districts(spark, tables, districts, tmp_path):
+    result = frame(housing.tree_overfitting(spark, tables, str(tmp_path)), "model", "district_id")
+    full, shallow = result.loc["full"], result.loc["shallow"]
+    assert full.index.equals(districts.dropna(subset=VALUE).index) and full.split.equals(shallow.split)
+    training = districts.loc[full.index[full.split == "train"]]
+    equal_features = training.groupby([*HOUSING_FEATURES, housing.PROXIMITY], dropna=False)[VALUE].transform("mean")
+    assert np.allclose(full.prediction[training.index], equal_features)
+    assert shallow.prediction.nunique() <= 16
+    held_out = full.split == "test"
+    assert 0.05 < r2(full.actual[held_out], full.prediction[held_out]) < 0.75
+    assert r2(shallow.actual[held_out], shallow.prediction[held_out]) > 0.45
+    errors = ((result.prediction - result.actual) ** 2).groupby(["model", result.split]).transform("mean") ** 0.5
+    assert np.allclose(result.rmse, errors, atol=1e-6)
+    reported = report(tmp_path, "rmse").set_index("model")
+    assert reported.train["full"] < reported.train["shallow"] and reported.train["full"] < reported.test["full"] / 3
+
+
+def test_learning_curves_of_a_line_and_a_polynomial_equal_direct_fits(spark, tables, districts):
+    result = frame(housing_regression.underfit_overfit_curves(spark, tables), "model", "train_rows")
+    x, y = districts[["median_income", VALUE]].dropna().to_numpy().T
+    held_out = np.arange(1, len(x) + 1) % 5 == 0
+    sizes = list(result.loc["linear"].index)
+    assert sizes[:3] == [20, 40, 80] and sizes[-2] < sizes[-1] == (~held_out).sum() <= 2 * sizes[-2]
+    for (model, size), errors in result.iterrows():
+        leading = np.flatnonzero(~held_out)[:size]
+        fitted = np.polynomial.Chebyshev.fit(x[leading], y[leading], 1 if model == "linear" else 10)
+        expected = [np.sqrt(np.mean((fitted(x[rows]) - y[rows]) ** 2)) for rows in (leading, held_out)]
+        assert errors.tolist() == pytest.approx(expected, rel=1e-6)
+
+
+def test_a_learning_curve_has_no_errors_where_the_rows_are_too_few(spark, small_tables):
+    result = frame(housing_regression.underfit_overfit_curves(spark, small_tables, [0, 1, 10]), "model", "train_rows")
+    assert list(result.dropna(how="all").index) == [("linear", 10)]
