@@ -19,10 +19,11 @@ def ranks(spark) -> Vocabulary:
 
 
 @pytest.fixture(scope="session")
-def rank_library() -> tiktoken.Encoding:
-    lines = Path(os.environ["TOKENIZER_DIR"], RANKS_FILE).read_bytes().splitlines()
+def rank_library(request) -> tiktoken.Encoding:
+    name = getattr(request, "param", RANKS_FILE)
+    lines = Path(os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="session")

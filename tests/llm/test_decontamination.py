@@ -80,7 +80,7 @@ def test_matches_are_those_of_a_comparison_of_all_pairs(spark, matching):
     draw = random.Random(1)
     items = {key: prose(key, draw.randint(10, 40)) for key in range(10)}
     passages = [edited(items[key % 10], key // 10, draw) for key in range(90)]
-    texts = {key: f"{prose(-key, key % 4)} {passage} {prose(key + 99, key % 3)}" for key, passage in enumerate(passages)}
+    texts = {key: f"{prose(-key, key % 4)} {copy} {prose(key + 99, key % 3)}" for key, copy in enumerate(passages)}
     distances = [(key, at, plain_distance(words(items[at]), words(texts[key]))) for key in texts for at in items]
     expected = [match for match in distances if match[2] <= matching.edits(len(words(items[match[1]])))]
     found = find_matches(documents(spark, texts.items()), benchmark(spark, items.items()), matching)
@@ -117,7 +117,8 @@ def test_odd_rows_and_items(spark):
 
 def test_a_word_hashes_alike_wherever_it_stands_in_a_very_long_text():
     giant = "x" * 600_000
-    hashes = Words.of(Ragged.of_bytes(pa.array([f"{giant} {'Word ' * 300_000} {giant} {giant}y", "word"]))).hashes.values
+    texts = pa.array([f"{giant} {'Word ' * 300_000} {giant} {giant}y", "word"])
+    hashes = Words.of(Ragged.of_bytes(texts)).hashes.values
     assert len(set(hashes)) == 3 and hashes[0] == hashes[-3] and hashes[1] == hashes[-1]
 
 

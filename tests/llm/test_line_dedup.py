@@ -80,7 +80,8 @@ def test_cuts_fall_back_into_step_after_an_insertion(spark):
 
 
 def test_single_short_lines_and_blank_lines_stay(spark):
-    texts = [["Home", *lines(key, 2), "", "", prose("fifty", 50), " ", *lines(-key - 1, 1), "Imprint"] for key in range(4)]
+    fifty_words = prose("fifty", 50)
+    texts = [["Home", *lines(key, 2), "", "", fifty_words, " ", *lines(-key - 1, 1), "Imprint"] for key in range(4)]
     assert cleaned(spark, texts) == texts
     spaced = ["one line", "", "another line"]
     assert cleaned(spark, [spaced, ["own", "", *spaced, "", "end"]]) == [spaced, ["own", "", "", "end"]]

@@ -64,8 +64,10 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, folder, ra
     assert rows(jobs.token_digests(spark, folder)) == sorted(expected(*row) for row in stored_texts(folder).items())
 
 
-def test_both_encoders_agree_and_decoding_works_by_itself(spark, ranks, rank_library):
-    coded = documents(spark, enumerate(ODD_TEXTS)).withColumns(
+@pytest.mark.parametrize("rank_library", [jobs.RANKS_FILE, "byte_bpe_multi_50k.tiktoken"], indirect=True)
+def test_both_encoders_agree_and_decoding_works_by_itself(spark, rank_library):
+    ranks = Vocabulary.load(spark, rank_library.name)
+    coded = documents(spark, enumerate(ODD_TEXTS + LONG_TEXTS[:-1])).withColumns(
         {"ids": bpe.encode("text", ranks), "packed": packed_tokens("text", ranks)}
     )
     for row in coded.withColumn("decoded", bpe.decode("ids", ranks)).collect():
