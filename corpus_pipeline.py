@@ -62,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written to a new Parquet table under ``output`` and read from there."""
+    """Apply the stages to ``documents``. Each is written to a new Parquet table under ``output`` and read back."""
     folder = output or fresh_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
