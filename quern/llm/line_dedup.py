@@ -1,4 +1,11 @@
-"""Removing passages that repeat across a corpus, found as content-defined chunks of lines."""
+"""Removing passages that repeat across a corpus, found as content-defined chunks of lines.
+
+A hash rolls over the hashes of each two adjacent lines, and a chunk ends where it is lower than at the gaps around it.
+That depends on nearby lines alone, so the inside of a passage is cut alike wherever it stands. Its edges need help,
+since most passages are only a few lines long. A line that the corpus holds once cannot be part of a repeat, so it ends
+a chunk too. And as a passage may stand next to another repeat, such as a footer, the lines are cut a second time, with
+further ends wherever two neighbours differ in how often they occur.
+"""
 
 from __future__ import annotations
 
@@ -23,33 +30,33 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Every row, its text without the chunks that occur earlier in the corpus, by id and then by position.
 
-    A hash rolls over the hashes of each two adjacent lines, and a chunk ends where it is lower than at the ``radius``
-    gaps on either side. That depends on nearby lines alone, so a passage is cut alike wherever it stands, into chunks
-    of ``2 * radius + 1`` lines on average. A line that the corpus holds only once cannot be part of a repeat and ends a
-    chunk too, which aligns the edges of short passages. Hashes only propose; chunks go if their bytes are equal.
+    A cut needs the lowest hash within ``radius`` gaps, which gives chunks of ``2 * radius + 1`` lines on average.
+    Hashes only propose; a chunk goes if its bytes equal an earlier one's, so the first copy of every line survives.
 
     A chunk has several lines, or one of more than ``paragraph_words`` words, so headings and other single lines stay.
     Lines end at line feeds; blank ones do not count and go only from inside a chunk. A text can become empty, and NULL
-    stays NULL. NULL ids come first, and rows that repeat both id and text are one document and get one result. With
-    ``report``, the columns ``removed_chunks`` and ``removed_lines`` are added or replaced.
+    stays NULL. NULL ids come first, rows that repeat both id and text are one document and get one result, and an
+    empty table gives no rows. With ``report``, the column ``removed_lines`` is added or replaced.
     """
 
-    def columns(spans: Column) -> dict[str, Column]:
-        lines = F.aggregate(spans, F.lit(0), lambda so_far, span: so_far + span["last"] - span["first"] + 1)
-        counts = {"removed_chunks": F.zeroifnull(F.array_size(spans)), "removed_lines": F.zeroifnull(lines)}
-        shortened = F.when(spans.isNotNull(), _without(as_column(text), spans)).otherwise(as_column(text))
-        return {text: shortened, **(counts if report else {})}
+    def columns(gone: Column) -> dict[str, Column]:
+        def remainder(lines: Column) -> Column:
+            return _joined(lines, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone))
+
+        shortened = F.when(gone.isNotNull(), _from_lines(as_column(text), remainder)).otherwise(as_column(text))
+        return {text: shortened, **({"removed_lines": F.zeroifnull(F.array_size(gone))} if report else {})}
 
     if radius < 1:
         raise ValueError("radius must be at least 1.")
     texts = docs.select(identity(key, text).alias("document"), as_column(text).alias("text"))
     chunks = materialize(_chunks(_shared_lines(texts, paragraph_words), radius))
-    repeats = chunks.join(_first_occurrences(texts, chunks), ["document", "first"], "left_anti")
-    return with_findings(docs, _by_document(repeats), key, text, columns)
+    repeats = chunks.join(_first_occurrences(texts, chunks), chunks.columns, "left_anti")
+    numbers = repeats.select("document", F.explode(F.sequence("first", "last")).alias("number"))
+    return with_findings(docs, Lookup.of(numbers.groupBy("document").agg(F.collect_set("number"))), key, text, columns)
 
 
 def _shared_lines(texts: DataFrame, paragraph_words: int | None) -> DataFrame:
-    """The lines whose hash occurs at several places, with their ``number`` and ``ordinal`` among the non-blank."""
+    """The lines whose hash has ``copies`` elsewhere, with their ``number`` and ``ordinal`` among the non-blank."""
 
     def describe(line: Column, number: Column) -> Column:
         long = F.substring_index(F.trim(line), " ", paragraph_words) != F.trim(line) if paragraph_words else False
@@ -60,55 +67,50 @@ def _shared_lines(texts: DataFrame, paragraph_words: int | None) -> DataFrame:
     lines = texts.select("document", F.posexplode(described).alias("ordinal", "line"))
     lines = materialize(lines.select("document", "ordinal", "line.*"))
     place = F.xxhash64("document", "ordinal")
-    shared = lines.groupBy("hash").agg((F.min(place) != F.max(place)).alias("shared")).where("shared")
-    return Lookup.of(shared.select("hash")).join(lines, ["hash"]).distinct()
+    counted = lines.groupBy("hash").agg(F.count("*").alias("copies"), (F.min(place) != F.max(place)).alias("shared"))
+    return Lookup.of(counted.where("shared").drop("shared")).join(lines, ["hash"]).distinct()
 
 
 def _chunks(lines: DataFrame, radius: int) -> DataFrame:
-    """``(document, first, last)``: the numbers of the first and last line of each chunk."""
+    """``(document, first, last)``: the numbers of the first and last line of each chunk. Chunks may overlap."""
     in_order = Window.partitionBy("document").orderBy("ordinal")
-    # The hash of the gap before a line is NULL where a run of shared lines begins, so no cut falls near a run's edge.
-    follows = F.lag("ordinal").over(in_order) == F.col("ordinal") - 1
-    gaps = lines.withColumn("gap", F.when(follows, F.xxhash64(F.lag("hash").over(in_order), "hash")))
-    lowest = F.lit(True)
-    for distance in range(1, radius + 1):
-        for neighbour in (F.lag, F.lead):
-            lowest &= F.col("gap") < neighbour("gap", distance).over(in_order)
-    cuts = gaps.withColumn("cut", F.when(F.col("gap").isNull() | lowest, F.col("number")))
-    chunks = cuts.withColumn("first", F.max("cut").over(in_order)).groupBy("document", "first")
-    chunks = chunks.agg(F.max("number").alias("last"), F.bool_or("long").alias("long"))
-    return chunks.where("last > first OR long").drop("long")
+
+    def cut(gap: Column) -> Column:
+        lowest = F.lit(True)
+        for distance in range(1, radius + 1):
+            for neighbour in (F.lag, F.lead):
+                lowest &= gap < neighbour(gap, distance).over(in_order)
+        return F.when(gap.isNull() | lowest, F.col("number"))
+
+    adjacent = F.lag("ordinal").over(in_order) == F.col("ordinal") - 1
+    cuttings = {"plain": adjacent, "strict": adjacent & (F.lag("copies").over(in_order) == F.col("copies"))}
+    # The hash of the gap before a line is NULL where a run begins, so no cut falls near the edge of a run.
+    rolling = F.xxhash64(F.lag("hash").over(in_order), "hash")
+    gaps = lines.withColumns({name: F.when(joinable, rolling) for name, joinable in cuttings.items()})
+    cuts = gaps.withColumns({name: cut(F.col(name)) for name in cuttings})
+    starts = F.array(*(F.max(name).over(in_order) for name in cuttings), "number")
+    members = cuts.withColumn("starts", starts).select("*", F.posexplode("starts").alias("cutting", "first"))
+    extent = F.max("number").alias("last"), F.bool_or("long").alias("long")
+    chunks = members.groupBy("document", "cutting", "first").agg(*extent)
+    return chunks.where("last > first OR long").select("document", "first", "last").distinct()
 
 
 def _first_occurrences(texts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """``(document, first)`` of the earliest chunk with each content.
+    """The earliest of the chunks with each content.
 
     Grouping by the content compares bytes, and each task sends a frequent passage only once.
     """
 
     def contents(lines: Column) -> Column:
         def content(span: Column) -> Column:
-            joined = F.array_join(_between(lines, span["first"], span["last"]), "\n")
-            return F.struct(span["first"].alias("first"), joined.alias("content"))
+            return span.withField("content", _joined(lines, F.sequence(span["first"], span["last"])))
 
         return F.transform("spans", content)
 
-    holders = _by_document(chunks).join(texts, ["document"], even_keys=True)
+    spans = Lookup.of(chunks.groupBy("document").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    holders = spans.join(texts, ["document"], even_keys=True)
     spelled = holders.select("document", F.inline(_from_lines(F.col("text"), contents)))
-    return spelled.groupBy("content").agg(F.min(F.struct("document", "first")).alias("place")).select("place.*")
-
-
-def _by_document(chunks: DataFrame) -> Lookup:
-    spans = F.sort_array(F.collect_list(F.struct("first", "last")))
-    return Lookup.of(chunks.groupBy("document").agg(spans.alias("spans")))
-
-
-def _without(text: Column, spans: Column) -> Column:
-    def remainder(lines: Column) -> Column:
-        after, before = F.array_prepend(spans["last"], -1), F.array_append(spans["first"], F.size(lines))
-        return F.flatten(F.zip_with(after, before, lambda last, first: _between(lines, last + 1, first - 1)))
-
-    return F.array_join(_from_lines(text, remainder), "\n")
+    return spelled.groupBy("content").agg(F.min(F.struct(*chunks.columns)).alias("place")).select("place.*")
 
 
 def _from_lines(text: Column, derive: Callable[[Column], Column]) -> Column:
@@ -116,6 +118,5 @@ def _from_lines(text: Column, derive: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(F.split(text, "\n")), derive)[0]
 
 
-def _between(lines: Column, first: Column, last: Column) -> Column:
-    """Some consecutive lines. Unlike ``slice``, this does not copy all the others."""
-    return F.when(first <= last, F.transform(F.sequence(first, last), lambda at: lines[at])).otherwise(F.array())
+def _joined(lines: Column, numbers: Column) -> Column:
+    return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")

@@ -39,29 +39,32 @@ def one_by_one(texts: dict[int, str]) -> list[tuple]:
             value = xxhash.xxh64_intdigest(xxhash.xxh64_intdigest(line.encode(), 42).to_bytes(8, "little"), value)
         return value - (value >> 63 << 64)
 
+    def chunks(own: list[str], strict: bool) -> set[tuple[int, int]]:
+        def joinable(a: str, b: str) -> bool:
+            return min(counts[a], counts[b]) > 1 and (counts[a] == counts[b] or not strict)
+
+        gaps = [None, *(gap_hash(a, b) if joinable(a, b) else None for a, b in pairwise(own)), None]
+        inner = [at for at in range(1, len(own)) if None not in gaps[at - 1 : at + 2]]
+        lowest = {at for at in inner if gaps[at] < min(gaps[at - 1], gaps[at + 1])}
+        return set(pairwise(at for at, gap in enumerate(gaps) if gap is None or at in lowest))
+
     counts = Counter(line for text in texts.values() for line in text.split("\n"))
     seen, result = set(), []
     for key, text in sorted(texts.items()):
-        own = text.split("\n")
-        gaps = [None, *(gap_hash(a, b) if min(counts[a], counts[b]) > 1 else None for a, b in pairwise(own)), None]
-        lowest = [at for at in range(1, len(own)) if None not in gaps[at - 1 : at + 2]]
-        lowest = {at for at in lowest if gaps[at] < min(gaps[at - 1], gaps[at + 1])}
-        kept, removed = [], 0
-        for first, stop in pairwise(at for at, gap in enumerate(gaps) if gap is None or at in lowest):
+        own, gone = text.split("\n"), set()
+        for first, stop in sorted(chunks(own, False) | chunks(own, True) | set(pairwise(range(len(own) + 1)))):
             chunk = tuple(own[first:stop])
             if chunk in seen and (len(chunk) > 1 or len(chunk[0].split()) > 50):
-                removed += 1
-            else:
-                kept += chunk
+                gone.update(range(first, stop))
             seen.add(chunk)
-        result.append((key, "\n".join(kept), removed, len(own) - len(kept)))
+        result.append((key, "\n".join(line for at, line in enumerate(own) if at not in gone), len(gone)))
     return result
 
 
 def test_the_job_equals_a_loop_over_the_documents(spark, tables):
     expected = one_by_one(stored_texts(tables))
     assert rows(jobs.deduplicated_lines(spark, tables).fillna("")) == expected
-    assert 0 < sum(removed > 0 for _, _, removed, _ in expected) < len(expected) / 3
+    assert 0 < sum(removed > 0 for *_, removed in expected) < len(expected) / 3
 
 
 @pytest.mark.parametrize("radius", [1, 3])
@@ -72,6 +75,12 @@ def test_a_passage_goes_wherever_it_is_shifted_to_and_its_first_copy_stays(spark
     assert cleaned(spark, texts, radius=radius) == texts[:3] + [head + tail for head, tail in own[3:]]
 
 
+def test_a_passage_is_told_apart_from_the_footer_beside_it(spark):
+    passage, footers = lines("passage", 2), lines("footer", 3)
+    texts = [[prose(key, 5), *passage * (key < 3), footers[key % 3]] for key in range(15)]
+    assert cleaned(spark, texts) == [texts[0], *([text[0], text[-1]] for text in texts[1:])]
+
+
 def test_cuts_fall_back_into_step_after_an_insertion(spark):
     passage = lines("passage", 200)
     changed = [*passage[:100], "inserted", *passage[100:]]
