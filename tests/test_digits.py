@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from quern.models import cells, neighbours
+from quern.models.sketches import Sketch
 from quern.models.training import Model
 from quern.plans import digit_networks, digits
 from tests.support import auc, frame, report, stored
@@ -52,7 +54,22 @@ def test_most_digits_lie_on_the_diagonal(spark, tables, images):
     assert 0.75 < np.trace(counts) / counts.to_numpy().sum() < 0.995
 
 
-def test_approximate_neighbours_are_mostly_the_true_ones(spark, tables, images):
+def test_sketches_leave_few_pairs_of_images_to_compare_in_full(images):
+    test, train = (images.pixels[images.split == split] for split in ("test", "train"))
+    found = neighbours.contenders(np.stack(test), np.stack(train), 5, Sketch.of(np.stack(train)[:1000]))
+    compared = np.zeros((len(test), len(train)), bool)
+    compared[tuple(map(np.concatenate, zip(*found)))] = True
+    true = squared_distances(test, train)
+    needed = true <= np.partition(true, 4)[:, [4]]
+    # Only the needed pairs would be left if the sketches had given way to a full product.
+    assert compared[needed].all() and needed.mean() < compared.mean() < 0.03
+
+
+@pytest.mark.parametrize(("cell_rows", "most_pivots"), [(256, 512), (20, 512), (20, 6)])
+def test_approximate_neighbours_are_mostly_the_true_ones(spark, tables, images, monkeypatch, cell_rows, most_pivots):
+    monkeypatch.setattr(neighbours, "APPROXIMATE_CELL_ROWS", cell_rows)
+    monkeypatch.setattr(cells, "MOST_PIVOTS", most_pivots)
+    monkeypatch.setattr(cells, "FEWEST_PIVOTS", min(most_pivots, cells.FEWEST_PIVOTS))
     result = frame(digits.approximate_neighbours(spark, tables), "image_id", "rank")
     true = squared_distances(images.pixels, images.pixels)
     np.fill_diagonal(true, np.inf)
