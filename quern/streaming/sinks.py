@@ -6,7 +6,7 @@ its number, so a replay replaces the earlier attempt, and readers ignore folders
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,11 @@ _MARKER = "_COMPLETE"
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table to which every batch adds its rows."""
+    """A table to which every batch adds its rows.
+
+    Every ``SNAPSHOT_EVERY``-th batch also stores the rows of those since the last such one, and so on upwards in tiers.
+    A reader thus opens a few folders per tier, however long the stream has run.
+    """
 
     spark: SparkSession
     folder: str
@@ -31,12 +35,16 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store what batch number ``batch`` produced."""
-        rows.write.parquet(self._path(batch), mode="overwrite")
-        write_bytes(self.spark, f"{self._path(batch)}/{_MARKER}", b"")
+        earlier = list(_covering(batch + 1 - _batches_held(batch), batch - 1))
+        self._store(rows.unionByName(self._rows(earlier).drop("batch")) if earlier else rows, batch)
 
     def read(self) -> DataFrame:
         """The current content."""
-        return self._rows(self._completed()).drop("batch")
+        return self._rows(list(_covering(0, max(self._completed(), default=-1)))).drop("batch")
+
+    def _store(self, rows: DataFrame, batch: int) -> None:
+        rows.write.parquet(self._path(batch), mode="overwrite")
+        write_bytes(self.spark, f"{self._path(batch)}/{_MARKER}", b"")
 
     def _path(self, batch: int) -> str:
         return f"{self.folder}/{_PREFIX}{batch}"
@@ -69,7 +77,7 @@ class UpsertTable(AppendTable):
         if batch and batch % SNAPSHOT_EVERY == 0:
             earlier = self._rows(range(batch - SNAPSHOT_EVERY, batch))
             rows = self._latest(rows.withColumn("batch", F.lit(batch)).unionByName(earlier))
-        super().write(rows, batch)
+        self._store(rows, batch)
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -80,3 +88,17 @@ class UpsertTable(AppendTable):
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = (F.max_by(name, "batch").alias(name) for name in self.schema.names if name != self.key)
         return versions.groupBy(self.key).agg(*values).select(*self.schema.names)
+
+
+def _batches_held(batch: int) -> int:
+    held = 1
+    while (batch + 1) % (held * SNAPSHOT_EVERY) == 0:
+        held *= SNAPSHOT_EVERY
+    return held
+
+
+def _covering(first: int, last: int) -> Iterator[int]:
+    """The fewest folders of an ``AppendTable`` that hold the batches from ``first`` to ``last``."""
+    while last >= first:
+        yield last
+        last -= _batches_held(last)

@@ -15,7 +15,7 @@ def follow_with_a_crash(monkeypatch, tmp_path, source: str, table: str, job):
     content = pq.read_table(f"{source}/{table}.parquet")
     arrivals = tmp_path / "arrivals"
     folders = (str(arrivals), str(tmp_path / "output"))
-    write = sinks.AppendTable.write
+    write = sinks.AppendTable._store
 
     def write_and_die(*arguments) -> None:
         write(*arguments)
@@ -27,7 +27,7 @@ def follow_with_a_crash(monkeypatch, tmp_path, source: str, table: str, job):
     job(*folders)
     pq.write_table(content[1::2], arrivals / "second.parquet")
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(sinks.AppendTable, "write", write_and_die)
+        patched.setattr(sinks.AppendTable, "_store", write_and_die)
         job(*folders)
     return job(*folders).toArrow()
 
@@ -61,3 +61,12 @@ def test_snapshots_keep_old_keys_and_unfinished_batches_stay_hidden(spark, monke
         table.write(spark.createDataFrame(changes, table.schema), batch)
     spark.createDataFrame([("a", 9)], table.schema).write.parquet(str(tmp_path / "batch=6"))
     assert rows(table.read()) == [("a", 1), ("b", None), ("c", 4), ("d", 5)]
+
+
+def test_appended_batches_are_gathered_into_few_folders(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 3)
+    table = sinks.AppendTable(spark, str(tmp_path), StructType.fromDDL("id BIGINT"))
+    for batch in [*range(9), 8, 9]:
+        table.write(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert rows(table.read()) == [(batch,) for batch in range(10)]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=8", "batch=9"}
