@@ -36,7 +36,11 @@ def doubling_sizes(rows: int, first: int = 20) -> list[int]:
 
 
 def learning_curves(
-    estimators: Mapping[str, Estimator], training: DataFrame, validation: DataFrame, sizes: Sequence[int], metric: Column
+    estimators: Mapping[str, Estimator],
+    training: DataFrame,
+    validation: DataFrame,
+    sizes: Sequence[int],
+    metric: Column,
 ) -> DataFrame:
     """``(model, train_rows, train_score, validation_score)`` for each estimator, fitted anew to each size.
 

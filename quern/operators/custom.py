@@ -74,14 +74,14 @@ def _each_row(mapper: Callable[..., Iterable[tuple]]) -> _Transform:
     return lambda rows: (result for row in rows for result in mapper(*row))
 
 
-def _reduce(df: DataFrame, mapped: StructType, to_records: _Transform, by: Sequence[str], reducer: Reducer) -> DataFrame:
+def _reduce(df: DataFrame, mapped: StructType, records: _Transform, by: Sequence[str], reducer: Reducer) -> DataFrame:
     width = len(by)
     key_places = [mapped.names.index(name) for name in by]
     value_places = [place for place in range(len(mapped)) if place not in key_places]
 
     def combine(rows: Iterator[tuple]) -> Iterator[tuple]:
         states: dict[tuple, Any] = {}
-        for record in to_records(rows):
+        for record in records(rows):
             pick = record.__getitem__
             key, state = tuple(map(pick, key_places)), reducer.start(*map(pick, value_places))
             states[key] = reducer.merge(states[key], state) if key in states else state

@@ -133,8 +133,8 @@ def learning_curve(spark: SparkSession, source: str) -> DataFrame:
 def income_polynomial(degree: int) -> Pipeline:
     """Least squares on the powers of the income. Mapping it onto [-1, 1] first only keeps high powers accurate."""
     income = ["median_income"]
-    powers = [Rescale(inputCols=income), Polynomial(inputCols=income, degree=degree), Assemble(inputCols=["polynomial"])]
-    return Pipeline(stages=[*powers, LeastSquares(labelCol=VALUE)])
+    powers = [Rescale(inputCols=income), Polynomial(inputCols=income, degree=degree)]
+    return Pipeline(stages=[*powers, Assemble(inputCols=["polynomial"]), LeastSquares(labelCol=VALUE)])
 
 
 def underfit_overfit_curves(

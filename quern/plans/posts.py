@@ -311,7 +311,7 @@ def pretrained_scoring(
 ) -> DataFrame:
     """Label every test post with a pretrained transformer; reports metrics per class.
 
-    The transformer is the one in the folder ``model``, or else the one whose files the table ``text_model_files`` holds.
+    The transformer's files come from the folder ``model``, or else from the table ``text_model_files``.
     """
     posts = _distinct(read_table(spark, source, "posts").where("split = 'test'"))
     verdicts = classify_text(posts, POST, "text", model or model_folder(read_table(spark, source, "text_model_files")))

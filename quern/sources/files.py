@@ -115,9 +115,9 @@ def read_named_columns(spark: SparkSession, path: str, schema: str, key: str, mu
 def read_corpus(spark: SparkSession, path: str, whole_file: bool = True) -> DataFrame:
     """A folder of UTF-8 files as ``(file_name, text)``, with one row per file or one per line.
 
-    Every file is read as it is, whatever its name. Spark's own readers would skip ``_a`` and ``.b``, unpack ``c.gz`` and
-    fail on ``d:1``, so the folder is listed into a table of names and the tasks open the files themselves. LF, CRLF and
-    CR each end a line, and bytes that are not UTF-8 become replacement characters.
+    Every file is read as it is, whatever its name. Spark's own readers would skip ``_a`` and ``.b``, unpack ``c.gz``
+    and fail on ``d:1``, so the folder is listed into a table of names and the tasks open the files themselves. LF, CRLF
+    and CR each end a line, and bytes that are not UTF-8 become replacement characters.
     """
 
     def texts(names: Iterator[str]) -> Iterator[tuple[str, str]]:

@@ -190,7 +190,8 @@ def test_a_bootstrapped_forest_is_the_same_wherever_its_crowns_end(wavy, monkeyp
 
     sample, numbers = whole_split(wavy), np.arange(4)
     grove, training = next(groves._plan_groves(wavy, specs, SEED)), sample[sample.trains]
-    grown = trees.grow(training.features, training.target, grove.bags(training, numbers), specs[0], grove.draws(numbers))
+    bags, draws = grove.bags(training, numbers), grove.draws(numbers)
+    grown = trees.grow(training.features, training.target, bags, specs[0], draws)
     in_one_piece = grown.value[grown.walk(sample[sample.tests].features)].mean(axis=0)
     assert grown.depth.max() > 12
     assert np.allclose(scores[0], in_one_piece) and np.allclose(scores[1], in_one_piece)
@@ -258,7 +259,7 @@ def test_splits_of_a_wide_vocabulary_are_fitted_in_waves(spark, monkeypatch):
     models = [
         lambda wave: margins.fit_naive_bayes(wave).scores(),
         lambda wave: margins.fit_margins(wave, margins.SQUARED_HINGE).scores().withColumn("score", F.round("score", 3)),
-        lambda wave: forests.forest_scores(wave, forests.TEXT_FOREST),
+        lambda wave: forests.forest_scores(wave, forests.TEXT_FOREST).withColumn("score", F.round("score", 9)),
     ]
 
     def scores() -> tuple[int, list]:

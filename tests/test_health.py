@@ -153,7 +153,7 @@ def test_a_search_takes_any_estimators_and_metric(spark, small_tables):
         "model": lambda depth: DecisionTreeClassifier(labelCol=diabetes.LABEL, maxDepth=depth),
         "loss": F.avg((F.col("prediction") != F.col(diabetes.LABEL)).cast("double")),
     }
-    result = frame(diabetes.classifier_search(spark, small_tables, grids=[{"depth": [0, 2, 0]}], folds=2, **own), "rank")
-    assert result.depth.tolist() == [2, 0, 0]
+    result = diabetes.classifier_search(spark, small_tables, grids=[{"depth": [0, 2, 0]}], folds=2, **own)
+    assert frame(result, "rank").depth.tolist() == [2, 0, 0]
     with pytest.raises(ValueError, match="width"):
         diabetes.classifier_search(spark, small_tables, grids=[{"depth": [1], "width": [1]}], **own)

@@ -37,7 +37,7 @@ def test_naive_bayes_scores_and_attributions_of_four_made_up_posts(spark, tmp_pa
     }
     pd.DataFrame(table).to_parquet(tmp_path / "posts.parquet")
     pd.DataFrame({"kind": ["lemma"], "form": ["geese"], "lemma": ["goose"]}).to_parquet(tmp_path / "lexicon.parquet")
-    # Every weight is 1, so "bad" has probability 2/3 among sexist posts and 1/4 among the others. The prior odds are 1/2.
+    # Every weight is 1, so "bad" has probability 2/3 among sexist posts and 1/4 among others. The prior is 1/3.
     scores = frame(posts.naive_bayes_scores(spark, str(tmp_path)), "rewire_id")
     assert scores.to_numpy().tolist() == [[pytest.approx(4 / 7), True, True], [pytest.approx(1 / 3), False, True]]
     (row,) = posts.token_attributions(spark, str(tmp_path)).collect()
