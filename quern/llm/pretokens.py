@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from quern.llm.ragged import Ragged, run_starts
 from quern.llm.texts import SPACE, character_kinds, decode, text_portions
@@ -54,6 +55,8 @@ def distinct_pretokens(texts: pa.Array, joinable: np.ndarray) -> tuple[Ragged, l
         cuts = np.flatnonzero(cuts)
         pieces.append(Ragged(data, cuts).to_binary())
         offsets.append(np.searchsorted(cuts, content.offsets))
-    encoded = pa.chunked_array(pieces, pa.binary()).dictionary_encode().combine_chunks()
-    numbers = Ragged.of_lengths(encoded.indices.to_numpy(), [len(part) for part in pieces])
-    return Ragged.of_bytes(encoded.dictionary), [Ragged(numbers[at], part) for at, part in enumerate(offsets)]
+    # The system allocator returns the hash table's memory at once, where Arrow's own would keep it in the worker.
+    encoded = pc.dictionary_encode(pa.chunked_array(pieces, pa.binary()), memory_pool=pa.system_memory_pool()).chunks
+    numbers = (chunk.indices.to_numpy() for chunk in encoded if len(chunk))
+    parts = [Ragged(next(numbers) if part[-1] else np.empty(0, np.int32), part) for part in offsets]
+    return Ragged.of_bytes(encoded[0].dictionary if encoded else pa.array([], pa.binary())), parts

@@ -43,6 +43,7 @@ def map_batches(column: Column, kind: str, compute: Callable[[pa.Array], Iterabl
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from shared.value(batch)
+            pa.default_memory_pool().release_unused()
 
     return computed(column)
 
