@@ -173,7 +173,7 @@ def _add(a: Any, b: Any) -> Any:
         return b if a is None else a
     if isinstance(a, dict):
         return {key: _add(a.get(key), b.get(key)) for key in a | b}
-    if isinstance(a, (tuple, list)):
+    if type(a) in (tuple, list):
         return [_add(x, y) for x, y in zip(a, b, strict=True)]
     return a + b
 

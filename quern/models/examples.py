@@ -86,6 +86,8 @@ class Examples:
 
         Every other split trains on the row, unless the table lists them itself in ``train_in``.
         """
+        # The roles tell copies of a row apart. Derived ones are left out, as they depend on which splits are built.
+        identity = [key, *(role for role in ("train_in", "test_in") if role in df.columns)]
         if "train_in" not in df.columns:
             every_split = F.sequence(F.lit(splits.start), F.lit(splits.stop - 1))
             df = df.withColumn("train_in", F.array_except(every_split, "test_in"))
@@ -109,7 +111,7 @@ class Examples:
                 features.only(features.positions >= width - flags) if flags else None,
             )
 
-        identified = rows.withColumn("_row", F.xxhash64(key, "train_in", "test_in"))
+        identified = rows.withColumn("_row", F.xxhash64(*identity))
         blocks = Blocks.pack(identified, "_row", measured["rows"], row_cells + len(splits) * len(targets), pack)
         scale = np.broadcast_to(scale, (len(splits), width))
         return cls(rows, blocks, key, tuple(targets), splits, scale, row_cells, measured["uses"] // len(splits), flags)

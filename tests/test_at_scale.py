@@ -185,6 +185,7 @@ def whole_split(folds: examples.Examples) -> binning.Sample:
 
 def test_a_bootstrapped_forest_is_the_same_wherever_its_crowns_end(wavy, monkeypatch):
     monkeypatch.setattr(groves, "WAVE_ROWS", 8 * 1500)
+    monkeypatch.setattr(groves, "COLLECTED_CELLS", 2000)
     specs = [ForestSpec(trees=4, groves=4, split_features=2, part_rows=limit) for limit in (100_000, 150)]
     scores = frame(forests.candidate_scores(wavy, specs).where("split = 0"), "candidate", "id").score
 

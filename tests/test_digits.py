@@ -41,7 +41,7 @@ def test_fives_are_detected_out_of_fold(spark, tables, images, tmp_path):
     assert result.is_five.equals(images.query("split == 'train'").label == 5)
     assert np.ptp(pd.crosstab(result.is_five, result.fold).to_numpy(), axis=1).max() <= 1
     areas = [auc(result.is_five, result[score]) for score in ("forest_probability", "margin")]
-    assert min(areas) > 0.88
+    assert min(areas) > 0.88 and areas[0] > 0.95
     assert np.allclose(report(tmp_path, "metrics").sort_values("rule").auc, areas)
     threshold = report(tmp_path, "precise_threshold").set_index("rule").threshold["linear"]
     assert result.is_five[result.margin >= threshold].mean() >= 0.9
