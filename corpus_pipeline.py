@@ -19,6 +19,8 @@ from quern.llm.vocabulary import Vocabulary
 from quern.runtime import fresh_folder
 from quern.sources.tables import read_table
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model fitted to the labelled ones does not reject."""
@@ -45,7 +47,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids, decodes_to_text)`` for every document; a NULL text counts as empty."""
+    """``(doc_id, n_tokens, ids, decodes_to_text)`` for every document; a NULL text counts as empty.
+
+    Encoding holds several copies of a batch outside the JVM's heap, so this lowers the session's batch size from
+    Spark's 64 MB, unless it has been set.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "12m"))
     coded = docs.select("doc_id", "text", round_trip("text", Vocabulary.load(spark, RANKS_FILE)).alias("coded"))
     faithful = F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("coded.ids").cast("long")
