@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from quern import runtime
 from quern.llm import bpe, jobs
 from quern.llm.merging import count_tokens, packed_tokens
 from quern.llm.pretokens import PATTERN, pretoken_starts
@@ -94,6 +95,7 @@ def test_a_tokenizer_of_another_kind_is_refused(spark):
 
 
 @pytest.mark.parametrize("job", [jobs.token_counts, jobs.token_digests])
-def test_tokenizing_is_one_pass_without_a_shuffle(spark, small_tables, job):
+def test_tokenizing_is_one_pass_without_a_shuffle(spark, small_tables, job, monkeypatch):
+    monkeypatch.setattr(runtime, "_SMALLEST_SPLIT_BYTES", 0)
     plan = physical_plan(job(spark, small_tables))
     assert plan.count("computed(") == 1 and "Exchange" not in plan
