@@ -16,7 +16,7 @@ from quern.llm.line_dedup import remove_repeated_chunks
 from quern.llm.simhash import drop_near_duplicates
 from quern.llm.toxicity import fit_toxicity
 from quern.llm.vocabulary import Vocabulary
-from quern.runtime import fresh_folder
+from quern.runtime import fresh_folder, spread
 from quern.sources.tables import read_table
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -71,7 +71,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to a new Parquet table under ``output`` and read back."""
     folder = output or fresh_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
