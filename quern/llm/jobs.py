@@ -39,14 +39,14 @@ def similar_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every:
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXIC_FROM) -> DataFrame:
     """Score every document for toxicity. A third is ``held_out`` of training, to judge the model by."""
-    docs, held_out = _documents(spark, data_dir), _in_fold(1, of=3)
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _predictions(docs, held_out, model.score("text"), threshold)
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = GOOD_FROM) -> DataFrame:
     """Score every document for quality. A fifth is ``held_out`` of training, to judge the model by."""
-    docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
     model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _predictions(docs, held_out, model.score("text"), threshold)
 
@@ -54,7 +54,7 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = GOOD_F
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
     tokens = count_tokens("text", Vocabulary.load(spark, TOKENIZER_FILE, tokenizer_dir))
-    docs = _documents(spark, data_dir)
+    docs = spread(read_table(spark, data_dir, "documents"))
     counted = docs.select("doc_id", F.octet_length(_utf8()).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
@@ -62,7 +62,7 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and of the decoded bytes."""
     both = round_trip("text", Vocabulary.load(spark, RANKS_FILE, tokenizer_dir), packed=True)
-    coded = _documents(spark, data_dir).select("doc_id", both.alias("both"))
+    coded = spread(read_table(spark, data_dir, "documents")).select("doc_id", both.alias("both"))
     return coded.select(
         "doc_id",
         F.expr("octet_length(both.ids) DIV 4").alias("n_tokens"),
@@ -77,7 +77,7 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 16) -> Da
     ``law`` names that guarantee. Loads have a say in the shard, so ``grown_shard``, which only the id would decide,
     is NULL.
     """
-    docs = _documents(spark, data_dir).select(
+    docs = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(_utf8()).cast("long") + 1).alias("size"),
         F.crc32(_utf8()).alias("text_crc32"),
@@ -92,7 +92,7 @@ def near_duplicate_groups(
     spark: SparkSession, data_dir: str, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the least id among its near duplicates and theirs."""
-    groups = near_duplicates(_documents(spark, data_dir), shingle_words, max_distance)
+    groups = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words, max_distance)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -106,7 +106,7 @@ def training_shards(
 ) -> DataFrame:
     """Write all documents as shuffled token sequences to the new folder ``output``, and list what the files hold."""
     vocabulary = Vocabulary.load(spark, RANKS_FILE, tokenizer_dir)
-    docs = _documents(spark, data_dir).select("doc_id", packed_tokens("text", vocabulary).alias("tokens"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", packed_tokens("text", vocabulary).alias("tokens"))
     folder = output or fresh_folder(spark, "token-shards")
     layout = {"sequence_length": sequence_length, "shard_sequences": shard_sequences}
     write_token_shards(docs, folder, vocabulary.first_free_id, **layout)
@@ -115,18 +115,14 @@ def training_shards(
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, edit_rate: float = Matching.edit_rate) -> DataFrame:
     """For every document, whether it holds a benchmark item and, if so, the closest one and where."""
-    docs, benchmark = _documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     flagged = flag_contaminated(docs, benchmark, Matching(edit_rate))
     return flagged.select("doc_id", "contaminated", "matched_items", "match.*")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier place in the corpus has, and how much it lost."""
-    return remove_repeated_chunks(_documents(spark, data_dir).select("doc_id", "text"))
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def _utf8() -> Column:
