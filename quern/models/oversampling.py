@@ -10,9 +10,9 @@ from quern.functions.draws import SEED, row_hash, uniform
 from quern.models.neighbours import nearest_neighbours
 from quern.operators.lookup import Lookup
 from quern.operators.ordering import number_rows
-from quern.runtime import collect_bounded, local_table, materialize, union_all
+from quern.runtime import materialize, task_slots
 
-MAX_PARTS = 1000
+SAMPLES_PER_BLOCK = 2048
 
 
 def synthetic_minority(
@@ -24,23 +24,17 @@ def synthetic_minority(
     a random member to one of that member's ``k`` nearest classmates. A class of ``k`` rows or fewer gives none. With
     ``by``, an integer column such as a fold, every part is balanced on its own.
     """
-    spark = df.sparkSession
     rows = df.select((F.col(by) if by else F.lit(0)).alias("_part"), key, F.col(label).cast("boolean"), features)
-    sizes = rows.groupBy("_part").agg(F.count_if(label), F.count_if(~F.col(label)))
-    lacking = [
-        (part, yes < no, min(yes, no), abs(yes - no))
-        for part, yes, no in collect_bounded(sizes, MAX_PARTS, "parts to balance")
-        if min(yes, no) > k
-    ]
-    plan = local_table(spark, lacking, f"_part INT, {label} BOOLEAN, _members BIGINT, _lacking BIGINT")
-    minority = materialize(rows.join(F.broadcast(plan), ["_part", label], "left_semi"))
+    sizes = rows.groupBy("_part").agg(F.count_if(label).alias("yes"), F.count_if(~F.col(label)).alias("no"))
+    shortfalls = sizes.selectExpr("int(_part)", "yes < no", "least(yes, no)", "abs(yes - no)")
+    plan = Lookup.of(shortfalls.toDF("_part", label, "_members", "_lacking").where(F.col("_members") > k))
+    minority = materialize(plan.join(rows, ["_part", label]).select("_part", key, features))
     neighbours = nearest_neighbours(minority, minority, key, features, k, by="_part", exclude_self=True)
     pairs = number_rows(neighbours, [key, "rank"], ["_part"], name="_pair").select(
         "_part", "_pair", F.col(key).alias("base_id"), F.col("neighbour").alias("neighbour_id")
     )
 
-    numbers = (spark.range(1, count + 1).withColumn("_part", F.lit(part)) for part, *_, count in lacking or [(0, 0)])
-    samples = union_all(numbers).join(F.broadcast(plan), "_part").select(
+    samples = _numbered_samples(plan.table).select(
         "_part",
         F.col("id").alias("sample_no"),
         label,
@@ -54,3 +48,11 @@ def synthetic_minority(
     between = interpolate(F.col("_base"), F.col("_neighbour"), F.col("gap"), is_sparse(df, features))
     part = [F.col("_part").alias(by)] if by else []
     return samples.select(*part, "sample_no", label, "base_id", "neighbour_id", "gap", between.alias(features))
+
+
+def _numbered_samples(plan: DataFrame) -> DataFrame:
+    """Each part once for every ``id`` from 1 to ``_lacking``, counted in blocks so that tasks share a large part."""
+    firsts = F.sequence(F.lit(1), "_lacking", F.lit(SAMPLES_PER_BLOCK))
+    blocks = plan.where("_lacking > 0").withColumn("_first", F.explode(firsts))
+    ids = F.sequence("_first", F.least("_lacking", F.col("_first") + SAMPLES_PER_BLOCK - 1))
+    return blocks.repartition(task_slots(plan.sparkSession), "_part", "_first").withColumn("id", F.explode(ids))

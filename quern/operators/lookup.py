@@ -38,6 +38,11 @@ class Lookup:
         table, measured = materialize_measured(df, size=_row_bytes(df))
         return cls(table, measured["rows"], measured["size"])
 
+    @classmethod
+    def listed(cls, table: DataFrame, rows: int) -> Lookup:
+        """A ``local_table`` of a bounded number of ``rows``, which is always broadcast and so needs no measuring."""
+        return cls(table, rows, 0)
+
     def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner", even_keys: bool = False) -> DataFrame:
         """``facts`` joined to the dictionary, as an ``inner`` or ``left`` join.
 

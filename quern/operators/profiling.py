@@ -13,7 +13,7 @@ from quern.functions.labels import EDGE_TOLERANCE, bin_number
 from quern.operators.alignment import melt_numbers, melt_text, summarize_columns
 from quern.operators.cleaning import drop_incomplete, fences, is_complete
 from quern.operators.lookup import Lookup
-from quern.operators.quantiles import column_quantiles, exact_quantiles
+from quern.operators.quantiles import column_quantiles, group_quantiles
 from quern.runtime import local_table, materialize
 
 _SPREAD = {"mean": "avg({0})", "stddev": "stddev_samp({0})", "minimum": "min({0})", "maximum": "max({0})"}
@@ -130,21 +130,15 @@ def box_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), r
     """Per group and column: exact quartiles, the extreme values inside the fences, and how many lie outside."""
     keys = [*by, "column_name"]
     values = melt_numbers(df, columns, by).where(F.col("value").isNotNull())
-    quartiles = exact_quantiles(df, columns, by=by)
-    boxes = local_table(
-        df.sparkSession,
-        [(*group, q1, median, q3, *fences(q1, q3, reach)) for group, (q1, median, q3) in quartiles.items()],
-        values.select(*keys).schema.toDDL() + ", q1 DOUBLE, median DOUBLE, q3 DOUBLE, _low DOUBLE, _high DOUBLE",
-    )
-    group = F.struct(*keys).alias("_group")
-    inside = F.col("value").between(F.col("_low"), F.col("_high"))
+    quartiles = {name: F.col("_points")[at] for at, name in enumerate(["q1", "median", "q3"])}
+    inside = F.col("value").between(*fences(quartiles["q1"], quartiles["q3"], reach))
     return (
-        values.select(group, "value")
-        .join(F.broadcast(boxes.select(group, "*")), "_group")
+        group_quantiles(df, columns, by)
+        .join(values.withColumn("_key", F.struct(*keys)), ["_key"])
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n"),
-            *(F.min(name).alias(name) for name in ("q1", "median", "q3")),
+            *(F.min(quartile).alias(name) for name, quartile in quartiles.items()),
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
             F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
             F.count_if(~inside).alias("outliers"),

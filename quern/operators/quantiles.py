@@ -1,8 +1,9 @@
-"""Exact and approximate quantiles that neither sort the table nor gather a column in one task.
+"""Exact and approximate quantiles that never gather a column or a group in one task.
 
 Spark's exact ``percentile`` holds every distinct value of a group in one buffer. Here a histogram shows which bucket
 holds the wanted rank, and each further scan divides only that bucket, until it holds a single value. A million rows
 take three scans and a trillion about five. Each is a plain aggregation, so only bucket counts are shuffled.
+Only where the groups are too many to list their buckets are the values sorted instead, with the same results.
 """
 
 from __future__ import annotations
@@ -10,13 +11,16 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from quern.operators.alignment import melt_numbers, summarize_columns
+from quern.operators.lookup import Lookup
+from quern.operators.ordering import number_rows
 from quern.runtime import TooManyRows, collect_bounded, local_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -49,7 +53,7 @@ def values_at_ranks(
     """Order statistics of the non-null ``value`` column, per group.
 
     ``choose`` turns the group sizes into the wanted ranks, counted from 0. Returns the sizes and the value of every
-    ``(group, rank)``. Groups are columns, classes or strata: more than ``MAX_GROUPS`` of them is an error. A caller
+    ``(group, rank)``. Beyond ``MAX_GROUPS`` groups this raises ``TooManyRows``; see ``sorted_values_at``. A caller
     who knows the range of the values saves a scan by passing an expression that cuts it into ``first_buckets``.
     """
     values = values.where(F.col("value").isNotNull())
@@ -69,6 +73,18 @@ def values_at_ranks(
     return sizes, {wanted: bucket.low for wanted, (bucket, _) in places.items()}
 
 
+def sorted_values_at(values: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Order statistics for any number of groups, at the cost of a sort.
+
+    From ``(_key, value)`` and one row ``(_key, ranks)`` per group comes ``(_key, found)``: the value at each of the
+    ranks, counted from 0, or NULL where the group is too small.
+    """
+    numbered = number_rows(values, ["value"], ["_key"]).withColumn("rank", F.col("position") - 1)
+    wanted = ranks.select("_key", F.posexplode_outer("ranks").alias("place", "rank"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    return wanted.join(numbered, ["_key", "rank"], "left").groupBy("_key").agg(in_order.alias("found"))
+
+
 def _locate(buckets: list[_Bucket], rank: int) -> tuple[_Bucket, int]:
     """The bucket that holds a rank, and the rank within it."""
     buckets.sort()
@@ -121,6 +137,31 @@ def exact_quantiles(
     return {group: [interpolate(group, p * (size - 1)) for p in probabilities] for group, size in sizes.items()}
 
 
+def group_quantiles(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], probabilities: Sequence[float] = QUARTILES
+) -> Lookup:
+    """``exact_quantiles`` for any number of groups, as ``(_key, _points)``; a key is ``struct(*by, column_name)``."""
+    values = melt_numbers(df, columns, by).select(F.struct(*by, "column_name").alias("_key"), "value")
+    try:
+        listed = exact_quantiles(df, columns, probabilities, by)
+    except TooManyRows:
+        return Lookup.of(_sorted_quantiles(values.where(F.col("value").isNotNull()), probabilities))
+    schema = StructType([values.schema["_key"]]).add("_points", ArrayType(DoubleType()))
+    return Lookup.listed(local_table(df.sparkSession, listed.items(), schema), len(listed))
+
+
+def _sorted_quantiles(values: DataFrame, probabilities: Sequence[float]) -> DataFrame:
+    def interpolate(at: int, position: Column) -> Column:
+        low, high = F.col("found")[2 * at], F.col("found")[2 * at + 1]
+        return low + (high - low) * (position - F.floor(position))
+
+    sizes = values.groupBy("_key").count()
+    positions = [p * (F.col("count") - 1) for p in probabilities]
+    surrounding = F.array(*(rounded(position) for position in positions for rounded in (F.floor, F.ceil)))
+    found = sorted_values_at(values, sizes.select("_key", surrounding.alias("ranks"))).join(sizes, "_key")
+    return found.select("_key", F.array(*starmap(interpolate, enumerate(positions))).alias("_points"))
+
+
 def column_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES
 ) -> dict[str, list[float]]:

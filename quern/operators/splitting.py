@@ -1,7 +1,8 @@
 """Repeatable random splits and folds of exact sizes.
 
 Every row draws a number from its key. The draws at which one part ends and the next begins are found by scanning the
-keys alone, after which assigning a row is a comparison: the table itself is never sorted or shuffled.
+keys alone, after which assigning a row is a comparison: the table itself is not sorted or shuffled. With more strata
+than can be listed, the draws are sorted and their cuts joined as a table, which gives every row the same part.
 """
 
 from __future__ import annotations
@@ -10,21 +11,30 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from quern.functions.draws import SEED, uniform
 from quern.functions.numeric import share
-from quern.operators.ordering import number_rows
-from quern.operators.quantiles import Group, values_at_ranks
+from quern.operators.lookup import Lookup
+from quern.operators.ordering import number_rows, running_totals
+from quern.operators.quantiles import Group, sorted_values_at, values_at_ranks
 from quern.runtime import TooManyRows, local_table, materialize
 
 _DRAW_BUCKETS = 128
 
-# Given the size of every stratum, the sizes of its parts; the last part takes the rest and is left out.
-PartSizes = Callable[[dict[Group, int]], Mapping[Group, Sequence[int]]]
+
+class PartSizes(NamedTuple):
+    """From the size of every stratum to the sizes of its parts; the last part takes the rest and is left out.
+
+    ``listed`` gets a few strata in ascending order, and ``tabled`` adds the same ``parts`` to a table ``(_key, size)``.
+    """
+
+    listed: Callable[[dict[Group, int]], Mapping[Group, Sequence[int]]]
+    tabled: Callable[[DataFrame], DataFrame]
 
 
 def share_of(size: int, fraction: float) -> int:
@@ -34,7 +44,13 @@ def share_of(size: int, fraction: float) -> int:
 
 def each_stratum(sizes_for: Callable[[int], Sequence[int]]) -> PartSizes:
     """Part sizes that depend on the size of their own stratum alone."""
-    return lambda sizes: {stratum: sizes_for(size) for stratum, size in sizes.items()}
+
+    def tabled(sizes: DataFrame) -> DataFrame:
+        # However many the strata, n rows make fewer than sqrt(2n) different sizes.
+        rows = [(row.size, list(sizes_for(row.size))) for row in sizes.select("size").distinct().collect()]
+        return Lookup.of(local_table(sizes.sparkSession, rows, "size BIGINT, parts ARRAY<LONG>")).join(sizes, ["size"])
+
+    return PartSizes(lambda sizes: {stratum: sizes_for(size) for stratum, size in sizes.items()}, tabled)
 
 
 def assign_parts(
@@ -42,25 +58,40 @@ def assign_parts(
 ) -> DataFrame:
     """Add the column ``name``: the number, from 0, of the random part of its stratum that a row falls in."""
     draw = uniform(name, seed, key)
-    cuts = _cut_points(df.select(*strata, draw.alias("value")), strata, part_sizes)
+    draws = df.select(*strata, draw.alias("value"))
     if strata:
-        schema = df.select(*strata).schema.add("_cuts", ArrayType(DoubleType()))
-        table = local_table(df.sparkSession, [(*stratum, points) for stratum, points in cuts.items()], schema)
-        stratum = F.struct(*strata).alias("_stratum")
-        with_cuts = df.select("*", stratum).join(F.broadcast(table.select(stratum, "_cuts")), "_stratum")
+        cuts, cut_count = _cuts_by_stratum(draws, strata, part_sizes)
+        with_cuts = cuts.join(df.withColumn("_stratum", F.struct(*strata)), ["_stratum"])
     else:
-        with_cuts = df.withColumn("_cuts", F.lit(cuts.get((), [])).cast("array<double>"))
-    cut_count = max(map(len, cuts.values()), default=0)
+        points = _cut_points(draws, (), part_sizes).get((), [])
+        with_cuts, cut_count = df.withColumn("_cuts", F.lit(points).cast("array<double>")), len(points)
     part = sum(((draw >= F.get("_cuts", at)).cast("int") for at in range(cut_count)), F.lit(0))
     return with_cuts.withColumn(name, part).drop("_stratum", "_cuts")
 
 
+def _cuts_by_stratum(draws: DataFrame, strata: Sequence[str], part_sizes: PartSizes) -> tuple[Lookup, int]:
+    """The ``_cut_points`` of any number of strata as ``(_stratum, _cuts)``, and how many each has."""
+    keyed = draws.select(F.struct(*strata).alias("_key"), "value")
+    try:
+        listed = _cut_points(draws, strata, part_sizes)
+    except TooManyRows:
+        parts = part_sizes.tabled(materialize(keyed.groupBy("_key").agg(F.count("*").alias("size"))))
+        starts = F.expr("transform(parts, (_, at) -> aggregate(slice(parts, 1, at + 1), 0L, (sum, n) -> sum + n))")
+        found = sorted_values_at(keyed, parts.select("_key", starts.alias("ranks")))
+        cuts = Lookup.of(found.selectExpr("_key AS _stratum", "transform(found, cut -> coalesce(cut, 1D)) AS _cuts"))
+        return cuts, cuts.table.agg(F.max(F.size("_cuts"))).first()[0]
+    schema = StructType().add("_stratum", keyed.schema["_key"].dataType).add("_cuts", ArrayType(DoubleType()))
+    table = local_table(draws.sparkSession, listed.items(), schema)
+    return Lookup.listed(table, len(listed)), max(map(len, listed.values()), default=0)
+
+
 def _cut_points(draws: DataFrame, by: Sequence[str], part_sizes: PartSizes) -> dict[Group, list[float]]:
     """Per group, the first draw of every part after the first; 1 where no row is left for it."""
 
     def starts(sizes: dict[Group, int]) -> dict[Group, list[int]]:
-        in_order = dict(sorted(sizes.items(), key=repr))
-        return {group: list(accumulate(parts)) for group, parts in part_sizes(in_order).items()}
+        nulls_first = sorted(sizes, key=lambda group: [(value is not None, value) for value in group])
+        parts = part_sizes.listed({group: sizes[group] for group in nulls_first})
+        return {group: list(accumulate(own)) for group, own in parts.items()}
 
     def occupied_starts(sizes: dict[Group, int]) -> dict[Group, list[int]]:
         return {group: [rank for rank in ranks if rank < sizes[group]] for group, ranks in starts(sizes).items()}
@@ -90,13 +121,20 @@ def random_split(df: DataFrame, key: str, test: float = 0.2, validation: float =
 def stratified_split(df: DataFrame, key: str, strata: Sequence[str], test: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``: a share ``test`` of all rows, rounded up, to which each stratum gives its share within one row."""
 
-    def part_sizes(sizes: dict[Group, int]) -> dict[Group, list[int]]:
+    def listed(sizes: dict[Group, int]) -> dict[Group, list[int]]:
         quotas = {group: Fraction(str(test)) * size for group, size in sizes.items()}
         spare = math.ceil(sum(quotas.values())) - sum(map(math.floor, quotas.values()))
         rounded_up = set(sorted(quotas, key=lambda group: -(quotas[group] % 1))[:spare])
         return {group: [math.floor(quota) + (group in rounded_up)] for group, quota in quotas.items()}
 
-    return _named_parts(df, key, part_sizes, ["test", "train"], strata, seed)
+    def tabled(sizes: DataFrame) -> DataFrame:
+        numerator, denominator = Fraction(str(test)).as_integer_ratio()
+        whole, rest = (F.expr(f"size * {numerator}BD {operator} {denominator}BD") for operator in ("DIV", "%"))
+        rows, given = sizes.agg(F.sum("size"), F.sum(whole)).first()
+        rounded_up = F.col("position") <= share_of(rows, test) - given
+        return number_rows(sizes, [rest.desc(), "_key"]).withColumn("parts", F.array(whole + rounded_up.cast("int")))
+
+    return _named_parts(df, key, PartSizes(listed, tabled), ["test", "train"], strata, seed)
 
 
 def split_each_class(df: DataFrame, key: str, label: str, train: float = 0.66, seed: int = SEED) -> DataFrame:
@@ -108,7 +146,7 @@ def split_each_class(df: DataFrame, key: str, label: str, train: float = 0.66, s
 def assign_folds(df: DataFrame, key: str, folds: int, strata: Sequence[str] = (), seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0. Fold sizes differ by at most one, overall and within every stratum."""
 
-    def part_sizes(sizes: dict[Group, int]) -> dict[Group, list[int]]:
+    def listed(sizes: dict[Group, int]) -> dict[Group, list[int]]:
         # Each stratum deals its spare rows onwards from the fold where the one before it stopped.
         dealt = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
         return {
@@ -116,12 +154,12 @@ def assign_folds(df: DataFrame, key: str, folds: int, strata: Sequence[str] = ()
             for group, size in sizes.items()
         }
 
-    try:
-        return assign_parts(df, key, part_sizes, "fold", strata, seed)
-    except TooManyRows:
-        # With too many strata to list their cuts, the rows are sorted and dealt out in turn.
-        numbered = number_rows(df, [*strata, uniform("fold", seed, key), key], name="fold")
-        return numbered.withColumn("fold", (F.col("fold") % folds).cast("int"))
+    def tabled(sizes: DataFrame) -> DataFrame:
+        gets_spare = f"pmod(fold - (size_so_far - size), {folds}) < size % {folds}"
+        parts = f"transform(array_repeat(size DIV {folds}, {folds - 1}), (even, fold) -> even + int({gets_spare}))"
+        return running_totals(sizes, ["_key"], ["size"]).withColumn("parts", F.expr(parts))
+
+    return assign_parts(df, key, PartSizes(listed, tabled), "fold", strata, seed)
 
 
 def deal_folds(df: DataFrame, key: str, folds: int, strata: Sequence[str] = ()) -> DataFrame:

@@ -23,10 +23,11 @@ from quern.models import (
     groves,
     margins,
     neighbours,
+    oversampling,
     trees,
 )
 from quern.models.ensembles import BoostSpec, ForestSpec
-from quern.operators import cleaning, lookup, ordering, quantiles, splitting, text
+from quern.operators import cleaning, lookup, ordering, profiling, quantiles, splitting, text
 from quern.plans import posts, posts_sql, weather, wine
 from quern.sources.tables import read_table
 from tests.support import assert_same_rows, examples_table, frame, nearest, physical_plan, r2, rows, run_sql
@@ -106,6 +107,33 @@ def test_folds_stay_even_with_more_strata_than_can_be_listed(skewed, monkeypatch
     assert np.ptp(sizes, axis=1).max() == np.ptp(sizes.sum(axis=0)) == 1
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda df: splitting.stratified_split(df, "id", ["g", "h"], test=1 / 3),
+        lambda df: splitting.split_each_class(df, "id", "h"),
+        lambda df: splitting.assign_folds(df, "id", 7, ["h", "g"]),
+        lambda df: profiling.box_summary(df, ["x", "id"], ["g", "h"], reach=0.2),
+    ],
+    ids=["stratified_split", "split_each_class", "assign_folds", "box_summary"],
+)
+def test_groups_too_many_to_list_give_the_same_rows(skewed, many_partitions, monkeypatch, operator):
+    uneven = skewed.withColumn("h", F.expr("nullif(int(sqrt(id)) - 9, 3)"))
+    listed = rows(operator(uneven))
+    monkeypatch.setattr(quantiles, "MAX_GROUPS", 2)
+    assert rows(operator(uneven)) == listed
+
+
+def test_over_a_thousand_parts_are_balanced_beside_a_dominant_one(spark, monkeypatch):
+    monkeypatch.setattr(oversampling, "SAMPLES_PER_BLOCK", 100)
+    table = spark.range(9_000).selectExpr(
+        "id", "int(least(id DIV 5, 1200)) AS fold", "id % 5 < 2 AS rare", "array(sin(id), cos(id)) AS features"
+    )
+    added = oversampling.synthetic_minority(table, "id", "features", "rare", by="fold", k=1)
+    expected = [(fold, 1, True) for fold in range(1200)] + [(1200, number, True) for number in range(1, 601)]
+    assert rows(added.select("fold", "sample_no", "rare")) == expected
+
+
 @pytest.mark.parametrize("limit", [0, 150])
 def test_a_dictionary_too_large_to_broadcast_joins_the_same(spark, skewed, monkeypatch, limit):
     names = spark.createDataFrame([("hot", "h"), ("0", "a"), ("1", "b"), ("2", "c"), ("9", "d")], "g STRING, n STRING")
