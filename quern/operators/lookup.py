@@ -43,6 +43,11 @@ class Lookup:
         """A ``local_table`` of a bounded number of ``rows``, which is always broadcast and so needs no measuring."""
         return cls(table, rows, 0)
 
+    @property
+    def small(self) -> bool:
+        """Whether the whole dictionary may be broadcast."""
+        return self.size <= BROADCAST_BYTES
+
     def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner", even_keys: bool = False) -> DataFrame:
         """``facts`` joined to the dictionary, as an ``inner`` or ``left`` join.
 
@@ -51,7 +56,7 @@ class Lookup:
         ``even_keys`` saves the search for those keys where none can be frequent.
         """
         on = list(on)
-        if self.size <= BROADCAST_BYTES:
+        if self.small:
             return facts.join(F.broadcast(self.table), on, how)
         if even_keys:
             return facts.join(self.table.hint("merge"), on, how)
@@ -61,7 +66,7 @@ class Lookup:
         is_hot = key_hash == F.col("_hot")
         hot = Lookup.of(self.table.join(hot_keys, is_hot, "left_semi"))
         # Should even the hot entries be too large, adaptive execution splits the skewed partitions of their join.
-        hot_entries = F.broadcast(hot.table) if hot.size <= BROADCAST_BYTES else hot.table.hint("merge")
+        hot_entries = F.broadcast(hot.table) if hot.small else hot.table.hint("merge")
         hot_facts = facts.join(hot_keys, is_hot, "left_semi").join(hot_entries, on, how)
         other_facts = facts.join(hot_keys, is_hot, "left_anti").join(self.table.hint("merge"), on, how)
         return hot_facts.unionByName(other_facts)
@@ -74,7 +79,7 @@ class Lookup:
         is applied in place; a larger one costs a join and a regrouping of all elements.
         """
         source, result = self.table.columns
-        if self.size <= BROADCAST_BYTES:
+        if self.small:
             ship_package(df.sparkSession)
             entries = self._entries
 

@@ -17,7 +17,7 @@ from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -119,9 +119,9 @@ def materialize_measured(df: DataFrame, **totals: Column) -> tuple[DataFrame, di
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
+def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the duration of a loop."""
-    df.persist()
+    df.persist(level)
     try:
         yield df
     finally:
