@@ -17,7 +17,8 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quern.functions.columns import as_column
@@ -25,10 +26,10 @@ from quern.functions.draws import SEED
 from quern.llm.documents import identity
 from quern.llm.feistel import Permutation
 from quern.llm.ragged import Ragged, run_starts
-from quern.models.matrices import expand_ranges
+from quern.models.matrices import expand_ranges, to_numpy
 from quern.operators.lookup import Lookup
 from quern.operators.ordering import running_totals
-from quern.runtime import ship_package, task_slots
+from quern.runtime import cached, local_table, materialize_measured, ship_package, task_slots
 from quern.sources.storage import arrow_folder, full_uri, list_names, read_bytes, write_bytes
 
 _MANIFEST = "manifest.json"
@@ -91,8 +92,9 @@ def write_token_shards(
     """Write documents whose ``tokens`` are packed as by ``packed_tokens`` to a new folder that all executors reach.
 
     The files depend only on the rows and the parameters, and each appears whole or not at all, so lost tasks can be
-    repeated. ``docs`` is evaluated twice, for the lengths and for the tokens, rather than stored a further time.
-    Tokens are shuffled once, and once more to meet their offsets if those are too many to broadcast.
+    repeated. The tokens are needed twice, for their lengths and to be written; those that do not fit in memory in
+    between are computed again. If the table is stored in ranges of ids they are shuffled once, whatever its size. If
+    its ids are scattered and too many to broadcast, they are shuffled once more to meet their offsets.
 
     A document with NULL or no tokens is just the end token, which also pads the last sequence. Long documents span
     sequences. NULL ids come first, rows that repeat both id and tokens are written once, other columns are ignored,
@@ -105,20 +107,16 @@ def write_token_shards(
     end = end_id.to_bytes(token_bytes, "little")
     ended = F.concat(F.coalesce(as_column(tokens), F.lit(b"")), F.lit(end))
     rows = docs.select(as_column(key).alias("id"), F.explode(F.array(ended)).alias("tokens"))
-    rows = rows.select(identity("id", "tokens").alias("document"), "tokens")
-
-    sizes = rows.select("document", F.octet_length("tokens").alias("bytes")).distinct()
-    stops = Lookup.of(running_totals(sizes, ["document"], ["bytes"]).select("document", "bytes_so_far"))
-    total_bytes = stops.table.agg(F.max("bytes_so_far")).first()[0] or 0
-    manifest = Manifest(total_bytes // token_bytes, token_bytes, end_id, sequence_length, shard_sequences, seed)
-
-    if manifest.sequences:
-        stop, padding = F.col("bytes_so_far"), F.lit(end * (-manifest.tokens % sequence_length))
-        placed = stops.join(rows, ["document"], even_keys=True).select(
-            (stop - F.octet_length("tokens")).alias("start"),
-            F.when(stop == total_bytes, F.concat("tokens", padding)).otherwise(F.col("tokens")).alias("tokens"),
-        )
-        _write_in_slot_order(placed, manifest, full_uri(spark, folder))
+    rows = rows.select(identity("id", "tokens").alias("document"), "tokens").sortWithinPartitions("document")
+
+    # Caching also fixes the partitions, which Spark would cut anew if the cluster grew or shrank between the passes.
+    with cached(rows, StorageLevel.MEMORY_ONLY):
+        placed, total_bytes = _with_starts(rows)
+        manifest = Manifest(total_bytes // token_bytes, token_bytes, end_id, sequence_length, shard_sequences, seed)
+        if padding := end * (-manifest.tokens % sequence_length):
+            placed = placed.union(local_table(spark, [(total_bytes, padding)], placed.schema))
+        if manifest.sequences:
+            _write_in_slot_order(placed, manifest, full_uri(spark, folder))
     write_bytes(spark, f"{folder}/{_MANIFEST}", json.dumps(asdict(manifest), indent=2).encode())
     return manifest
 
@@ -143,6 +141,24 @@ def read_token_shards(spark: SparkSession, folder: str, first_slot: int = 0) ->
     )
 
 
+def _with_starts(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``(start, tokens)`` for documents sorted within their partitions, and the bytes of all distinct ones.
+
+    ``start`` is the offset in the joined documents. It may be NULL where that is just the end of the row before, so
+    that only the first document of each such run needs to be told its offset.
+    """
+    each = rows.select("document", F.spark_partition_id().alias("source"), F.octet_length("tokens").alias("bytes"))
+    sizes = each.groupBy("document", "bytes").agg(F.min("source").alias("source"), F.count("*").alias("copies"))
+    totals = running_totals(sizes, ["document"], ["bytes"]).selectExpr(*sizes.columns, "bytes_so_far - bytes AS start")
+    offsets, measured = materialize_measured(totals, bytes=F.col("bytes"))
+
+    previous_stop = F.lag(F.col("start") + F.col("bytes")).over(Window.partitionBy("source").orderBy("start"))
+    runs = offsets.withColumn("continues", previous_stop.eqNullSafe(F.col("start")) & (F.col("copies") == 1))
+    heads = Lookup.of(runs.where("NOT continues").select("document", "start"))
+    placed = heads.join(rows, ["document"], "left") if heads.small else rows.join(offsets.hint("merge"), "document")
+    return placed.select("start", "tokens"), measured["bytes"]
+
+
 def _write_in_slot_order(placed: DataFrame, manifest: Manifest, uri: str) -> None:
     pieces = placed.mapInArrow(partial(_cut_into_pieces, manifest), "address long, piece binary")
     # Slots are dense, so equal ranges of whole shards are known in advance and need no sampling pass.
@@ -157,10 +173,7 @@ def _write_in_slot_order(placed: DataFrame, manifest: Manifest, uri: str) -> Non
 def _cut_into_pieces(manifest: Manifest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut documents where sequences end, and give each piece its byte address in the shuffled order."""
     stride = manifest.stride
-    for batch in batches:
-        _, firsts = np.unique(batch["start"].to_numpy(), return_index=True)
-        batch = batch.take(firsts) if len(firsts) < len(batch) else batch
-        starts, content = batch["start"].to_numpy(), Ragged.of_bytes(batch["tokens"])
+    for starts, content in _complete_starts(batches):
         spanned = (starts + content.lengths - 1) // stride - starts // stride + 1
         sequences, owners = expand_ranges(starts // stride, spanned), np.repeat(np.arange(len(starts)), spanned)
         cuts = np.maximum(sequences * stride, starts[owners])
@@ -169,6 +182,21 @@ def _cut_into_pieces(manifest: Manifest, batches: Iterator[pa.RecordBatch]) -> I
         yield pa.record_batch({"address": addresses, "piece": pieces.to_binary()})
 
 
+def _complete_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Ragged]]:
+    """The offsets and bytes of each batch's distinct documents; one without a ``start`` follows the row before it."""
+    stop = 0
+    for batch in filter(len, batches):
+        content, told = Ragged.of_bytes(batch["tokens"]), to_numpy(batch["start"].is_valid())
+        within = content.offsets[:-1]
+        shifts = np.append(stop, to_numpy(batch["start"].drop_null()) - within[told])
+        starts = within + shifts[np.cumsum(told)]
+        stop = shifts[-1] + len(content.values)
+        distinct, firsts = np.unique(starts, return_index=True)
+        if len(firsts) < len(batch):
+            starts, content = distinct, Ragged.of_bytes(batch["tokens"].take(firsts))
+        yield starts, content
+
+
 def _write_shards(manifest: Manifest, uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, folder = arrow_folder(uri)
     files.create_dir(folder)

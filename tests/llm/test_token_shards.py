@@ -70,6 +70,27 @@ def test_odd_rows_give_the_same_files_under_any_plan_and_reads_resume(spark, tmp
         assert rows(read_token_shards(spark, str(tmp_path / "a"), slot)) == rows(everything)[slot:]
 
 
+def test_ranges_of_ids_need_one_broadcast_offset_each_and_give_the_same_files(spark, tmp_path, monkeypatch):
+    def recording_join(table: lookup.Lookup, *arguments):
+        if "start" in table.table.columns:
+            told.append(table.rows)
+        return join(table, *arguments)
+
+    told, join = [], lookup.Lookup.join
+    monkeypatch.setattr(lookup.Lookup, "join", recording_join)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 10_000)
+    # Each of two partitions holds two of four ranges, in falling order, and a range is longer than an Arrow batch.
+    ids = "array(3, 1, 2, 0)[int(id DIV 12000)] * 12000 + 11999 - id % 12000 AS doc_id"
+    tokens = "unhex(repeat(lpad(hex(doc_id), 4, '0'), int(doc_id % 4))) AS tokens"
+    docs = spark.range(48_000, numPartitions=2).selectExpr(ids).selectExpr("doc_id", tokens)
+    for name, table in {"ranges": docs, "scattered": docs.repartition(3, "doc_id")}.items():
+        write_token_shards(table, str(tmp_path / name), end_id=0xFFFF, sequence_length=64, shard_sequences=500)
+    assert told == [4]
+    assert shard_bytes(tmp_path / "ranges") == shard_bytes(tmp_path / "scattered")
+    stream = b"".join(frame(read_token_shards(spark, str(tmp_path / "ranges")), "sequence").tokens)
+    assert stream == b"".join(key.to_bytes(2) * (key % 4) + b"\xff\xff" for key in range(48_000))
+
+
 def test_an_empty_table_leaves_only_a_manifest_and_a_used_folder_is_refused(spark, tmp_path):
     assert write_token_shards(token_table(spark, []), str(tmp_path), end_id=0).shards == 0
     assert read_token_shards(spark, str(tmp_path)).count() == 0
