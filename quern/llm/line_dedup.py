@@ -4,7 +4,8 @@ A hash rolls over the hashes of each two adjacent lines, and a chunk ends where
 That depends on nearby lines alone, so the inside of a passage is cut alike wherever it stands. Its edges need help,
 since most passages are only a few lines long. A line that the corpus holds once cannot be part of a repeat, so it ends
 a chunk too. And as a passage may stand next to another repeat, such as a footer, the lines are cut a second time, with
-further ends wherever two neighbours differ in how often they occur.
+further ends wherever two neighbours differ in how often they occur. A short excerpt of a longer repeat may still be
+cut unlike its source, so a chunk is also compared with the place where its lines first stood.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ from quern.llm.documents import identity, with_findings
 from quern.operators.lookup import Lookup
 from quern.runtime import materialize
 
+_SPAN = ["document", "first", "last"]
+# Per unit of radius. Longer excerpts have cuts in common with their source, and the bound keeps the spans that many
+# documents propose in one source proportional to its length.
+_EXCERPT_LINES = 8
+
 
 def remove_repeated_chunks(
     docs: DataFrame,
@@ -41,7 +47,8 @@ def remove_repeated_chunks(
 
     def columns(gone: Column) -> dict[str, Column]:
         def remainder(lines: Column) -> Column:
-            return _joined(lines, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone))
+            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+            return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
         shortened = F.when(gone.isNotNull(), _from_lines(as_column(text), remainder)).otherwise(as_column(text))
         return {text: shortened, **({"removed_lines": F.zeroifnull(F.array_size(gone))} if report else {})}
@@ -50,13 +57,17 @@ def remove_repeated_chunks(
         raise ValueError("radius must be at least 1.")
     texts = docs.select(identity(key, text).alias("document"), as_column(text).alias("text"))
     chunks = materialize(_chunks(_shared_lines(texts, paragraph_words), radius))
-    repeats = chunks.join(_first_occurrences(texts, chunks), chunks.columns, "left_anti")
+    compared = chunks.select(_SPAN).union(_likely_sources(chunks, _EXCERPT_LINES * radius))
+    repeats = chunks.join(_first_occurrences(texts, compared), _SPAN, "left_anti")
     numbers = repeats.select("document", F.explode(F.sequence("first", "last")).alias("number"))
     return with_findings(docs, Lookup.of(numbers.groupBy("document").agg(F.collect_set("number"))), key, text, columns)
 
 
 def _shared_lines(texts: DataFrame, paragraph_words: int | None) -> DataFrame:
-    """The lines whose hash has ``copies`` elsewhere, with their ``number`` and ``ordinal`` among the non-blank."""
+    """The lines whose hash has ``copies`` elsewhere, with their ``number`` and ``ordinal`` among the non-blank.
+
+    ``origin`` is the document and number of the earliest copy.
+    """
 
     def describe(line: Column, number: Column) -> Column:
         long = F.substring_index(F.trim(line), " ", paragraph_words) != F.trim(line) if paragraph_words else False
@@ -66,13 +77,18 @@ def _shared_lines(texts: DataFrame, paragraph_words: int | None) -> DataFrame:
     described = F.array_compact(F.transform(F.split("text", "\n"), describe))
     lines = texts.select("document", F.posexplode(described).alias("ordinal", "line"))
     lines = materialize(lines.select("document", "ordinal", "line.*"))
-    place = F.xxhash64("document", "ordinal")
-    counted = lines.groupBy("hash").agg(F.count("*").alias("copies"), (F.min(place) != F.max(place)).alias("shared"))
+    origin, latest = (end(F.struct("document", "number")) for end in (F.min, F.max))
+    summary = F.count("*").alias("copies"), origin.alias("origin"), (origin != latest).alias("shared")
+    counted = lines.groupBy("hash").agg(*summary)
     return Lookup.of(counted.where("shared").drop("shared")).join(lines, ["hash"]).distinct()
 
 
 def _chunks(lines: DataFrame, radius: int) -> DataFrame:
-    """``(document, first, last)``: the numbers of the first and last line of each chunk. Chunks may overlap."""
+    """``(document, first, last, source)``: the numbers of the first and last line of each chunk. Chunks may overlap.
+
+    No copy of a chunk can precede the origin of any of its lines. ``source`` is the earliest place which that leaves,
+    as a document and a ``shift`` of the line numbers.
+    """
     in_order = Window.partitionBy("document").orderBy("ordinal")
 
     def cut(gap: Column) -> Column:
@@ -90,9 +106,16 @@ def _chunks(lines: DataFrame, radius: int) -> DataFrame:
     cuts = gaps.withColumns({name: cut(F.col(name)) for name in cuttings})
     starts = F.array(*(F.max(name).over(in_order) for name in cuttings), "number")
     members = cuts.withColumn("starts", starts).select("*", F.posexplode("starts").alias("cutting", "first"))
-    extent = F.max("number").alias("last"), F.bool_or("long").alias("long")
+    source = F.struct("origin.document", (F.col("origin.number") - F.col("number")).alias("shift"))
+    extent = F.max("number").alias("last"), F.bool_or("long").alias("long"), F.max(source).alias("source")
     chunks = members.groupBy("document", "cutting", "first").agg(*extent)
-    return chunks.where("last > first OR long").select("document", "first", "last").distinct()
+    return chunks.where("last > first OR long").select(*_SPAN, "source").distinct()
+
+
+def _likely_sources(chunks: DataFrame, most_lines: int) -> DataFrame:
+    """The spans that short chunks may have been taken from. They are only compared, never removed."""
+    spans = chunks.selectExpr("source.document", "first + source.shift AS first", "last + source.shift AS last")
+    return spans.where(f"first >= 0 AND last - first < {most_lines}")
 
 
 def _first_occurrences(texts: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -103,11 +126,12 @@ def _first_occurrences(texts: DataFrame, chunks: DataFrame) -> DataFrame:
 
     def contents(lines: Column) -> Column:
         def content(span: Column) -> Column:
-            return span.withField("content", _joined(lines, F.sequence(span["first"], span["last"])))
+            own = F.slice(lines, span["first"] + 1, span["last"] - span["first"] + 1)
+            return span.withField("content", F.array_join(own, "\n"))
 
         return F.transform("spans", content)
 
-    spans = Lookup.of(chunks.groupBy("document").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    spans = Lookup.of(chunks.groupBy("document").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
     holders = spans.join(texts, ["document"], even_keys=True)
     spelled = holders.select("document", F.inline(_from_lines(F.col("text"), contents)))
     return spelled.groupBy("content").agg(F.min(F.struct(*chunks.columns)).alias("place")).select("place.*")
@@ -116,7 +140,3 @@ def _first_occurrences(texts: DataFrame, chunks: DataFrame) -> DataFrame:
 def _from_lines(text: Column, derive: Callable[[Column], Column]) -> Column:
     """``derive(lines)``, with the text split only once however often the lines are used."""
     return F.transform(F.array(F.split(text, "\n")), derive)[0]
-
-
-def _joined(lines: Column, numbers: Column) -> Column:
-    return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")

@@ -1,6 +1,6 @@
 """Removal of repeated chunks of lines."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
@@ -49,12 +49,23 @@ def one_by_one(texts: dict[int, str]) -> list[tuple]:
         return set(pairwise(at for at, gap in enumerate(gaps) if gap is None or at in lowest))
 
     counts = Counter(line for text in texts.values() for line in text.split("\n"))
+    origins, cut, sources = {}, {}, defaultdict(set)
+    for key, text in sorted(texts.items()):
+        own = text.split("\n")
+        places = [origins.setdefault(line, (key, at)) for at, line in enumerate(own)]
+        spans = chunks(own, False) | chunks(own, True) | set(pairwise(range(len(own) + 1)))
+        cut[key] = {(first, stop) for first, stop in spans if stop - first > 1 or len(own[first].split()) > 50}
+        for first, stop in cut[key]:
+            source, start = max((source, at - offset) for offset, (source, at) in enumerate(places[first:stop]))
+            if start >= 0 and stop - first <= 8:
+                sources[source].add((start, start + stop - first))
+
     seen, result = set(), []
     for key, text in sorted(texts.items()):
         own, gone = text.split("\n"), set()
-        for first, stop in sorted(chunks(own, False) | chunks(own, True) | set(pairwise(range(len(own) + 1)))):
+        for first, stop in sorted(cut[key] | sources[key]):
             chunk = tuple(own[first:stop])
-            if chunk in seen and (len(chunk) > 1 or len(chunk[0].split()) > 50):
+            if chunk in seen and (first, stop) in cut[key]:
                 gone.update(range(first, stop))
             seen.add(chunk)
         result.append((key, "\n".join(line for at, line in enumerate(own) if at not in gone), len(gone)))
@@ -81,6 +92,14 @@ def test_a_passage_is_told_apart_from_the_footer_beside_it(spark):
     assert cleaned(spark, texts) == [texts[0], *([text[0], text[-1]] for text in texts[1:])]
 
 
+def test_an_excerpt_goes_even_where_its_source_is_cut_differently(spark):
+    source = lines("source", 12)
+    excerpts = [[prose(at, 5), *source[at : at + 2]] for at in range(11)]
+    reordered = [[source[11], source[0]], [source[1], source[0]], [source[5], source[7]]]
+    expected = [source, *(excerpt[:1] for excerpt in excerpts), *reordered]
+    assert cleaned(spark, [source, *excerpts, *reordered]) == expected
+
+
 def test_cuts_fall_back_into_step_after_an_insertion(spark):
     passage = lines("passage", 200)
     changed = [*passage[:100], "inserted", *passage[100:]]
