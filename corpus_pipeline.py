@@ -42,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no benchmark item, not even a lightly edited one."""
+    """The documents that hold no benchmark item and no passage of one, not even a lightly edited one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

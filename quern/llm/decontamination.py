@@ -1,14 +1,15 @@
-"""Finding benchmark items in documents, copied as they are or with some words edited.
+"""Finding benchmark items in documents, whole or in part, copied as they are or with some words edited.
 
-Windows of an item's length are embedded by random walks, sampled keys name the items that a window may hold, and the
-exact edit distance decides. Texts are compared word by word, without regard to case, spacing and punctuation.
+The patterns are the items and overlapping pieces of them. Windows of a pattern's length are embedded by random walks,
+sampled keys name the patterns that a window may hold, and the exact edit distance decides. Texts are compared word by
+word, without regard to case, spacing and punctuation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -21,12 +22,13 @@ from quern.functions.draws import SEED
 from quern.functions.hashing import combine
 from quern.llm.cgk import PADDING, Sketcher, best_alignment
 from quern.llm.documents import unused_name
-from quern.llm.ragged import Ragged, run_starts
+from quern.llm.ragged import Ragged, portions, run_starts
 from quern.llm.texts import Words, map_batches, text_portions, whole_text
 from quern.models.matrices import expand_ranges
 from quern.runtime import materialize
 
 _CELLS_AT_ONCE = 2**21
+_PAIRS_AT_ONCE = 2**18
 _LONGEST_GRAM = 3
 _MATCH_FIELDS = ["edits", "item_id", "item_words", "start", "stop"]
 _MATCHES = f"array<struct<{', '.join(f'{name}: long' for name in _MATCH_FIELDS)}>>"
@@ -36,11 +38,14 @@ _MATCHES = f"array<struct<{', '.join(f'{name}: long' for name in _MATCH_FIELDS)}
 class Matching:
     """What counts as a match, and how it is searched.
 
-    A passage matches if at most ``edit_rate`` times the item's words must be replaced, inserted or deleted. Exact
-    copies are always found, passages at that limit with probability ``recall`` or more, and nothing beyond it is
-    reported. Items under ``min_words`` words would match by chance and are ignored. An index holds about
-    ``index_words`` words, which bounds what is broadcast; a larger benchmark takes a pass over the corpus per index,
-    and the corpus is stored between them.
+    A passage matches an item, or a piece of ``piece_words`` words of it, if at most ``edit_rate`` times those words
+    must be replaced, inserted or deleted. Exact copies of an item or of any ``run_words`` words in a row are always
+    found, passages at the limit with probability ``recall`` or more, and nothing beyond it is reported.
+
+    Items under ``min_words`` words would match by chance and are ignored.
+
+    An index holds about ``index_words`` words, those of the pieces included, which bounds what is broadcast; a larger
+    benchmark takes a pass over the corpus per index, and the corpus is stored between them.
     """
 
     edit_rate: float = 0.2
@@ -48,10 +53,23 @@ class Matching:
     min_words: int = 8
     index_words: int = 1_000_000
     seed: int = SEED
+    piece_words: int = 16
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate < 0.5 and 0 < self.recall < 1 and self.min_words > 0):
             raise ValueError("Expected an edit rate below one half, a recall below 1, and items of at least a word.")
+        if self.piece_words < 1:
+            raise ValueError("Expected pieces of at least a word.")
+
+    @property
+    def run_words(self) -> int:
+        """The fewest words in a row that bring a passage within the edits allowed for a piece."""
+        return self.piece_words - int(self.edits(self.piece_words))
+
+    def piece_starts(self, length: int) -> list[int]:
+        """Where the pieces of an item start: so closely that every run of ``run_words`` words lies within one."""
+        last = length - self.piece_words
+        return [*range(0, last, self.piece_words - self.run_words + 1), last] if last > 0 else []
 
     def edits(self, length: int | np.ndarray) -> np.ndarray:
         """The edits allowed for items of this many words."""
@@ -67,6 +85,8 @@ def find_matches(
     from 0, to before ``stop``. Whole texts are searched where they lie, without a shuffle. NULL and empty texts match
     nothing, NULL ids are reported as they are, repeated documents each get their matches while a repeated item counts
     once, other columns are ignored, and an empty table on either side gives no rows.
+
+    ``edits`` is always the distance to the whole item, so it exceeds the allowed edits where only a piece matches.
     """
     searched, matches = _with_matches(docs.select(as_column(key), as_column(text)), benchmark, matching, text)
     # Before a plain inline the optimizer would put a filter that searches a second time.
@@ -115,21 +135,25 @@ class _Postings:
         found = self.lists.take(rows[places])
         return places[found.owners], found.values
 
+    def known(self, keys: np.ndarray) -> np.ndarray:
+        """The places in ``keys`` that have a list."""
+        return np.flatnonzero(self._index.get_indexer(keys) >= 0)
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
 
 
 class ItemIndex:
-    """Benchmark items by their keys, in one table for each length in words."""
+    """Benchmark items and their pieces by their keys, in one table for each length in words."""
 
     def __init__(self, ids: Sequence[int | None], words: Ragged, matching: Matching):
         self.ids, self.words, self.matching = pa.array(ids, pa.int64()), words, matching
-        lengths, owners = words.lengths, words.owners
+        self.items, self.patterns = _patterns(words, matching)
+        lengths = self.patterns.lengths
         self.gram = int((lengths // (matching.edits(lengths) + 1)).min(initial=_LONGEST_GRAM))
-        grams = _grams(words.values, self.gram)
-        whole = np.flatnonzero(owners[: len(grams)] == owners[self.gram - 1 :])
-        self.lengths_by_gram = _Postings.of(grams[whole], lengths[owners[whole]])
+        self.patterns_by_gram = _Postings.of(*_inner_grams(self.patterns, self.gram)[:2])
+        self.patterns_by_run = _Postings.of(*_inner_grams(self.patterns, matching.run_words)[:2])
         self.tables = {length: self._table(length) for length in np.unique(lengths).tolist()}
 
     def matches(self, texts: pa.Array) -> Iterator[pa.Array]:
@@ -142,55 +166,109 @@ class ItemIndex:
     def search(self, content: Ragged) -> Iterator[tuple[int, ...]]:
         """The row, item, item length, edits and span of characters of each match in some UTF-8 texts."""
         words = Words.of(content)
-        offsets = words.hashes.offsets
-        for (row, item), (first, last) in self._candidates(words.hashes).items():
-            pattern = self.words[item]
-            allowed = self.matching.edits(len(pattern))
-            reach = len(pattern) + allowed
-            low, high = max(first - reach, offsets[row]), min(last + len(pattern) + reach, offsets[row + 1])
-            edits, start, stop = best_alignment(pattern, words.hashes.values[low:high])
-            if edits <= allowed:
-                span = np.array([words.starts[low + start], words.stops[low + stop - 1]])
-                yield row, item, len(pattern), edits, *(span - words.characters.offsets[row])
+        for (row, item), spans in self._candidates(words.hashes).items():
+            align = partial(self._align, words.hashes, row)
+            firsts, lasts = zip(*spans.values())
+            whole, edits, start, stop = align(self.words[item], min(firsts), max(lasts))
+            if not whole:
+                if not any(align(self.patterns[pattern], *span)[0] for pattern, span in spans.items()):
+                    continue
+                # Unrelated words before a part cost the same as missing ones. Aligning backwards leaves them out.
+                _, after, before = best_alignment(self.words[item][::-1], words.hashes.values[start:stop][::-1])
+                start, stop = stop - before, stop - after
+            span = np.array([words.starts[start], words.stops[stop - 1]])
+            yield row, item, len(self.words[item]), edits, *(span - words.characters.offsets[row])
+
+    def _align(self, texts: Ragged, row: int, pattern: np.ndarray, first: int, last: int) -> tuple[bool, int, int, int]:
+        """Whether the best passage around the windows ``first`` to ``last`` matches, its edits, start and stop."""
+        allowed = self.matching.edits(len(pattern))
+        reach = len(pattern) + allowed
+        low, high = max(first - reach, texts.offsets[row]), min(last + len(pattern) + reach, texts.offsets[row + 1])
+        edits, start, stop = best_alignment(pattern, texts.values[low:high])
+        return edits <= allowed, edits, low + start, low + stop
 
     def _table(self, length: int) -> tuple[Sketcher, _Postings]:
-        matching, items = self.matching, np.flatnonzero(self.words.lengths == length)
+        matching, patterns = self.matching, np.flatnonzero(self.patterns.lengths == length)
         sketcher = Sketcher.reaching(matching.recall, length, int(matching.edits(length)), matching.seed)
-        keys = np.concatenate([keys for *_, keys in _window_keys(sketcher, self.words, self.words.offsets[items])])
-        return sketcher, _Postings.of(keys.ravel(), np.repeat(items, keys.shape[1]))
-
-    def _candidates(self, texts: Ragged) -> dict[tuple[int, int], list[int]]:
-        """For each text and item that share a key, the first and last window in which they do."""
-        spans = {}
-        for length, starts in self._possible_windows(texts.values):
-            sketcher, table = self.tables[length]
-            for some, rows, keys in _window_keys(sketcher, texts, starts):
-                places, items = table.find(keys.ravel())
-                windows, items = np.divmod(np.unique(places // keys.shape[1] * len(self.ids) + items), len(self.ids))
-                for row, item, start in zip(rows[windows].tolist(), items.tolist(), some[windows].tolist()):
-                    spans.setdefault((row, item), [start, start])[1] = start
-        return spans
-
-    def _possible_windows(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each item length, the starts of the windows that are worth embedding. No match is lost here.
-
-        An edit spoils at most ``gram`` of an item's runs of ``gram`` words, so a match must hold the rest of them.
-        Counting the runs that any item of that length has rules out almost all windows of a clean text.
+        starts = self.patterns.offsets[patterns]
+        keys = np.concatenate([keys for *_, keys in _window_keys(sketcher, self.patterns, starts)])
+        return sketcher, _Postings.of(keys.ravel(), np.repeat(patterns, keys.shape[1]))
+
+    def _candidates(self, texts: Ragged) -> dict[tuple[int, int], dict[int, tuple[int, int]]]:
+        """For each text and item, the patterns that share a key with the text, and the first and last such window."""
+        found = {}
+        for rows, patterns, starts in self._shared_keys(texts):
+            for row, item, pattern, start in np.column_stack([rows, self.items[patterns], patterns, starts]).tolist():
+                spans = found.setdefault((row, item), {})
+                first, last = spans.get(pattern, (start, start))
+                spans[pattern] = min(first, start), max(last, start)
+        return found
+
+    def _shared_keys(self, texts: Ragged) -> Iterator[tuple[np.ndarray, ...]]:
+        """Texts, patterns and window starts that share a run of words, which leaves nothing to chance, or a key."""
+        runs, rows, starts = _inner_grams(texts, self.matching.run_words)
+        windows, patterns = self.patterns_by_run.find(runs)
+        yield rows[windows], patterns, starts[windows]
+        count = len(self.patterns)
+        for starts, patterns in self._possible_windows(texts.values):
+            lengths = self.patterns.lengths[patterns]
+            possible = _Postings.of(starts * count + patterns, patterns)
+            for length in np.unique(lengths).tolist():
+                sketcher, table = self.tables[length]
+                for some, rows, keys in _window_keys(sketcher, texts, np.unique(starts[lengths == length])):
+                    places, named = table.find(keys.ravel())
+                    windows = places // keys.shape[1]
+                    kept = possible.known(some[windows] * count + named)
+                    windows, named = np.divmod(np.unique(windows[kept] * count + named[kept]), count)
+                    yield rows[windows], named, some[windows]
+
+    def _possible_windows(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of the start of a window that is worth embedding and a pattern it may hold. No match is lost here.
+
+        An edit spoils at most ``gram`` of a pattern's runs of ``gram`` words, so a match must hold the rest of them.
+        Counting them rules out almost all windows of a clean text, and the keys that others share by chance.
         """
-        places, lengths = self.lengths_by_gram.find(_grams(words, self.gram))
-        order = np.argsort(lengths, kind="stable")
-        places, lengths = places[order], lengths[order]
-        edits = self.matching.edits(lengths)
-        needed = lengths - self.gram + 1 - edits * self.gram
-        last = np.arange(len(places)) + needed - 1
-        enough = last < np.searchsorted(lengths, lengths, "right")
-        earliest = np.maximum(places.take(last, mode="clip") + self.gram - lengths - edits, 0)
-        dense = enough & (earliest <= places)
-        for length in np.unique(lengths[dense]).tolist():
-            chosen = dense & (lengths == length)
-            latest = places[chosen]
-            firsts = np.maximum(earliest[chosen], np.append(0, latest[:-1] + 1))
-            yield length, expand_ranges(firsts, latest - firsts + 1)
+        for places, patterns in self._shared_grams(words):
+            lengths = self.patterns.lengths[patterns]
+            edits = self.matching.edits(lengths)
+            needed = lengths - self.gram + 1 - edits * self.gram
+            last = np.arange(len(places)) + needed - 1
+            enough = last < np.searchsorted(patterns, patterns, "right")
+            earliest = np.maximum(places.take(last, mode="clip") + self.gram - lengths - edits, 0)
+            dense = enough & (earliest <= places)
+            latest, patterns = places[dense], patterns[dense]
+            firsts = np.maximum(earliest[dense], np.where(run_starts(patterns), 0, np.roll(latest, 1) + 1))
+            yield expand_ranges(firsts, latest - firsts + 1), patterns.repeat(latest - firsts + 1)
+
+    def _shared_grams(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a place and a pattern that has the gram there, by pattern and place, for some patterns at a time."""
+        grams = _grams(words, self.gram)
+        known = self.patterns_by_gram.known(grams)
+        places = _Postings.of(grams[known], known)
+        numbers, patterns = self.patterns_by_gram.find(places.keys)
+        shared = _Postings.of(patterns, numbers)
+        pairs = Ragged(places.lists.lengths[shared.lists.values], shared.lists.offsets).sums()
+        for some in portions(pairs, _PAIRS_AT_ONCE):
+            found = shared.lists.part(some).substitute(places.lists)
+            patterns = shared.keys[some].repeat(found.lengths)
+            yield found.values[np.lexsort((found.values, patterns))], patterns
+
+
+def _patterns(words: Ragged, matching: Matching) -> tuple[np.ndarray, Ragged]:
+    """The item and the words of every pattern."""
+    cuts = []
+    for item, length in enumerate(words.lengths.tolist()):
+        cuts.append((item, 0, length))
+        cuts.extend((item, start, matching.piece_words) for start in matching.piece_starts(length))
+    items, starts, lengths = np.array(cuts, np.int64).reshape(-1, 3).T
+    return items, Ragged.of_lengths(words.values[expand_ranges(words.offsets[items] + starts, lengths)], lengths)
+
+
+def _inner_grams(sequences: Ragged, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, sequence and start of every run of ``size`` symbols that lies within one sequence."""
+    grams, owners = _grams(sequences.values, size), sequences.owners
+    starts = np.flatnonzero(owners[: len(grams)] == owners[size - 1 :])
+    return grams[starts], owners[starts], starts
 
 
 def _grams(words: np.ndarray, size: int) -> np.ndarray:
@@ -233,6 +311,7 @@ def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[ItemIndex]:
     for row in benchmark.select(F.col("item_id").cast("long"), words).toLocalIterator():
         if (length := len(row.words) // 8) < matching.min_words:
             continue
+        length += len(matching.piece_starts(length)) * matching.piece_words
         if rows and held + length > matching.index_words:
             yield index(rows)
             rows, held = [], 0

@@ -39,6 +39,11 @@ def plain_distance(pattern: list, text: list, anywhere: bool = True) -> int:
     return min(costs) if anywhere else costs[-1]
 
 
+def plain_match(item: list, text: list, matching: Matching = Matching()) -> bool:
+    pieces = [item[start : start + matching.piece_words] for start in matching.piece_starts(len(item))]
+    return any(plain_distance(pattern, text) <= matching.edits(len(pattern)) for pattern in [item, *pieces])
+
+
 def edited(item: str, edits: int, draw: random.Random) -> str:
     copy = item.split()
     for _ in range(edits):
@@ -75,6 +80,28 @@ def test_passages_at_the_edit_limit_reach_the_target_recall():
     assert all(row == item for row, item in found) and len(found) >= matching.recall * len(items)
 
 
+def search(items: list[str], texts: list[str]) -> dict[tuple[int, int], tuple[int, str]]:
+    index = ItemIndex(range(len(items)), Words.of(Ragged.of_bytes(pa.array(items))).hashes, Matching())
+    found = index.search(Ragged.of_bytes(pa.array(texts)))
+    return {(row, item): (edits, texts[row][start:stop]) for row, item, _, edits, start, stop in found}
+
+
+@pytest.mark.parametrize("around", ["", prose("around", 20)], ids=["alone", "within"])
+def test_any_thirteen_words_of_an_item_match_and_twelve_do_not(around):
+    item = prose("item", 101)
+    runs, shorter = ([" ".join(item.split()[at : at + size]) for at in range(102 - size)] for size in (13, 12))
+    found = search([item], [f"{around} {run} {around}" for run in runs + shorter])
+    assert found == {(row, 0): (101 - 13, run) for row, run in enumerate(runs)}
+
+
+def test_an_edited_part_of_an_item_matches():
+    item = prose("item", 200)
+    part = " ".join("changed" if at % 8 == 4 else word for at, word in enumerate(item.split()[70:110]))
+    text = f"{prose('before', 30)} {part} {prose('after', 30)}"
+    edits, passage = search([item], [text])[0, 0]
+    assert part in passage and edits == plain_distance(words(item), words(text))
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(edit_rate=0.3, index_words=100)])
 def test_matches_are_those_of_a_comparison_of_all_pairs(spark, matching):
     draw = random.Random(1)
@@ -82,7 +109,7 @@ def test_matches_are_those_of_a_comparison_of_all_pairs(spark, matching):
     passages = [edited(items[key % 10], key // 10, draw) for key in range(90)]
     texts = {key: f"{prose(-key, key % 4)} {copy} {prose(key + 99, key % 3)}" for key, copy in enumerate(passages)}
     distances = [(key, at, plain_distance(words(items[at]), words(texts[key]))) for key in texts for at in items]
-    expected = [match for match in distances if match[2] <= matching.edits(len(words(items[match[1]])))]
+    expected = [match for match in distances if plain_match(words(items[match[1]]), words(texts[match[0]]), matching)]
     found = find_matches(documents(spark, texts.items()), benchmark(spark, items.items()), matching)
     assert 30 < len(expected) < 90 and rows(found.select("doc_id", "item_id", "edits")) == expected
 
@@ -94,15 +121,17 @@ def test_the_job_flags_every_copied_item_and_only_true_matches(spark, tables):
     assert len(result) == len(texts) and copied and result.contaminated[copied].all()
     for row in result.query("contaminated").itertuples():
         passage, item = words(texts[row.Index][int(row.start) : int(row.stop)]), words(items[row.item_id])
-        assert plain_distance(item, passage, anywhere=False) == row.edits <= len(item) // 5
+        assert plain_distance(item, passage, anywhere=False) == row.edits
+        assert row.edits <= len(item) // 5 or plain_match(item, passage)
 
 
 def test_odd_rows_and_items(spark):
     item, other = prose("item", 30), "Ünïcode " + prose("other", 12)
     halves = " ".join(item.split()[:15]), " ".join(item.split()[15:])
-    clean = [*enumerate(ODD_TEXTS), (50, halves[0]), (51, halves[1]), (None, "harmless"), (60, "too short")]
+    scraps = " ".join(item.split()[:12]), " ".join(item.split()[12:24])
+    clean = [*enumerate(ODD_TEXTS), (50, scraps[0]), (51, scraps[1]), (None, "harmless"), (60, "too short")]
     long = f"{prose('before', 100_000)} {item} {prose('after', 9)} {other.upper()}"
-    dirty = [(None, item), (60, item.replace(" ", ",\n ")), (61, item), (61, item), (62, long)]
+    dirty = [(None, item), (60, item.replace(" ", ",\n ")), (61, item), (61, item), (62, long), *enumerate(halves, 63)]
     docs = with_clashing_columns(local_table(spark, clean + dirty, "doc_id BIGINT, text STRING").coalesce(1))
     items = benchmark(spark, [(1, item), (1, item), (None, other), (3, None), (4, ""), (5, "too short")])
 
@@ -110,7 +139,7 @@ def test_odd_rows_and_items(spark):
     assert rows(kept.select("doc_id", "text")) == rows(documents(spark, clean))
     assert_clashing_columns_kept(kept)
     flagged = flag_contaminated(docs, items).where("contaminated").select("doc_id", "matched_items")
-    assert rows(flagged) == [(None, 1), (60, 1), (61, 1), (61, 1), (62, 2)]
+    assert rows(flagged) == [(None, 1), (60, 1), (61, 1), (61, 1), (62, 2), (63, 1), (64, 1)]
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(clean + dirty)
     assert flag_contaminated(documents(spark, []), items).count() == 0
 

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from quern.runtime import materialize
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import frame, stored
 
@@ -41,6 +42,19 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tab
     assert [list(tokens) for tokens in result.ids] == [rank_library.encode_ordinary(text) for text in final.text]
 
 
+def test_an_item_is_caught_after_line_dedup_took_its_inner_lines(spark, tmp_path):
+    # The item and the documents are made up for the test.
+    lines = [prose(("line", at), length) for at, length in enumerate([20, 30, 30, 10])]
+    item = "\n".join(lines)
+    pd.DataFrame({"item_id": [0], "text": [item]}).to_parquet(tmp_path / "benchmark.parquet")
+    holders = [(key, f"{prose(('before', key), 30)} {item} {prose(('after', key), 30)}") for key in range(3)]
+    docs = documents(spark, [*holders, (3, prose("clean", 90))])
+
+    cut = materialize(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)))
+    assert [lines[1] in text for text in frame(cut, "doc_id").text] == [True, False, False, False]
+    assert list(frame(corpus_pipeline.drop_benchmark_leaks(spark, cut, str(tmp_path)), "doc_id").index) == [3]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, small_tables, name, stage):
     odd = with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, None)]))
