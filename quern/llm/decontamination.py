@@ -14,6 +14,7 @@ from functools import cached_property, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -42,7 +43,8 @@ class Matching:
     must be replaced, inserted or deleted. Exact copies of an item or of any ``run_words`` words in a row are always
     found, passages at the limit with probability ``recall`` or more, and nothing beyond it is reported.
 
-    Items under ``min_words`` words would match by chance and are ignored.
+    Items under ``min_words`` words would match by chance if edited, so their letters and digits must be copied exactly.
+    With fewer than ``min_characters`` of those, they must also make up the whole text.
 
     An index holds about ``index_words`` words, those of the pieces included, which bounds what is broadcast; a larger
     benchmark takes a pass over the corpus per index, and the corpus is stored between them.
@@ -54,12 +56,13 @@ class Matching:
     index_words: int = 1_000_000
     seed: int = SEED
     piece_words: int = 16
+    min_characters: int = 20
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate < 0.5 and 0 < self.recall < 1 and self.min_words > 0):
             raise ValueError("Expected an edit rate below one half, a recall below 1, and items of at least a word.")
-        if self.piece_words < 1:
-            raise ValueError("Expected pieces of at least a word.")
+        if self.piece_words < 1 or self.min_characters < 1:
+            raise ValueError("Expected pieces of at least a word, and a floor of at least a character.")
 
     @property
     def run_words(self) -> int:
@@ -144,11 +147,45 @@ class _Postings:
         return pd.Index(self.keys)
 
 
+class _ShortItems:
+    """Items that are compared letter by letter, which also finds them in scripts that leave no space between words."""
+
+    def __init__(self, letters: Ragged, floor: int):
+        self.letters, self.floor = letters, floor
+        grams, items, starts = _inner_grams(letters, floor)
+        opening = starts == letters.offsets[items]
+        self.by_opening = _Postings.of(grams[opening], items[opening])
+        self.by_whole_text = {}
+        for item in np.flatnonzero((letters.lengths > 0) & (letters.lengths < floor)).tolist():
+            self.by_whole_text.setdefault(letters[item].tobytes(), []).append(item)
+
+    def search(self, words: Words) -> Iterator[tuple[int, ...]]:
+        """The row, item and span of characters of the first copy of each item in each text."""
+        texts, positions = words.letters()
+        found = {}
+        for row in np.flatnonzero(texts.lengths < self.floor).tolist():
+            for item in self.by_whole_text.get(texts[row].tobytes(), ()):
+                found[row, item] = texts.offsets[row]
+        grams, rows, starts = _inner_grams(texts, self.floor)
+        windows, items = self.by_opening.find(grams)
+        for row, item, start in zip(rows[windows].tolist(), items.tolist(), starts[windows].tolist()):
+            rest, pattern = texts.values[start : texts.offsets[row + 1]], self.letters[item]
+            if (row, item) not in found and np.array_equal(rest[: len(pattern)], pattern):
+                found[row, item] = start
+        for (row, item), start in found.items():
+            first, last = positions[[start, start + len(self.letters[item]) - 1]] - words.characters.offsets[row]
+            yield row, item, first, last + 1
+
+
 class ItemIndex:
-    """Benchmark items and their pieces by their keys, in one table for each length in words."""
+    """Benchmark items and their pieces by their keys, in one table for each length in words.
 
-    def __init__(self, ids: Sequence[int | None], words: Ragged, matching: Matching):
+    Items under ``min_words`` words are found by their ``letters``, which are empty for the others.
+    """
+
+    def __init__(self, ids: Sequence[int | None], words: Ragged, matching: Matching, letters: Ragged | None = None):
         self.ids, self.words, self.matching = pa.array(ids, pa.int64()), words, matching
+        self.short = _ShortItems(letters, matching.min_characters) if letters and len(letters.values) else None
         self.items, self.patterns = _patterns(words, matching)
         lengths = self.patterns.lengths
         self.gram = int((lengths // (matching.edits(lengths) + 1)).min(initial=_LONGEST_GRAM))
@@ -166,6 +203,8 @@ class ItemIndex:
     def search(self, content: Ragged) -> Iterator[tuple[int, ...]]:
         """The row, item, item length, edits and span of characters of each match in some UTF-8 texts."""
         words = Words.of(content)
+        for row, item, *span in self.short.search(words) if self.short else ():
+            yield row, item, len(self.words[item]), 0, *span
         for (row, item), spans in self._candidates(words.hashes).items():
             align = partial(self._align, words.hashes, row)
             firsts, lasts = zip(*spans.values())
@@ -258,8 +297,9 @@ def _patterns(words: Ragged, matching: Matching) -> tuple[np.ndarray, Ragged]:
     """The item and the words of every pattern."""
     cuts = []
     for item, length in enumerate(words.lengths.tolist()):
-        cuts.append((item, 0, length))
-        cuts.extend((item, start, matching.piece_words) for start in matching.piece_starts(length))
+        if length >= matching.min_words:
+            cuts.append((item, 0, length))
+            cuts.extend((item, start, matching.piece_words) for start in matching.piece_starts(length))
     items, starts, lengths = np.array(cuts, np.int64).reshape(-1, 3).T
     return items, Ragged.of_lengths(words.values[expand_ranges(words.offsets[items] + starts, lengths)], lengths)
 
@@ -301,17 +341,20 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, tex
 def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[ItemIndex]:
     """At least one index. The items arrive a partition at a time, and an index is let go once it is broadcast."""
 
+    def sequences(rows: list[Row], column: str) -> Ragged:
+        values = np.frombuffer(b"".join(row[column] for row in rows), np.uint64)
+        return Ragged.of_lengths(values, [len(row[column]) // values.itemsize for row in rows])
+
     def index(rows: list[Row]) -> ItemIndex:
-        hashes = np.frombuffer(b"".join(row.words for row in rows), np.uint64)
-        words = Ragged.of_lengths(hashes, [len(row.words) // hashes.itemsize for row in rows])
-        return ItemIndex([row.item_id for row in rows], words, matching)
+        return ItemIndex([row.item_id for row in rows], sequences(rows, "words"), matching, sequences(rows, "letters"))
 
     words = map_batches(whole_text("text"), "binary", _word_hashes).alias("words")
+    letters = map_batches(whole_text("text"), "binary", partial(_short_letters, matching.min_words)).alias("letters")
     rows, held = [], 0
-    for row in benchmark.select(F.col("item_id").cast("long"), words).toLocalIterator():
-        if (length := len(row.words) // 8) < matching.min_words:
+    for row in benchmark.select(F.col("item_id").cast("long"), words, letters).toLocalIterator():
+        if not (length := len(row.words) // 8):
             continue
-        length += len(matching.piece_starts(length)) * matching.piece_words
+        length += len(matching.piece_starts(length)) * matching.piece_words + len(row.letters) // 8
         if rows and held + length > matching.index_words:
             yield index(rows)
             rows, held = [], 0
@@ -320,5 +363,11 @@ def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[ItemIndex]:
     yield index(rows)
 
 
+def _short_letters(min_words: int, texts: pa.Array) -> Iterator[pa.Array]:
+    for _, content in text_portions(texts):
+        words = Words.of(content)
+        yield pc.if_else(words.hashes.lengths < min_words, words.letters()[0].to_binary(), b"")
+
+
 def _word_hashes(texts: pa.Array) -> Iterator[pa.Array]:
     return (Words.of(content).hashes.to_binary() for _, content in text_portions(texts))

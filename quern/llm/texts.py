@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quern.functions.columns import ColumnOrName, as_column
 from quern.functions.hashing import GOLDEN, mix
 from quern.llm.ragged import Ragged, portions, run_starts
+from quern.models.matrices import expand_ranges
 from quern.runtime import ship_package
 
 OTHER, SPACE, LETTER, NUMBER = range(4)
@@ -113,6 +114,12 @@ class Words:
         hashes = _hash_spans(_lower_case().take(characters.values), starts, stops)
         return cls(Ragged(hashes, np.searchsorted(starts, characters.offsets)), characters, starts, stops)
 
+    def letters(self) -> tuple[Ragged, np.ndarray]:
+        """The characters of each text's words, in lower case, and their positions among all characters."""
+        positions = expand_ranges(self.starts, self.stops - self.starts)
+        lowered = _lower_case().take(self.characters.values[positions]).astype(np.uint64)
+        return Ragged(lowered, np.searchsorted(positions, self.characters.offsets)), positions
+
     def capitals(self, positions: np.ndarray) -> np.ndarray:
         """Whether the characters at these positions are in upper case."""
         code_points = self.characters.values[positions]

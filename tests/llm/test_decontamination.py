@@ -129,9 +129,10 @@ def test_odd_rows_and_items(spark):
     item, other = prose("item", 30), "Ünïcode " + prose("other", 12)
     halves = " ".join(item.split()[:15]), " ".join(item.split()[15:])
     scraps = " ".join(item.split()[:12]), " ".join(item.split()[12:24])
-    clean = [*enumerate(ODD_TEXTS), (50, scraps[0]), (51, scraps[1]), (None, "harmless"), (60, "too short")]
+    clean = [*enumerate(ODD_TEXTS), (50, scraps[0]), (51, scraps[1]), (None, "harmless"), (60, "much too short")]
     long = f"{prose('before', 100_000)} {item} {prose('after', 9)} {other.upper()}"
     dirty = [(None, item), (60, item.replace(" ", ",\n ")), (61, item), (61, item), (62, long), *enumerate(halves, 63)]
+    dirty.append((65, "too short"))
     docs = with_clashing_columns(local_table(spark, clean + dirty, "doc_id BIGINT, text STRING").coalesce(1))
     items = benchmark(spark, [(1, item), (1, item), (None, other), (3, None), (4, ""), (5, "too short")])
 
@@ -139,11 +140,26 @@ def test_odd_rows_and_items(spark):
     assert rows(kept.select("doc_id", "text")) == rows(documents(spark, clean))
     assert_clashing_columns_kept(kept)
     flagged = flag_contaminated(docs, items).where("contaminated").select("doc_id", "matched_items")
-    assert rows(flagged) == [(None, 1), (60, 1), (61, 1), (61, 1), (62, 2), (63, 1), (64, 1)]
+    assert rows(flagged) == [(None, 1), (60, 1), (61, 1), (61, 1), (62, 2), (63, 1), (64, 1), (65, 1)]
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(clean + dirty)
     assert flag_contaminated(documents(spark, []), items).count() == 0
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(index_words=30)])
+def test_short_items_match_exactly(spark, matching):
+    question, unspaced = "Which river flows through Zembla?", "架空の町を流れる川の名前とその長さを答えなさい"
+    items = benchmark(spark, [(1, question), (2, unspaced), (3, "Yes or no?"), (4, "?!"), (5, prose("long", 30))])
+    dirty = [question, "Quiz: WHICH river\nflows through Zembla, then?", f"問題は{unspaced}でした", " yes, or no"]
+    clean = [question.replace("Zembla", "Zenda"), question[:26], question[26:], unspaced[:-1], "Say yes or no", "?!"]
+    docs = local_table(spark, enumerate(dirty + clean), "doc_id BIGINT, text STRING").coalesce(1)
+    assert rows(find_matches(docs, items, matching)) == [
+        (0, 0, 1, 5, 0, 32),
+        (1, 0, 1, 5, 6, 38),
+        (2, 0, 2, 1, 3, 3 + len(unspaced)),
+        (3, 0, 3, 3, 1, 11),
+    ]
+
+
 def test_a_word_hashes_alike_wherever_it_stands_in_a_very_long_text():
     giant = "x" * 600_000
     texts = pa.array([f"{giant} {'Word ' * 300_000} {giant} {giant}y", "word"])
