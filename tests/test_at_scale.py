@@ -226,6 +226,15 @@ def test_a_bootstrapped_forest_is_the_same_wherever_its_crowns_end(wavy, monkeyp
     assert np.allclose(scores[0], in_one_piece) and np.allclose(scores[1], in_one_piece)
 
 
+def test_a_shared_node_too_large_for_a_task_is_split_even_if_its_drawn_feature_is_of_no_use(spark, rng):
+    # Below a split on a 0/1 feature, drawing that feature again finds nothing.
+    x = rng.integers(0, 2, (1600, 4)).astype(float)
+    folds = examples.Examples.build(examples_table(spark, x, x @ [1, 2, 4, 8]), "id", {"y": "y"}, range(1))
+    planned = dict(enumerate(groves._plan_groves(folds, [ForestSpec(split_features=1, part_rows=300)], SEED)))
+    crowns = groves._grow_crowns(folds, binning.Binning.fit(folds), planned)
+    assert [int((crown.is_leaf & ~grown_on).sum()) for crown, _, grown_on in crowns.values()] == [0] * 5
+
+
 @pytest.mark.parametrize("random_parts", [False, True])
 def test_no_task_gets_a_whole_split_and_rows_travel_once_per_grove(wavy, random_parts):
     def part_size(grove: groves.Grove, part: binning.Sample, stands):
