@@ -114,7 +114,7 @@ def training_shards(
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, edit_rate: float = Matching.edit_rate) -> DataFrame:
-    """For every document, whether it holds a benchmark item or a passage of one and, if so, the closest one and where."""
+    """For every document, whether it holds all or part of a benchmark item and, if so, the closest one and where."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     flagged = flag_contaminated(docs, benchmark, Matching(edit_rate))
     return flagged.select("doc_id", "contaminated", "matched_items", "match.*")
