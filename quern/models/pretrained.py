@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quern.models.matrices import list_column, to_numpy
 from quern.runtime import fresh_folder, ship_package, task_slots
-from quern.sources.storage import copy_folder, read_bytes, write_bytes
+from quern.sources.storage import read_bytes, write_bytes, zip_folder
 
 MODEL_FILES = ("config.json", "tokenizer.json", "model.onnx")
 # The two names that configurations use for the start marker, and for the end marker.
@@ -47,10 +47,11 @@ def classify_text(df: DataFrame, key: str, text: str, model: str, batch_rows: in
     labels = [config["id2label"][str(number)] for number in range(len(config["id2label"]))]
     start, end = (config.get(f"{name}_token_id", config.get(f"{other}_token_id")) for name, other in _MARKERS)
     room = config["max_position_embeddings"] - sum(marker is not None for marker in (start, end))
-    # Spark tells shipped files apart by their last name alone, so each model travels under a new one.
-    shipped = fresh_folder(spark, "model")
-    copy_folder(spark, model, shipped)
-    spark.sparkContext.addFile(shipped, recursive=True)
+    # Spark tells shipped files apart by their last name alone, so each model travels under a new one. It travels as an
+    # archive, since a cluster refuses to ship a folder from a mounted file system.
+    shipped = f"{fresh_folder(spark, 'model')}.zip"
+    zip_folder(spark, model, shipped)
+    spark.sparkContext.addArchive(shipped)
     ship_package(spark)
     name, padding = posixpath.basename(shipped), config.get("pad_token_id") or 0
 
