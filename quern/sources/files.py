@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import posixpath
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -113,7 +114,7 @@ def read_named_columns(spark: SparkSession, path: str, schema: str, key: str, mu
 
 
 def read_corpus(spark: SparkSession, path: str, whole_file: bool = True) -> DataFrame:
-    """A folder of UTF-8 files as ``(file_name, text)``, with one row per file or one per line.
+    """A folder of UTF-8 files, or a single one, as ``(file_name, text)``, with one row per file or one per line.
 
     Every file is read as it is, whatever its name. Spark's own readers would skip ``_a`` and ``.b``, unpack ``c.gz``
     and fail on ``d:1``, so the folder is listed into a table of names and the tasks open the files themselves. LF, CRLF
@@ -121,7 +122,7 @@ def read_corpus(spark: SparkSession, path: str, whole_file: bool = True) -> Data
     """
 
     def texts(names: Iterator[str]) -> Iterator[tuple[str, str]]:
-        files, folder = arrow_folder(uri)
+        files, _ = arrow_folder(uri)
         for name in names:
             stream = files.open_input_stream(f"{folder}/{name}", compression=None)
             with io.TextIOWrapper(stream, "utf-8", "replace", newline="" if whole_file else None) as file:
@@ -140,15 +141,18 @@ def read_corpus(spark: SparkSession, path: str, whole_file: bool = True) -> Data
 
     ship_package(spark)
     uri = full_uri(spark, path)
-    sizes = _file_sizes(uri)
+    folder, sizes = _file_sizes(uri)
     tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _TASK_BYTES)
     names = local_table(spark, zip(sizes), "file_name STRING").repartition(tasks, "file_name")
     return names.mapInArrow(read, "file_name STRING, text STRING")
 
 
-def _file_sizes(uri: str) -> dict[str, int]:
-    files, folder = arrow_folder(uri)
-    return {entry.base_name: entry.size for entry in files.get_file_info(fs.FileSelector(folder)) if entry.is_file}
+def _file_sizes(uri: str) -> tuple[str, dict[str, int]]:
+    """The folder that holds the files at ``uri``, and the size of each by its name."""
+    files, path = arrow_folder(uri)
+    if (single := files.get_file_info(path)).is_file:
+        return posixpath.dirname(path), {single.base_name: single.size}
+    return path, {entry.base_name: entry.size for entry in files.get_file_info(fs.FileSelector(path)) if entry.is_file}
 
 
 def _number_in_file_order(scan: DataFrame, key: str) -> DataFrame:
