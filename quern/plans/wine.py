@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from quern.functions.columns import number_array
 from quern.functions.labels import cut
-from quern.models.ensembles import ForestSpec, fixed_layout, forest
+from quern.models.ensembles import ForestSpec, fixed_layout
 from quern.models.examples import Examples, held_out_by_fold
 from quern.models.forests import out_of_bag_curve
+from quern.models.kept_forests import fit_forest
 from quern.models.linear import summarize
 from quern.models.moments import moments
 from quern.models.selection import backward_eliminate, estimable
@@ -119,12 +120,12 @@ def forests(spark: SparkSession, source: str, output: str | None = None, max_dep
     samples = split_each_class(_inliers(spark, source), SAMPLE, "color")
     for name, (_, features, _) in FORESTS.items():
         samples = VectorAssembler(inputCols=features, outputCol=f"{name}_features").transform(samples)
-    training = fixed_layout(samples.where("split = 'train'"), SAMPLE)
+    training = materialize(samples.where("split = 'train'"))
 
     def fit(name: str) -> Model:
         target, _, spec = FORESTS[name]
         columns = {"featuresCol": f"{name}_features", "predictionCol": f"predicted_{name}"}
-        return forest(replace(spec, max_depth=max_depth), target, name == "color", **columns).fit(training)
+        return fit_forest(replace(spec, max_depth=max_depth), training, SAMPLE, target, name == "color", **columns)
 
     for model in in_parallel(spark, fit, FORESTS):
         samples = model.transform(samples)
