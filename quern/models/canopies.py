@@ -7,6 +7,8 @@ join removes every row that the new centres cover. Rows are only ever compared w
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from quern.runtime import materialize, materialize_measured, task_slots, union_a
 
 FIRST_BATCH = 256
 LARGEST_BATCH = 2048
+# A task keeps a running sum for each pair of one of its rows and a centre.
+PAIRS_PER_TASK = 1_000_000
 
 
 def check_thresholds(loose: float, tight: float) -> None:
@@ -34,7 +38,8 @@ def canopy_centres(vectors: DataFrame, key: str, tight: float, seed: int = SEED)
         batch = materialize(top_rows(uncovered, [row_hash("canopy", seed, key), key], batch_rows))
         centres = batch.where(F.col("rank").isin(_far_apart(batch, tight))).select(key, "features")
         found.append(centres)
-        covered = _close_pairs(uncovered, centres, key, tight).select(key).union(batch.select(key))
+        close = _close_pairs(_dealt(uncovered, centres, key), centres, key, tight)
+        covered = close.select(key).union(batch.select(key))
         left, measured = materialize_measured(drop_matching(uncovered.select(key), covered, key))
         if not measured["rows"]:
             return union_all(found)
@@ -45,7 +50,7 @@ def canopy_centres(vectors: DataFrame, key: str, tight: float, seed: int = SEED)
 def canopy_members(vectors: DataFrame, centres: DataFrame, key: str, loose: float) -> DataFrame:
     """``(key, centre, distance)`` for every row and every centre less than ``loose`` away from it."""
     distance = F.when(F.col(key) == F.col("centre"), 0.0).otherwise(F.greatest("distance", F.lit(0.0)))
-    return _close_pairs(vectors, centres, key, loose).withColumn("distance", distance)
+    return _close_pairs(_dealt(vectors, centres, key), centres, key, loose).withColumn("distance", distance)
 
 
 def _far_apart(batch: DataFrame, tight: float) -> list[int]:
@@ -59,6 +64,12 @@ def _far_apart(batch: DataFrame, tight: float) -> list[int]:
     return sorted(centres)
 
 
+def _dealt(vectors: DataFrame, centres: DataFrame, key: str) -> DataFrame:
+    """The rows in as many partitions as keep their pairs with the centres within ``PAIRS_PER_TASK``."""
+    tasks = math.ceil(vectors.count() * centres.count() / PAIRS_PER_TASK)
+    return vectors.repartition(max(tasks, task_slots(vectors.sparkSession)), key) if tasks > 1 else vectors
+
+
 def _close_pairs(vectors: DataFrame, centres: DataFrame, key: str, limit: float) -> DataFrame:
     """Join rows to centres through the positions they share, and keep the pairs that are closer than ``limit``."""
     by_position = _unit_entries(centres, key).toDF("centre", "position", "own")
