@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from quern.functions.numeric import activate
 from quern.operators.lookup import Lookup
-from quern.operators.tfidf import Vocabulary, count_terms
-from quern.runtime import local_table, materialize
+from quern.operators.tfidf import Vocabulary, count_terms, term_frequencies
+from quern.runtime import cached, local_table, materialize
 from quern.sources.outputs import Outputs
 
+DOCUMENTS_PER_TASK = 100_000
+
 
 def term_log_odds(
     weights: DataFrame, label: str, term: str = "term", by: Sequence[str] = (), smoothing: float = 1.0
@@ -54,16 +56,30 @@ class BayesClassifier:
         cls, documents: DataFrame, key: str, label: str, max_terms: int | None = 5000, smoothing: float = 1.0
     ) -> BayesClassifier:
         """Learn from ``tokens`` and a true/false ``label``; the priors are the class shares."""
+        return cls.fit_several(documents, key, label, [(max_terms, smoothing)])[0]
+
+    @classmethod
+    def fit_several(
+        cls, documents: DataFrame, key: str, label: str, settings: Sequence[tuple[int | None, float]]
+    ) -> list[BayesClassifier]:
+        """A classifier for each ``(max_terms, smoothing)``. The terms are counted and shuffled once for them all."""
         total, positives = documents.agg(F.count("*"), F.count_if(F.col(label).cast("boolean"))).first()
         if not total:
             raise ValueError("There are no documents to learn from.")
-        counts = count_terms(documents, [key, label])
-        vocabulary = Vocabulary.fit(counts, total, max_terms)
-        odds = term_log_odds(vocabulary.weigh(counts, key), label, smoothing=smoothing)
-        odds = odds.withColumn("mean_weight", F.col("total") / total).drop("total")
-        terms = Lookup.of(vocabulary.terms.join(odds, ["term"]))
         log_yes, log_no = (math.log(count) if count else -math.inf for count in (positives, total - positives))
-        return cls(Vocabulary(terms), log_yes - log_no)
+
+        def learn(counts: DataFrame, vocabulary: Vocabulary, smoothing: float) -> BayesClassifier:
+            odds = term_log_odds(vocabulary.weigh(counts, key), label, smoothing=smoothing)
+            odds = odds.withColumn("mean_weight", F.col("total") / total).drop("total")
+            return cls(Vocabulary(Lookup.of(vocabulary.terms.join(odds, ["term"]))), log_yes - log_no)
+
+        counts = count_terms(documents, [key, label])
+        if len(settings) == 1:
+            return [learn(counts, Vocabulary.fit(counts, total, terms), smoothing) for terms, smoothing in settings]
+        by_document = counts.repartition(math.ceil(total / DOCUMENTS_PER_TASK), key).sortWithinPartitions(key)
+        with cached(by_document) as held:
+            frequencies = materialize(term_frequencies(held))
+            return [learn(held, Vocabulary.of(frequencies, total, terms), smoothing) for terms, smoothing in settings]
 
     def score(self, documents: DataFrame, key: str) -> DataFrame:
         """Add ``probability``, the posterior of the positive class."""
