@@ -2,12 +2,13 @@
 
 Every round needs the mistakes of all rows, but from one round to the next only rows near the boundary change sides. So
 the coming rounds are guessed from a bounded number of such rows, and a single pass checks all guesses against the whole
-table. Only rounds that the pass confirms are kept, and it always settles at least one.
+table. Only rounds that the pass confirms are kept, and every pass settles at least one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +18,14 @@ from pyspark.sql import functions as F
 
 from quern.functions.columns import ColumnOrName, as_column
 from quern.models.blocks import Blocks
-from quern.models.matrices import dense_matrix, to_numpy
+from quern.models.matrices import dense_matrix, narrowed, to_numpy
 
-BOUNDARY_ROWS = 512
+# The rows that change sides grow with the table, so guesses draw on a share of it, within these two limits.
+BOUNDARY_SHARE = 1 / 64
+FEWEST_BOUNDARY_ROWS = 512
+MOST_BOUNDARY_VALUES = 32_000_000
 MAX_GUESSES = 64
+_STEP_VALUES = 100_000
 
 
 class Round(NamedTuple):
@@ -30,20 +35,35 @@ class Round(NamedTuple):
     weights: np.ndarray
 
 
-@dataclass(frozen=True)
-class _Boundary:
-    """The ``BOUNDARY_ROWS`` rows with the smallest ``gaps`` to the decision boundary."""
+class _Rows(NamedTuple):
+    """One block: the features without the ``bias``, as narrow as they fit, and the class of each row as 1 or -1."""
 
-    gaps: np.ndarray
-    rows: np.ndarray
+    features: np.ndarray
+    signs: np.ndarray
+    bias: int
 
-    @classmethod
-    def among(cls, gaps: np.ndarray, rows: np.ndarray) -> _Boundary:
-        closest = np.argsort(gaps, kind="stable")[:BOUNDARY_ROWS]
-        return cls(gaps[closest], rows[closest])
+    def __add__(self, other: _Rows) -> _Rows:
+        return _Rows(np.vstack([self.features, other.features]), np.append(self.signs, other.signs), self.bias)
 
-    def __add__(self, other: _Boundary) -> _Boundary:
-        return self.among(np.concatenate([self.gaps, other.gaps]), np.concatenate([self.rows, other.rows]))
+    def play(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per weight vector: the margin of every row, and the signed sum of the wrong ones."""
+        margins, update = [], np.zeros_like(weights)
+        largest = max(int(self.features.max()), -int(self.features.min()), abs(self.bias))
+        for rows, signs in self._steps():
+            margins.append(_products(rows, weights, largest) * signs)
+            wrong = margins[-1] <= 0
+            some = np.flatnonzero(wrong.any(axis=0))
+            update += ((wrong * signs)[:, some].astype(float) @ rows[some]).astype(np.int64)
+        return np.hstack(margins), update
+
+    def _steps(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """As many rows at a time as stay in the processor's cache, each step in the place of the one before."""
+        step = max(1, _STEP_VALUES // (self.features.shape[1] + 1))
+        rows = np.full((step, self.features.shape[1] + 1), float(self.bias))
+        for start in range(0, len(self.signs), step):
+            signs = self.signs[start : start + step]
+            rows[: len(signs), 1:] = self.features[start : start + step]
+            yield rows[: len(signs)], signs
 
 
 def train_perceptron(
@@ -54,41 +74,44 @@ def train_perceptron(
     ``features`` is an array of whole numbers; the constant ``bias`` is put in front of it.
     """
 
-    def signed_rows(block: pa.Table) -> np.ndarray:
-        rows = np.insert(dense_matrix(block[features]).astype(np.int64), 0, bias, axis=1)
-        signed = np.where(to_numpy(block["positive"])[:, None], rows, -rows)
-        return signed.astype(np.min_scalar_type(-np.abs(rows).max() - 1))
+    def pack(block: pa.Table) -> _Rows:
+        return _Rows(narrowed(dense_matrix(block[features])), np.where(to_numpy(block["positive"]), 1, -1), bias)
 
     table = df.select(key, features, as_column(positive).alias("positive"))
     rows, width = table.agg(F.count("*"), F.max(F.size(features)) + 1).first()
     history: list[Round] = []
-    guesses = np.zeros((1, width or 0), np.int64)
-    with Blocks.pack(table, key, rows, width, signed_rows).pinned() as blocks:
+    weights, count = np.zeros(width or 0, np.int64), 2
+
+    def goes_on() -> bool:
+        return len(history) < max_rounds and history[-1].mistakes > 0
+
+    with Blocks.pack(table, key, rows, width, pack).pinned() as blocks:
         while True:
-            confirmed = _confirm(blocks, guesses)
+            played, guesses = _guess(blocks, weights, count)
+            history.append(played)
+            confirmed = _confirm(blocks, guesses) if goes_on() else []
             history += confirmed
-            if len(history) >= max_rounds or not history[-1].mistakes:
+            if not goes_on():
                 return history[:max_rounds]
-            guesses = _guess(blocks, history[-1].weights, min(2 * len(confirmed) + 2, MAX_GUESSES))
+            weights, count = history[-1].weights, min(2 * len(confirmed) + 2, MAX_GUESSES)
 
 
-def _is_wrong(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per weight vector and row, whether the margin is at most 0; redone exactly where rounding could decide it."""
-    margins = weights.astype(float) @ rows.T
-    largest_sum = np.abs(weights).sum(axis=1, dtype=float).max() * max(rows.max(), -rows.min())
+def _products(rows: np.ndarray, weights: np.ndarray, largest: float) -> np.ndarray:
+    """Per weight vector and row of values up to ``largest``; redone exactly where rounding could decide the sign."""
+    products = weights.astype(float) @ rows.T
+    largest_sum = np.abs(weights).sum(axis=1, dtype=float).max() * largest
     if largest_sum >= 2**53:
-        for at, row in np.argwhere(np.abs(margins) <= largest_sum * rows.shape[1] * 2.0**-52):
-            margins[at, row] = sum(int(w) * int(x) for w, x in zip(weights[at], rows[row]))
-    return margins <= 0
+        for at, row in np.argwhere(np.abs(products) <= largest_sum * rows.shape[1] * 2.0**-52):
+            products[at, row] = sum(int(w) * int(x) for w, x in zip(weights[at], rows[row]))
+    return products
 
 
 def _confirm(blocks: Blocks, guesses: np.ndarray) -> list[Round]:
     """Play a round from each guess, of which the first is known to be right, and keep those that follow each other."""
 
-    def play(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows = block.astype(float)
-        wrong = _is_wrong(rows, guesses)
-        return wrong.sum(axis=1), (wrong.astype(float) @ rows).astype(np.int64)
+    def play(block: _Rows) -> tuple[np.ndarray, np.ndarray]:
+        margins, updates = block.play(guesses)
+        return (margins <= 0).sum(axis=1), updates
 
     confirmed: list[Round] = []
     for weights, mistakes, update in zip(guesses, *blocks.sum(play)):
@@ -98,22 +121,24 @@ def _confirm(blocks: Blocks, guesses: np.ndarray) -> list[Round]:
     return confirmed
 
 
-def _guess(blocks: Blocks, weights: np.ndarray, count: int) -> np.ndarray:
-    """``weights`` and their successors, assuming that only the rows now nearest to the boundary will cross it."""
+def _guess(blocks: Blocks, weights: np.ndarray, count: int) -> tuple[Round, np.ndarray]:
+    """The round from ``weights``, and its weights with their successors if only rows near the boundary cross it."""
+    wanted = min(max(BOUNDARY_SHARE * blocks.rows, FEWEST_BOUNDARY_ROWS), MOST_BOUNDARY_VALUES / len(weights))
+    share = wanted / blocks.rows
 
-    def inspect(block: np.ndarray) -> tuple[np.ndarray, _Boundary]:
-        rows = block.astype(float)
-        update = _is_wrong(rows, weights[None])[0].astype(float) @ rows
-        return update.astype(np.int64), _Boundary.among(np.abs(rows @ weights), block)
+    def inspect(block: _Rows) -> tuple[int, np.ndarray, _Rows]:
+        (margins,), (update,) = block.play(weights[None])
+        # Blocks are random samples, so each holds about the same share of the nearest rows.
+        closest = np.argsort(np.abs(margins), kind="stable")[: math.ceil(share * len(margins))]
+        return int((margins <= 0).sum()), update, _Rows(block.features[closest], block.signs[closest], block.bias)
 
-    update, boundary = blocks.sum(inspect)
-    near = boundary.rows.astype(float)
+    mistakes, update, near = blocks.sum(inspect)
 
     def near_update(current: np.ndarray) -> np.ndarray:
-        return near[_is_wrong(near, current[None])[0]].sum(axis=0).astype(np.int64)
+        return near.play(current[None])[1][0]
 
     settled = update - near_update(weights)
-    guesses = [weights]
+    guesses = [weights + update]
     while len(guesses) < count:
         guesses.append(guesses[-1] + settled + near_update(guesses[-1]))
-    return np.array(guesses)
+    return Round(mistakes, guesses[0]), np.array(guesses)
