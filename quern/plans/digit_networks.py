@@ -15,7 +15,7 @@ from quern.functions.labels import renumber
 from quern.models.blocks import Blocks
 from quern.models.networks import Dense
 from quern.models.search import LogUniform, random_draws, successive_halving
-from quern.models.training import Model, Steps, pack_rows, train, with_predictions, with_predictive_spread
+from quern.models.training import Model, Steps, input_sums, pack_rows, train, with_predictions, with_predictive_spread
 from quern.operators.metrics import rule_metrics
 from quern.operators.splitting import assign_parts, each_stratum
 from quern.plans.digits import DIGITS, FULL_INK, IMAGE, SIDE
@@ -70,7 +70,7 @@ def transfer_network(spark: SparkSession, source: str, output: str | None = None
 def dropout_uncertainty(spark: SparkSession, source: str, epochs: int = 10, samples: int = 100) -> DataFrame:
     """Score each test image many times with dropout on; the more the answers spread, the less sure the network is."""
     data = pack_rows(read_images(spark, source, "train"), IMAGE, "pixels", "label")
-    sums, squares = data.sum(lambda rows: [(rows.x.astype(float) ** power).sum(axis=0) for power in (1, 2)])
+    sums, squares = data.sum(input_sums)
     mean = sums / data.rows
     deviation = np.sqrt(np.maximum(squares / data.rows - mean**2, 0))
     scale = np.divide(1, deviation, out=np.zeros(PIXELS), where=deviation > 0)
